@@ -1,0 +1,140 @@
+"""Exact medians of many columns, for all rows and for each cross-validation training set at once.
+
+Spark's own ``median`` gathers all distinct values of a column in one task. Here each pass is a histogram of bounded
+size that is combined before the shuffle. The first pass bins values by magnitude; each further pass subdivides only
+the bins that hold a middle value. Small tables need two passes, and very large ones three or four.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortline.functions.sql import literal, quoted
+
+# The most bins that one pass after the first may fill, over all columns.
+MAX_BINS = 1 << 20
+
+# An order-preserving bin for any finite double: sixteen per power of two.
+_MAGNITUDE_BIN = "IF(value = 0, 0D, signum(value) * floor((log2(abs(value)) + 1075) * 16))"
+
+
+class Median(NamedTuple):
+    """How many values there are, and their median; None without values."""
+
+    count: int
+    value: float | None
+
+
+class _Span(NamedTuple):
+    """A range of one feature's values, and the weight of the rows in it."""
+
+    feature: int
+    low: float
+    high: float
+    weight: int
+
+
+class _Histogram(NamedTuple):
+    """Ascending bins: their least and greatest values, and their weight in each subset of the rows."""
+
+    low: np.ndarray
+    high: np.ndarray
+    weights: np.ndarray
+
+
+def long_values(rows: DataFrame, columns: Sequence[str], fold: str = "0", weight: str = "1") -> DataFrame:
+    """One row per finite ``value``, with its ``feature`` (an index into ``columns``), ``fold`` and ``weight``."""
+    values = f"CAST(array({', '.join(f'double({quoted(name)})' for name in columns)}) AS ARRAY<DOUBLE>)"
+    weighted = rows.selectExpr(f"int({fold}) AS fold", f"bigint({weight}) AS weight", f"{values} AS entries")
+    return weighted.selectExpr("fold", "weight", "posexplode_outer(entries) AS (feature, value)").where(
+        "abs(value) < double('inf')"
+    )
+
+
+def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
+    """The exact median of each column: the mean of the two middle values for an even count."""
+    (medians,) = exact_medians(long_values(rows, columns), len(columns))
+    return dict(zip(columns, medians))
+
+
+def exact_medians(values: DataFrame, n_features: int, n_folds: int = 0, max_bins: int = MAX_BINS) -> list[list[Median]]:
+    """The medians of ``long_values``: one list by feature for the rows outside each fold, and a last for all rows.
+
+    A row counts as often as its weight says.
+    """
+    counts = np.zeros((n_folds + 1, n_features), dtype=np.int64)
+    middles: dict[tuple[int, int], list[float]] = defaultdict(list)
+    # For each span still to be subdivided: the subsets that look for a value in it, and its rank there from 0.
+    open_spans: dict[_Span, list[tuple[int, int]]] = defaultdict(list)
+
+    def descend(feature: int, histogram: _Histogram, subset: int, rank: int) -> None:
+        reached = np.cumsum(histogram.weights[subset])
+        place = int(np.searchsorted(reached, rank, side="right"))
+        low, high = float(histogram.low[place]), float(histogram.high[place])
+        if low == high:
+            middles[subset, feature].append(low)
+        else:
+            before = reached[place] - histogram.weights[subset, place]
+            open_spans[_Span(feature, low, high, int(histogram.weights[-1, place]))].append((subset, rank - before))
+
+    by_magnitude = values.selectExpr("*", "feature AS span", f"{_MAGNITUDE_BIN} AS bin")
+    for feature, histogram in _histograms(by_magnitude, n_folds):
+        counts[:, feature] = histogram.weights.sum(axis=1)
+        for subset, count in enumerate(counts[:, feature]):
+            for rank in {(count - 1) // 2, count // 2} if count else ():
+                descend(feature, histogram, subset, rank)
+
+    while open_spans:
+        spans, searches = list(open_spans), list(open_spans.values())
+        open_spans.clear()
+        for place, histogram in _histograms(_subdivide(values, spans, max_bins), n_folds):
+            for subset, rank in searches[place]:
+                descend(spans[place].feature, histogram, subset, rank)
+
+    def median(subset: int, feature: int) -> Median:
+        found = middles[subset, feature]
+        return Median(int(counts[subset, feature]), sum(value / len(found) for value in found) if found else None)
+
+    return [[median(subset, feature) for feature in range(n_features)] for subset in range(n_folds + 1)]
+
+
+def _subdivide(values: DataFrame, spans: Sequence[_Span], max_bins: int) -> DataFrame:
+    """The values inside the spans, binned singly where a span holds few, and by equal width otherwise."""
+    features, lows, highs, weights = zip(*spans)
+    table = pa.table({"span": range(len(spans)), "feature": features, "low": lows, "high": highs, "held": weights})
+    bins = max(2, max_bins // len(spans))
+    # There are at most two spans per feature and subset, whatever the number of rows.
+    inside = values.join(F.broadcast(values.sparkSession.createDataFrame(table)), "feature")
+    return inside.where("value >= low AND value <= high").selectExpr(
+        "span",
+        "fold",
+        "weight",
+        "value",
+        f"IF(held <= {bins}, value, floor((value - low) / (high - low) * {bins})) AS bin",
+    )
+
+
+def _histograms(binned: DataFrame, n_folds: int) -> Iterator[tuple[int, _Histogram]]:
+    subsets = [*(f"IF(fold = {fold}, 0, weight)" for fold in range(n_folds)), "weight"]
+    sums = [F.expr(f"sum({weight}) AS subset_{subset}") for subset, weight in enumerate(subsets)]
+    table = binned.groupBy("span", "bin").agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), *sums).toArrow()
+    spans, _, low, high, *weights = (column.to_numpy() for column in table.sort_by([("span", "ascending"), ("low", "ascending")]).columns)
+    weights = np.array(weights)
+    found, starts = np.unique(spans, return_index=True)
+    for span, start, end in zip(found, starts, [*starts[1:], len(spans)]):
+        yield int(span), _Histogram(low[start:end], high[start:end], weights[:, start:end])
+
+
+def approximate_medians(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0002) -> DataFrame:
+    """Per column (``feature``): its exact number of values and a sketched median, in a single pass."""
+    summaries = [
+        f"struct({literal(name)} AS feature, count({quoted(name)}) AS n_filled, "
+        f"percentile_approx(double({quoted(name)}), 0.5, {round(1 / rank_error)}) AS median_estimate)"
+        for name in columns
+    ]
+    return rows.selectExpr(f"array({', '.join(summaries)}) AS summaries").selectExpr("inline(summaries)")

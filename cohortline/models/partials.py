@@ -1,0 +1,66 @@
+"""Moving NumPy arrays into and out of Spark tasks, and adding up the arrays that tasks produce."""
+
+import math
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+PARTIAL_SCHEMA = "partial BINARY"
+
+# The most partial results that any one process adds up.
+FAN_IN = 64
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the module's functions along with each job, so that executors don't need this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+ship_with_tasks(__name__)
+
+
+def double_array(values: Sequence[str]) -> str:
+    """The expression for an array of doubles, which ``as_matrix`` reads inside a task."""
+    return f"CAST(array({', '.join(values)}) AS ARRAY<DOUBLE>)"
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays as a matrix with one row each. Nulls become NaN."""
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    entries = lists.flatten().to_numpy(zero_copy_only=False)
+    return entries.reshape(len(lists), len(entries) // max(len(lists), 1))
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of arrays. NaN becomes null."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
+
+
+def as_partial(array: np.ndarray) -> pa.RecordBatch:
+    """A task's result as one row of ``PARTIAL_SCHEMA``."""
+    return pa.record_batch({"partial": pa.array([np.asarray(array, dtype=np.float64).tobytes()], pa.binary())})
+
+
+def sum_partials(partials: DataFrame, n_partials: int, fan_in: int = FAN_IN) -> np.ndarray:
+    """The flat sum of up to ``n_partials`` equally shaped arrays, added in a tree on the executors."""
+    while n_partials > fan_in:
+        n_partials = math.ceil(n_partials / fan_in)
+        partials = partials.repartition(n_partials).mapInArrow(_add_up, PARTIAL_SCHEMA)
+    return sum(np.frombuffer(row.partial) for row in partials.collect())
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = sum(np.frombuffer(partial.as_buffer()) for batch in batches for partial in batch["partial"])
+    if isinstance(total, np.ndarray):
+        yield as_partial(total)
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities with these log-odds."""
+    return 1.0 / (1.0 + np.exp(np.minimum(-log_odds, 700.0)))

@@ -1,0 +1,121 @@
+"""The arithmetic that a boosting task does on its own shard of the rows.
+
+Trees are complete and stored level by level: node i has the children 2i + 1 and 2i + 2, and a row goes right if
+its bin of the node's feature is above the node's threshold. Arrays have one leading entry per tree, so that the
+trees of all training sets are handled together.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from cohortline.models.partials import ship_with_tasks
+from cohortline.presets import SEED
+
+ship_with_tasks(__name__)
+
+BINS = 32
+MISSING = 255
+
+# A threshold that no bin exceeds: all rows go left.
+NO_SPLIT = BINS
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """How trees are grown. A child's weight is the sum of its rows' second derivatives."""
+
+    rate: float = 0.03
+    depth: int = 4
+    row_sample: float = 0.9
+    column_sample: float = 0.8
+    min_child_weight: float = 2.0
+    l2_penalty: float = 1.0
+    seed: int = SEED
+
+
+def to_bins(raw: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
+    """From a row-by-feature matrix of values to a feature-by-row matrix of bins; gaps become ``MISSING``."""
+    bins = [np.where(np.isfinite(values), np.searchsorted(own, values), MISSING) for values, own in zip(raw.T, edges)]
+    return np.array(bins, dtype=np.uint8)
+
+
+def find_leaves(bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """Each tree's leaf for each row.
+
+    ``splits`` is tree by node by (feature, threshold). ``bins`` is feature by row, for each tree or once for all.
+    """
+    per_tree = np.broadcast_to(bins, (len(splits), *bins.shape[-2:]))
+    tested = per_tree[np.arange(len(splits))[:, None], splits[..., 0]]
+    goes_right = (tested > splits[..., 1:].astype(np.uint8)).view(np.uint8)
+    leaves = np.arange(splits.shape[1] + 1, dtype=np.uint8)[None, :, None]
+    while (width := leaves.shape[1] // 2) > 0:
+        left, right = leaves[:, 0::2], leaves[:, 1::2]
+        leaves = left + goes_right[:, width - 1 : 2 * width - 1] * (right - left)
+    return leaves[:, 0]
+
+
+def values_at(values: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """Each tree's output for each row."""
+    return values.take(leaves + values.shape[1] * np.arange(len(values))[:, None])
+
+
+def leaf_sums(leaves: np.ndarray, derivatives: np.ndarray, n_leaves: int) -> np.ndarray:
+    """The first and second ``derivatives`` of the loss, added up by tree and leaf."""
+    cells = (leaves + n_leaves * np.arange(len(leaves))[:, None]).ravel()
+    sums = [np.bincount(cells, amounts.ravel(), len(leaves) * n_leaves) for amounts in derivatives]
+    return np.reshape(sums, (2, len(leaves), n_leaves))
+
+
+def choose_splits(
+    bins: np.ndarray, derivatives: np.ndarray, features: np.ndarray, directions: np.ndarray, settings: TreeSettings
+) -> np.ndarray:
+    """Grow one tree per training set, taking at each node the best split of one of ``features``.
+
+    A split on a feature with a direction must move the risk that way.
+    """
+    n_trees = len(bins)
+    # As one complex number, both derivatives reach a histogram in a single sweep.
+    amounts = (derivatives[0] + 1j * derivatives[1]).astype(np.complex64).ravel()
+    splits = np.empty((n_trees, 0, 2), dtype=np.int16)
+    for width in (1 << level for level in range(settings.depth)):
+        first_cells = (find_leaves(bins, splits) + width * np.arange(n_trees)[:, None]) * BINS
+        histograms = np.zeros((len(features), n_trees * width * BINS), dtype=np.complex64)
+        for histogram, feature in zip(histograms, features):
+            np.add.at(histogram, (first_cells + bins[:, feature]).ravel(), amounts)
+        left = histograms.reshape(len(features), n_trees * width, BINS).cumsum(axis=-1)
+        right = left[..., -1:] - left
+        left_step, right_step = (-side.real / (side.imag + settings.l2_penalty) for side in (left, right))
+        score = -left.real * left_step - right.real * right_step
+        gain = (score - score[..., -1:]) * (np.minimum(left.imag, right.imag) >= settings.min_child_weight)
+        for place in np.flatnonzero(directions[features]):
+            gain[place] *= directions[features[place]] * (right_step[place] - left_step[place]) >= 0
+        by_node = gain.transpose(1, 0, 2).reshape(n_trees, width, -1)
+        places, thresholds = np.divmod(by_node.argmax(axis=-1), BINS)
+        level = np.stack([features[places], np.where(by_node.max(axis=-1) > 0, thresholds, NO_SPLIT)], axis=-1)
+        splits = np.concatenate([splits, level.astype(np.int16)], axis=1)
+    return splits
+
+
+def leaf_values(splits: np.ndarray, sums: np.ndarray, directions: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    """Each leaf's shrunken Newton step, from the ``leaf_sums``.
+
+    Going down, a split on a feature with a direction sets a bound between its two sides that no leaf below may
+    cross, which makes the tree monotone in that feature. A split with too light a child is undone.
+    """
+    n_trees, n_leaves = sums.shape[1:]
+    values = -sums[0].sum(axis=1, keepdims=True) / (sums[1].sum(axis=1, keepdims=True) + settings.l2_penalty)
+    low, high, growing = np.full((n_trees, 1), -np.inf), np.full((n_trees, 1), np.inf), np.ones((n_trees, 1), bool)
+    while (width := values.shape[1]) < n_leaves:
+        first, second = sums.reshape(2, n_trees, width, 2, -1).sum(axis=-1)
+        children = np.clip(-first / (second + settings.l2_penalty), low[..., None], high[..., None])
+        direction = directions[splits[:, width - 1 : 2 * width - 1, 0]]
+        growing &= second.min(axis=-1) >= settings.min_child_weight
+        accepted = growing & (direction * (children[..., 1] - children[..., 0]) >= 0)
+        children = np.where(accepted[..., None], children, values[..., None])
+        side, bound = direction[..., None] * np.array([-1, 1]), children.mean(axis=-1, keepdims=True)
+        low = np.where(side > 0, bound, low[..., None]).reshape(n_trees, -1)
+        high = np.where(side < 0, bound, high[..., None]).reshape(n_trees, -1)
+        values, growing = children.reshape(n_trees, -1), growing.repeat(2, axis=1)
+    return settings.rate * values

@@ -13,10 +13,11 @@ def is_probability(value: str) -> str:
 
 def running_survival(hazards: str) -> str:
     """The running product of 1 - hazard over an array. It is null from the first null hazard on."""
+    alive_before = "IF(size(_alive) = 0, 1D, element_at(_alive, -1))"
+    # Starting from an empty slice gives the result the hazards' own type, in which entries may be null.
     return (
-        f"aggregate({hazards}, array(1D), "
-        "(_alive, _hazard) -> concat(_alive, array(element_at(_alive, -1) * (1D - _hazard))), "
-        "_alive -> slice(_alive, 2, size(_alive) - 1))"
+        f"aggregate({hazards}, slice({hazards}, 1, 0), "
+        f"(_alive, _hazard) -> concat(_alive, array({alive_before} * (1D - _hazard))))"
     )
 
 

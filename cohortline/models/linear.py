@@ -16,6 +16,7 @@ from cohortline.functions.survival import logistic
 from cohortline.operators.columns import numeric_columns
 from cohortline.presets import HORIZONS
 from cohortline.sources.filesystem import read_document, write_document
+from cohortline.sources.tables import is_parquet
 
 INTERCEPT = "(intercept)"
 MODEL_FILE = "model.json"
@@ -135,6 +136,13 @@ def require_model(models: Mapping[str, LinearModel], name: str) -> LinearModel:
     return models[name]
 
 
+def load_model(spark: SparkSession, path: str, name: str) -> LinearModel:
+    """The model in a model folder or, if the path ends in ``.parquet``, the model ``name`` of that term table."""
+    if is_parquet(path):
+        return require_model(deployed_models(spark.read.parquet(path).where(f"model_name = {literal(name)}")), name)
+    return LinearModel.load(spark, path)
+
+
 def _balanced_sum(parts: Sequence[str]) -> str:
     """A sum whose expression tree stays shallow, however many parts it has."""
     if len(parts) == 1:

@@ -7,6 +7,7 @@ the bins that hold a middle value. Small tables need two passes, and very large
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from statistics import mean
 from typing import NamedTuple
 
 import numpy as np
@@ -96,11 +97,10 @@ def exact_medians(values: DataFrame, n_features: int, n_folds: int = 0, max_bins
             for subset, rank in searches[place]:
                 descend(spans[place].feature, histogram, subset, rank)
 
-    def median(subset: int, feature: int) -> Median:
-        found = middles[subset, feature]
-        return Median(int(counts[subset, feature]), sum(value / len(found) for value in found) if found else None)
-
-    return [[median(subset, feature) for feature in range(n_features)] for subset in range(n_folds + 1)]
+    return [
+        [Median(int(count), mean(middles[subset, feature]) if count else None) for feature, count in enumerate(own)]
+        for subset, own in enumerate(counts)
+    ]
 
 
 def _subdivide(values: DataFrame, spans: Sequence[_Span], max_bins: int) -> DataFrame:

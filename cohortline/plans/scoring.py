@@ -3,18 +3,22 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortline.functions.cleaning import zero_if_infinite
 from cohortline.functions.sql import literal, literals, quoted
 from cohortline.functions.survival import is_probability, logistic
-from cohortline.models.linear import LinearModel, require_model
+from cohortline.models.boosting import boosted_probability, load_boosted_model
+from cohortline.models.linear import MODEL_FILE, LinearModel, require_model
 from cohortline.operators.columns import drop_leaky_columns
 from cohortline.operators.curves import CURVE_LISTS, curve_rows, with_survival
 from cohortline.operators.rollups import rollup_nested
 from cohortline.operators.subjects import list_subjects, look_up
 from cohortline.plans.cohort import feature_medians, one_row_per_patient, scoring_rows
+from cohortline.plans.design import with_plan_aggregates
 from cohortline.presets import BASELINE_KPS, CURVE_REQUEST_NUMBERS, INTERVAL, LEAKAGE_PROFILES, PATIENT
 from cohortline.session import concurrently, materialize
+from cohortline.sources.filesystem import read_document
 from cohortline.sources.requests import REQUEST, parse_curve_requests, parse_risk_requests
 from cohortline.sources.sinks import write_json_lines, write_parquet
 from cohortline.sources.tables import table_path
@@ -35,6 +39,22 @@ def score_records(
     return records.selectExpr(*keep, *scores)
 
 
+def score_with_saved_model(records: DataFrame, model_dir: str, plans: DataFrame | None = None) -> DataFrame:
+    """Add the ``probability`` from a trained fixed-horizon model, logistic or boosted.
+
+    Models that use treatment aggregates need the standard ``plans`` beside the patient records.
+    """
+    spark = records.sparkSession
+    rows = records if plans is None else with_plan_aggregates(records, plans)[0]
+    if read_document(spark, f"{model_dir}/{MODEL_FILE}")["kind"] == "logistic":
+        probability = F.expr(LinearModel.load(spark, model_dir).probability(rows))
+    else:
+        model = load_boosted_model(spark, model_dir)
+        rows = rows.selectExpr("*", *(f"NULL AS {quoted(name)}" for name in model.features if name not in rows.columns))
+        probability = boosted_probability(model)
+    return rows.select(*map(quoted, records.columns), probability.alias("probability"))
+
+
 def answer_risk_requests(log: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """Replace each request's ``payload`` by a ``status`` ("ok", "invalid" or "no_model") and, if ok, a ``probability``."""
     envelope = [name for name in log.columns if name != "payload"]

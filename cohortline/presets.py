@@ -167,7 +167,7 @@ INTENSITY_MEASURES = (
 )
 
 # Patterns that tell a burden measure by its name: by prefix or suffix, or anywhere in the name.
-BURDEN_BY_AFFIX = r"(?i)^num_|^total_|_count$"
+BURDEN_BY_AFFIX = r"(?is)^num_|^total_|_count(?!.)"
 BURDEN_BY_SUBSTRING = r"num_|total_|count"
 
 # What is known of a patient on treatment day.

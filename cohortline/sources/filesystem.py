@@ -44,11 +44,16 @@ def write_document(spark: SparkSession, path: str, document: dict[str, Any], ind
 
 def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a document written by ``write_document``."""
+    return json.loads(read_bytes(spark, path))
+
+
+def read_bytes(spark: SparkSession, path: str, at_most: int = 2**31 - 1) -> bytes:
+    """The content of a small file, or the start of a large one."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readNBytes(at_most))
     finally:
         stream.close()

@@ -1,5 +1,7 @@
 """Reading extracts and stored tables."""
 
+import csv
+import io
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -37,6 +39,11 @@ SCHEMAS = {
     ),
 }
 
+_MAX_HEADER_BYTES = 1 << 18
+
+# Characters that Spark would expand as a pattern if they stood unescaped in a path.
+_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table of that name lies in a data folder."""
@@ -89,29 +96,20 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     lines = spark.read.text(path)
     damaged = lines.where("NOT is_valid_utf8(value)").select(F.input_file_name()).distinct()
     latin1_files = {row[0] for row in damaged.collect()}
-    files = {"UTF-8": set(lines.inputFiles()) - latin1_files, "ISO-8859-1": latin1_files}
-    paths = {encoding: [_literal_path(uri) for uri in sorted(uris)] for encoding, uris in files.items() if uris}
-
-    def reader(encoding: str):
-        return spark.read.options(encoding=encoding, multiLine=multiline, escape='"')
-
-    first_records = (reader(encoding).csv(group).first() for encoding, group in paths.items())
-    header = next((_header_names(record) for record in first_records if record), None)
+    encodings = {unquote(uri): "ISO-8859-1" if uri in latin1_files else "UTF-8" for uri in sorted(lines.inputFiles())}
+    header = next(filter(None, (_header(spark, file, encoding) for file, encoding in encodings.items())), None)
     if header is None:
         return lines.limit(0).select()
     places = [f"_c{place}" for place in range(len(header))]
-    schema = ", ".join(f"{place} STRING" for place in places)
-    parts = [reader(encoding).csv(group, schema=schema, header=True) for encoding, group in paths.items()]
+    options = {"schema": ", ".join(f"{place} STRING" for place in places), "header": True, "escape": '"'}
+    parts = []
+    for encoding in sorted(set(encodings.values())):
+        files = [_PATTERN_CHARACTER.sub(r"\\\g<0>", file) for file in encodings if encodings[file] == encoding]
+        parts.append(spark.read.csv(files, encoding=encoding, multiLine=multiline, **options))
     return reduce(DataFrame.union, parts).selectExpr(*map(null_if_missing, places)).toDF(*header)
 
 
-def _literal_path(uri: str) -> str:
-    """A listed file's URI as a path that Spark neither decodes again nor expands as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
-
-
-def _header_names(record: Sequence[str | None]) -> list[str]:
-    first, *others = (cell or "" for cell in record)
-    if first.startswith("\N{BYTE ORDER MARK}"):
-        first = first[1:].strip('"')
-    return [first, *others]
+def _header(spark: SparkSession, file: str, encoding: str) -> list[str] | None:
+    """A file's header as written. Spark's own reading would rename repeated columns and keep a byte order mark."""
+    start = read_bytes(spark, file, _MAX_HEADER_BYTES).decode(encoding, "ignore").removeprefix("\N{BYTE ORDER MARK}")
+    return next(filter(None, csv.reader(io.StringIO(start, newline=""))), None)

@@ -1,10 +1,14 @@
 """One local Spark session for all tests, and the folders of sample tables."""
 
 import os
+from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cohortline.session import CHECKPOINT_SETTING, build_session
+from cohortline.sources.tables import SCHEMAS, table_path
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +33,35 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(small_data, tmp_path_factory) -> str:
+    """The small tables with more nulls, repeated rows, and one patient who holds a third of the visits and plans."""
+    folder, random = tmp_path_factory.mktemp("awkward"), Random(7)
+    for name in ("raw_individual", "raw_timeseries", "raw_gkdetails", *SCHEMAS):
+        source = pq.read_table(table_path(small_data, name))
+        rows = source.to_pylist()
+        if name.startswith("raw_"):
+            last_line = max(row["line_no"] for row in rows)
+            rows += [{**row, "line_no": last_line + 1 + place} for place, row in enumerate(rows[::9])]
+            hot_patient = pq.read_table(table_path(small_data, "raw_individual"))["patient_identifier"][0].as_py()
+            for row in rows:
+                if name != "raw_individual" and random.random() < 1 / 3:
+                    row["patient_identifier"] = hot_patient
+                row.update({column: None for column in source.column_names[2:] if random.random() < 0.04})
+        elif name.endswith(("requests", "lookups", "scores", "trials")):
+            rows += rows[::5] + rows[:1] * (len(rows) // 2)
+        random.shuffle(rows)
+        pq.write_table(pa.Table.from_pylist(rows, source.schema), table_path(str(folder), name))
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(small_data, tmp_path_factory) -> str:
+    """The deployed models, and every other table without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in ("raw_individual", "raw_timeseries", "raw_gkdetails", *SCHEMAS):
+        source = pq.read_table(table_path(small_data, name))
+        pq.write_table(source if name == "model_terms" else source[:0], table_path(str(folder), name))
+    return str(folder)

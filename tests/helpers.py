@@ -1,7 +1,9 @@
 """Building small tables, and comparing results with what DuckDB computes."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -24,6 +26,27 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in (frame.select(*columns) if columns else frame).collect()), key=_sort_key)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan after adaptive execution has finished with it."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def run_statement(name: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -1,0 +1,53 @@
+"""Exact and sketched statistics of columns."""
+
+import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
+
+from cohortline.operators.medians import MAX_BINS, Median, column_medians, exact_medians, long_values
+from cohortline.queries import features
+from tests.helpers import run_statement, table
+
+
+def test_an_even_count_takes_the_mean_of_the_middle_values(spark):
+    rows = table(spark, "a DOUBLE, b DOUBLE", [(value, None) for value in (1, 2, 3, 10, None, float("nan"), float("inf"))])
+    assert column_medians(rows, ["a", "b"]) == {"a": Median(4, 2.5), "b": Median(0, None)}
+
+
+@pytest.mark.parametrize("max_bins", [MAX_BINS, 200])
+def test_weighted_medians_of_every_training_set_are_exact(spark, max_bins):
+    random, size = np.random.default_rng(3), 2000
+    columns = {
+        "spread": random.normal(size=size),
+        "crowded": 1e9 + random.random(size),
+        "tied": np.where(random.random(size) < 1 / 3, 19.0, np.nextafter(19.0, random.choice([0.0, 99.0], size))),
+        "extreme": random.choice([-1, 1], size) * 10 ** random.uniform(-320, 308, size),
+    }
+    folds, weights = random.integers(0, 3, size), random.integers(1, 9, size)
+    schema = f"fold INT, weight INT, {', '.join(f'{name} DOUBLE' for name in columns)}"
+    rows = table(spark, schema, zip(folds, weights, *columns.values()))
+    found = exact_medians(long_values(rows, list(columns), "fold", "weight"), len(columns), 3, max_bins)
+    for left_out, medians in enumerate(found):
+        repeats = weights * (folds != left_out)
+        assert medians == [(repeats.sum(), np.median(values.repeat(repeats))) for values in columns.values()]
+
+
+def test_sketched_medians_are_within_a_thousandth_in_rank(spark, sample_data):
+    aggregates = run_statement("rollup_by_name", sample_data).to_pandas().drop(columns="patient_identifier")
+    found = features.approx_cohort_medians(spark, sample_data).collect()
+    assert sorted(row.feature for row in found) == sorted(aggregates.columns)
+    for feature, n_filled, estimate in found:
+        values = aggregates[feature].dropna()
+        assert (n_filled, estimate is None) == (len(values), values.empty)
+        if n_filled:
+            apart = values[~np.isclose(values, estimate, rtol=1e-9, atol=0)]
+            assert max((apart < estimate).sum(), (apart > estimate).sum()) <= 0.501 * n_filled
+
+
+def test_sketched_distinct_counts_are_within_five_percent(spark, sample_data):
+    for name, column, n_rows, n_filled, estimate in features.approx_column_profile(spark, sample_data).collect():
+        values = pq.read_table(f"{sample_data}/{name}.parquet", columns=[column])[column]
+        exact = pc.count_distinct(values).as_py()
+        assert (n_rows, n_filled, estimate == 0) == (len(values), len(values) - values.null_count, exact == 0)
+        assert abs(estimate - exact) <= max(2, 0.05 * exact)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from cohortline.functions.cleaning import null_if_missing
 from cohortline.presets import LINE
-from cohortline.sources.filesystem import exists
+from cohortline.sources.filesystem import exists, read_bytes
 
 # Tables that the system itself writes have fixed schemas. The three extracts vary by hospital and bring their own.
 SCHEMAS = {

@@ -11,7 +11,7 @@ from cohortline.models.linear import LinearModel, load_model
 from cohortline.plans import etl, risk_training, scoring, survival_training
 from cohortline.plans.end_to_end import run_extracts_to_curves
 from cohortline.plans.site_etl import run_site_etl
-from cohortline.presets import CANDIDATE_ROUNDS, HYGIENE_RULES, MAX_FOLDS, SURVIVAL_MODEL
+from cohortline.presets import CANDIDATE_ROUNDS, DEFAULT_LABEL, HYGIENE_RULES, MAX_FOLDS, SURVIVAL_MODEL
 from cohortline.queries.catalog import all_queries
 from cohortline.session import build_session
 from cohortline.sources.sinks import write_parquet
@@ -137,7 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
     extended = command("train-extended", _train_extended, ["patients", "plans", "output"])
     boosted = command("train-boosted", _train_boosted, ["patients", "plans", "output"])
     for trainer in (baseline, extended, boosted):
-        trainer.add_argument("--label", default=risk_training.DEFAULT_LABEL)
+        trainer.add_argument("--label", default=DEFAULT_LABEL)
     boosted.add_argument("--rounds", type=int, nargs="+", default=CANDIDATE_ROUNDS, help="round counts to compare")
     command("train-necrosis", _train_necrosis, ["plans", "output"]).add_argument("--label", help="force this label")
     survival = command("train-survival", _train_survival, ["patients", "plans", "output"], ["reports"])

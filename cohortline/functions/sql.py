@@ -26,12 +26,3 @@ def literal(value: str | float | int) -> str:
 def literals(values: Iterable[str | float | int]) -> str:
     """Constants separated by commas, as in ``IN (...)`` or ``array(...)``."""
     return ", ".join(map(literal, values))
-
-
-def count_at_most(sorted_array: str, value: str, max_size: int) -> str:
-    """How many entries of an ascending array of up to ``max_size`` entries are at most ``value``, by bisection."""
-    steps = [1 << bit for bit in reversed(range(max_size.bit_length()))]
-    return (
-        f"aggregate(array({literals(steps)}), 0, "
-        f"(_seen, _step) -> IF(get({sorted_array}, _seen + _step - 1) <= {value}, _seen + _step, _seen))"
-    )

@@ -8,7 +8,7 @@ optimum in some six passes regardless, where a separate first-order fit per fold
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,19 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.models.linear import FEATURE_LIMIT, INTERCEPT, LinearModel, Term
-from cohortline.models.partials import (
-    PARTIAL_SCHEMA,
-    as_lists,
-    as_matrix,
-    as_partial,
-    double_array,
-    ship_with_tasks,
-    sigmoid,
-    sum_partials,
-)
-from cohortline.models.preparation import Design, balanced_weights, class_sizes, learn_terms
+from cohortline.models.preparation import Design, balanced_weights, prepare
+from cohortline.operators.batches import aggregate_batches, as_lists, as_matrix, double_array, ship_with_tasks, sigmoid
 from cohortline.presets import HORIZONS
-from cohortline.session import concurrently
 
 ship_with_tasks(__name__)
 
@@ -39,6 +29,9 @@ MAX_PASSES = 100
 # The error left after a Newton step is about the square of the step.
 LAST_STEP = 1e-4
 
+# Rows are taken in chunks that stay within the processor's cache while every training set works on them.
+_CELLS_PER_CHUNK = 40_000
+
 
 @dataclass(frozen=True)
 class _Inputs:
@@ -103,12 +96,10 @@ def fit_logistic_models(
     to balance the labels if ``balanced``. A fold whose training set has a single class gets None; a single class
     overall is an error. ``rows`` is read once per pass, so it should be materialized.
     """
-    terms, sizes = concurrently(
-        rows.sparkSession, lambda: learn_terms(rows, design, n_folds), lambda: class_sizes(rows, design, n_folds)
-    )
+    terms, sizes = zip(*prepare(rows, design, n_folds))
     if not sizes[-1].all():
         raise ValueError("the label has fewer than two classes")
-    weights = balanced_weights(sizes) if balanced else np.ones(sizes.shape)
+    weights = balanced_weights(np.array(sizes)) if balanced else np.ones((len(sizes), 2))
     searches = [
         _Search(index, _Inputs.of(own, design.horizons), weights[index], np.zeros(len(own) + 1))
         for index, own in enumerate(terms)
@@ -119,15 +110,12 @@ def fit_logistic_models(
         f"CAST({design.outcomes} AS ARRAY<DOUBLE>) AS outcomes",
         f"{'fold' if n_folds else -1} AS fold",
     )
-    n_tasks = rows.rdd.getNumPartitions()
     for _ in range(MAX_PASSES):
         active = [search for search in searches if not search.converged]
         if not active:
             break
-        size = len(terms[-1]) + 2
-        sums = sum_partials(matrix.mapInArrow(partial(_task_sums, active), PARTIAL_SCHEMA), n_tasks)
-        for search, own in zip(active, sums.reshape(-1, size, size)):
-            search.advance(own, 1 / c)
+        for search, sums in zip(active, aggregate_batches(matrix, partial(_batch_sums, active), np.add)):
+            search.advance(sums, 1 / c)
     else:
         raise RuntimeError(f"logistic regression did not converge in {MAX_PASSES} passes")
 
@@ -169,24 +157,26 @@ def _raw_features(terms: Sequence[Term], design: Design) -> str:
     return double_array([term.raw_value() for term in (terms[:-1] if design.horizons else terms)])
 
 
-def _task_sums(searches: Sequence[_Search], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _batch_sums(searches: Sequence[_Search], batch: pa.RecordBatch) -> np.ndarray:
     """Per search, a square matrix: the curvature, with the gradient and then the loss as its last row."""
+    raw, outcomes, folds = as_matrix(batch["raw"]), as_matrix(batch["outcomes"]), batch["fold"].to_numpy()
     size = len(searches[0].coefficients) + 1
     sums = np.zeros((len(searches), size, size))
-    for batch in batches:
-        raw, outcomes, folds = as_matrix(batch["raw"]), as_matrix(batch["outcomes"]), batch["fold"].to_numpy()
+    for chunk in np.array_split(np.arange(len(raw)), 1 + raw.size // _CELLS_PER_CHUNK):
         for search, total in zip(searches, sums):
-            training = folds != search.training_set
-            scaled, periods = search.inputs.scaled(raw[training]), search.inputs.periods
-            died, lived = outcomes[training] == 1, outcomes[training] == 0
-            weight = search.class_weights[0] * lived + search.class_weights[1] * died
-            log_odds = search.inputs.log_odds(scaled, search.coefficients)
-            probability = sigmoid(log_odds)
-            residual, variance = weight * (probability - died), weight * probability * (1 - probability)
-            rooted, mixed = scaled * np.sqrt(variance.sum(axis=1))[:, None], scaled.T @ (variance @ periods)
-            total[:-1, :-1] += np.block(
-                [[rooted.T @ rooted, mixed], [mixed.T, (periods.T * variance.sum(axis=0)) @ periods]]
-            )
-            total[-1, :-1] += np.concatenate([residual.sum(axis=1) @ scaled, residual.sum(axis=0) @ periods])
-            total[-1, -1] += np.vdot(weight, np.logaddexp(0.0, np.where(died, -log_odds, log_odds)))
-    yield as_partial(sums)
+            training = chunk[folds[chunk] != search.training_set]
+            _add_rows(total, search, search.inputs.scaled(raw[training]), outcomes[training])
+    return sums
+
+
+def _add_rows(total: np.ndarray, search: _Search, scaled: np.ndarray, outcomes: np.ndarray) -> None:
+    periods, died = search.inputs.periods, outcomes == 1
+    weight = search.class_weights[0] * (outcomes == 0) + search.class_weights[1] * died
+    log_odds = search.inputs.log_odds(scaled, search.coefficients)
+    probability = sigmoid(log_odds)
+    residual, variance = weight * (probability - died), weight * probability * (1 - probability)
+    rooted, mixed = scaled * np.sqrt(variance.sum(axis=1))[:, None], scaled.T @ (variance @ periods)
+    total[:-1, :-1] += np.block([[rooted.T @ rooted, mixed], [mixed.T, (periods.T * variance.sum(axis=0)) @ periods]])
+    total[-1, :-1] += np.concatenate([residual.sum(axis=1) @ scaled, residual.sum(axis=0) @ periods])
+    losses = np.maximum(log_odds, 0) - log_odds * died - np.log(np.maximum(probability, 1 - probability))
+    total[-1, -1] += np.vdot(weight, losses)

@@ -9,17 +9,19 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.cleaning import finite
 from cohortline.functions.sql import literal, literals, quoted
 from cohortline.models.linear import Term
 from cohortline.operators.categories import long_categories
-from cohortline.operators.medians import Median, exact_medians, long_values
+from cohortline.operators.summaries import Summary, summarize_columns
 from cohortline.presets import INTERVAL, MAX_CATEGORIES
 from cohortline.session import concurrently
 
@@ -48,8 +50,26 @@ class Design:
         return " + ".join(f"int(label[{period}] IS NOT NULL)" for period in range(len(self.horizons))) or "1"
 
 
+class Preparation(NamedTuple):
+    """A training set's unweighted terms, and its number of observations with label 0 and with label 1."""
+
+    terms: list[Term]
+    class_sizes: np.ndarray
+
+
+def prepare(rows: DataFrame, design: Design, n_folds: int = 0) -> list[Preparation]:
+    """Per training set of labelled rows: ``learn_terms``, followed by a term for any ``interval_months``."""
+    terms, counts = concurrently(
+        rows.sparkSession, lambda: learn_terms(rows, design, n_folds), lambda: _label_counts(rows, design, n_folds)
+    )
+    return [
+        Preparation([*own, *_interval_term(design.horizons, by_period.sum(axis=1))], by_period.sum(axis=0))
+        for own, by_period in zip(terms, counts)
+    ]
+
+
 def learn_terms(rows: DataFrame, design: Design, n_folds: int = 0) -> list[list[Term]]:
-    """Per training set, the same unweighted terms: numbers, category indicators, and last any ``interval_months``.
+    """Per training set, the same unweighted terms: the numbers, then the categories' indicators.
 
     Numbers take their median, then are centred and scaled by their population deviation. Categories take their
     most frequent value. A number without values gets no term, nor does a category with none or too many.
@@ -59,21 +79,12 @@ def learn_terms(rows: DataFrame, design: Design, n_folds: int = 0) -> list[list[
         lambda: _number_terms(rows, design, n_folds),
         lambda: _indicator_terms(rows, design, n_folds),
     )
-    return [
-        sorted([*scaled, *encoded], key=lambda term: term.feature == INTERVAL) for scaled, encoded in zip(numbers, indicators)
-    ]
+    return [[*scaled, *encoded] for scaled, encoded in zip(numbers, indicators)]
 
 
-def class_sizes(rows: DataFrame, design: Design, n_folds: int = 0) -> np.ndarray:
-    """Per training set, the number of observations with label 0 and with label 1."""
-    outcomes = rows.selectExpr(f"{_fold(n_folds)} AS fold", f"explode({design.outcomes}) AS y")
-    counted = outcomes.groupBy("fold").agg(*map(F.expr, ("count_if(y = 0)", "count_if(y = 1)", "count(y)"))).collect()
-    sizes = np.zeros((n_folds + 1, 2), dtype=np.int64)
-    for fold, negatives, positives, known in counted:
-        if negatives + positives != known:
-            raise ValueError("labels must be 0 or 1")
-        sizes[_training_sets_with(fold, n_folds)] += (negatives, positives)
-    return sizes
+def class_sizes(rows: DataFrame, n_folds: int = 0) -> np.ndarray:
+    """Per training set, the number of rows with ``label`` 0 and with ``label`` 1."""
+    return _label_counts(rows, Design(numbers=()), n_folds)[:, 0]
 
 
 def balanced_weights(sizes: np.ndarray) -> np.ndarray:
@@ -83,7 +94,7 @@ def balanced_weights(sizes: np.ndarray) -> np.ndarray:
 
 def with_balanced_weights(rows: DataFrame) -> DataFrame:
     """Add the ``weight`` that balances the two values of ``label``."""
-    (weights,) = balanced_weights(class_sizes(rows, Design(numbers=())))
+    (weights,) = balanced_weights(class_sizes(rows))
     return rows.selectExpr("*", f"array({literals(weights)})[label] AS weight")
 
 
@@ -123,62 +134,46 @@ def _fold(n_folds: int) -> str:
     return "fold" if n_folds else "0"
 
 
-def _training_sets_with(fold: int, n_folds: int) -> list[int]:
-    return [*(other for other in range(n_folds) if other != fold), n_folds]
+def _label_counts(rows: DataFrame, design: Design, n_folds: int) -> np.ndarray:
+    """The number of observations by training set, horizon and label."""
+    outcomes = rows.selectExpr(f"{_fold(n_folds)} AS fold", f"posexplode({design.outcomes}) AS (period, y)")
+    counts = np.zeros((n_folds + 1, len(design.horizons) or 1, 2), dtype=np.int64)
+    grouped = outcomes.where("y IS NOT NULL").groupBy("fold", "period", F.expr("IF(y IN (0, 1), y, NULL)"))
+    for fold, period, label, count in grouped.count().collect():
+        if label is None:
+            raise ValueError("labels must be 0 or 1")
+        counts[[*(other for other in range(n_folds) if other != fold), n_folds], period, label] += count
+    return counts
 
 
 def _number_terms(rows: DataFrame, design: Design, n_folds: int) -> list[list[Term]]:
-    names = [*design.numbers, *([INTERVAL] if design.horizons else [])]
-    # A column of ones rides along as the last feature: its count is the number of observations.
-    values = long_values(
-        rows.selectExpr("*", "double(NULL) AS _period", "1D AS _one"),
-        [*design.numbers, *(["_period"] if design.horizons else []), "_one"],
-        _fold(n_folds),
-        design.observations,
-    )
-    if design.horizons:
-        periods = rows.selectExpr(f"int({_fold(n_folds)}) AS fold", "posexplode(label)").where("col IS NOT NULL")
-        month = f"double(array({literals(design.horizons)})[pos]) AS value"
-        values = values.unionByName(periods.selectExpr("fold", "1L AS weight", f"{len(design.numbers)} AS feature", month))
-    medians = exact_medians(values, len(names) + 1, n_folds)
-
-    # Moments are taken around the overall median, which keeps them free of cancellation.
-    pivots = [median.value or 0.0 for median in medians[-1]]
-    deviations = values.selectExpr("*", f"value - array({literals(pivots)})[feature] AS deviation")
-    moments = deviations.groupBy("feature", "fold").agg(
-        F.expr("sum(weight * deviation) AS first"),
-        F.expr("sum(weight * deviation * deviation) AS second"),
-        F.expr("min(value) AS low"),
-        F.expr("max(value) AS high"),
-    )
-    parts = defaultdict(list)
-    for part in sorted(moments.collect()):
-        for training_set in _training_sets_with(part.fold, n_folds):
-            parts[training_set, part.feature].append(part)
-    return [
-        [
-            _scaled_term(name, own[feature], own[-1].count, pivots[feature], parts[training_set, feature])
-            for feature, name in enumerate(names)
-            if medians[-1][feature].count
-        ]
-        for training_set, own in enumerate(medians)
-    ]
+    if not design.numbers:
+        return [[]] * (n_folds + 1)
+    # A column of ones rides along as the last: its count is the number of observations.
+    with_ones = rows.withColumn("_one", F.lit(1.0))
+    summaries = summarize_columns(with_ones, [*design.numbers, "_one"], n_folds, design.observations)
+    filled = [place for place in range(len(design.numbers)) if summaries[-1][place].count]
+    return [[_scaled_term(design.numbers[place], own[place], own[-1].count) for place in filled] for own in summaries]
+
+
+def _interval_term(horizons: Sequence[int], counts: np.ndarray) -> list[Term]:
+    if not horizons:
+        return []
+    months = reduce(Summary.merge, (Summary.repeating(float(month), int(count)) for month, count in zip(horizons, counts)))
+    return [_scaled_term(INTERVAL, months._replace(median=months.mean), months.count)]
 
 
-def _scaled_term(name: str, median: Median, n_observations: int, pivot: float, parts: Sequence[Row]) -> Term:
-    """The term of a number, given the moments of its known values; the gaps all lie at the median."""
-    if not parts:
+def _scaled_term(name: str, known: Summary, n_observations: int) -> Term:
+    """The term of a number, given the summary of its known values; the gaps all lie at the median."""
+    if not known.count:
         return Term(name)
-    extent = max(part.high for part in parts) / 2 - min(part.low for part in parts) / 2
-    if not extent:
-        return Term(name, fill_value=median.value, center=median.value)
-    gaps, offset = n_observations - median.count, median.value - pivot
-    shift = (sum(part.first for part in parts) + gaps * offset) / n_observations
-    variance = (sum(part.second for part in parts) + gaps * offset * offset) / n_observations - shift * shift
-    if not 0 < variance < math.inf:
-        # The squares left the range of a double, so half the extent has to do as the spread.
-        return Term(name, fill_value=median.value, center=median.value, spread=extent)
-    return Term(name, fill_value=median.value, center=pivot + shift, spread=math.sqrt(variance))
+    if known.low == known.high:
+        return Term(name, fill_value=known.low, center=known.low)
+    filled = known.merge(Summary.repeating(known.median, n_observations - known.count))
+    if not 0 < filled.squares < math.inf:
+        # The squares left the range of a double, so half the range of the values has to do as their spread.
+        return Term(name, fill_value=known.median, center=known.median, spread=known.high / 2 - known.low / 2)
+    return Term(name, fill_value=known.median, center=filled.mean, spread=math.sqrt(filled.squares / filled.count))
 
 
 def _indicator_terms(rows: DataFrame, design: Design, n_folds: int) -> list[list[Term]]:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from cohortline.models.partials import ship_with_tasks
+from cohortline.operators.batches import ship_with_tasks
 from cohortline.presets import SEED
 
 ship_with_tasks(__name__)

@@ -1,19 +1,21 @@
-"""Moving NumPy arrays into and out of Spark tasks, and adding up the arrays that tasks produce."""
+"""Aggregating with NumPy inside tasks, for statistics of whole feature matrices."""
 
 import math
+import pickle
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-PARTIAL_SCHEMA = "partial BINARY"
-
-# The most partial results that any one process adds up.
+# The most partial results that any one process merges.
 FAN_IN = 64
 
+_PARTIAL_SCHEMA = "partial BINARY"
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send the module's functions along with each job, so that executors don't need this package installed."""
@@ -23,6 +25,30 @@ def ship_with_tasks(module_name: str) -> None:
 ship_with_tasks(__name__)
 
 
+def aggregate_batches[T](
+    rows: DataFrame, summarize: Callable[[pa.RecordBatch], T], merge: Callable[[T, T], T], fan_in: int = FAN_IN
+) -> T | None:
+    """Summarise each Arrow batch of materialized ``rows``, and merge the summaries in a tree on the executors.
+
+    A summary's size must not grow with the number of rows. Without rows the result is None.
+    """
+
+    def emit(summaries: Iterator[T]) -> Iterator[pa.RecordBatch]:
+        for first in summaries:
+            yield pa.record_batch({"partial": [cloudpickle.dumps(reduce(merge, summaries, first))]})
+
+    def merge_partials(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return emit(pickle.loads(partial.as_buffer()) for batch in batches for partial in batch["partial"])
+
+    partials = rows.mapInArrow(lambda batches: emit(map(summarize, batches)), _PARTIAL_SCHEMA)
+    n_partials = rows.rdd.getNumPartitions()
+    while n_partials > fan_in:
+        n_partials = math.ceil(n_partials / fan_in)
+        partials = partials.repartition(n_partials).mapInArrow(merge_partials, _PARTIAL_SCHEMA)
+    last_level = [pickle.loads(row.partial) for row in partials.collect()]
+    return reduce(merge, last_level) if last_level else None
+
+
 def double_array(values: Sequence[str]) -> str:
     """The expression for an array of doubles, which ``as_matrix`` reads inside a task."""
     return f"CAST(array({', '.join(values)}) AS ARRAY<DOUBLE>)"
@@ -42,25 +68,6 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
-def as_partial(array: np.ndarray) -> pa.RecordBatch:
-    """A task's result as one row of ``PARTIAL_SCHEMA``."""
-    return pa.record_batch({"partial": pa.array([np.asarray(array, dtype=np.float64).tobytes()], pa.binary())})
-
-
-def sum_partials(partials: DataFrame, n_partials: int, fan_in: int = FAN_IN) -> np.ndarray:
-    """The flat sum of up to ``n_partials`` equally shaped arrays, added in a tree on the executors."""
-    while n_partials > fan_in:
-        n_partials = math.ceil(n_partials / fan_in)
-        partials = partials.repartition(n_partials).mapInArrow(_add_up, PARTIAL_SCHEMA)
-    return sum(np.frombuffer(row.partial) for row in partials.collect())
-
-
-def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(np.frombuffer(partial.as_buffer()) for batch in batches for partial in batch["partial"])
-    if isinstance(total, np.ndarray):
-        yield as_partial(total)
-
-
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probabilities with these log-odds."""
     return 1.0 / (1.0 + np.exp(np.minimum(-log_odds, 700.0)))

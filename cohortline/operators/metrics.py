@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.sql import count_at_most, literals
+from cohortline.functions.sql import literals
 from cohortline.functions.survival import is_probability
 from cohortline.operators.joins import left_join
-from cohortline.operators.ranking import running_totals, with_range_buckets
+from cohortline.operators.ranking import BUCKET, running_totals, with_cut_buckets, with_range_buckets
 from cohortline.presets import CANDIDATE_ROUNDS
 from cohortline.session import new_folder
 from cohortline.sources.sinks import write_parquet
@@ -136,9 +136,8 @@ def compact_roc(predictions: DataFrame, groups: Sequence[str], max_points: int =
     folder = new_folder(predictions.sparkSession, "roc-thresholds")
     thresholds = write_parquet(usable.where("y = 1").groupBy(*groups).agg(sketch), folder)
     bins = (
-        left_join(usable, thresholds, groups)
-        .selectExpr("*", f"{count_at_most('cuts', 'y_pred', n_cuts)} AS passed")
-        .groupBy(*groups, F.expr("2 * passed - int(y_pred <=> get(cuts, passed - 1)) AS bin"))
+        with_cut_buckets(left_join(usable, thresholds, groups), "y_pred", "cuts", n_cuts)
+        .groupBy(*groups, F.expr(f"2 * {BUCKET} - int(y_pred <=> get(cuts, {BUCKET} - 1)) AS bin"))
         .agg(F.expr("count_if(y = 1) AS pos"), F.expr("count_if(y = 0) AS neg"))
     )
     from_top = f"OVER (PARTITION BY {', '.join(groups)} ORDER BY bin DESC)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.cleaning import finite
-from cohortline.functions.sql import literal, quoted
+from cohortline.functions.sql import literal, literals, quoted
 from cohortline.operators.columns import numeric_columns
 from cohortline.presets import MAX_CATEGORIES, HygieneRule, LeakageProfile
 
@@ -17,33 +17,48 @@ DROP_REASONS = ("all_missing", "high_missing", "low_variance_num")
 _SKETCH_BITS = 14
 
 
-def _per_column(rows: DataFrame, summaries: Mapping[str, str]) -> DataFrame:
-    """One row per column from a single aggregate, given each column's aggregates as the fields of a struct."""
-    structs = [f"struct({literal(name)} AS column_name, {fields})" for name, fields in summaries.items()]
-    return rows.selectExpr(f"array({', '.join(structs)}) AS summaries").selectExpr("inline_outer(summaries)")
+def _per_column(rows: DataFrame, values: Mapping[str, str], aggregates: Sequence[str]) -> DataFrame:
+    """One row per ``column_name`` with ``n_rows`` and the ``aggregates`` of ``value``, the column's expression.
+
+    Grouping the unpivoted cells keeps the generated code small however wide the table is.
+    """
+    return _summarize_cells(_cells(rows, values), list(values), aggregates)
+
+
+def _cells(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(f"posexplode(array({', '.join(values.values())})) AS (place, value)", "1L AS n_rows")
+
+
+def _summarize_cells(cells: DataFrame, names: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
+    # An empty cell per column gives every column its row, also in a table without rows.
+    every_column = cells.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS place", "0L AS n_rows")
+    grouped = cells.unionByName(every_column, allowMissingColumns=True).groupBy("place")
+    summaries = grouped.agg(F.expr("sum(n_rows) AS n_rows"), *map(F.expr, aggregates))
+    return summaries.selectExpr(f"array({literals(names)})[place] AS column_name", "* EXCEPT (place)")
+
+
+def _present(name: str) -> str:
+    return f"IF({quoted(name)} IS NULL, NULL, 0D)"
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: ``n_rows``, ``n_filled``, and whether it is a ``constant`` number."""
+    """Per column: ``n_rows``, ``n_filled``, and whether it is a ``constant`` number. NaN and infinity count as gaps."""
     numbers = set(numeric_columns(rows))
-    summaries = {}
-    for name in columns:
-        value = finite(quoted(name)) if name in numbers else quoted(name)
-        constant = f"min({value}) <=> max({value})" if name in numbers else "false"
-        summaries[name] = f"count(*) AS n_rows, count({value}) AS n_filled, {constant} AS constant"
-    return _per_column(rows, summaries)
+    values = {name: f"double({quoted(name)})" if name in numbers else _present(name) for name in columns}
+    known, is_number = finite("value"), f"array({literals(name in numbers for name in columns)})[place]"
+    aggregates = [f"count({known}) AS n_filled", f"{is_number} AND min({known}) <=> max({known}) AS constant"]
+    return _per_column(rows, values, aggregates)
 
 
 def value_ranges(rows: DataFrame) -> DataFrame:
     """Per column: row and value counts and, for measures and labels but not ids or text, the range and mean."""
-    summaries = {}
-    for name, kind in rows.dtypes:
-        value = f"double({quoted(name) if kind in ('int', 'double') else 'NULL'})"
-        summaries[name] = (
-            f"count(*) AS n_rows, count({quoted(name)}) AS n_filled, "
-            f"min({value}) AS min_value, max({value}) AS max_value, avg({value}) AS mean_value"
-        )
-    return _per_column(rows, summaries)
+    measured = {name: kind in ("int", "double") for name, kind in rows.dtypes}
+    values = {name: f"double({quoted(name)})" if measured[name] else _present(name) for name in measured}
+    ranges = [
+        f"IF(array({literals(measured.values())})[place], {aggregate}(value), NULL) AS {name}_value"
+        for name, aggregate in (("min", "min"), ("max", "max"), ("mean", "avg"))
+    ]
+    return _per_column(rows, values, ["count(value) AS n_filled", *ranges])
 
 
 def hygiene_verdict(rule: HygieneRule) -> str:
@@ -70,11 +85,9 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
     """Per column, the exact number of distinct non-null values."""
     numbers = set(numeric_columns(rows))
     # Adding zero makes 0.0 and -0.0 the same text.
-    texts = [f"string({quoted(name)}{' + 0' if name in numbers else ''})" for name in rows.columns]
-    values = rows.selectExpr(f"posexplode(array({', '.join(texts)})) AS (place, text)").where("text IS NOT NULL")
-    return _per_column(
-        values.distinct(), {name: f"count_if(place = {place}) AS n_distinct" for place, name in enumerate(rows.columns)}
-    )
+    texts = {name: f"string({quoted(name)}{' + 0' if name in numbers else ''})" for name in rows.columns}
+    distinct = _cells(rows, texts).where("value IS NOT NULL").distinct()
+    return _summarize_cells(distinct, rows.columns, ["count(value) AS n_distinct"]).drop("n_rows")
 
 
 def column_roles(
@@ -102,15 +115,31 @@ def column_roles(
     return roles.select("profile", "column_name", "n_distinct", "role")
 
 
+def _sketch_columns(rows: DataFrame, name_column: str, sketches: Mapping[str, str]) -> DataFrame:
+    """One row per column from a single aggregate. Sketches are objects, which Spark groups slowly."""
+    structs = [f"struct({literal(name)} AS {name_column}, {fields})" for name, fields in sketches.items()]
+    return rows.selectExpr(f"array({', '.join(structs)}) AS sketches").selectExpr("inline_outer(sketches)")
+
+
 def approximate_profile(rows: DataFrame) -> DataFrame:
     """Per column: exact row and value counts, and a sketched number of distinct values, in a single pass."""
-    summaries = {}
-    for name in rows.columns:
-        sketch = f"hll_sketch_agg(IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)})), {_SKETCH_BITS})"
-        summaries[name] = (
-            f"count(*) AS n_rows, count({quoted(name)}) AS n_filled, hll_sketch_estimate({sketch}) AS distinct_estimate"
-        )
-    return _per_column(rows, summaries)
+    hashes = rows.selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(quoted, rows.columns)))
+    sketches = {
+        name: f"count(*) AS n_rows, count({quoted(name)}) AS n_filled, "
+        f"hll_sketch_estimate(hll_sketch_agg({quoted(name)}, {_SKETCH_BITS})) AS distinct_estimate"
+        for name in rows.columns
+    }
+    return _sketch_columns(hashes, "column_name", sketches)
+
+
+def approximate_medians(rows: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+    """Per column (``feature``): its exact number of values and a sketched median, in a single pass."""
+    sketches = {
+        name: f"count({quoted(name)}) AS n_filled, "
+        f"percentile_approx(double({quoted(name)}), 0.5, {round(1 / rank_error)}) AS median_estimate"
+        for name in rows.columns
+    }
+    return _sketch_columns(rows, "feature", sketches)
 
 
 def audit_link(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.sql import count_at_most, quoted
+from cohortline.functions.sql import quoted
 
 BUCKET = "_bucket"
 BUCKETS_PER_PARTITION = 8
@@ -35,9 +35,21 @@ def with_range_buckets(rows: DataFrame, column: str) -> DataFrame:
         .agg(F.expr("min_by(_value, _hash) AS _cut"))
         .selectExpr("sort_array(collect_set(_cut))")
     )
-    return rows.withColumn("_cuts", cuts.scalar()).selectExpr(
-        "* EXCEPT (_cuts)", f"{count_at_most('_cuts', quoted(column), n_cuts)} AS {BUCKET}"
-    )
+    return with_cut_buckets(rows.withColumn("_cuts", cuts.scalar()), quoted(column), "_cuts", n_cuts).drop("_cuts")
+
+
+def with_cut_buckets(rows: DataFrame, value: str, cuts: str, max_cuts: int) -> DataFrame:
+    """Add the bucket number: how many entries of the ascending array ``cuts`` are at most ``value``.
+
+    The bisection is written out step by step, which unlike a lambda function stays inside generated code.
+    """
+    bits = max_cuts.bit_length()
+    steps = [
+        f"IF(get({cuts}, _passed_{bit + 1} + {(1 << bit) - 1}) <= {value}, {1 << bit}, 0) + _passed_{bit + 1} AS _passed_{bit}"
+        for bit in reversed(range(bits))
+    ]
+    bisected = rows.selectExpr("*", f"0 AS _passed_{bits}", *steps)
+    return bisected.selectExpr(*map(quoted, rows.columns), f"_passed_0 AS {BUCKET}")
 
 
 def running_totals(bucketed: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:

@@ -10,9 +10,9 @@ from cohortline.functions.cleaning import finite
 from cohortline.functions.sql import literals, quoted
 from cohortline.models.linear import LinearModel
 from cohortline.operators.columns import align_features, numeric_columns, require_columns
-from cohortline.operators.medians import Median, column_medians
 from cohortline.operators.rollups import rollup_by_name
 from cohortline.operators.subjects import first_row_per_key
+from cohortline.operators.summaries import Summary, summarize_columns
 from cohortline.presets import INTERVAL, LEAKAGE_PROFILES, LINE, PATIENT
 
 
@@ -41,15 +41,15 @@ def scoring_rows(patients: DataFrame, plans: DataFrame | None, model: LinearMode
     return align_features(usable, features, [PATIENT, *keep])
 
 
-def feature_medians(cohort: DataFrame, model: LinearModel) -> dict[str, Median]:
-    """The exact median of each of the model's features over materialized ``scoring_rows``, once per horizon."""
-    repeats = len(model.horizons)
-    medians = dict.fromkeys(model.features, Median(0, None))
-    # The constant stands in for the horizons: it counts the patients, and is their median.
+def feature_medians(cohort: DataFrame, model: LinearModel) -> dict[str, Summary]:
+    """The count and exact median of each of the model's features over materialized ``scoring_rows``, once per horizon."""
+    # The constant stands in for the horizons: it counts the patients, and is the horizons' median.
     rows = cohort.drop(PATIENT).withColumn(INTERVAL, F.lit(float(median(model.horizons))))
-    for name, found in column_medians(rows, [name for name in rows.columns if name in medians]).items():
-        medians[name] = Median(found.count * repeats, found.value)
-    return medians
+    (summaries,) = summarize_columns(align_features(rows, model.features), model.features)
+    return {
+        name: Summary(summary.count * len(model.horizons), median=summary.median)
+        for name, summary in zip(model.features, summaries)
+    }
 
 
 def readiness(patients: DataFrame, plans: DataFrame | None, model: LinearModel) -> DataFrame:

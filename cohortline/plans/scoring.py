@@ -117,7 +117,7 @@ def serving_model(model: LinearModel, patients: DataFrame, plans: DataFrame | No
         raise ValueError("the model has no feature list")
     cohort = materialize(scoring_rows(patients, plans, model))
     medians = feature_medians(cohort, model)
-    return model.with_fill_values({name: median.value for name, median in medians.items()}), cohort
+    return model.with_fill_values({name: summary.median for name, summary in medians.items()}), cohort
 
 
 def answer_lookups(

@@ -18,13 +18,13 @@ from cohortline.models.linear import LinearModel
 from cohortline.models.logistic import fit_logistic_models, held_out_probabilities
 from cohortline.models.preparation import Design
 from cohortline.operators.columns import require_columns
-from cohortline.operators.folds import grouped_folds
+from cohortline.operators.folds import Folds, grouped_folds
 from cohortline.operators.joins import fanout_join
 from cohortline.operators.metrics import binary_metrics, roc_points
 from cohortline.operators.profiling import screen_columns
 from cohortline.plans.cohort import feature_columns, one_row_per_patient, patient_features
 from cohortline.plans.risk_training import TrainingResult
-from cohortline.presets import DEATH_DAY, FOLLOW_UP, HORIZONS, HYGIENE_RULES, INTERVAL, LINE, MAX_FOLDS, PATIENT, SEED
+from cohortline.presets import DEATH_DAY, FOLLOW_UP, HORIZONS, HYGIENE_RULES, LINE, MAX_FOLDS, PATIENT, SEED
 from cohortline.session import concurrently, materialize
 from cohortline.sources.filesystem import write_document
 from cohortline.sources.sinks import write_parquet
@@ -59,12 +59,12 @@ def train_survival_model(
     keys = [PATIENT, PLAN_LINE] if by_plan else [PATIENT]
     records = patient_plan_pairs(patients, plans) if by_plan else patient_features(patients, plans)
     candidates = sorted(name for name in feature_columns(records) if name not in keys)
-    rows = materialize(_with_outcomes(records, [*keys, *candidates], cumulative_outcomes(horizons)))
+    folds = _patient_folds(records, [*keys, *candidates], horizons, n_folds)
     # Every row has the same horizons, so judging the rows is judging the person-period table.
     rule = replace(HYGIENE_RULES["survival"], min_filled_share=min_filled_share)
-    features, dropped = screen_columns(rows, candidates, rule)
+    features, dropped = screen_columns(folds.rows, candidates, rule)
 
-    model, predictions = _cross_validate(rows, keys, Design(features, horizons=horizons), n_folds)
+    model, predictions = _cross_validate(folds, keys, Design(features, horizons=horizons))
     held_out = write_parquet(predictions, table_path(report_dir, HELD_OUT))
     auc = _pooled_roc(held_out, report_dir)
 
@@ -90,13 +90,13 @@ def reevaluate_survival_model(
     records = patient_plan_pairs(patients, plans) if by_plan else patient_features(patients, plans, model.features)
     available = set(feature_columns(records))
     design = Design([name for name in model.features if name in available], horizons=model.horizons)
-    rows = materialize(_with_outcomes(records, [PATIENT, *design.numbers], cumulative_outcomes(model.horizons)))
-    n_patients = rows.where(f"{design.observations} > 0").select(PATIENT).distinct().count()
+    folds = _patient_folds(records, [PATIENT, *design.numbers], model.horizons, n_folds)
+    n_patients = folds.rows.where("fold IS NOT NULL").select(PATIENT).distinct().count()
     if n_patients < n_folds:
         raise ValueError(f"{n_folds} folds need as many labelled patients, found {n_patients}")
 
     settings = {name: model.details[name] for name in ("balanced", "c") if name in model.details}
-    refitted, predictions = _cross_validate(rows, [PATIENT], design, n_folds, **settings)
+    refitted, predictions = _cross_validate(folds, [PATIENT], design, **settings)
     record = {
         "auc_oof": _pooled_roc(materialize(predictions.select("y", "y_pred")), report_dir),
         "n_rows": refitted.details["n_rows"],
@@ -128,13 +128,16 @@ def _with_outcomes(records: DataFrame, columns: Sequence[str], outcomes: str) ->
     return records.selectExpr(*map(quoted, columns), f"{outcomes} AS label")
 
 
-def _cross_validate(
-    rows: DataFrame, keys: Sequence[str], design: Design, n_folds: int, **settings: Any
-) -> tuple[LinearModel, DataFrame]:
+def _patient_folds(records: DataFrame, columns: Sequence[str], horizons: Sequence[int], n_folds: int) -> Folds:
+    """The materialized records with their labels by horizon, and a fold unless none of those labels is known."""
+    rows = _with_outcomes(records, columns, cumulative_outcomes(horizons))
+    folds = grouped_folds(rows, weight=Design([], horizons=horizons).observations, max_folds=n_folds)
+    return replace(folds, rows=materialize(folds.rows))
+
+
+def _cross_validate(folds: Folds, keys: Sequence[str], design: Design, **settings: Any) -> tuple[LinearModel, DataFrame]:
     """The model of all labelled rows, and one held-out prediction per row and horizon with a known label."""
-    labelled = rows.where(f"{design.observations} > 0").selectExpr(*map(quoted, [*keys, *design.numbers, "label"]))
-    folds = grouped_folds(labelled, weight=design.observations, max_folds=n_folds)
-    folded = materialize(folds.rows)
+    folded = folds.rows.where("fold IS NOT NULL")
     models = fit_logistic_models(folded, design, folds.count, **settings)
     if None in models:
         raise ValueError(f"the training set of fold {models.index(None)} has fewer than two classes")

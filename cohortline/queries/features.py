@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortline.models.linear import require_model
 from cohortline.models.preparation import Design, feature_slots, filled_and_scaled, learn_terms, with_balanced_weights
 from cohortline.operators import categories, columns, profiling
-from cohortline.operators.medians import approximate_medians
 from cohortline.plans import design
-from cohortline.plans.curated import patient_records, standard_tables
-from cohortline.plans.risk_training import DEFAULT_LABEL
-from cohortline.presets import BASELINE_KPS, DEATH_DAY, FOLLOW_UP, HYGIENE_RULES, LEAKAGE_PROFILES, EXPORTED, LINE, PATIENT
+from cohortline.plans.curated import patient_records
+from cohortline.presets import BASELINE_KPS, DEATH_DAY, DEFAULT_LABEL, FOLLOW_UP, HYGIENE_RULES, LEAKAGE_PROFILES, EXPORTED, LINE, PATIENT
 from cohortline.queries import curation, inputs
 from cohortline.session import concurrently, materialize, new_folder
 from cohortline.sources.filesystem import write_document
@@ -50,7 +48,7 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The extended death models' training matrix in long form. The dropped columns are written as a report."""
-    table = design.extended_table(*standard_tables(inputs.extracts(spark, data_dir)), DEFAULT_LABEL)
+    table = inputs.extended_training_table(spark, data_dir)
     write_document(spark, f"{output_dir or new_folder(spark, 'design')}/dropped_columns.json", table.dropped)
     return design.long_matrix(table)
 
@@ -72,8 +70,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cohort_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass estimate of the median of every patient-level plan aggregate."""
-    aggregates = curation.rollup_by_name(spark, data_dir).drop(PATIENT)
-    return approximate_medians(aggregates, aggregates.columns)
+    return profiling.approximate_medians(curation.rollup_by_name(spark, data_dir).drop(PATIENT))
 
 
 def _prepared_numbers(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
@@ -128,7 +125,7 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline model's sparse feature vectors, scaled numbers before indicators, with balancing row weights."""
-    table = design.baseline_table(inputs.patients(spark, data_dir), DEFAULT_LABEL)
+    table = design.baseline_table(columns.labelled_rows(inputs.patients(spark, data_dir), DEFAULT_LABEL))
     (terms,), weighted = concurrently(
         spark, lambda: learn_terms(table.rows, table.design), lambda: with_balanced_weights(table.rows)
     )

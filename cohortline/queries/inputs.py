@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.functions.labels import censored_label
 from cohortline.models.linear import LinearModel, deployed_models, require_model
-from cohortline.operators.columns import clean_columns
-from cohortline.plans.curated import Extracts, event_table, patient_table
+from cohortline.operators.columns import clean_columns, labelled_rows
+from cohortline.plans.curated import Extracts, event_table, patient_table, standard_tables
+from cohortline.plans.design import TrainingTable, extended_table
 from cohortline.plans.etl import ExtractPaths
-from cohortline.presets import DEATH_DAY, FOLLOW_UP, SURVIVAL_MODEL
+from cohortline.presets import DEATH_DAY, DEFAULT_LABEL, FOLLOW_UP, SURVIVAL_MODEL
 from cohortline.sources.tables import read_extract, read_table
 
 
@@ -51,6 +52,12 @@ def labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes(spark, data_dir).selectExpr("*", f"{censored_label(365)} AS label").where("label IS NOT NULL")
 
 
+def extended_training_table(spark: SparkSession, data_dir: str) -> TrainingTable:
+    """The records and features from which the extended models learn death within 365 days."""
+    records, plans = standard_tables(extracts(spark, data_dir))
+    return extended_table(labelled_rows(records, DEFAULT_LABEL), plans)
+
+
 def models(spark: SparkSession, data_dir: str) -> dict[str, LinearModel]:
     """The deployed models by name."""
     return deployed_models(read_table(spark, data_dir, "model_terms"))

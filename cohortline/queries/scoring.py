@@ -92,7 +92,7 @@ def cohort_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact cohort median of each feature of the deployed survival model."""
     model = _survival_model_or_empty(spark, data_dir)
     medians = cohort.feature_medians(materialize(cohort.scoring_rows(*_stored_cohort(spark, data_dir), model)), model)
-    rows = [{"feature": name, "n_filled": median.count, "median": median.value} for name, median in medians.items()]
+    rows = [{"feature": name, "n_filled": found.count, "median": found.median} for name, found in medians.items()]
     return report_table(spark, rows, "feature STRING, n_filled BIGINT, median DOUBLE")
 
 
@@ -101,7 +101,7 @@ def fill_for_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.survival_model(spark, data_dir)
     rows = materialize(cohort.scoring_rows(*_stored_cohort(spark, data_dir), model))
     medians = cohort.feature_medians(rows, model)
-    known = {name: medians[name].value for name in rows.columns if name in medians and medians[name].count}
+    known = {name: medians[name].median for name in rows.columns if name in medians and medians[name].count}
     return rows.fillna(known) if known else rows
 
 

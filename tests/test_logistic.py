@@ -7,7 +7,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
 from cohortline.models.logistic import fit_logistic_models, held_out_probabilities
-from cohortline.models.partials import PARTIAL_SCHEMA, sum_partials
 from cohortline.models.preparation import Design, filled_and_scaled, learn_terms, with_balanced_weights
 from tests import brute_force
 from tests.helpers import table
@@ -84,8 +83,3 @@ def test_categories_take_the_smallest_mode_and_at_most_fifty_values(spark):
     rows = spark.range(102).selectExpr("IF(id % 2 = 0, 'b', 'a') AS tied", "string(id % 51) AS many", "string(NULL) AS none")
     (terms,) = learn_terms(rows, Design([], ["many", "tied", "none"]))
     assert [(term.name, term.fill_value) for term in terms] == [("tied=a", 1), ("tied=b", 0)]
-
-
-def test_partial_sums_are_added_in_a_tree(spark):
-    partials = table(spark, PARTIAL_SCHEMA, [(np.array([1.0, number]).tobytes(),) for number in range(20)])
-    assert list(sum_partials(partials, 20, fan_in=3)) == [20, 190]

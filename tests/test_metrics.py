@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cohortline.operators.metrics import best_boosting_rounds, binary_metrics, compact_roc, roc_points
-from cohortline.operators.ranking import BUCKET, with_range_buckets
+from cohortline.operators.ranking import BUCKET, with_cut_buckets, with_range_buckets
 from cohortline.queries import validation
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of, run_statement, table
@@ -29,6 +29,12 @@ def test_hand_checked_metrics(spark):
     assert_same_rows(binary_metrics(rows, ["run"]).collect(), expected)
 
 
+@pytest.mark.parametrize("max_cuts", [5, 65_535])
+def test_bisection_counts_the_cuts_up_to_the_value(spark, max_cuts):
+    found = with_cut_buckets(spark.range(11), "id", "array(1, 3, 3, 7, 9)", max_cuts)
+    assert rows_of(found) == [(value, sum(cut <= value for cut in (1, 3, 3, 7, 9))) for value in range(11)]
+
+
 def test_crowded_scores_still_spread_over_the_buckets(spark):
     scores = spark.range(20_000).selectExpr("IF(id = 0, 1D, id * 1e-12) AS score")
     sizes = [size for _, size in with_range_buckets(scores, "score").groupBy(BUCKET).count().collect()]

@@ -5,18 +5,23 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from cohortline.operators.medians import MAX_BINS, Median, column_medians, exact_medians, long_values
+from cohortline.operators.batches import aggregate_batches
+from cohortline.operators.summaries import RESOLVED_SINGLY, Summary, summarize_columns
 from cohortline.queries import features
 from tests.helpers import run_statement, table
 
 
+def test_batch_summaries_are_merged_in_a_tree(spark):
+    assert aggregate_batches(spark.range(0, 15, 1, 20), lambda batch: sum(batch["id"].to_pylist()), np.add, fan_in=3) == 105
+
+
 def test_an_even_count_takes_the_mean_of_the_middle_values(spark):
     rows = table(spark, "a DOUBLE, b DOUBLE", [(value, None) for value in (1, 2, 3, 10, None, float("nan"), float("inf"))])
-    assert column_medians(rows, ["a", "b"]) == {"a": Median(4, 2.5), "b": Median(0, None)}
+    assert summarize_columns(rows, ["a", "b"]) == [[Summary(4, 1, 10, 4, 50, 2.5), Summary()]]
 
 
-@pytest.mark.parametrize("max_bins", [MAX_BINS, 200])
-def test_weighted_medians_of_every_training_set_are_exact(spark, max_bins):
+@pytest.mark.parametrize("resolved_singly", [RESOLVED_SINGLY, 0])
+def test_weighted_medians_of_every_training_set_are_exact(spark, resolved_singly):
     random, size = np.random.default_rng(3), 2000
     columns = {
         "spread": random.normal(size=size),
@@ -27,9 +32,10 @@ def test_weighted_medians_of_every_training_set_are_exact(spark, max_bins):
     folds, weights = random.integers(0, 3, size), random.integers(1, 9, size)
     schema = f"fold INT, weight INT, {', '.join(f'{name} DOUBLE' for name in columns)}"
     rows = table(spark, schema, zip(folds, weights, *columns.values()))
-    found = exact_medians(long_values(rows, list(columns), "fold", "weight"), len(columns), 3, max_bins)
-    for left_out, medians in enumerate(found):
+    found = summarize_columns(rows, list(columns), 3, "weight", resolved_singly)
+    for left_out, summaries in enumerate(found):
         repeats = weights * (folds != left_out)
+        medians = [(summary.count, summary.median) for summary in summaries]
         assert medians == [(repeats.sum(), np.median(values.repeat(repeats))) for values in columns.values()]
 
 

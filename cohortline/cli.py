@@ -31,7 +31,9 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, D
 
 
 def _cohort(spark: SparkSession, args: argparse.Namespace) -> tuple[LinearModel, DataFrame, DataFrame | None]:
-    return load_model(spark, args.model, SURVIVAL_MODEL), read_extract(spark, args.patients), read_optional(spark, args.plans)
+    return load_model(
+        spark, args.model, SURVIVAL_MODEL
+    ), read_extract(spark, args.patients), read_optional(spark, args.plans)
 
 
 def _etl(spark, args):

@@ -1,11 +1,14 @@
 """Turning hand-typed text and machine measures into numbers and booleans. No input makes these fail."""
 
-from cohortline.functions.sql import literal, literals
+from cohortline.functions.sql import literal, literals, lookup
 from cohortline.presets import MISSING_TOKENS
 
 DECIMAL_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _NOT_PART_OF_A_NUMBER = r"[^0-9eE+\-.]+"
 
+# The lower-case spellings of a yes/no flag.
+_FLAG_SPELLINGS = {"true": True, "1": True, "yes": True, "false": False, "0": False, "no": False}
+
 
 def finite(number: str) -> str:
     """The number as a double, or null if it is NaN or infinite.
@@ -45,7 +48,7 @@ def strict_number(text: str) -> str:
 def yes_or_no(text: str) -> str:
     """True for true, 1 or yes and false for false, 0 or no, in any case but untrimmed; otherwise null."""
     lowered = f"translate({text}, 'AEFLNORSTUY', 'aeflnorstuy')"
-    return f"CASE WHEN {lowered} IN ('true', '1', 'yes') THEN true WHEN {lowered} IN ('false', '0', 'no') THEN false END"
+    return lookup(_FLAG_SPELLINGS, lowered)
 
 
 def null_if_missing(text: str) -> str:

@@ -29,8 +29,8 @@ def records(text: str) -> str:
 
 
 def first_record(text: str) -> str:
-    """The document's header record, or null if it has none."""
-    return f"regexp_substr({text}, {_RECORD})"
+    """The document's header record, or the empty string if it has none."""
+    return f"regexp_extract({text}, {_RECORD}, 0)"
 
 
 def cells(record: str) -> str:

@@ -1,7 +1,5 @@
 """Normalising and matching headers that are data, because each uploaded file brings its own."""
 
-from collections.abc import Sequence
-
 from cohortline.functions.sql import literal
 
 _WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
@@ -28,17 +26,15 @@ def snake_runs(header: str) -> str:
     return f"regexp_replace({lowered(header)}, {literal(_WHITE_SPACE + '+')}, '_')"
 
 
-def place_of_alias(names: str, aliases: Sequence[str]) -> str:
-    """The place, from 1, of the leftmost name that equals the earliest alias found; null if there is none."""
-    return _first_found([f"array_position({names}, {literal(alias)})" for alias in aliases])
+def place_of_alias(names: str, aliases: str) -> str:
+    """Given two arrays: the place, from 1, of the leftmost name that equals the earliest alias found; else null."""
+    return _first_found(aliases, f"array_position({names}, _alias)")
 
 
-def place_of_fragment(names: str, aliases: Sequence[str]) -> str:
+def place_of_fragment(names: str, aliases: str) -> str:
     """Like ``place_of_alias``, for names that contain the alias."""
-    return _first_found(
-        [f"array_position(transform({names}, _name -> contains(_name, {literal(alias)})), true)" for alias in aliases]
-    )
+    return _first_found(aliases, f"array_position(transform({names}, _name -> contains(_name, _alias)), true)")
 
 
-def _first_found(places: Sequence[str]) -> str:
-    return f"int(get(array_remove(array({', '.join(places)}), 0L), 0))"
+def _first_found(aliases: str, place: str) -> str:
+    return f"int(get(array_remove(transform({aliases}, _alias -> {place}), 0L), 0))"

@@ -1,24 +1,6 @@
-"""Strict reading of JSON bodies. They are parsed to VARIANT, which keeps apart 18, "18", null and an absent field."""
+"""Typing JSON fields that were parsed as VARIANT, which keeps apart 18, "18", null and an absent field."""
 
 from cohortline.functions.cleaning import parse_decimal
-from cohortline.functions.sql import literal
-
-
-def strict_object(payload: str) -> str:
-    """The fields of a payload that is exactly one JSON object, as a map of variants; otherwise null.
-
-    Spark's parser ignores whatever follows the first value. The payload is therefore parsed inside a list and
-    followed by its own hash, which is the second entry only if nothing else came between them.
-    """
-    seal = f"string(xxhash64({payload}))"
-    sealed = f"""try_cast(try_parse_json('[' || {payload} || ',"' || {seal} || '"]') AS ARRAY<VARIANT>)"""
-    fields = f"IF(try_cast(get(_parts, 1) AS STRING) = {seal}, try_cast(_parts[0] AS MAP<STRING, VARIANT>), NULL)"
-    return f"transform(array({sealed}), _parts -> {fields})[0]"
-
-
-def field(body: str, name: str) -> str:
-    """The variant under exactly that name, or SQL null if the field is absent."""
-    return f"{body}[{literal(name)}]"
 
 
 def is_missing(value: str) -> str:

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 _PRINTABLE_ASCII = re.compile(r"[ -~]*")
 
@@ -26,3 +26,8 @@ def literal(value: str | float | int) -> str:
 def literals(values: Iterable[str | float | int]) -> str:
     """Constants separated by commas, as in ``IN (...)`` or ``array(...)``."""
     return ", ".join(map(literal, values))
+
+
+def lookup(table: Mapping[str, float | int], key: str) -> str:
+    """What a small constant table holds under ``key``, or null."""
+    return f"map_from_arrays(array({literals(table)}), array({literals(table.values())}))[{key}]"

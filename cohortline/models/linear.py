@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortline.functions.sql import literal, quoted
+from cohortline.functions.sql import literal, lookup, quoted
 from cohortline.functions.survival import logistic
 from cohortline.operators.columns import numeric_columns
 from cohortline.presets import HORIZONS
@@ -82,16 +82,15 @@ class LinearModel:
         """The log-odds as an expression over ``rows``. A column of the wrong type for its term counts as absent."""
         numbers = set(numeric_columns(rows))
         texts = set(rows.columns) - numbers
-        constant, parts = 0.0, []
+        constant, parts, indicators = 0.0, [], defaultdict(list)
         for term in self.terms:
             if term.feature not in (numbers if term.category is None else texts):
                 constant += term.contribution(term.fill_value)
-                continue
-            x = f"coalesce(nanvl({term.raw_value()}, NULL), {literal(term.fill_value)})"
-            if term.category is None:
-                x = f"least(greatest({x}, {literal(-FEATURE_LIMIT)}), {literal(FEATURE_LIMIT)})"
-            parts.append(f"{literal(term.weight / (term.spread or 1.0))} * ({x} - {literal(term.center)})")
-        return _balanced_sum([literal(constant), *parts])
+            elif term.category is None:
+                parts.append(_number_part(term))
+            else:
+                indicators[term.feature].append(term)
+        return _balanced_sum([literal(constant), *parts, *map(_category_part, indicators.values())])
 
     def probability(self, rows: DataFrame) -> str:
         """The probability of label 1 as an expression over ``rows``."""
@@ -143,6 +142,24 @@ def load_model(spark: SparkSession, path: str, name: str) -> LinearModel:
     return LinearModel.load(spark, path)
 
 
+def _number_part(term: Term) -> str:
+    filled = f"coalesce(nanvl({term.raw_value()}, NULL), {literal(term.fill_value)})"
+    x = f"least(greatest({filled}, {literal(-FEATURE_LIMIT)}), {literal(FEATURE_LIMIT)})"
+    return f"{literal(term.weight / (term.spread or 1.0))} * ({x} - {literal(term.center)})"
+
+
+def _category_part(terms: Sequence[Term]) -> str:
+    """What all indicators of one feature add together, as a single lookup of the text."""
+
+    def total(text: str | None) -> float:
+        return sum(term.contribution(float(term.category == text)) for term in terms)
+
+    text = f"string({quoted(terms[0].feature)})"
+    by_text = lookup({term.category: total(term.category) for term in terms}, text)
+    missing = sum(term.contribution(term.fill_value) for term in terms)
+    return f"IF({text} IS NULL, {literal(missing)}, nvl({by_text}, {literal(total(None))}))"
+
+
 def _balanced_sum(parts: Sequence[str]) -> str:
     """A sum whose expression tree stays shallow, however many parts it has."""
     if len(parts) == 1:

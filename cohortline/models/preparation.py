@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.cleaning import finite
-from cohortline.functions.sql import literal, literals, quoted
+from cohortline.functions.sql import literal, literals, lookup, quoted
 from cohortline.models.linear import Term
 from cohortline.operators.categories import long_categories
 from cohortline.operators.summaries import Summary, summarize_columns
@@ -118,7 +118,7 @@ def feature_slots(rows: DataFrame, terms: Sequence[Term], keep: Sequence[str]) -
         else:
             mode = next(term.category for term in own if term.fill_value)
             text = f"nvl(string({quoted(feature)}), {literal(mode)})"
-            slot = f"map_from_arrays(array({literals(term.category for term in own)}), array({literals(slots)}))[{text}]"
+            slot = lookup({term.category: slot for term, slot in zip(own, slots)}, text)
             name, value = f"{literal(feature + '=')} || {text}", "1D"
         entries.append(f"struct({slot} AS slot, {name} AS feature, {value} AS value)")
     vector = f"CAST(array({', '.join(entries)}) AS ARRAY<STRUCT<slot: INT, feature: STRING, value: DOUBLE>>)"
@@ -136,14 +136,14 @@ def _fold(n_folds: int) -> str:
 
 def _label_counts(rows: DataFrame, design: Design, n_folds: int) -> np.ndarray:
     """The number of observations by training set, horizon and label."""
-    outcomes = rows.selectExpr(f"{_fold(n_folds)} AS fold", f"posexplode({design.outcomes}) AS (period, y)")
-    counts = np.zeros((n_folds + 1, len(design.horizons) or 1, 2), dtype=np.int64)
-    grouped = outcomes.where("y IS NOT NULL").groupBy("fold", "period", F.expr("IF(y IN (0, 1), y, NULL)"))
-    for fold, period, label, count in grouped.count().collect():
-        if label is None:
-            raise ValueError("labels must be 0 or 1")
-        counts[[*(other for other in range(n_folds) if other != fold), n_folds], period, label] += count
-    return counts
+    labels = [f"label[{period}]" for period in range(len(design.horizons))] or ["label"]
+    tallies = ", ".join(f"array(count_if({y} = 0), count_if({y} = 1), count_if({y} NOT IN (0, 1)))" for y in labels)
+    counts = np.zeros((n_folds + 1, len(labels), 3), dtype=np.int64)
+    for fold, own in rows.groupBy(F.expr(f"int({_fold(n_folds)})")).agg(F.expr(f"array({tallies})")).collect():
+        counts[[*(other for other in range(n_folds) if other != fold), n_folds]] += own
+    if counts[..., 2].any():
+        raise ValueError("labels must be 0 or 1")
+    return counts[..., :2]
 
 
 def _number_terms(rows: DataFrame, design: Design, n_folds: int) -> list[list[Term]]:
@@ -159,7 +159,9 @@ def _number_terms(rows: DataFrame, design: Design, n_folds: int) -> list[list[Te
 def _interval_term(horizons: Sequence[int], counts: np.ndarray) -> list[Term]:
     if not horizons:
         return []
-    months = reduce(Summary.merge, (Summary.repeating(float(month), int(count)) for month, count in zip(horizons, counts)))
+    months = reduce(
+        Summary.merge, (Summary.repeating(float(month), int(count)) for month, count in zip(horizons, counts))
+    )
     return [_scaled_term(INTERVAL, months._replace(median=months.mean), months.count)]
 
 

@@ -16,29 +16,28 @@ def long_categories(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return rows.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS (column_name, category)")
 
 
-def _vocabulary(training: DataFrame, columns: Sequence[str]) -> DataFrame:
+def learn_vocabulary(training: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of each ``category`` of each column among the training rows."""
     return long_categories(training, columns).where("category IS NOT NULL").groupBy("column_name", "category").count()
 
 
-def fill_categories(rows: DataFrame, training: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def fill_categories(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """``long_categories`` in which null is the most frequent training value, the smallest on ties.
 
     ``width`` is the column's number of distinct training values.
     """
-    modes = (
-        _vocabulary(training, columns)
-        .groupBy("column_name")
-        .agg(F.expr("min_by(category, struct(-count, category)) AS mode"), F.expr("int(count(*)) AS width"))
+    modes = vocabulary.groupBy("column_name").agg(
+        F.expr("min_by(category, struct(-count, category)) AS mode"), F.expr("int(count(*)) AS width")
     )
     # There is one mode per column, whatever the number of rows.
     with_mode = long_categories(rows, columns, keep).join(F.broadcast(modes), "column_name", "left")
     return with_mode.selectExpr(*keep, "column_name", "nvl(category, mode) AS category", "nvl(width, 0) AS width")
 
 
-def encode_categories(rows: DataFrame, training: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def encode_categories(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """``fill_categories`` with ``hot_index``: the place from 0 among the sorted training values; null if unseen."""
-    vocabulary = _vocabulary(training, columns).selectExpr("*", "1L AS entries")
-    ranked = running_totals(with_range_buckets(vocabulary, "category"), ["column_name"], ["category"], ["entries"])
+    bucketed = with_range_buckets(vocabulary.withColumn("entries", F.lit(1)), "category", like=vocabulary)
+    ranked = running_totals(bucketed, ["column_name"], ["category"], ["entries"])
     places = ranked.selectExpr("column_name", "category", "int(running_entries - 1) AS hot_index")
-    encoded = left_join(fill_categories(rows, training, columns, keep), places, ["column_name", "category"])
+    encoded = left_join(fill_categories(rows, vocabulary, columns, keep), places, ["column_name", "category"])
     return encoded.select(*keep, "column_name", "category", "hot_index", "width")

@@ -33,7 +33,7 @@ def expand_horizons(rows: DataFrame, horizons: Sequence[int] = HORIZONS) -> Data
 
 
 def person_periods(patients: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Repeat each row per ``horizon_m``, with ``interval_months`` and the label ``y``: dead by then, alive or unknown."""
+    """Repeat each row per ``horizon_m``, with ``interval_months`` and ``y``: dead by then, alive or unknown."""
     periods = f"inline(arrays_zip(array({literals(horizons)}), {cumulative_outcomes(horizons)})) AS (horizon_m, y)"
     return patients.selectExpr("*", periods).selectExpr("*", f"double(horizon_m) AS {INTERVAL}")
 
@@ -60,7 +60,8 @@ def choose_label(rows: DataFrame, labels: Sequence[str], group: str = PATIENT) -
     """
     patients = rows.dropna(subset=[group]).groupBy(group).agg(*(F.max(quoted(name)).alias(name) for name in labels))
     counts = [
-        f"struct({literal(name)} AS label_name, count_if({quoted(name)} = 1) AS pos, count_if({quoted(name)} = 0) AS neg)"
+        f"struct({literal(name)} AS label_name, "
+        f"count_if({quoted(name)} = 1) AS pos, count_if({quoted(name)} = 0) AS neg)"
         for name in labels
     ]
     safe, usable = (f"filter(counts, _label -> _label.pos >= {least} AND _label.neg > 0)" for least in (2, 1))

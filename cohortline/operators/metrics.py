@@ -37,13 +37,11 @@ def usable_predictions(predictions: DataFrame) -> DataFrame:
 
 def _ranked_scores(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and distinct score: its positives and negatives, and their running totals from the top score down."""
-    counts = (
-        usable_predictions(predictions)
-        .groupBy(*groups, "y_pred")
-        .agg(F.expr("sum(bigint(y)) AS pos"), F.expr("sum(1L - bigint(y)) AS neg"))
-        .selectExpr("*", "1L AS points", "-y_pred AS _descending")
-    )
-    return running_totals(with_range_buckets(counts, "_descending"), groups, ["_descending"], ["pos", "neg", "points"])
+    usable = usable_predictions(predictions).selectExpr(*groups, "bigint(y) AS y", "-y_pred AS _descending")
+    counts = usable.groupBy(*groups, "_descending").agg(F.expr("sum(y) AS pos"), F.expr("sum(1 - y) AS neg"))
+    bucketed = with_range_buckets(counts.withColumn("points", F.lit(1)), "_descending", like=usable.drop("y"))
+    ranked = running_totals(bucketed, groups, ["_descending"], ["pos", "neg", "points"])
+    return ranked.selectExpr("* EXCEPT (_descending)", "abs(_descending) AS y_pred")
 
 
 def binary_metrics(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -62,9 +60,12 @@ def binary_metrics(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFr
 
 
 def roc_points(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """The full ROC curve: a starting point, then one point per distinct score as the ``threshold`` falls."""
-    point = "struct(running_points AS point_no, y_pred AS threshold, running_pos AS tp, running_neg AS fp)"
-    start = f"struct(0L AS point_no, {START_THRESHOLD}D AS threshold, 0L AS tp, 0L AS fp)"
+    """The full ROC curve: a starting point, then one point per distinct score as the ``threshold`` falls.
+
+    ``pos`` and ``neg`` count the rows at exactly that score, and ``tp`` and ``fp`` those at or above it.
+    """
+    point = "struct(running_points AS point_no, y_pred AS threshold, running_pos AS tp, running_neg AS fp, pos, neg)"
+    start = f"struct(0L AS point_no, {START_THRESHOLD}D AS threshold, 0L AS tp, 0L AS fp, 0L AS pos, 0L AS neg)"
     points = _ranked_scores(predictions, groups).selectExpr(
         *groups, "total_pos", "total_neg", f"inline(IF(running_points = 1, array({start}, {point}), array({point})))"
     )
@@ -73,6 +74,11 @@ def roc_points(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def roc_area(points: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The ``auc`` under stored ``roc_points``, without ranking the scores again."""
+    return points.withColumnRenamed("tp", "running_pos").groupBy(*groups).agg(F.expr(f"{_AUC} AS auc"))
+
+
 def cross_validation_summary(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The plain mean of each metric over the ``fold``s where it is defined, and the spread of the AUC."""
     return (

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.cleaning import finite
 from cohortline.functions.sql import literal, literals, quoted
 from cohortline.operators.columns import numeric_columns
 from cohortline.presets import MAX_CATEGORIES, HygieneRule, LeakageProfile
@@ -17,19 +16,13 @@ DROP_REASONS = ("all_missing", "high_missing", "low_variance_num")
 _SKETCH_BITS = 14
 
 
-def _per_column(rows: DataFrame, values: Mapping[str, str], aggregates: Sequence[str]) -> DataFrame:
-    """One row per ``column_name`` with ``n_rows`` and the ``aggregates`` of ``value``, the column's expression.
-
-    Grouping the unpivoted cells keeps the generated code small however wide the table is.
-    """
-    return _summarize_cells(_cells(rows, values), list(values), aggregates)
-
-
-def _cells(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    return rows.selectExpr(f"posexplode(array({', '.join(values.values())})) AS (place, value)", "1L AS n_rows")
+def _cells(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """One row per row and column. Grouping these keeps the generated code small however wide the table is."""
+    return rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (place, value)", "1L AS n_rows")
 
 
-def _summarize_cells(cells: DataFrame, names: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
+def _per_column(cells: DataFrame, names: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
+    """One row per ``column_name``, with ``n_rows`` and the ``aggregates`` of its cells' ``value``."""
     # An empty cell per column gives every column its row, also in a table without rows.
     every_column = cells.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS place", "0L AS n_rows")
     grouped = cells.unionByName(every_column, allowMissingColumns=True).groupBy("place")
@@ -44,21 +37,21 @@ def _present(name: str) -> str:
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: ``n_rows``, ``n_filled``, and whether it is a ``constant`` number. NaN and infinity count as gaps."""
     numbers = set(numeric_columns(rows))
-    values = {name: f"double({quoted(name)})" if name in numbers else _present(name) for name in columns}
-    known, is_number = finite("value"), f"array({literals(name in numbers for name in columns)})[place]"
-    aggregates = [f"count({known}) AS n_filled", f"{is_number} AND min({known}) <=> max({known}) AS constant"]
-    return _per_column(rows, values, aggregates)
+    values = [f"double({quoted(name)})" if name in numbers else _present(name) for name in columns]
+    cells = _cells(rows, values).withColumn("value", F.expr("IF(abs(value) < double('inf'), value, NULL)"))
+    constant = f"array({literals(name in numbers for name in columns)})[place] AND min(value) <=> max(value)"
+    return _per_column(cells, columns, ["count(value) AS n_filled", f"{constant} AS constant"])
 
 
 def value_ranges(rows: DataFrame) -> DataFrame:
     """Per column: row and value counts and, for measures and labels but not ids or text, the range and mean."""
     measured = {name: kind in ("int", "double") for name, kind in rows.dtypes}
-    values = {name: f"double({quoted(name)})" if measured[name] else _present(name) for name in measured}
+    values = [f"double({quoted(name)})" if measured[name] else _present(name) for name in measured]
     ranges = [
         f"IF(array({literals(measured.values())})[place], {aggregate}(value), NULL) AS {name}_value"
         for name, aggregate in (("min", "min"), ("max", "max"), ("mean", "avg"))
     ]
-    return _per_column(rows, values, ["count(value) AS n_filled", *ranges])
+    return _per_column(_cells(rows, values), rows.columns, ["count(value) AS n_filled", *ranges])
 
 
 def hygiene_verdict(rule: HygieneRule) -> str:
@@ -72,7 +65,9 @@ def hygiene_verdict(rule: HygieneRule) -> str:
     return f"CASE {cases} ELSE {literal(KEPT)} END"
 
 
-def screen_columns(rows: DataFrame, columns: Sequence[str], rule: HygieneRule) -> tuple[list[str], dict[str, list[str]]]:
+def screen_columns(
+    rows: DataFrame, columns: Sequence[str], rule: HygieneRule
+) -> tuple[list[str], dict[str, list[str]]]:
     """The columns that the rule keeps, and the others by the reason for dropping them."""
     verdicts = {}
     if columns:
@@ -85,9 +80,9 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
     """Per column, the exact number of distinct non-null values."""
     numbers = set(numeric_columns(rows))
     # Adding zero makes 0.0 and -0.0 the same text.
-    texts = {name: f"string({quoted(name)}{' + 0' if name in numbers else ''})" for name in rows.columns}
+    texts = [f"string({quoted(name)}{' + 0' if name in numbers else ''})" for name in rows.columns]
     distinct = _cells(rows, texts).where("value IS NOT NULL").distinct()
-    return _summarize_cells(distinct, rows.columns, ["count(value) AS n_distinct"]).drop("n_rows")
+    return _per_column(distinct, rows.columns, ["count(value) AS n_distinct"]).drop("n_rows")
 
 
 def column_roles(

@@ -22,15 +22,15 @@ def bucket_count(rows: DataFrame) -> int:
     return min(MAX_BUCKETS, BUCKETS_PER_PARTITION * partitions)
 
 
-def with_range_buckets(rows: DataFrame, column: str) -> DataFrame:
+def with_range_buckets(rows: DataFrame, column: str, like: DataFrame) -> DataFrame:
     """Add a bucket number that never falls as ``column`` rises, with about equally many rows in each bucket.
 
-    The rows must be distinct. The cut points are the values of a fixed number of rows that are picked by hash,
-    so they follow the data however it is concentrated, and are the same when a stage is run again.
+    ``rows`` has one row for each distinct row of ``like``. The cut points are the values of a fixed number of those,
+    picked by hash, so they follow the data however it is concentrated, and are the same when a stage is run again.
     """
     n_cuts = bucket_count(rows) - 1
     cuts = (
-        rows.selectExpr(f"{quoted(column)} AS _value", "xxhash64(*) AS _hash")
+        like.selectExpr(f"{quoted(column)} AS _value", "xxhash64(*) AS _hash")
         .groupBy(F.expr(f"pmod(_hash, {n_cuts})"))
         .agg(F.expr("min_by(_value, _hash) AS _cut"))
         .selectExpr("sort_array(collect_set(_cut))")
@@ -45,14 +45,17 @@ def with_cut_buckets(rows: DataFrame, value: str, cuts: str, max_cuts: int) -> D
     """
     bits = max_cuts.bit_length()
     steps = [
-        f"IF(get({cuts}, _passed_{bit + 1} + {(1 << bit) - 1}) <= {value}, {1 << bit}, 0) + _passed_{bit + 1} AS _passed_{bit}"
+        f"IF(get({cuts}, _passed_{bit + 1} + {(1 << bit) - 1}) <= {value}, {1 << bit}, 0) "
+        f"+ _passed_{bit + 1} AS _passed_{bit}"
         for bit in reversed(range(bits))
     ]
     bisected = rows.selectExpr("*", f"0 AS _passed_{bits}", *steps)
     return bisected.selectExpr(*map(quoted, rows.columns), f"_passed_0 AS {BUCKET}")
 
 
-def running_totals(bucketed: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+def running_totals(
+    bucketed: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
     """Add ``running_<amount>``, its sum up to and including each row of a group, and the group's ``total_<amount>``.
 
     Rows are ordered by their bucket, then by the ``order`` columns.

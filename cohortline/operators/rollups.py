@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.json_values import as_number, is_missing
 from cohortline.functions.sql import literal, literals, quoted
 from cohortline.operators.columns import numeric_columns
-from cohortline.presets import (
-    BURDEN_BY_AFFIX,
-    BURDEN_MEASURES,
-    INTENSITY_MEASURES,
-    LEAKAGE_PROFILES,
-    PATIENT,
-    PLAN_DAY,
-)
+from cohortline.presets import BURDEN_BY_AFFIX, BURDEN_MEASURES, INTENSITY_MEASURES, LEAKAGE_PROFILES, PATIENT, PLAN_DAY
 
 _STATISTICS = {"sum": "nvl(sum({}), 0D)", "mean": "avg({})", "max": "max({})"}
 
@@ -38,7 +31,9 @@ def _per_patient(plans: DataFrame, aggregates: dict[str, str]) -> DataFrame:
     identified = plans.where(f"{PATIENT} IS NOT NULL")
     if not aggregates:
         return identified.select(PATIENT).distinct()
-    return identified.groupBy(PATIENT).agg(*(F.expr(f"{value} AS {quoted(name)}") for name, value in aggregates.items()))
+    return identified.groupBy(PATIENT).agg(
+        *(F.expr(f"{value} AS {quoted(name)}") for name, value in aggregates.items())
+    )
 
 
 def rollup_by_list(plans: DataFrame) -> DataFrame:
@@ -84,11 +79,10 @@ def rollup_nested(requests: DataFrame, wanted: Collection[str] | None = None) ->
     A field counts if it holds at least one JSON number and is otherwise only null or absent. ``wanted`` narrows
     the work to the fields behind the features of one model.
     """
-    if wanted is None:
-        fields = "array_distinct(flatten(transform(plans, _plan -> map_keys(_plan))))"
-    else:
-        stems = sorted({stem for stem, _, statistic in (name.rpartition("_") for name in wanted) if statistic in _STATISTICS})
-        fields = f"CAST(array({literals(stems)}) AS ARRAY<STRING>)"
+    fields = "array_distinct(flatten(transform(plans, _plan -> map_keys(_plan))))"
+    if wanted is not None:
+        stems = literals(sorted({name.rpartition("_")[0] for name in wanted}))
+        fields = f"array_intersect({fields}, CAST(array({stems}) AS ARRAY<STRING>))"
     sent = f"filter(transform(plans, _plan -> _plan[_field]), _value -> NOT {is_missing('_value')})"
     gathered = f"struct(_field AS name, transform({sent}, _value -> {as_number('_value')}) AS numbers)"
     numeric = "size(_entry.numbers) > 0 AND forall(_entry.numbers, _number -> _number IS NOT NULL)"
@@ -99,6 +93,6 @@ def rollup_nested(requests: DataFrame, wanted: Collection[str] | None = None) ->
         "struct(_entry.name || '_max', array_max(_entry.numbers)))"
     )
     usable = f"filter(transform({fields}, _field -> {gathered}), _entry -> {numeric})"
-    return requests.selectExpr(
-        "* EXCEPT (plans)", f"map_from_entries(flatten(transform({usable}, _entry -> {features}))) AS plan_features"
-    )
+    by_name = f"map_from_entries(flatten(transform({usable}, _entry -> {features})))"
+    # A generator keeps the map from being inlined into a later lambda function, and rebuilt for every lookup.
+    return requests.selectExpr("* EXCEPT (plans)", f"explode(array({by_name})) AS plan_features")

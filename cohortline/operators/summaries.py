@@ -167,7 +167,10 @@ def _tally(values: np.ndarray, folds: np.ndarray, weights: np.ndarray, shift: in
     first, last = np.diff(bins, prepend=bins[:1] - 1) != 0, np.diff(bins, append=bins[-1:] + 1) != 0
     by_bin = np.bincount((first.cumsum() - 1) * n_folds + folds, weights, first.sum() * n_folds)
     histogram = _Histogram(bins[first], values[first], values[last], by_bin.astype(np.int64).reshape(-1, n_folds))
-    return _Tally(histogram, [_moments(values[own], weights[own]) for own in (np.flatnonzero(folds == fold) for fold in range(n_folds))])
+    return _Tally(
+        histogram,
+        [_moments(values[own], weights[own]) for own in (np.flatnonzero(folds == fold) for fold in range(n_folds))],
+    )
 
 
 def _moments(ascending: np.ndarray, weights: np.ndarray) -> Summary:

@@ -21,7 +21,7 @@ def baseline_order(line: str = LINE) -> str:
 
 
 def nearest_order(line: str = LINE) -> str:
-    """Ranks first the visit closest to day 0, then the earlier day, then the earlier line. Null for an undated visit."""
+    """Ranks first the visit closest to day 0, then the earlier day, then the earlier line. Null if undated."""
     return f"IF({VISIT_DAY} IS NULL, NULL, struct(abs({VISIT_DAY}) AS gap, {VISIT_DAY} > 0 AS later, {line} AS tie))"
 
 

@@ -23,7 +23,7 @@ def one_row_per_patient(patients: DataFrame) -> DataFrame:
 
 
 def patient_features(patients: DataFrame, plans: DataFrame | None, wanted: Collection[str] | None = None) -> DataFrame:
-    """Each patient's first record with the aggregates of their plans, or only the ``wanted`` ones; null without plans."""
+    """Each patient's first record with their plan aggregates, or only the ``wanted`` ones; null without plans."""
     records = one_row_per_patient(patients)
     return records if plans is None else records.join(rollup_by_name(plans, wanted=wanted), PATIENT, "left")
 
@@ -33,8 +33,10 @@ def feature_columns(records: DataFrame) -> list[str]:
     return [name for name in numeric_columns(records) if not LEAKAGE_PROFILES["scoring"].leaks(name)]
 
 
-def scoring_rows(patients: DataFrame, plans: DataFrame | None, model: LinearModel, keep: Collection[str] = ()) -> DataFrame:
-    """Each patient's id, the ``keep`` columns, and the model's features in its order; null where the cohort lacks one."""
+def scoring_rows(
+    patients: DataFrame, plans: DataFrame | None, model: LinearModel, keep: Collection[str] = ()
+) -> DataFrame:
+    """Each patient's id, ``keep``, and the model's features in its order; null where the cohort lacks one."""
     features = [name for name in model.features if name not in (INTERVAL, PATIENT, *keep)]
     records = patient_features(patients, plans, features)
     usable = records.selectExpr(*map(quoted, [PATIENT, *keep, *feature_columns(records)]))
@@ -42,7 +44,7 @@ def scoring_rows(patients: DataFrame, plans: DataFrame | None, model: LinearMode
 
 
 def feature_medians(cohort: DataFrame, model: LinearModel) -> dict[str, Summary]:
-    """The count and exact median of each of the model's features over materialized ``scoring_rows``, once per horizon."""
+    """The count and exact median of each model feature over materialized ``scoring_rows``, once per horizon."""
     # The constant stands in for the horizons: it counts the patients, and is the horizons' median.
     rows = cohort.drop(PATIENT).withColumn(INTERVAL, F.lit(float(median(model.horizons))))
     (summaries,) = summarize_columns(align_features(rows, model.features), model.features)

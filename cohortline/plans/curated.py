@@ -24,6 +24,7 @@ from cohortline.presets import (
     EVENT_ALIASES,
     INDIVIDUAL_ALIASES,
     LINE,
+    NECROSIS_LABELS,
     PATIENT,
     PATIENT_ALIASES,
     PLAN_ALIASES,
@@ -108,8 +109,11 @@ def with_patient_labels(
 
 def plan_table(gkdetails: DataFrame, timeseries: DataFrame, events: DataFrame, patients: DataFrame) -> DataFrame:
     """Each treated target with its session's measures and its patient's labels. Repeated keys multiply rows."""
-    measured = with_session_measures(plan_records(gkdetails), visit_measures(timeseries)).drop(SESSION_NO)
-    return with_patient_labels(measured, events, patients)
+    # The many session measures join last, so that they are never shuffled once per target.
+    labelled = with_patient_labels(plan_records(gkdetails), events, patients)
+    labels = ", ".join([*NECROSIS_LABELS, *DEATH_LABELS, BASELINE_KPS])
+    measured = with_session_measures(labelled, visit_measures(timeseries)).drop(SESSION_NO)
+    return measured.selectExpr(f"* EXCEPT ({labels})", *NECROSIS_LABELS, *DEATH_LABELS, BASELINE_KPS)
 
 
 def standard_tables(extracts: Extracts) -> tuple[DataFrame, DataFrame]:

@@ -9,6 +9,7 @@ from cohortline.models.linear import LinearModel
 from cohortline.plans.etl import PATIENTS, PLANS, ExtractPaths, run_wide_etl
 from cohortline.plans.scoring import read_curves, write_cohort_curves
 from cohortline.plans.survival_training import train_survival_model
+from cohortline.presets import PATIENT
 from cohortline.sources.filesystem import matching, read_document, write_document
 from cohortline.sources.tables import read_table
 
@@ -42,7 +43,7 @@ def run_extracts_to_curves(spark: SparkSession, paths: ExtractPaths, output_dir:
             run()
             progress["finished"].append(name)
             write_document(spark, progress_path, progress)
-    return read_curves(spark, output_dir)
+    return read_curves(spark, output_dir, dict(read_table(spark, curated_dir, PATIENTS).dtypes)[PATIENT])
 
 
 def _fingerprint(spark: SparkSession, paths: ExtractPaths) -> str:

@@ -22,10 +22,13 @@ def auc_by_label(patients: DataFrame, plans: DataFrame | None, model: LinearMode
         for label, month in months.items()
     )
     curves = cohort_curves(patients, plans, model, keep=list(months))
-    metrics = binary_metrics(materialize(curves.selectExpr(f"stack({len(months)}, {scores}) AS (label, y, y_pred)")), ["label"])
+    metrics = binary_metrics(
+        materialize(curves.selectExpr(f"stack({len(months)}, {scores}) AS (label, y, y_pred)")), ["label"]
+    )
     # Aggregating again gives every label its row, also when the cohort is empty.
     per_label = ", ".join(
-        f"struct({literal(label)} AS label, {month} AS months, max(auc) FILTER (WHERE label = {literal(label)}) AS auc, "
+        f"struct({literal(label)} AS label, {month} AS months, "
+        f"max(auc) FILTER (WHERE label = {literal(label)}) AS auc, "
         f"nvl(max(n_rows) FILTER (WHERE label = {literal(label)}), 0) AS n)"
         for label, month in months.items()
     )

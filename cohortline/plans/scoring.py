@@ -11,7 +11,7 @@ from cohortline.functions.survival import is_probability, logistic
 from cohortline.models.boosting import boosted_probability, load_boosted_model
 from cohortline.models.linear import MODEL_FILE, LinearModel, require_model
 from cohortline.operators.columns import drop_leaky_columns
-from cohortline.operators.curves import CURVE_LISTS, curve_rows, with_survival
+from cohortline.operators.curves import CURVE_LISTS, with_survival
 from cohortline.operators.rollups import rollup_nested
 from cohortline.operators.subjects import list_subjects, look_up
 from cohortline.plans.cohort import feature_medians, one_row_per_patient, scoring_rows
@@ -56,7 +56,7 @@ def score_with_saved_model(records: DataFrame, model_dir: str, plans: DataFrame
 
 
 def answer_risk_requests(log: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
-    """Replace each request's ``payload`` by a ``status`` ("ok", "invalid" or "no_model") and, if ok, a ``probability``."""
+    """Replace each ``payload`` by a ``status`` ("ok", "invalid" or "no_model") and, if ok, a ``probability``."""
     envelope = [name for name in log.columns if name != "payload"]
     requests = parse_risk_requests(log).selectExpr("*", f"baseline_kps AS {BASELINE_KPS}")
     fields = requests.drop(*envelope, "valid")
@@ -96,19 +96,16 @@ def cohort_curves(
 
 
 def write_cohort_curves(model: LinearModel, patients: DataFrame, plans: DataFrame | None, output_dir: str) -> DataFrame:
-    """Replace the stored curves by one JSON document per patient, and return the documents as stored."""
-    documents = cohort_curves(patients, plans, model).selectExpr(f"string({PATIENT}) AS patient_id", *CURVE_LISTS)
-    return write_json_lines(documents, f"{output_dir}/{CURVES}")
+    """Replace the stored curves by one JSON document per patient, and return the curves."""
+    curves = materialize(cohort_curves(patients, plans, model))
+    write_json_lines(curves.selectExpr(f"string({PATIENT}) AS patient_id", *CURVE_LISTS), f"{output_dir}/{CURVES}")
+    return curves
 
 
-def read_curves(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The documents that ``write_cohort_curves`` stored in a folder."""
-    return spark.read.schema(CURVE_DOCUMENT).json(f"{output_dir}/{CURVES}", mode="FAILFAST")
-
-
-def stored_curve_rows(documents: DataFrame) -> DataFrame:
-    """One row per month of stored curves, for a cohort whose ids are numbers."""
-    return curve_rows(documents.selectExpr(f"bigint(patient_id) AS {PATIENT}", *CURVE_LISTS))
+def read_curves(spark: SparkSession, output_dir: str, id_type: str = "STRING") -> DataFrame:
+    """The curves that ``write_cohort_curves`` stored in a folder, with the patient ids back in their own type."""
+    documents = spark.read.schema(CURVE_DOCUMENT).json(f"{output_dir}/{CURVES}", mode="FAILFAST")
+    return documents.selectExpr(f"CAST(patient_id AS {id_type}) AS {PATIENT}", *CURVE_LISTS)
 
 
 def serving_model(model: LinearModel, patients: DataFrame, plans: DataFrame | None) -> tuple[LinearModel, DataFrame]:
@@ -138,13 +135,11 @@ def request_curves(log: DataFrame, served: LinearModel) -> DataFrame:
     """
     parsed = parse_curve_requests(log.selectExpr("*", "payload AS body"))
     keep = [*(name for name in log.columns if name != "payload"), "body", "valid", "patient_id"]
-    sent = {
-        name: quoted(name) if name in CURVE_REQUEST_NUMBERS else f"plan_features[{literal(name)}]"
-        for name in served.features
-        if name not in (INTERVAL, *keep)
-    }
-    features = [f"{zero_if_infinite(value)} AS {quoted(name)}" for name, value in sent.items()]
-    rows = rollup_nested(parsed, served.features).selectExpr(*keep, *features)
+    derived = [name for name in served.features if name not in (INTERVAL, *keep, *CURVE_REQUEST_NUMBERS)]
+    from_plans = f"transform(CAST(array({literals(derived)}) AS ARRAY<STRING>), _name -> plan_features[_name])"
+    sent = f"transform(array({', '.join(CURVE_REQUEST_NUMBERS)}) || {from_plans}, _x -> {zero_if_infinite('_x')})"
+    features = [f"_sent[{place}] AS {quoted(name)}" for place, name in enumerate([*CURVE_REQUEST_NUMBERS, *derived])]
+    rows = rollup_nested(parsed, derived).selectExpr(*keep, f"{sent} AS _sent").selectExpr(*keep, *features)
     return survival_curves(rows, served, keep).selectExpr("* EXCEPT (body)", "IF(valid, NULL, body) AS payload")
 
 
@@ -160,12 +155,12 @@ def answer_curve_requests(
     """Write a JSON curve for each distinct valid request and return the curves; the others go to the rejects table."""
     served, _ = serving_model(model, patients, plans)
     curves, rejects = split_answers(materialize(request_curves(log.dropDuplicates([REQUEST]), served)))
-    stored, _ = concurrently(
+    concurrently(
         log.sparkSession,
         lambda: write_json_lines(curves, f"{output_dir}/{CURVES}"),
         lambda: write_parquet(rejects, table_path(output_dir, REJECTS)),
     )
-    return stored
+    return curves
 
 
 def scorable_patients(

@@ -45,7 +45,9 @@ def best_join_keys(plan_files: DataFrame, visit_files: DataFrame) -> DataFrame:
         return f"plan.{column} IS NOT NULL AND visit.{column} IS NOT NULL"
 
     no_measures = " AND ".join(f"visit.{name} IS NULL" for name in UPLOADED_SESSION_MEASURES)
-    headers = plan_files.selectExpr(BATCH, "places AS plan").join(visit_files.selectExpr(BATCH, "places AS visit"), BATCH, "left")
+    headers = plan_files.selectExpr(BATCH, "places AS plan").join(
+        visit_files.selectExpr(BATCH, "places AS visit"), BATCH, "left"
+    )
     return headers.selectExpr(
         BATCH,
         f"""CASE WHEN {no_measures} THEN 'none'
@@ -75,7 +77,9 @@ def join_by_best_key(plans: DataFrame, visits: DataFrame, join_keys: DataFrame)
     order = f"IF(join_key = 'nearest', {nearest_order(RECORD)}, struct(0D AS gap, false AS later, {RECORD} AS tie))"
     columns = {"visit_record_no": RECORD, **{name: name for name in UPLOADED_SESSION_MEASURES}}
     partners = pick_visit(candidates.where("join_key != 'none'"), [*keys, "_group"], order, columns).drop("_group")
-    return fanout_join(keyed(plans), partners, keys, "visit_record_no", VISIT_SUFFIX).drop("_id", "_session_no", SESSION_NO)
+    return fanout_join(keyed(plans), partners, keys, "visit_record_no", VISIT_SUFFIX).drop(
+        "_id", "_session_no", SESSION_NO
+    )
 
 
 def enriched_upload_plans(uploads: DataFrame) -> DataFrame:

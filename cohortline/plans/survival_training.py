@@ -20,12 +20,12 @@ from cohortline.models.preparation import Design
 from cohortline.operators.columns import require_columns
 from cohortline.operators.folds import Folds, grouped_folds
 from cohortline.operators.joins import fanout_join
-from cohortline.operators.metrics import binary_metrics, roc_points
+from cohortline.operators.metrics import roc_area, roc_points
 from cohortline.operators.profiling import screen_columns
 from cohortline.plans.cohort import feature_columns, one_row_per_patient, patient_features
 from cohortline.plans.risk_training import TrainingResult
 from cohortline.presets import DEATH_DAY, FOLLOW_UP, HORIZONS, HYGIENE_RULES, LINE, MAX_FOLDS, PATIENT, SEED
-from cohortline.session import concurrently, materialize
+from cohortline.session import materialize
 from cohortline.sources.filesystem import write_document
 from cohortline.sources.sinks import write_parquet
 from cohortline.sources.tables import table_path
@@ -37,7 +37,9 @@ PLAN_LINE = "plan_line_no"
 
 def patient_plan_pairs(patients: DataFrame, plans: DataFrame) -> DataFrame:
     """Each patient beside each of their plan rows; a patient without plans stays once."""
-    return fanout_join(one_row_per_patient(patients), plans.withColumnRenamed(LINE, PLAN_LINE), [PATIENT], PLAN_LINE, "_plan")
+    return fanout_join(
+        one_row_per_patient(patients), plans.withColumnRenamed(LINE, PLAN_LINE), [PATIENT], PLAN_LINE, "_plan"
+    )
 
 
 def train_survival_model(
@@ -91,7 +93,7 @@ def reevaluate_survival_model(
     available = set(feature_columns(records))
     design = Design([name for name in model.features if name in available], horizons=model.horizons)
     folds = _patient_folds(records, [PATIENT, *design.numbers], model.horizons, n_folds)
-    n_patients = folds.rows.where("fold IS NOT NULL").select(PATIENT).distinct().count()
+    n_patients = folds.rows.where(f"{design.observations} > 0").select(PATIENT).distinct().count()
     if n_patients < n_folds:
         raise ValueError(f"{n_folds} folds need as many labelled patients, found {n_patients}")
 
@@ -129,15 +131,17 @@ def _with_outcomes(records: DataFrame, columns: Sequence[str], outcomes: str) ->
 
 
 def _patient_folds(records: DataFrame, columns: Sequence[str], horizons: Sequence[int], n_folds: int) -> Folds:
-    """The materialized records with their labels by horizon, and a fold unless none of those labels is known."""
+    """The materialized records with their labels by horizon, in folds that hold equally many known labels."""
     rows = _with_outcomes(records, columns, cumulative_outcomes(horizons))
     folds = grouped_folds(rows, weight=Design([], horizons=horizons).observations, max_folds=n_folds)
     return replace(folds, rows=materialize(folds.rows))
 
 
-def _cross_validate(folds: Folds, keys: Sequence[str], design: Design, **settings: Any) -> tuple[LinearModel, DataFrame]:
+def _cross_validate(
+    folds: Folds, keys: Sequence[str], design: Design, **settings: Any
+) -> tuple[LinearModel, DataFrame]:
     """The model of all labelled rows, and one held-out prediction per row and horizon with a known label."""
-    folded = folds.rows.where("fold IS NOT NULL")
+    folded = folds.rows.where(f"{design.observations} > 0")
     models = fit_logistic_models(folded, design, folds.count, **settings)
     if None in models:
         raise ValueError(f"the training set of fold {models.index(None)} has fewer than two classes")
@@ -149,9 +153,4 @@ def _cross_validate(folds: Folds, keys: Sequence[str], design: Design, **setting
 
 def _pooled_roc(held_out: DataFrame, report_dir: str) -> float:
     """Write the pooled ROC points and return the area under them."""
-    _, metrics = concurrently(
-        held_out.sparkSession,
-        lambda: write_parquet(roc_points(held_out), table_path(report_dir, ROC_POINTS)),
-        lambda: binary_metrics(held_out).first(),
-    )
-    return metrics.auc
+    return roc_area(write_parquet(roc_points(held_out), table_path(report_dir, ROC_POINTS))).first().auc

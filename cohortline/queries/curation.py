@@ -29,7 +29,9 @@ def etl_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """Run the wide ETL, and return its report with the column names sorted."""
     report = etl.run_wide_etl(spark, etl.ExtractPaths.in_folder(data_dir), output_dir or new_folder(spark, "wide-etl"))
     row = {name: sorted(value) if isinstance(value, list) else value for name, value in report.items()}
-    return report_table(spark, [row], "n_plans BIGINT, n_patients BIGINT, plans_cols ARRAY<STRING>, patients_cols ARRAY<STRING>")
+    return report_table(
+        spark, [row], "n_plans BIGINT, n_patients BIGINT, plans_cols ARRAY<STRING>, patients_cols ARRAY<STRING>"
+    )
 
 
 def etl_site_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,7 +127,9 @@ def expand_person_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_asof_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's baseline visit and its score: the last visit up to treatment day, else the first one after."""
-    chosen = pick_visit(inputs.events(spark, data_dir), [PATIENT], baseline_order(), {**_CHOSEN_VISIT, BASELINE_KPS: "kps"})
+    chosen = pick_visit(
+        inputs.events(spark, data_dir), [PATIENT], baseline_order(), {**_CHOSEN_VISIT, BASELINE_KPS: "kps"}
+    )
     return one_row_per_patient(inputs.individual(spark, data_dir)).select(PATIENT).join(chosen, PATIENT, "left")
 
 
@@ -199,7 +203,9 @@ def rollup_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named features that the free-form plans inside each valid curve request add up to."""
     log = read_table(spark, data_dir, "curve_requests").select(REQUEST, "payload").dropDuplicates([REQUEST])
     rolled_up = rollups.rollup_nested(parse_curve_requests(log).where("valid"))
-    return rolled_up.selectExpr(REQUEST, "explode_outer(plan_features) AS (feature, value)").where("feature IS NOT NULL")
+    return rolled_up.selectExpr(REQUEST, "explode_outer(plan_features) AS (feature, value)").where(
+        "feature IS NOT NULL"
+    )
 
 
 def rollup_first_treatment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,17 @@ from cohortline.models.preparation import Design, feature_slots, filled_and_scal
 from cohortline.operators import categories, columns, profiling
 from cohortline.plans import design
 from cohortline.plans.curated import patient_records
-from cohortline.presets import BASELINE_KPS, DEATH_DAY, DEFAULT_LABEL, FOLLOW_UP, HYGIENE_RULES, LEAKAGE_PROFILES, EXPORTED, LINE, PATIENT
+from cohortline.presets import (
+    BASELINE_KPS,
+    DEATH_DAY,
+    DEFAULT_LABEL,
+    EXPORTED,
+    FOLLOW_UP,
+    HYGIENE_RULES,
+    LEAKAGE_PROFILES,
+    LINE,
+    PATIENT,
+)
 from cohortline.queries import curation, inputs
 from cohortline.session import concurrently, materialize, new_folder
 from cohortline.sources.filesystem import write_document
@@ -28,7 +38,9 @@ def drop_leaky_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_feature_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each column of the standard patient table is a number, a category, unused or a leak."""
-    roles = profiling.column_roles(inputs.patients(spark, data_dir).drop(LINE), {"baseline": LEAKAGE_PROFILES["baseline"]})
+    roles = profiling.column_roles(
+        inputs.patients(spark, data_dir).drop(LINE), {"baseline": LEAKAGE_PROFILES["baseline"]}
+    )
     return roles.drop("profile")
 
 
@@ -102,14 +114,16 @@ _CATEGORY_COLUMNS = ("sex", "primary_cancer", "extracranial_disease_status")
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient record's categories, with gaps filled by the most frequent value among labelled records."""
-    records, training = inputs.individual(spark, data_dir), inputs.labelled_records(spark, data_dir)
-    return categories.fill_categories(records, training, _CATEGORY_COLUMNS, [LINE]).drop("width")
+    vocabulary = categories.learn_vocabulary(inputs.labelled_records(spark, data_dir), _CATEGORY_COLUMNS)
+    return categories.fill_categories(
+        inputs.individual(spark, data_dir), vocabulary, _CATEGORY_COLUMNS, [LINE]
+    ).drop("width")
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient record's categories, filled and numbered by the vocabulary of the labelled records."""
-    records, training = inputs.individual(spark, data_dir), inputs.labelled_records(spark, data_dir)
-    return categories.encode_categories(records, training, _CATEGORY_COLUMNS, [LINE])
+    vocabulary = categories.learn_vocabulary(inputs.labelled_records(spark, data_dir), _CATEGORY_COLUMNS)
+    return categories.encode_categories(inputs.individual(spark, data_dir), vocabulary, _CATEGORY_COLUMNS, [LINE])
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,4 +143,6 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     (terms,), weighted = concurrently(
         spark, lambda: learn_terms(table.rows, table.design), lambda: with_balanced_weights(table.rows)
     )
-    return feature_slots(weighted, terms, [LINE, "label", "weight"]).select(LINE, "slot", "feature", "value", "label", "weight")
+    return feature_slots(weighted, terms, [LINE, "label", "weight"]).select(
+        LINE, "slot", "feature", "value", "label", "weight"
+    )

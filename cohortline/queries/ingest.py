@@ -10,12 +10,12 @@ from cohortline.plans.cohort import one_row_per_patient
 from cohortline.plans.curated import wide_patient_table, wide_plan_records
 from cohortline.plans.etl import ExtractPaths
 from cohortline.presets import DEATH_DAY, FOLLOW_UP, LINE, PATIENT, PLAN_DAY, WIDE_PLAN_COLUMNS
+from cohortline.queries import inputs
 from cohortline.session import concurrently, new_folder
 from cohortline.sources import uploads
 from cohortline.sources.requests import REQUEST, parse_curve_requests, parse_risk_requests
 from cohortline.sources.sinks import write_csv, write_json_lines, write_parquet
 from cohortline.sources.tables import read_extract, read_optional, read_table
-from cohortline.queries import inputs
 
 
 def _uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,9 @@ def scan_risk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_curve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct curve request, validated into typed columns with the defaults applied."""
     log = read_table(spark, data_dir, "curve_requests").select(REQUEST, "payload")
-    return parse_curve_requests(log.dropDuplicates([REQUEST])).selectExpr("* EXCEPT (plans)", "array_size(plans) AS n_plans")
+    return parse_curve_requests(log.dropDuplicates([REQUEST])).selectExpr(
+        "* EXCEPT (plans)", "array_size(plans) AS n_plans"
+    )
 
 
 def scan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,9 @@ def clean_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age, follow-up and death day read strictly, flagging the records where lenient cleaning would find more."""
     names = ["age_diagnosis", FOLLOW_UP, DEATH_DAY]
-    parsed = inputs.individual(spark, data_dir).selectExpr("*", *(f"{strict_number(name)} AS _{name}" for name in names))
+    parsed = inputs.individual(spark, data_dir).selectExpr(
+        "*", *(f"{strict_number(name)} AS _{name}" for name in names)
+    )
     differs = " OR ".join(f"(_{name} IS NULL AND {clean_number(name)} IS NOT NULL)" for name in names)
     return parsed.selectExpr(LINE, *(f"_{name} AS {name}" for name in names), f"{differs} AS differs")
 

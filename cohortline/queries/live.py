@@ -86,4 +86,6 @@ def refresh_survival_curves(spark: SparkSession, data_dir: str, output_dir: str
     latest = incremental.latest_export(raw)
     incremental.store_curves(Extracts(*(rows.where(F.col(EXPORTED) < latest) for rows in raw)), model, table_dir)
     stored = incremental.refresh_curves(raw, model, table_dir, since=latest).read()
-    return curve_rows(stored).selectExpr(f"* EXCEPT ({incremental.AS_OF})", f"{incremental.AS_OF} IS NOT NULL AS refreshed")
+    return curve_rows(stored).selectExpr(
+        f"* EXCEPT ({incremental.AS_OF})", f"{incremental.AS_OF} IS NOT NULL AS refreshed"
+    )

@@ -64,7 +64,7 @@ def score_plan_necrosis(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_survival_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every stored patient's survival at 3 to 24 months, also written as one JSON curve per patient."""
     model, folder = inputs.survival_model(spark, data_dir), output_dir or new_folder(spark, "cohort-curves")
-    return scoring.stored_curve_rows(scoring.write_cohort_curves(model, *_stored_cohort(spark, data_dir), folder))
+    return curves.curve_rows(scoring.write_cohort_curves(model, *_stored_cohort(spark, data_dir), folder))
 
 
 def score_lookup_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,12 +112,16 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of patient ids, for a picker."""
-    return subjects.list_subjects(cohort.one_row_per_patient(inputs.individual(spark, data_dir)), scoring.LISTED_PATIENTS)
+    return subjects.list_subjects(
+        cohort.one_row_per_patient(inputs.individual(spark, data_dir)), scoring.LISTED_PATIENTS
+    )
 
 
 def list_scorable_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of patients whom the deployed survival model can score or, if it can score none, of anybody."""
-    return scoring.scorable_patients(*_stored_cohort(spark, data_dir), inputs.models(spark, data_dir).get(SURVIVAL_MODEL))
+    return scoring.scorable_patients(
+        *_stored_cohort(spark, data_dir), inputs.models(spark, data_dir).get(SURVIVAL_MODEL)
+    )
 
 
 def lookup_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +143,11 @@ def unpack_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pack each run's per-horizon predictions into one JSON curve per patient, and return the curves as read back."""
-    scores = read_table(spark, data_dir, "holdout_scores").where(f"{PATIENT} IS NOT NULL AND {is_probability('y_pred')}")
-    hazards = scores.selectExpr("run_name", f"string({PATIENT}) AS patient_id", "horizon_m AS month", "y_pred AS hazard")
+    scores = read_table(spark, data_dir, "holdout_scores").where(
+        f"{PATIENT} IS NOT NULL AND {is_probability('y_pred')}"
+    )
+    hazards = scores.selectExpr(
+        "run_name", f"string({PATIENT}) AS patient_id", "horizon_m AS month", "y_pred AS hazard"
+    )
     folder = output_dir or new_folder(spark, "packed-curves")
     return write_json_lines(curves.pack_curves(hazards, ["run_name", "patient_id"]), f"{folder}/{scoring.CURVES}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortline.operators import metrics
 from cohortline.operators.columns import labelled_rows
-from cohortline.operators.folds import balanced_group_folds, group_stratified_folds, stratified_folds
+from cohortline.operators.folds import group_stratified_folds, grouped_folds, stratified_folds
 from cohortline.operators.joins import left_join
 from cohortline.operators.visits import necrosis_labels
 from cohortline.plans import evaluation
@@ -25,7 +25,8 @@ def folds_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folds_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fold for each treated patient, such that the folds hold about equally many plan rows."""
-    folds = balanced_group_folds(inputs.gkdetails(spark, data_dir))
+    plans = inputs.gkdetails(spark, data_dir).dropna(subset=[PATIENT])
+    folds = grouped_folds(plans.groupBy(PATIENT).agg(F.expr("count(*) AS n_rows")), weight="n_rows")
     return folds.rows.select(PATIENT, "n_rows", F.lit(folds.count).alias("n_folds"), "fold")
 
 
@@ -33,9 +34,13 @@ def folds_group_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folds of plan rows by patient that spread the rare necrosis patients evenly, or a flagged fallback by row."""
     plans = inputs.gkdetails(spark, data_dir).select(LINE, PATIENT)
     labels = necrosis_labels(inputs.events(spark, data_dir)).select(PATIENT, "label_rn_180d")
-    folds = group_stratified_folds(materialize(labelled_rows(left_join(plans, labels, [PATIENT]), "label_rn_180d")), [LINE])
+    folds = group_stratified_folds(
+        materialize(labelled_rows(left_join(plans, labels, [PATIENT]), "label_rn_180d")), [LINE]
+    )
     facts = {"cv_kind": folds.kind, "leak_warning": folds.leak_warning, "n_folds": folds.count}
-    return folds.rows.select(LINE, PATIENT, "label", *(F.lit(value).alias(name) for name, value in facts.items()), "fold")
+    return folds.rows.select(
+        LINE, PATIENT, "label", *(F.lit(value).alias(name) for name, value in facts.items()), "fold"
+    )
 
 
 def _holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +49,7 @@ def _holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC curve of each run's pooled held-out predictions."""
-    return metrics.roc_points(_holdout_scores(spark, data_dir), ["run_name"])
+    return metrics.roc_points(_holdout_scores(spark, data_dir), ["run_name"]).drop("pos", "neg")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +64,9 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold_metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
-    return metrics.binary_metrics(_holdout_scores(spark, data_dir), ["run_name", "fold"]).select("run_name", "fold", metric)
+    return metrics.binary_metrics(_holdout_scores(spark, data_dir), ["run_name", "fold"]).select(
+        "run_name", "fold", metric
+    )
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +106,6 @@ def auc_by_horizon(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def calibration_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed survival model's predicted mortality against observed deaths, by horizon and risk band."""
-    return evaluation.calibration(*wide_tables(inputs.extracts(spark, data_dir)), inputs.survival_model(spark, data_dir))
+    return evaluation.calibration(
+        *wide_tables(inputs.extracts(spark, data_dir)), inputs.survival_model(spark, data_dir)
+    )

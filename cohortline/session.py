@@ -17,11 +17,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, which generated code for a very wide table can exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_BYTES_THAT_OCCUPY_A_CORE = 16 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, the one given to spark-submit applies."""
@@ -72,6 +76,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
 
 
+def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly per-row work: repartition an input too small for its scan to occupy every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = not rows.isStreaming and input_bytes(rows) < cores * _BYTES_THAT_OCCUPY_A_CORE
+    return rows.repartition(cores, key) if is_small else rows
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:

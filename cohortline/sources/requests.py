@@ -3,11 +3,12 @@
 Parsing is row by row without a shuffle, so it serves stored logs and streams alike.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortline.functions.json_values import as_lenient_number, as_text, field, is_missing, strict_object
+from cohortline.functions.json_values import as_lenient_number, as_text, is_missing
 from cohortline.functions.sql import literal
 from cohortline.presets import (
     CURVE_REQUEST_NUMBERS,
@@ -20,6 +21,8 @@ from cohortline.presets import (
 
 REQUEST = "request_id"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+
 
 def parse_risk_requests(log: DataFrame) -> DataFrame:
     """Replace ``payload`` by ``valid`` and the fields of both kinds of flat request.
@@ -27,12 +30,14 @@ def parse_risk_requests(log: DataFrame) -> DataFrame:
     A model name that starts with "rn" asks for necrosis, any other for death. Every field is optional, but one of
     the wrong type makes the request invalid. Fields of the other kind, and all fields of an invalid request, are null.
     """
-    for_necrosis = "startswith(model_name, 'rn')"
-    sent = {name: f"IF({for_necrosis}, {field('_body', name)}, NULL)" for name in NECROSIS_REQUEST_NUMBERS}
-    for name in (*DEATH_REQUEST_NUMBERS, *DEATH_REQUEST_TEXTS):
-        sent[name] = f"IF({for_necrosis}, NULL, {field('_body', name)})"
-    values = {name: (as_text if name in DEATH_REQUEST_TEXTS else as_lenient_number)(sent[name]) for name in sent}
-    return _validated(log, values, [f"{name} IS NOT NULL OR {is_missing(sent[name])}" for name in sent])
+    for_necrosis, for_death = "startswith(model_name, 'rn')", "NOT startswith(model_name, 'rn')"
+    numbers = dict.fromkeys(NECROSIS_REQUEST_NUMBERS, for_necrosis) | dict.fromkeys(DEATH_REQUEST_NUMBERS, for_death)
+    texts = dict.fromkeys(DEATH_REQUEST_TEXTS, for_death)
+    typed = _with_body(log, dict.fromkeys(numbers | texts, "VARIANT")).selectExpr(
+        "*", *_optional_fields("_numbers", numbers, as_lenient_number), *_optional_fields("_texts", texts, as_text)
+    )
+    values = _entries("_numbers", numbers) | _entries("_texts", texts)
+    return _judged(typed, log.columns, "_numbers_fit AND _texts_fit", values)
 
 
 def parse_curve_requests(log: DataFrame) -> DataFrame:
@@ -40,26 +45,50 @@ def parse_curve_requests(log: DataFrame) -> DataFrame:
 
     The id and the plans may be absent and then take their defaults, but unlike the numbers they may not be null.
     """
-    patient, plans = field("_body", PATIENT), field("_body", "plans")
-    values = {
-        "patient_id": f"IF({patient} IS NULL, {literal(UNNAMED_PATIENT)}, {as_text(patient)})",
-        **{name: as_lenient_number(field("_body", name)) for name in CURVE_REQUEST_NUMBERS},
-        "plans": f"IF({plans} IS NULL, array(), try_cast({plans} AS ARRAY<MAP<STRING, VARIANT>>))",
-    }
-    rules = [
-        "patient_id IS NOT NULL",
-        "plans IS NOT NULL AND forall(plans, _plan -> _plan IS NOT NULL)",
-        *(f"{name} IS NOT NULL OR {is_missing(field('_body', name))}" for name in CURVE_REQUEST_NUMBERS),
-    ]
-    return _validated(log, values, rules)
-
-
-def _validated(log: DataFrame, values: Mapping[str, str], rules: Sequence[str]) -> DataFrame:
-    """Parse each payload into ``_body``, derive the typed ``values``, and blank them where a rule fails."""
-    envelope = [name for name in log.columns if name != "payload"]
-    parsed = log.selectExpr(*envelope, f"{strict_object('payload')} AS _body")
-    typed = parsed.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
-    valid = " AND ".join(f"({rule})" for rule in ("_body IS NOT NULL", *rules))
-    # A generator keeps a later filter on validity from being pushed below it, where each rule would parse again.
-    judged = typed.selectExpr(*envelope, *values, f"explode(array({valid})) AS valid")
-    return judged.selectExpr(*envelope, "valid", *(f"IF(valid, {name}, NULL) AS {name}" for name in values))
+    fields = {**dict.fromkeys((PATIENT, *CURVE_REQUEST_NUMBERS), "VARIANT"), "plans": "ARRAY<MAP<STRING, VARIANT>>"}
+    typed = _with_body(log, fields).selectExpr(
+        "*",
+        *_optional_fields("_numbers", dict.fromkeys(CURVE_REQUEST_NUMBERS, "true"), as_lenient_number),
+        f"IF(_body.{PATIENT} IS NULL, {literal(UNNAMED_PATIENT)}, {as_text(f'_body.{PATIENT}')}) AS _patient",
+        "nvl(_body.plans, IF(array_contains(json_object_keys(payload), 'plans'), NULL, array())) AS _plans",
+    )
+    rule = "_numbers_fit AND _patient IS NOT NULL AND _plans IS NOT NULL AND forall(_plans, _plan -> _plan IS NOT NULL)"
+    values = {"patient_id": "_patient", **_entries("_numbers", CURVE_REQUEST_NUMBERS), "plans": "_plans"}
+    return _judged(typed, log.columns, rule, values)
+
+
+def _with_body(log: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Add ``_body``: the ``fields`` (name: type) of a payload that is exactly one JSON object, and otherwise null.
+
+    Spark's parser ignores whatever follows the first value. The payload is therefore parsed inside a list and
+    followed by its own hash, which is the second entry only if nothing else came between them.
+    """
+    seal = "string(xxhash64(payload))"
+    sealed = f"""'{{"parts": [' || payload || ', {{"_seal": "' || {seal} || '"}}]}}'"""
+    body = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+    schema = f"parts ARRAY<STRUCT<{body}, _seal: STRING>>, damaged STRING"
+    parsed = log.withColumn("_parsed", F.from_json(F.expr(sealed), schema, _STRICT_JSON))
+    intact = f"_parsed.damaged IS NULL AND get(_parsed.parts, 1)._seal = {seal}"
+    return parsed.selectExpr("* EXCEPT (_parsed)", f"IF({intact}, get(_parsed.parts, 0), NULL) AS _body")
+
+
+def _optional_fields(name: str, applies: Mapping[str, str], typed: Callable[[str], str]) -> list[str]:
+    """Two columns for fields that count where their condition ``applies``.
+
+    ``name`` is the array of their ``typed`` values, and ``<name>_fit`` says whether all that were sent have one.
+    """
+    sent = f"array({', '.join(f'IF({condition}, _body.{field}, NULL)' for field, condition in applies.items())})"
+    fits = f"zip_with({sent}, {name}, (_sent, _typed) -> _typed IS NOT NULL OR {is_missing('_sent')})"
+    return [f"transform({sent}, _sent -> {typed('_sent')}) AS {name}", f"array_min({fits}) AS {name}_fit"]
+
+
+def _entries(array: str, names: Iterable[str]) -> dict[str, str]:
+    return {name: f"{array}[{place}]" for place, name in enumerate(names)}
+
+
+def _judged(typed: DataFrame, logged: Sequence[str], rule: str, values: Mapping[str, str]) -> DataFrame:
+    """The ``logged`` columns but the payload, ``valid``, and the ``values``, blanked where the rule fails."""
+    # A generator keeps a later filter on validity from being pushed below it, where it would parse again and again.
+    judged = typed.selectExpr("*", f"explode(array(_body IS NOT NULL AND {rule})) AS valid")
+    blanked = (f"IF(valid, {value}, NULL) AS {name}" for name, value in values.items())
+    return judged.selectExpr(*(name for name in logged if name != "payload"), "valid", *blanked)

@@ -33,7 +33,7 @@ class AppendTable:
         return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker.path)[1]) for marker in markers)
 
     def write(self, rows: DataFrame, load_no: int | None = None) -> None:
-        """Store the next load. A ``load_no`` that is already committed, as when a stream replays a batch, is skipped."""
+        """Store the next load. An already committed ``load_no``, as when a stream replays a batch, is skipped."""
         committed = self.loads()
         if load_no is None:
             load_no = committed[-1] + 1 if committed else 0

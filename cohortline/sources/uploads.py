@@ -4,6 +4,7 @@ Every file has its own encoding and header, so both are worked out per row, and
 files are still one Spark plan. All of it works on streams too.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,22 +12,23 @@ from pyspark.sql import functions as F
 
 from cohortline.functions import csv_text, headers
 from cohortline.functions.cleaning import clean_number, null_if_missing
-from cohortline.functions.sql import literal
+from cohortline.functions.sql import literal, literals
 from cohortline.presets import ALIASES_BY_KIND, STANDARD_VERBATIM
+from cohortline.session import spread_over_cores
 
 Aliases = Mapping[str, Sequence[str]]
 
 
 def decode_files(uploads: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by ``encoding``, ``text`` and the cells of the ``header``, null for an empty file."""
-    decoded = uploads.selectExpr(
+    decoded = spread_over_cores(uploads, "file_id").selectExpr(
         "* EXCEPT (file_bytes)",
         f"IF({csv_text.is_utf8('file_bytes')}, 'utf-8', 'latin-1') AS encoding",
         f"{csv_text.decoded('file_bytes')} AS text",
     )
     # A generator keeps later filters from being pushed below it, where each would decode the file again.
     headed = decoded.selectExpr("*", f"explode(array({csv_text.first_record('text')})) AS _record")
-    return headed.selectExpr("* EXCEPT (_record)", f"{csv_text.cells('_record')} AS header")
+    return headed.selectExpr("* EXCEPT (_record)", f"IF(_record = '', NULL, {csv_text.cells('_record')}) AS header")
 
 
 def headerless_files(files: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def locate_columns(files: DataFrame, aliases: Aliases, snake_aliases: Aliases |
         f"transform(header, _cell -> {headers.snake_each('_cell')}) AS _snake",
     )
     places = [
-        f"{headers.place_of_alias(names, accepted)} AS {canonical}"
+        f"{headers.place_of_alias(names, f'array({literals(accepted)})')} AS {canonical}"
         for names, lists in (("_lowered", aliases), ("_snake", snake_aliases or {}))
         for canonical, accepted in lists.items()
     ]
@@ -98,60 +100,56 @@ def header_forms(files: DataFrame) -> DataFrame:
 
 def column_mapping(files: DataFrame) -> DataFrame:
     """For each file with a header, the header that feeds each canonical column of its kind; null if none does."""
-    matched = _match_by_kind(files, headers.lowered, fuzzy=False)
-    return matched.selectExpr(
-        "file_id",
-        "batch_id",
-        "inline(transform(matches, _match -> struct("
-        "_match.canonical AS canonical, _match.exact AS column_no, try_element_at(header, _match.exact) AS header)))",
+    matches = _each_match(_match_by_kind(files, headers.lowered, fuzzy=False), ["file_id", "batch_id", "header"])
+    return matches.selectExpr(
+        "file_id", "batch_id", "canonical", "exact AS column_no", "try_element_at(header, exact) AS header"
     )
 
 
 def resolved_column_fill(files: DataFrame) -> DataFrame:
     """For each file and canonical column that it has: the column's place and how many of its cells are filled."""
-    matched = _match_by_kind(files, headers.lowered, fuzzy=False).selectExpr(
-        "file_id",
-        "filter(matches, _match -> _match.exact IS NOT NULL) AS matches",
-        "text",
-    )
     # The header is kept as record 0, so that a file without further records still reports its columns.
-    records = matched.selectExpr("file_id", "matches", f"posexplode({csv_text.records('text')}) AS (record_no, _record)")
+    records = _match_by_kind(files, headers.lowered, fuzzy=False).selectExpr(
+        "file_id", "matches", f"posexplode({csv_text.records('text')}) AS (record_no, _record)"
+    )
     cells = records.selectExpr("file_id", "matches", f"IF(record_no > 0, {csv_text.cells('_record')}, NULL) AS cells")
     return (
-        cells.selectExpr("file_id", "cells", "inline(matches) AS (canonical, column_no)")
-        .groupBy("file_id", "canonical", "column_no")
-        .agg(F.expr(f"count({null_if_missing('try_element_at(cells, column_no)')}) AS n_filled"))
+        _each_match(cells, ["file_id", "cells"])
+        .where("exact IS NOT NULL")
+        .groupBy("file_id", "canonical", F.col("exact").alias("column_no"))
+        .agg(F.expr(f"count({null_if_missing('try_element_at(cells, exact)')}) AS n_filled"))
     )
 
 
 def fuzzy_mapping(files: DataFrame) -> DataFrame:
     """Like ``column_mapping``, but where no alias equals a header, a header that contains one is taken."""
-    matches = _match_by_kind(files, headers.snake_runs, fuzzy=True).selectExpr("file_id", "names", "inline(matches)")
-    return matches.selectExpr(
+    return _each_match(_match_by_kind(files, headers.snake_runs, fuzzy=True), ["file_id", "names"]).selectExpr(
         "file_id",
         "canonical",
-        "CASE WHEN exact IS NOT NULL THEN 'exact' WHEN partial IS NOT NULL THEN 'substring' ELSE 'none' END "
-        "AS match_kind",
-        "coalesce(exact, partial) AS column_no",
-        "try_element_at(names, coalesce(exact, partial)) AS header",
+        "nvl2(exact, 'exact', nvl2(partial, 'substring', 'none')) AS match_kind",
+        "nvl(exact, partial) AS column_no",
+        "try_element_at(names, nvl(exact, partial)) AS header",
     )
 
 
 def _match_by_kind(files: DataFrame, normal_form: Callable[[str], str], fuzzy: bool) -> DataFrame:
     """Add the header's normalised ``names``, and ``matches``: one entry per alias list of the file's kind."""
-
-    def match(canonical: str, aliases: Sequence[str]) -> str:
-        fields = [f"{literal(canonical)} AS canonical", f"{headers.place_of_alias('names', aliases)} AS exact"]
-        if fuzzy:
-            fields.append(f"{headers.place_of_fragment('names', aliases)} AS partial")
-        return f"struct({', '.join(fields)})"
-
-    by_kind = " ".join(
-        f"WHEN {literal(kind)} THEN array({', '.join(match(*entry) for entry in lists.items())})"
+    by_kind = {
+        kind: [{"canonical": canonical, "aliases": aliases} for canonical, aliases in lists.items()]
         for kind, lists in ALIASES_BY_KIND.items()
-    )
+    }
+    schema = "MAP<STRING, ARRAY<STRUCT<canonical: STRING, aliases: ARRAY<STRING>>>>"
+    alias_lists = f"from_json({literal(json.dumps(by_kind))}, '{schema}')[extract_kind]"
+    fields = ["_list.canonical AS canonical", f"{headers.place_of_alias('names', '_list.aliases')} AS exact"]
+    if fuzzy:
+        fields.append(f"{headers.place_of_fragment('names', '_list.aliases')} AS partial")
     return (
         files.where("header IS NOT NULL")
         .selectExpr("*", f"transform(header, _cell -> {normal_form('_cell')}) AS names")
-        .selectExpr("*", f"CASE extract_kind {by_kind} END AS matches")
+        .selectExpr("*", f"transform({alias_lists}, _list -> struct({', '.join(fields)})) AS matches")
     )
+
+
+def _each_match(matched: DataFrame, keep: Sequence[str]) -> DataFrame:
+    # For the plain generator Spark would add a filter on the list's size, and match every header again inside it.
+    return matched.selectExpr(*keep, "inline_outer(matches)").where("canonical IS NOT NULL")

@@ -50,7 +50,9 @@ def enrich_plans(
     plans = plan_records(gkdetails).drop(SESSION_NO)
     measured = visit_measures(timeseries).withColumnRenamed(LINE, VISIT_LINE).dropna(subset=[SESSION])
     visits = measured.select(SESSION, VISIT_LINE, *(name for name in measures if name in measured.columns))
-    both = plans.selectExpr("struct(*) AS plan").unionByName(visits.selectExpr("struct(*) AS visit"), allowMissingColumns=True)
+    both = plans.selectExpr("struct(*) AS plan").unionByName(
+        visits.selectExpr("struct(*) AS visit"), allowMissingColumns=True
+    )
     arrivals = AppendTable(spark, f"{output_dir}/arrivals", both.schema)
 
     def side(name: str, loads: Sequence[int]) -> DataFrame:
@@ -71,7 +73,7 @@ def enrich_plans(
 
 
 def ingest_visit_files(uploads: DataFrame, output_dir: str, interval: str | None = None) -> StreamingJob:
-    """Append each uploaded visit file, once, to the table ``events``; files without a header go to ``headerless_files``."""
+    """Append each uploaded visit file, once, to the table ``events``; list empty ones in ``headerless_files``."""
     spark = uploads.sparkSession
     visit_files = uploads.where("extract_kind = 'timeseries'")
 

@@ -71,7 +71,9 @@ def watch_hourly_risk(
     sent = "unix_micros(nvl(sent_at, received_at))"
     totals = (
         answer_risk_requests(first_deliveries(log), models)
-        .groupBy(F.expr(f"timestamp_micros({sent} - pmod({sent}, {_MICROSECONDS_PER_HOUR})) AS hour_start"), "model_name")
+        .groupBy(
+            F.expr(f"timestamp_micros({sent} - pmod({sent}, {_MICROSECONDS_PER_HOUR})) AS hour_start"), "model_name"
+        )
         .agg(
             F.expr("count(*) AS n_requests"),
             F.expr("count_if(status = 'invalid') AS n_invalid"),

@@ -40,7 +40,9 @@ def log_loss(labels: Sequence[int], probabilities: Sequence[float]) -> float:
     return float(-np.log(np.where(np.asarray(labels) == 1, probabilities, 1 - np.asarray(probabilities))).mean())
 
 
-def prepare(training: pd.DataFrame, rows: pd.DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> np.ndarray:
+def prepare(
+    training: pd.DataFrame, rows: pd.DataFrame, numbers: Sequence[str], categories: Sequence[str]
+) -> np.ndarray:
     """The feature matrix of ``rows``, with a last column of ones, as learned on ``training``."""
     columns = []
     for name in numbers:
@@ -66,7 +68,9 @@ def logistic_optimum(matrix: np.ndarray, labels: Sequence[int], balanced: bool =
         gradient = matrix.T @ (weights * (probabilities - labels)) + penalty @ coefficients
         if np.abs(gradient).max() < 1e-8:
             return coefficients
-        step = np.linalg.solve((matrix.T * (weights * probabilities * (1 - probabilities))) @ matrix + penalty, gradient)
+        step = np.linalg.solve(
+            (matrix.T * (weights * probabilities * (1 - probabilities))) @ matrix + penalty, gradient
+        )
         coefficients -= step / max(1, np.abs(step).max() * 4)
     raise AssertionError("no optimum found")
 
@@ -90,5 +94,7 @@ def held_out_probabilities(
     for fold in rows.fold.unique():
         held_out = (rows.fold == fold).to_numpy()
         if rows[label][~held_out].nunique() == 2:
-            probabilities[held_out] = logistic_probabilities(rows[~held_out], rows[held_out], numbers, categories, label)
+            probabilities[held_out] = logistic_probabilities(
+                rows[~held_out], rows[held_out], numbers, categories, label
+            )
     return probabilities

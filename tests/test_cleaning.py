@@ -10,7 +10,9 @@ from tests.helpers import table
 
 
 def apply_rule(spark, rule, values, kind="STRING"):
-    return dict(table(spark, f"given {kind}", [(value,) for value in values]).selectExpr("given", rule("given")).collect())
+    return dict(
+        table(spark, f"given {kind}", [(value,) for value in values]).selectExpr("given", rule("given")).collect()
+    )
 
 
 def test_lenient_reading_drops_units_and_separators(spark):
@@ -29,7 +31,9 @@ def test_lenient_reading_agrees_with_python_on_random_text(spark):
 
 def test_strict_reading_allows_only_surrounding_white_space(spark):
     expected = dict.fromkeys([" 12 ", "+12", "1.2E+01", "\t12\n", "12."], 12)
-    expected |= dict.fromkeys(["12d", "12f", "1,234", "65 y", "inf", "NaN", "1e999", "", "1 2", "\xa012", "0x1p3", None])
+    expected |= dict.fromkeys(
+        ["12d", "12f", "1,234", "65 y", "inf", "NaN", "1e999", "", "1 2", "\xa012", "0x1p3", None]
+    )
     assert apply_rule(spark, strict_number, expected) == expected
 
 

@@ -24,7 +24,10 @@ def test_the_leftmost_of_equal_headers_survives(spark, form, kept):
 
 
 def test_alias_order_beats_column_order_and_equality_beats_containment():
-    headers, aliases = ["kps_at_gks", "my v12 total", " KPS ", "kps"], {"kps": ("kps", "kps_at_gks"), "v12_cc": ("v12",)}
+    headers, aliases = ["kps_at_gks", "my v12 total", " KPS ", "kps"], {
+        "kps": ("kps", "kps_at_gks"),
+        "v12_cc": ("v12",),
+    }
     assert resolve_aliases(headers, aliases) == {"kps": 2, "v12_cc": None}
     assert resolve_aliases(headers, aliases, fuzzy=True) == {"kps": 2, "v12_cc": 1}
 
@@ -32,12 +35,21 @@ def test_alias_order_beats_column_order_and_equality_beats_containment():
 def test_projection_copes_with_repeated_and_dotted_headers(spark):
     rows = spark.range(1).selectExpr("'007'", "'18 Gy'", "'20'").toDF("M.R`N", "dose", "dose")
     aliases = {"id": ("m.r`n",), "dose": ("dose",), "age": ("age",), "volume": ("volume",)}
-    assert project(rows, aliases, verbatim=["id"], always=["age"]).first().asDict() == {"id": "007", "dose": 18, "age": None}
+    assert project(rows, aliases, verbatim=["id"], always=["age"]).first().asDict() == {
+        "id": "007",
+        "dose": 18,
+        "age": None,
+    }
 
 
 def test_alignment_orders_adds_and_drops_features(spark, small_data):
     rows = table(spark, "id INT, b INT, a STRING, extra DOUBLE", [(1, 2, "3", 4.0)])
-    assert list(align_features(rows, ["c", "a", "b"], ["id"]).first().asDict().items()) == [("id", 1), ("c", None), ("a", None), ("b", 2.0)]
+    assert list(align_features(rows, ["c", "a", "b"], ["id"]).first().asDict().items()) == [
+        ("id", 1),
+        ("c", None),
+        ("a", None),
+        ("b", 2.0),
+    ]
     aligned = features.align_features(spark, small_data)
     plans = run_statement("build_plans_wide", small_data).to_pylist()
     assert_same_rows(aligned.collect(), [[plan.get(name) for name in aligned.columns] for plan in plans])
@@ -48,14 +60,23 @@ def test_hygiene_thresholds(spark):
     rows = spark.range(1000).selectExpr(*filled, "IF(id < 500, 7D, double('nan')) AS uniform", "'same' AS text")
     verdicts = {name: screen_columns(rows, rows.columns, rule) for name, rule in HYGIENE_RULES.items()}
     assert verdicts["survival"][0] == ["filled_50", "text"]
-    assert verdicts["extended"][1] == {"all_missing": ["filled_0"], "high_missing": ["filled_5"], "low_variance_num": ["uniform"]}
+    assert verdicts["extended"][1] == {
+        "all_missing": ["filled_0"],
+        "high_missing": ["filled_5"],
+        "low_variance_num": ["uniform"],
+    }
     assert verdicts["necrosis"][0] == rows.columns[1:]
 
 
 def test_text_is_a_category_up_to_fifty_values(spark):
     rows = spark.range(200).selectExpr("string(id % 50) AS few", "string(id % 51) AS many", "id AS age", "id AS mrn")
     roles = column_roles(rows, {"baseline": LEAKAGE_PROFILES["baseline"]})
-    assert dict(rows_of(roles, "column_name", "role")) == {"few": "category", "many": "unused", "age": "number", "mrn": "leak"}
+    assert dict(rows_of(roles, "column_name", "role")) == {
+        "few": "category",
+        "many": "unused",
+        "age": "number",
+        "mrn": "leak",
+    }
 
 
 def test_rollups_sum_nothing_to_zero_and_never_aggregate_ids(spark):

@@ -36,7 +36,8 @@ def test_standard_etl_of_another_hospital_s_csv_files(spark, run, tmp_path, plan
     paths = write_extracts(
         tmp_path,
         individual=" MRN ,Age,primary_histology,days_to_death\n007,61 y,mélanome,200\n",
-        timeseries=f"subject_id,{visit_key},days_from_srs,rn_grade,KPS,Target Volume Largest\n007,1,-3,,80%,1\n007,2,90,2,NA,2\n",
+        timeseries=f"subject_id,{visit_key},days_from_srs,rn_grade,KPS,Target Volume Largest\n"
+        "007,1,-3,,80%,1\n007,2,90,2,NA,2\n",
         gkdetails=f"patient_id,{plan_key},dose_margin,max_target_volume_cc\n007,2,18 Gy,5\n",
     )
     for _ in range(2):
@@ -56,7 +57,12 @@ def test_empty_csv_files_give_empty_tables_with_the_usual_columns(spark, run, tm
 
 
 def test_wide_etl_tolerates_absent_measures_but_not_absent_ids(run, tmp_path):
-    paths = write_extracts(tmp_path, individual="patient_identifier\n1\n1\n", timeseries="gk_id\n5\n", gkdetails="patient_identifier,gk_id,gtvpiv\n1,5,2\n")
+    paths = write_extracts(
+        tmp_path,
+        individual="patient_identifier\n1\n1\n",
+        timeseries="gk_id\n5\n",
+        gkdetails="patient_identifier,gk_id,gtvpiv\n1,5,2\n",
+    )
     report = run("etl-wide", **paths, output=tmp_path)
     assert (report["n_patients"], report["plans_cols"]) == (1, ["line_no", "patient_identifier", "gk_id", "piv_cc"])
     with pytest.raises(ValueError, match="timeseries table has no column gk_id"):
@@ -69,14 +75,21 @@ def test_etl_reports_describe_their_tables(spark, awkward_data, tmp_path):
     assert report == (len(plans), len(patients), sorted(plans.column_names), sorted(patients.column_names))
     assert json.loads((tmp_path / "etl_wide_report.json").read_text())["plans_cols"] == plans.column_names
     plans, patients = (run_statement(f"build_{name}", awkward_data) for name in ("plans", "patients"))
-    assert curation.etl_report(spark, awkward_data).first() == (len(plans), len(patients), plans.column_names, patients.column_names)
+    assert curation.etl_report(spark, awkward_data).first() == (
+        len(plans),
+        len(patients),
+        plans.column_names,
+        patients.column_names,
+    )
 
 
 @pytest.mark.parametrize("command", [["train-extended"], ["train-boosted", "--rounds", "8", "16"]])
 def test_a_trained_model_scores_its_table_as_it_did_in_training(run, small_data, tmp_path, command):
     run("etl", **sample_extracts(small_data), output=tmp_path)
     patients, plans, model = tmp_path / "patients.parquet", tmp_path / "plans_enriched.parquet", tmp_path / "model"
-    assert run(*command, patients=patients, plans=plans, output=model, label="label_os_180d")["label_used"] == "label_os_180d"
+    assert run(
+        *command, patients=patients, plans=plans, output=model, label="label_os_180d"
+    )["label_used"] == "label_os_180d"
     run("score-records", model=model, records=patients, plans=plans, output=tmp_path / "scores")
     both = pd.read_parquet(model / "predictions.parquet").merge(pd.read_parquet(tmp_path / "scores"), on="line_no")
     assert len(both) and list(both.probability) == pytest.approx(list(both.final_prob))

@@ -26,14 +26,18 @@ def test_null_keys_match_nothing_and_clashing_columns_get_the_suffix(spark):
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_hot_left_key_is_split_even_between_two_aggregates(spark, hot_key):
-    plans = spark.range(0, 150_000, 1, 8).selectExpr(f"IF(id % 3 = 0, {hot_key}, nullif(id, 1)) AS patient", "xxhash64(id) AS dose")
+    plans = spark.range(0, 150_000, 1, 8).selectExpr(
+        f"IF(id % 3 = 0, {hot_key}, nullif(id, 1)) AS patient", "xxhash64(id) AS dose"
+    )
     with settings(spark, AS_IF_LARGE):
         joined = left_join(plans, plans.groupBy("patient").count(), ["patient"])
         assert "skew=true" in executed_plan(joined.groupBy("patient").max("dose", "count"))
 
 
 def test_salting_a_hot_right_key_changes_no_row(spark):
-    visits = spark.range(300).selectExpr("id AS line", "CASE WHEN id % 3 = 0 THEN 7 WHEN id > 9 THEN id % 80 END AS session")
+    visits = spark.range(300).selectExpr(
+        "id AS line", "CASE WHEN id % 3 = 0 THEN 7 WHEN id > 9 THEN id % 80 END AS session"
+    )
     plans = table(spark, "plan INT, session BIGINT", [(1, 7), (2, 7), (3, 8), (4, None), (5, 999)])
     salted = fanout_join(plans, visits, ["session"], "line", salting_from_bytes=0, rows_per_slice=1)
     assert "_slice" in executed_plan(salted)

@@ -33,7 +33,12 @@ def test_the_death_labels_differ_on_censoring_and_negative_days(spark):
 
 
 def test_a_patient_is_at_risk_until_the_interval_of_their_death(spark):
-    expected = {(100, 100): [0, 1, None], (-3, 500): [1, None, None], (None, 200): [0, 0, None], (200, 50): [None, None, 1]}
+    expected = {
+        (100, 100): [0, 1, None],
+        (-3, 500): [1, None, None],
+        (None, 200): [0, 0, None],
+        (200, 50): [None, None, 1],
+    }
     found = table(spark, OUTCOME, expected).selectExpr("*", at_risk_outcomes([3, 6, 9])).collect()
     assert {row[:2]: row[2] for row in found} == expected
 
@@ -85,5 +90,9 @@ def test_a_source_without_any_day_labels_at_any_time(spark):
     ],
 )
 def test_the_first_label_with_two_positive_patients_is_chosen(spark, labels, choice):
-    rows = table(spark, "patient_identifier BIGINT, a INT, b INT", [(patient, *own) for patient, own in enumerate(labels)] * 2)
-    assert rows_of(choose_label(rows, ["a", "b"]).where("chosen OR leak_warning"), "label_name", "leak_warning") == choice
+    rows = table(
+        spark, "patient_identifier BIGINT, a INT, b INT", [(patient, *own) for patient, own in enumerate(labels)] * 2
+    )
+    assert rows_of(
+        choose_label(rows, ["a", "b"]).where("chosen OR leak_warning"), "label_name", "leak_warning"
+    ) == choice

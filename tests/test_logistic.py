@@ -41,8 +41,12 @@ def test_every_fold_reaches_the_optimum_of_its_own_training_set(spark, records):
     models = fit_logistic_models(rows, DESIGN, n_folds=3)
     scored = rows.withColumn("held_out", held_out_probabilities(models, DESIGN)[0])
     found = scored.selectExpr("held_out", f"{models[-1].probability(rows)} AS final").toPandas()
-    np.testing.assert_allclose(found.held_out, brute_force.held_out_probabilities(records, NUMBERS, ["site"]), atol=1e-6)
-    np.testing.assert_allclose(found.final, brute_force.logistic_probabilities(records, records, NUMBERS, ["site"]), atol=1e-6)
+    np.testing.assert_allclose(
+        found.held_out, brute_force.held_out_probabilities(records, NUMBERS, ["site"]), atol=1e-6
+    )
+    np.testing.assert_allclose(
+        found.final, brute_force.logistic_probabilities(records, records, NUMBERS, ["site"]), atol=1e-6
+    )
     assert "empty" not in models[-1].features
 
 
@@ -67,7 +71,9 @@ def test_a_training_set_with_one_class_gets_no_model(spark):
     rows = table(spark, "fold INT, label INT, x DOUBLE", [(0, 1, 1.0), (0, 0, 2.0), (1, 0, 3.0)])
     models = fit_logistic_models(rows, Design(["x"]), n_folds=2)
     assert [model is None for model in models] == [True, False, False]
-    assert [row[0] is None for row in rows.select(held_out_probabilities(models, Design(["x"]))[0]).collect()] == [True, True, False]
+    assert [
+        row[0] is None for row in rows.select(held_out_probabilities(models, Design(["x"]))[0]).collect()
+    ] == [True, True, False]
     with pytest.raises(ValueError, match="fewer than two classes"):
         fit_logistic_models(rows.where("label = 0"), Design(["x"]))
     with pytest.raises(ValueError, match="0 or 1"):
@@ -80,6 +86,8 @@ def test_without_features_only_the_intercept_is_fitted(spark):
 
 
 def test_categories_take_the_smallest_mode_and_at_most_fifty_values(spark):
-    rows = spark.range(102).selectExpr("IF(id % 2 = 0, 'b', 'a') AS tied", "string(id % 51) AS many", "string(NULL) AS none")
+    rows = spark.range(102).selectExpr(
+        "IF(id % 2 = 0, 'b', 'a') AS tied", "string(id % 51) AS many", "string(NULL) AS none"
+    )
     (terms,) = learn_terms(rows, Design([], ["many", "tied", "none"]))
     assert [(term.name, term.fill_value) for term in terms] == [("tied=a", 1), ("tied=b", 0)]

@@ -37,7 +37,7 @@ def test_bisection_counts_the_cuts_up_to_the_value(spark, max_cuts):
 
 def test_crowded_scores_still_spread_over_the_buckets(spark):
     scores = spark.range(20_000).selectExpr("IF(id = 0, 1D, id * 1e-12) AS score")
-    sizes = [size for _, size in with_range_buckets(scores, "score").groupBy(BUCKET).count().collect()]
+    sizes = [size for _, size in with_range_buckets(scores, "score", like=scores).groupBy(BUCKET).count().collect()]
     assert max(sizes) < 20_000 / 8
 
 
@@ -45,7 +45,9 @@ def test_the_compact_curve_is_made_of_exact_points(spark):
     random = np.random.default_rng(5)
     labels = random.integers(0, 2, 6000)
     scores = np.where(random.random(6000) < 1 / 3, 2e-9, 1e-9 * random.gamma(2 + labels))
-    rows = table(spark, SCORES, [("crowded", *pair) for pair in zip(labels, scores)] + [("alive", 0, 0.5), ("dead", 1, 0.5)])
+    rows = table(
+        spark, SCORES, [("crowded", *pair) for pair in zip(labels, scores)] + [("alive", 0, 0.5), ("dead", 1, 0.5)]
+    )
     curves = {row.run: row for row in compact_roc(rows, ["run"]).collect()}
     assert (curves["alive"][1:], curves["dead"][1:]) == ((0, 1, None, None, None), (1, 0, None, None, None))
     curve = curves["crowded"]
@@ -59,7 +61,9 @@ def test_the_compact_curve_is_made_of_exact_points(spark):
 def test_the_estimated_auc_of_each_stored_run(spark, sample_data):
     exact = run_statement("holdout_metrics", sample_data).to_pylist()
     expected = {row["run_name"]: row["auc"] for row in exact if row["horizon"] == "all"}
-    assert dict(rows_of(validation.approx_roc_auc(spark, sample_data), "run_name", "auc_estimate")) == pytest.approx(expected, abs=0.002)
+    assert dict(
+        rows_of(validation.approx_roc_auc(spark, sample_data), "run_name", "auc_estimate")
+    ) == pytest.approx(expected, abs=0.002)
 
 
 @pytest.mark.parametrize(("best", "final"), [([800, 200, 400, 400, 200], 400), ([400, 1200, 800, 1600], 1000)])

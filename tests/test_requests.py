@@ -6,7 +6,21 @@ from cohortline.operators.rollups import rollup_nested
 from cohortline.sources.requests import parse_curve_requests, parse_risk_requests
 from tests.helpers import table
 
-NOT_ONE_OBJECT = [None, "", "null", "7", "[{}]", "{", "{'age': 1}", '{"age": 1,}', '{"age": NaN}', "{} x", "{},{}", "{}]"]
+NOT_ONE_OBJECT = [
+    None,
+    "",
+    "null",
+    "7",
+    "[{}]",
+    "{",
+    "{'age': 1}",
+    '{"age": 1,}',
+    '{"age": NaN}',
+    "{} x",
+    "{},{}",
+    "{}]",
+]
+NOT_ONE_OBJECT += ['{"age": [1,]}', '{"age": "6\n1"}', '{"age": 01}', '{"age": 1} // note', "{}]}", " "]
 
 
 def log(spark, payloads, model="os_365d"):
@@ -14,11 +28,23 @@ def log(spark, payloads, model="os_365d"):
 
 
 def test_number_fields_take_numbers_and_plain_number_strings(spark):
-    ages = {"61": 61, '"61.5"': 61.5, '"-6e1"': -60, "null": None, "1e999": math.inf, "0.1234567890123456789": 0.12345678901234568}
+    ages = {
+        "61": 61,
+        '"61.5"': 61.5,
+        '"-6e1"': -60,
+        "null": None,
+        "1e999": math.inf,
+        "0.1234567890123456789": 0.12345678901234568,
+    }
     wrong = ['"61 y"', '""', '" 61"', '"1d"', '"NaN"', "true", "[61]", '{"value": 61}']
     expected = {f'{{"age": {sent}}}': (True, age) for sent, age in ages.items()}
     expected |= {body: (False, None) for body in [*(f'{{"age": {sent}}}' for sent in wrong), *NOT_ONE_OBJECT]}
-    expected |= {" {\n} ": (True, None), '{"AGE": "old", "v12_cc": []}': (True, None), '{"age": 1, "sex": 2}': (False, None)}
+    expected['{"age": "old", "age": 2}'] = (True, 2)
+    expected |= {
+        " {\n} ": (True, None),
+        '{"AGE": "old", "v12_cc": []}': (True, None),
+        '{"age": 1, "sex": 2}': (False, None),
+    }
     assert {row.sent: (row.valid, row.age) for row in parse_risk_requests(log(spark, expected)).collect()} == expected
 
 
@@ -30,7 +56,14 @@ def test_the_model_name_decides_which_fields_count(spark):
 
 def test_curve_requests_default_only_what_is_absent(spark):
     wrong = ['{"patient_identifier": null}', '{"patient_identifier": 7}', '{"plans": null}', '{"plans": {}}']
-    wrong += ['{"plans": [{}, null]}', '{"plans": [18]}', '{"plans": [[]]}', '{"plans": "[]"}', '{"plans": ["{}"]}']
+    wrong += [
+        '{"plans": [{}, null]}',
+        '{"plans": [18]}',
+        '{"plans": [[]]}',
+        '{"plans": "[]"}',
+        '{"plans": ""}',
+        '{"plans": ["{}"]}',
+    ]
     expected = dict.fromkeys([*wrong, *NOT_ONE_OBJECT], (False, None, None))
     expected |= {"{}": (True, "new_patient", 0), '{"patient_identifier": "", "plans": [{}, {}]}': (True, "", 2)}
     parsed = parse_curve_requests(log(spark, expected)).selectExpr("sent", "valid", "patient_id", "array_size(plans)")
@@ -42,7 +75,14 @@ def test_a_plan_field_counts_only_if_all_its_values_are_numbers(spark):
                          {"Num_X": 2.5, "dose": null, "text": "18", "flag": true, "num_x": 4, "x_count\\n": 3},
                          {"dose": 21}]}"""
     parsed = parse_curve_requests(log(spark, [body]))
-    sums = {"Num_X_sum": 3.5, "Num_X_max": 2.5, "num_x_sum": 4, "num_x_max": 4, "shot_COUNT_sum": 2, "shot_COUNT_max": 2}
+    sums = {
+        "Num_X_sum": 3.5,
+        "Num_X_max": 2.5,
+        "num_x_sum": 4,
+        "num_x_max": 4,
+        "shot_COUNT_sum": 2,
+        "shot_COUNT_max": 2,
+    }
     means = {"dose_mean": 19.5, "dose_max": 21, "a.b_mean": 2, "a.b_max": 2, "x_count\n_mean": 3, "x_count\n_max": 3}
     assert rollup_nested(parsed).first().plan_features == sums | means
     assert rollup_nested(parsed, ["age", "dose_max"]).first().plan_features == {"dose_mean": 19.5, "dose_max": 21}

@@ -9,8 +9,7 @@ import pytest
 from cohortline.models.linear import INTERCEPT, LinearModel, Term
 from cohortline.operators.curves import archived_survival, curve_rows
 from cohortline.plans import scoring
-from cohortline.queries import live
-from cohortline.queries import scoring as scoring_queries
+from cohortline.queries import live, scoring as scoring_queries
 from tests.helpers import assert_matches_statement, assert_same_rows, rows_of, run_statement, table
 
 MODEL = LinearModel(
@@ -36,7 +35,9 @@ def request_hazards(spark, served: LinearModel, body: str) -> list[float]:
 
 
 def test_a_stored_patient_and_the_same_patient_as_a_request_get_one_curve(spark):
-    patients, plans = table(spark, PATIENTS, [(2, 7, 99.0), (1, 7, 70.0)]), table(spark, PLANS, [(7, 18.0, 1.0), (7, 22.0, 2.0)])
+    patients, plans = table(spark, PATIENTS, [(2, 7, 99.0), (1, 7, 70.0)]), table(
+        spark, PLANS, [(7, 18.0, 1.0), (7, 22.0, 2.0)]
+    )
     (curve,) = scoring.cohort_curves(patients, plans, MODEL).collect()
     first, second = hazards(-2 + 0.4 - 0.1 + 0.1)
     assert (curve.months, curve.hazard) == ([6, 12], pytest.approx([first, second]))
@@ -68,19 +69,27 @@ def test_a_missing_model_fails_a_table_but_only_marks_a_request(spark):
     with pytest.raises(ValueError, match="os_180d is not deployed"):
         scoring.score_records(table(spark, PATIENTS, []), {}, {"os_180d": "risk"}, ["line_no"])
     log = table(spark, "model_name STRING, payload STRING", [("os_180d", "{}"), ("os_365d", "{")])
-    assert rows_of(scoring.answer_risk_requests(log, {})) == [("os_180d", "no_model", None), ("os_365d", "invalid", None)]
+    assert rows_of(scoring.answer_risk_requests(log, {})) == [
+        ("os_180d", "no_model", None),
+        ("os_365d", "invalid", None),
+    ]
 
 
 def test_patients_are_listed_even_if_nobody_can_be_scored(spark):
     patients = table(spark, PATIENTS, [(1, 10, 70.0), (2, 9, None), (3, None, 1.0), (4, 11, 1.0)])
     broken = LinearModel((Term("age", weight=math.nan),))
     for model, scorable in ((MODEL, True), (broken, False), (None, False)):
-        assert rows_of(scoring.scorable_patients(patients, None, model, limit=2)) == [(1, "9", scorable), (2, "10", scorable)]
+        assert rows_of(scoring.scorable_patients(patients, None, model, limit=2)) == [
+            (1, "9", scorable),
+            (2, "10", scorable),
+        ]
 
 
 def test_ragged_archived_curves(spark):
     curves = [(1, [6, None, 3, 6], [0.5, 0.9, 0.2, 1.0, 0.3]), (2, [3, 6, 9], [0.5, math.nan, 0.5]), (3, [3], None)]
-    archive = table(spark, "curve_id INT, months ARRAY<INT>, hazard ARRAY<DOUBLE>", [*curves, (4, None, [0.1]), (5, [], [])])
+    archive = table(
+        spark, "curve_id INT, months ARRAY<INT>, hazard ARRAY<DOUBLE>", [*curves, (4, None, [0.1]), (5, [], [])]
+    )
     expected = [(1, 3, 0.8), (1, 1, 0.4), (1, 4, 0.0), (2, 1, 0.5), (2, 2, None), (2, 3, None), (3, 1, None)]
     assert_same_rows(rows_of(archived_survival(archive), "curve_id", "entry_no", "survival"), expected)
 
@@ -88,7 +97,9 @@ def test_ragged_archived_curves(spark):
 def test_the_scoring_grid_and_its_filling(spark, awkward_data):
     medians = {row["feature"]: row["median"] for row in run_statement("cohort_medians", awkward_data).to_pylist()}
     patients = run_statement("join_rollup", awkward_data).to_pylist()
-    grid, filled = scoring_queries.expand_scoring_grid(spark, awkward_data), scoring_queries.fill_for_scoring(spark, awkward_data)
+    grid, filled = scoring_queries.expand_scoring_grid(
+        spark, awkward_data
+    ), scoring_queries.fill_for_scoring(spark, awkward_data)
     assert set(grid.columns[1:]) == set(medians)
     periods = [patient | {"interval_months": float(month)} for patient in patients for month in range(3, 25, 3)]
     assert_same_rows(grid.collect(), [[period.get(name) for name in grid.columns] for period in periods])
@@ -104,7 +115,9 @@ def test_unknown_lookups_and_invalid_requests_are_set_aside(spark, awkward_data,
     streamed = live.stream_request_curves(spark, awkward_data, f"{tmp_path}/stream")
     assert_matches_statement(curve_rows(streamed), "score_request_curves", awkward_data)
     for name, ids in {"not_found.parquet": unknown, "rejects.parquet": invalid, "stream/rejects": invalid}.items():
-        assert len(ids) and rows_of(spark.read.parquet(f"{tmp_path}/{name}"), ids.name) == [(one,) for one in sorted(ids)]
+        assert len(ids) and rows_of(spark.read.parquet(f"{tmp_path}/{name}"), ids.name) == [
+            (one,) for one in sorted(ids)
+        ]
 
 
 def test_the_plan_table_is_optional(spark, small_data, tmp_path):
@@ -112,4 +125,6 @@ def test_the_plan_table_is_optional(spark, small_data, tmp_path):
         shutil.copyfile(f"{small_data}/{name}.parquet", tmp_path / f"{name}.parquet")
     summary = scoring_queries.cohort_summary(spark, str(tmp_path)).first()
     assert (summary.has_plans, summary.medians_nonnull) == (False, 4)
-    assert scoring_queries.score_lookup_curves(spark, str(tmp_path)).count() == run_statement("score_lookup_curves", small_data).num_rows
+    assert scoring_queries.score_lookup_curves(spark, str(tmp_path)).count() == run_statement(
+        "score_lookup_curves", small_data
+    ).num_rows

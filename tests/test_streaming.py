@@ -27,7 +27,9 @@ class Landing:
 
 
 def test_a_replay_delivers_a_table_in_several_batches(spark, small_data, tmp_path):
-    job = extracts.track_visit_labels(replay(spark, f"{small_data}/raw_timeseries.parquet", f"{tmp_path}/copy"), str(tmp_path))
+    job = extracts.track_visit_labels(
+        replay(spark, f"{small_data}/raw_timeseries.parquet", f"{tmp_path}/copy"), str(tmp_path)
+    )
     job.drain()
     sizes = [progress.numInputRows for progress in job.query.recentProgress]
     assert len(sizes) >= 3 and sum(sizes) == pq.read_metadata(f"{small_data}/raw_timeseries.parquet").num_rows
@@ -38,7 +40,9 @@ def test_requests_delivered_again_after_a_restart_are_answered_once(spark, small
     landing = Landing(spark, small_data, "risk_requests", tmp_path)
     for share in ((0.4, 1), (0, 0.7)):
         landing.deliver(*share)
-        job = requests.serve_risk_requests(landing.stream, inputs.models(spark, small_data), str(tmp_path), forget_after=forget_after)
+        job = requests.serve_risk_requests(
+            landing.stream, inputs.models(spark, small_data), str(tmp_path), forget_after=forget_after
+        )
         answers = job.drain()
     assert_matches_statement(answers, "stream_risk_scores", small_data)
 
@@ -47,7 +51,9 @@ def test_a_plan_row_waits_for_a_visit_that_comes_later(spark, awkward_data, tmp_
     plans, visits = (Landing(spark, awkward_data, name, tmp_path) for name in ("raw_gkdetails", "raw_timeseries"))
 
     def catch_up():
-        return extracts.enrich_plans(plans.stream, visits.stream, str(tmp_path), ["num_gk_targets", "v12_cc_largest"]).drain()
+        return extracts.enrich_plans(
+            plans.stream, visits.stream, str(tmp_path), ["num_gk_targets", "v12_cc_largest"]
+        ).drain()
 
     plans.deliver(0, 0.6)
     assert catch_up().where("visit_line_no IS NULL").count() == int(0.6 * len(plans.rows))
@@ -86,4 +92,6 @@ def test_refreshing_twice_changes_nothing_and_writes_only_touched_patients(spark
     for _ in range(2):
         curves = live.refresh_survival_curves(spark, sample_data, str(tmp_path))
     assert_matches_statement(curves, "refresh_survival_curves", sample_data)
-    assert 0 < 8 * spark.read.parquet(f"{tmp_path}/curves/load_no=1").count() == curves.where("refreshed").count() < curves.count()
+    assert 0 < 8 * spark.read.parquet(
+        f"{tmp_path}/curves/load_no=1"
+    ).count() == curves.where("refreshed").count() < curves.count()

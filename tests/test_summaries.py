@@ -12,11 +12,15 @@ from tests.helpers import run_statement, table
 
 
 def test_batch_summaries_are_merged_in_a_tree(spark):
-    assert aggregate_batches(spark.range(0, 15, 1, 20), lambda batch: sum(batch["id"].to_pylist()), np.add, fan_in=3) == 105
+    assert aggregate_batches(
+        spark.range(0, 15, 1, 20), lambda batch: sum(batch["id"].to_pylist()), np.add, fan_in=3
+    ) == 105
 
 
 def test_an_even_count_takes_the_mean_of_the_middle_values(spark):
-    rows = table(spark, "a DOUBLE, b DOUBLE", [(value, None) for value in (1, 2, 3, 10, None, float("nan"), float("inf"))])
+    rows = table(
+        spark, "a DOUBLE, b DOUBLE", [(value, None) for value in (1, 2, 3, 10, None, float("nan"), float("inf"))]
+    )
     assert summarize_columns(rows, ["a", "b"]) == [[Summary(4, 1, 10, 4, 50, 2.5), Summary()]]
 
 

@@ -11,7 +11,20 @@ from tests.helpers import rows_of, table
 
 
 def test_csv_round_trip_keeps_awkward_text_and_long_ids(spark, tmp_path):
-    texts = [" padded ", 'say "hi"', '"', "a,b", "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", '\\"', "#note", "é😀", "x" * 50_000]
+    texts = [
+        " padded ",
+        'say "hi"',
+        '"',
+        "a,b",
+        "two\nlines",
+        "cr\r\nlf",
+        "lone\rcr",
+        "back\\",
+        '\\"',
+        "#note",
+        "é😀",
+        "x" * 50_000,
+    ]
     rows = [(line, 2**63 - 1 - line, text) for line, text in enumerate([*texts, None])]
     missing = [(100, None, ""), (101, None, "NA")]
     write_csv(table(spark, "line_no BIGINT, id BIGINT, text STRING", rows + missing), f"{tmp_path}/copy")

@@ -45,7 +45,9 @@ def design_numbers(data_dir: str) -> pd.DataFrame:
 def assert_exact_fit(rows: pd.DataFrame, numbers: list[str], categories: list[str]) -> None:
     assert_stratified(rows, 5)
     np.testing.assert_allclose(rows.oof_prob, brute_force.held_out_probabilities(rows, numbers, categories), atol=1e-6)
-    np.testing.assert_allclose(rows.final_prob, brute_force.logistic_probabilities(rows, rows, numbers, categories), atol=1e-6)
+    np.testing.assert_allclose(
+        rows.final_prob, brute_force.logistic_probabilities(rows, rows, numbers, categories), atol=1e-6
+    )
 
 
 def test_baseline_model(spark, awkward_data, tmp_path):
@@ -54,8 +56,14 @@ def test_baseline_model(spark, awkward_data, tmp_path):
     assert list(rows.label) == list(rows.label_os_365d)
     assert_exact_fit(rows, ["age", "kps_pre_gk"], CATEGORIES)
     report = document(tmp_path / "report.json")
-    assert (report["n_samples"], report["features_num"], report["features_cat"]) == (len(rows), ["age", "kps_pre_gk"], CATEGORIES)
-    assert report["cv_auc_mean"] == pytest.approx(np.mean([brute_force.auc(own.label, own.oof_prob) for _, own in rows.groupby("fold")]))
+    assert (report["n_samples"], report["features_num"], report["features_cat"]) == (
+        len(rows),
+        ["age", "kps_pre_gk"],
+        CATEGORIES,
+    )
+    assert report["cv_auc_mean"] == pytest.approx(
+        np.mean([brute_force.auc(own.label, own.oof_prob) for _, own in rows.groupby("fold")])
+    )
 
 
 def test_extended_model_and_the_comparison_of_all_labels(spark, awkward_data, tmp_path):
@@ -66,28 +74,44 @@ def test_extended_model_and_the_comparison_of_all_labels(spark, awkward_data, tm
     assert_exact_fit(rows, list(numbers), CATEGORIES)
 
     compared = training.train_all_death_labels(spark, awkward_data, str(tmp_path / "all")).collect()
-    assert len(compared) == len(list(tmp_path.glob("all/*/model.json"))) == len(list(tmp_path.glob("all/*/report.json"))) == 6
+    assert len(compared) == len(list(tmp_path.glob("all/*/model.json"))) == len(
+        list(tmp_path.glob("all/*/report.json"))
+    ) == 6
     (same,) = (row.asDict() for row in compared if row[:2] == ("label_os_365d", "extended"))
     report = document(tmp_path / "single" / "report.json") | {"feature_set": "extended"}
     assert same == pytest.approx({name: report[name] for name in same})
-    assert report["n_features_num"] == numbers.shape[1] and "zdimension_largest_max" in report["dropped_columns"]["all_missing"]
+    assert report["n_features_num"] == numbers.shape[1] and "zdimension_largest_max" in report[
+        "dropped_columns"
+    ]["all_missing"]
 
 
 def test_necrosis_model(spark, sample_data, tmp_path):
     found = training.train_rare_event_risk(spark, sample_data, str(tmp_path)).toPandas()
     (choice,) = frame("choose_label", sample_data).query("chosen").itertuples()
-    assert set(zip(found.label_used, found.cv_kind, found.leak_warning)) == {(choice.label_name, "group_stratified", False)}
+    assert set(zip(found.label_used, found.cv_kind, found.leak_warning)) == {
+        (choice.label_name, "group_stratified", False)
+    }
     assert document(tmp_path / "report.json")["patient_pos"] == choice.pos_patients
-    plans, patients = frame("build_plans", sample_data), found[["patient_identifier", "label", "fold"]].drop_duplicates()
+    plans, patients = frame("build_plans", sample_data), found[
+        ["patient_identifier", "label", "fold"]
+    ].drop_duplicates()
     assert_stratified(patients, min(5, choice.pos_patients))
     rows, numbers = plans.merge(patients), [*plans.columns[3:27], "kps_pre_gk"]
-    np.testing.assert_allclose(np.sort(found.oof_prob), np.sort(brute_force.held_out_probabilities(rows, numbers)), atol=1e-6)
-    np.testing.assert_allclose(np.sort(found.final_prob), np.sort(brute_force.logistic_probabilities(rows, rows, numbers)), atol=1e-6)
+    np.testing.assert_allclose(
+        np.sort(found.oof_prob), np.sort(brute_force.held_out_probabilities(rows, numbers)), atol=1e-6
+    )
+    np.testing.assert_allclose(
+        np.sort(found.final_prob), np.sort(brute_force.logistic_probabilities(rows, rows, numbers)), atol=1e-6
+    )
 
 
 def test_a_forced_necrosis_label_with_one_positive_patient_warns(spark, tmp_path):
     plans = spark.range(60).selectExpr(
-        "id AS line_no", "id DIV 3 AS patient_identifier", "sin(id) AS margin_dose", "int(id < 3) AS label_rn_any", "0 AS label_rn_180d"
+        "id AS line_no",
+        "id DIV 3 AS patient_identifier",
+        "sin(id) AS margin_dose",
+        "int(id < 3) AS label_rn_any",
+        "0 AS label_rn_180d",
     )
     report = risk_training.train_necrosis_model(plans, str(tmp_path), "label_rn_any").report
     assert (report["cv_kind"], report["leak_warning"], report["n_folds"]) == ("row_stratified_fallback", True, 3)
@@ -137,14 +161,18 @@ def test_survival_model_and_its_reevaluation(spark, awkward_data, tmp_path):
     patients = rows.groupby(["patient_identifier", "fold"]).size().reset_index(name="n_rows")
     assert patients.patient_identifier.is_unique
     assert_balanced(patients, 5)
-    metrics, roc = document(tmp_path / "evaluation" / "metrics.json"), pd.read_parquet(tmp_path / "evaluation" / "roc_points.parquet")
+    metrics, roc = document(tmp_path / "evaluation" / "metrics.json"), pd.read_parquet(
+        tmp_path / "evaluation" / "roc_points.parquet"
+    )
     assert metrics["auc_oof"] == pytest.approx(brute_force.auc(rows.y, rows.y_pred))
     assert metrics["auc_oof"] == pytest.approx(np.trapezoid(np.sort(roc.tpr), np.sort(roc.fpr)))
     assert document(tmp_path / "evaluation" / "features.json")["feature_names"] == sorted(features)
 
     model, tables = LinearModel.load(spark, f"{tmp_path}/model"), wide_tables(inputs.extracts(spark, awkward_data))
     again = survival_training.reevaluate_survival_model(model, *tables, f"{tmp_path}/again")
-    assert (again["auc_oof"], again["n_rows"], again["n_patients"]) == pytest.approx((metrics["auc_oof"], len(rows), len(patients)))
+    assert (again["auc_oof"], again["n_rows"], again["n_patients"]) == pytest.approx(
+        (metrics["auc_oof"], len(rows), len(patients))
+    )
 
 
 def test_reevaluating_the_deployed_feature_list(spark, sample_data):
@@ -161,7 +189,9 @@ def test_survival_model_by_plan(spark, awkward_data):
     plans = frame("build_plans_wide", awkward_data).drop(columns=["line_no", "gk_id", "target_working_label"])
     pairs = frame("expand_person_period", awkward_data).merge(plans, how="left")
     rows = pairs.dropna(subset="y").merge(found[["patient_identifier", "fold"]].drop_duplicates())
-    expected = brute_force.held_out_probabilities(rows, usable(pairs, [*PERIOD_FEATURES, *plans.columns[1:]]), label="y")
+    expected = brute_force.held_out_probabilities(
+        rows, usable(pairs, [*PERIOD_FEATURES, *plans.columns[1:]]), label="y"
+    )
     np.testing.assert_allclose(np.sort(found.y_pred), np.sort(expected), atol=1e-6)
 
 
@@ -169,7 +199,9 @@ def test_interval_hazards(spark, awkward_data):
     found = training.train_interval_hazard(spark, awkward_data).toPandas().sort_values(["patient_identifier", "month"])
     rows = frame("expand_person_period", awkward_data).sort_values(["patient_identifier", "horizon_m"])
     earlier_deaths = rows.y.fillna(0).groupby(rows.patient_identifier).cumsum() - rows.y
-    hazards = brute_force.logistic_probabilities(rows[earlier_deaths == 0], rows, PERIOD_FEATURES, label="y", balanced=False)
+    hazards = brute_force.logistic_probabilities(
+        rows[earlier_deaths == 0], rows, PERIOD_FEATURES, label="y", balanced=False
+    )
     np.testing.assert_allclose(found.hazard, hazards, atol=1e-8)
     np.testing.assert_allclose(found.survival, np.cumprod(1 - hazards.reshape(-1, 8), axis=1).ravel(), atol=1e-8)
 
@@ -196,7 +228,9 @@ def test_the_whole_run_resumes_without_redoing_finished_stages(spark, awkward_da
 
     periods, features = person_periods(awkward_data)
     rows = periods.merge(found.rename(columns={"month": "horizon_m"}), how="outer")
-    np.testing.assert_allclose(rows.hazard, brute_force.logistic_probabilities(rows.dropna(subset="y"), rows, features, label="y"), atol=1e-6)
+    np.testing.assert_allclose(
+        rows.hazard, brute_force.logistic_probabilities(rows.dropna(subset="y"), rows, features, label="y"), atol=1e-6
+    )
 
     Path(awkward_data, "raw_individual.parquet").touch()
     with pytest.raises(InterruptedError):

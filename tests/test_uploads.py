@@ -14,17 +14,25 @@ from tests.helpers import assert_same_rows, rows_of
 
 ODD_BATCHES = [
     {"individual": b"", "timeseries": b"\n\r\n", "gkdetails": b"\xef\xbb\xbf"},
-    {"individual": b"mrn,age", "gkdetails": b'mrn,margin_dose\r\n"a""b","1\n8"\r\n\r\n,\r\n""\r\n \r\n5" nail,"2"0,extra'},
+    {
+        "individual": b"mrn,age",
+        "gkdetails": b'mrn,margin_dose\r\n"a""b","1\n8"\r\n\r\n,\r\n""\r\n \r\n5" nail,"2"0,extra',
+    },
     {
         "individual": '\N{BYTE ORDER MARK}"MRN", Age ,age,,NA,\xa0ÂGE\tX \n1,"61 y",62\n1,NA,3\n"NA",4'.encode(),
-        "timeseries": "MRN,days_from_srs,rn_grade,kps,Num GK Targets\n1,7,2,70,1\n1,-7,,80,2\n1,-7,,90,3\né,,".encode("latin-1"),
+        "timeseries": "MRN,days_from_srs,rn_grade,kps,Num GK Targets\n1,7,2,70,1\n1,-7,,80,2\n1,-7,,90,3\né,,".encode(
+            "latin-1"
+        ),
         "gkdetails": "subject_id,gk_id\n1,5\né,6\n,7\n01,8".encode(),
     },
     {
         "timeseries": b"mrn,GK Count,rn_grade,target_volume_largest\n1,1,3,0.5\n1,1,,0.6\n1,2,,0.7\n1,,,0.8",
         "gkdetails": b"mrn,gk_count,target_volume_largest\n1,1,9\n1,1.0,9\n1,,9",
     },
-    {"timeseries": b"gk_id,kps\n1,90", "gkdetails": b'gk_id,remarks\n1,"' + b'long "" ,\n' * 12_000 + b'"\n2,"open, end'},
+    {
+        "timeseries": b"gk_id,kps\n1,90",
+        "gkdetails": b'gk_id,remarks\n1,"' + b'long "" ,\n' * 12_000 + b'"\n2,"open, end',
+    },
 ]
 
 
@@ -84,7 +92,11 @@ def visit_file(uploads, batch_id):
 
 
 def matching(records, other, keys):
-    return [record for record in records if all(other.get(key) is not None and record.get(key) == other[key] for key in keys)]
+    return [
+        record
+        for record in records
+        if all(other.get(key) is not None and record.get(key) == other[key] for key in keys)
+    ]
 
 
 def day(visit):
@@ -133,15 +145,23 @@ def test_each_batch_joins_by_its_own_best_key(spark, folder, uploads):
         visits = visit_file(uploads, plans.batch_id)
         offered = set(visits.join_places())
         shared = offered & set(plans.join_places()) if offered & {"num_gk_targets", "target_volume_largest"} else set()
-        usable = [name for name in keys if shared.issuperset(keys[name]) and (name != "nearest" or "time_from_gk_days" in offered)]
+        usable = [
+            name
+            for name in keys
+            if shared.issuperset(keys[name]) and (name != "nearest" or "time_from_gk_days" in offered)
+        ]
         for plan in plans.named_records():
             found = matching(visits.named_records(), plan, keys[usable[0]]) if usable else []
             if usable == ["nearest"]:
-                found = sorted((visit for visit in found if day(visit) is not None), key=lambda v: (abs(day(v)), day(v)))[:1]
+                found = sorted(
+                    (visit for visit in found if day(visit) is not None), key=lambda v: (abs(day(v)), day(v))
+                )[:1]
             own = clean(plan.get("margin_dose")), clean(plan.get("largest_target_volume_cc"))
             for visit in found or [{}]:
                 theirs = clean(visit.get("num_gk_targets")), clean(visit.get("target_volume_largest"))
-                expected.append((plans.batch_id, plan["record_no"], [*usable, "none"][0], visit.get("record_no"), *own, *theirs))
+                expected.append(
+                    (plans.batch_id, plan["record_no"], [*usable, "none"][0], visit.get("record_no"), *own, *theirs)
+                )
     assert {row[2] for row in expected} == {*keys, "none"}
     assert_same_rows(curation.join_best_key(spark, folder).collect(), expected)
 

@@ -2,22 +2,24 @@
 
 import argparse
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortline.models.linear import LinearModel, load_model
+from cohortline.models.linear import LinearModel, load_model, load_models
 from cohortline.plans import etl, risk_training, scoring, survival_training
 from cohortline.plans.end_to_end import run_extracts_to_curves
 from cohortline.plans.site_etl import run_site_etl
 from cohortline.presets import CANDIDATE_ROUNDS, DEFAULT_LABEL, HYGIENE_RULES, MAX_FOLDS, SURVIVAL_MODEL
 from cohortline.queries.catalog import all_queries
 from cohortline.session import build_session
+from cohortline.sources.requests import REQUEST
 from cohortline.sources.sinks import write_parquet
-from cohortline.sources.tables import read_extract, read_optional
+from cohortline.sources.tables import read_extract, read_optional, table_path
 
-Job = Callable[[SparkSession, argparse.Namespace], Any]
+Report = Mapping[str, Any] | None
+Job = Callable[[SparkSession, argparse.Namespace], Report]
 
 _EXTRACTS = ("individual", "timeseries", "gkdetails")
 
@@ -36,85 +38,97 @@ def _cohort(spark: SparkSession, args: argparse.Namespace) -> tuple[LinearModel,
     ), read_extract(spark, args.patients), read_optional(spark, args.plans)
 
 
-def _etl(spark, args):
+def _etl(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Curate the events, patients and plans_enriched tables from three extracts."""
     return {name: rows.count() for name, rows in etl.run_standard_etl(spark, _paths(args), args.output).items()}
 
 
-def _etl_wide(spark, args):
+def _etl_wide(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Curate the wide patients and plans_enriched tables from three extracts."""
     return etl.run_wide_etl(spark, _paths(args), args.output)
 
 
-def _etl_uploads(spark, args):
+def _etl_uploads(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Curate the shared tables from a table of uploaded CSV files."""
     return {name: rows.count() for name, rows in run_site_etl(spark.read.parquet(args.uploads), args.output).items()}
 
 
-def _train_baseline(spark, args):
+def _train_baseline(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Train the patient-only logistic model of death."""
     return risk_training.train_baseline_model(read_extract(spark, args.patients), args.output, args.label).report
 
 
-def _train_extended(spark, args):
+def _train_extended(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Train the logistic model of death with treatment aggregates."""
     return risk_training.train_extended_model(*_tables(spark, args), args.output, args.label).report
 
 
-def _train_boosted(spark, args):
+def _train_boosted(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Tune and train the monotone boosted model of death."""
     return risk_training.train_boosted_model(*_tables(spark, args), args.output, args.label, args.rounds).report
 
 
-def _train_necrosis(spark, args):
+def _train_necrosis(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Train the plan-level logistic model of necrosis."""
     return risk_training.train_necrosis_model(read_extract(spark, args.plans), args.output, args.label).report
 
 
-def _train_survival(spark, args):
+def _train_survival(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Train the discrete-time survival model."""
     settings = {"by_plan": args.by_plan, "min_filled_share": args.min_filled_share, "n_folds": args.folds}
     folders = args.output, args.reports or args.output
     return survival_training.train_survival_model(*_tables(spark, args), *folders, **settings).report
 
 
-def _train_hazard(spark, args):
+def _train_hazard(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Fit true per-interval hazards."""
     patients, plans = read_extract(spark, args.patients), read_optional(spark, args.plans)
     return survival_training.train_hazard_model(patients, args.output, plans).details
 
 
-def _reevaluate(spark, args):
+def _reevaluate(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Refit a saved survival model's features on current data, and report the pooled AUC."""
     return survival_training.reevaluate_survival_model(*_cohort(spark, args), args.output)
 
 
-def _score_records(spark, args):
+def _score_records(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Add a saved fixed-horizon model's probability to every row of a table."""
     records, plans = read_extract(spark, args.records), read_optional(spark, args.plans)
-    write_parquet(scoring.score_with_saved_model(records, args.model, plans), args.output)
+    write_parquet(scoring.score_with_saved_model(records, args.model, plans), table_path(args.output, "scores"))
 
 
-def _score_curves(spark, args):
+def _score_curves(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Write a survival curve for every stored patient."""
     scoring.write_cohort_curves(*_cohort(spark, args), args.output)
 
 
-def _score_requests(spark, args):
+def _show_curve(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Print the survival curve of one stored patient."""
+    return scoring.patient_curve(args.patient_id, *_cohort(spark, args))
+
+
+def _score_risk_requests(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Answer a log of necrosis and death risk requests."""
+    log = spark.read.parquet(args.requests).dropDuplicates([REQUEST])
+    answers = scoring.answer_risk_requests(log, load_models(spark, args.models))
+    write_parquet(answers, table_path(args.output, "answers"))
+
+
+def _score_curve_requests(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Write a survival curve for every valid request in a log."""
     scoring.answer_curve_requests(spark.read.parquet(args.requests), *_cohort(spark, args), args.output)
 
 
-def _extracts_to_curves(spark, args):
+def _extracts_to_curves(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Curate, train and score in one run that resumes where it stopped."""
     run_extracts_to_curves(spark, _paths(args), args.output)
 
 
-def _query(spark, args):
+def _query(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Run a ready-made query on a data folder, and show its first rows or write it as Parquet."""
     result = all_queries()[args.name](spark, args.data)
     if args.output:
-        write_parquet(result, args.output)
+        write_parquet(result, table_path(args.output, args.name))
     else:
         result.show()
 
@@ -150,7 +164,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("reevaluate", _reevaluate, ["model", "patients", "output"], ["plans"])
     command("score-records", _score_records, ["model", "records", "output"], ["plans"])
     command("score-curves", _score_curves, ["model", "patients", "output"], ["plans"])
-    command("score-requests", _score_requests, ["model", "requests", "patients", "output"], ["plans"])
+    command("show-curve", _show_curve, ["model", "patients"], ["plans"]).add_argument("patient_id")
+    command("score-risk-requests", _score_risk_requests, ["models", "requests", "output"])
+    command("score-curve-requests", _score_curve_requests, ["model", "requests", "patients", "output"], ["plans"])
     command("extracts-to-curves", _extracts_to_curves, [*_EXTRACTS, "output"])
     command("query", _query, ["data"], ["output"]).add_argument("name", choices=sorted(all_queries()), metavar="name")
     return parser

@@ -15,7 +15,7 @@ from cohortline.functions.sql import literal, lookup, quoted
 from cohortline.functions.survival import logistic
 from cohortline.operators.columns import numeric_columns
 from cohortline.presets import HORIZONS
-from cohortline.sources.filesystem import read_document, write_document
+from cohortline.sources.filesystem import matching, read_document, write_document
 from cohortline.sources.tables import is_parquet
 
 INTERCEPT = "(intercept)"
@@ -142,6 +142,14 @@ def load_model(spark: SparkSession, path: str, name: str) -> LinearModel:
     return LinearModel.load(spark, path)
 
 
+def load_models(spark: SparkSession, path: str) -> dict[str, LinearModel]:
+    """The models of a term table or, for a folder of logistic model folders, each under its folder's name."""
+    if is_parquet(path):
+        return deployed_models(spark.read.parquet(path))
+    folders = [entry.path.rpartition("/")[0] for entry in matching(spark, f"{path}/*/{MODEL_FILE}")]
+    return {folder.rpartition("/")[2]: LinearModel.load(spark, folder) for folder in folders}
+
+
 def _number_part(term: Term) -> str:
     filled = f"coalesce(nanvl({term.raw_value()}, NULL), {literal(term.fill_value)})"
     x = f"least(greatest({filled}, {literal(-FEATURE_LIMIT)}), {literal(FEATURE_LIMIT)})"

@@ -17,13 +17,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.execution import concurrently
 from cohortline.functions.cleaning import finite
 from cohortline.functions.sql import literal, literals, lookup, quoted
 from cohortline.models.linear import Term
 from cohortline.operators.categories import long_categories
 from cohortline.operators.summaries import Summary, summarize_columns
 from cohortline.presets import INTERVAL, MAX_CATEGORIES
-from cohortline.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -32,12 +32,13 @@ class Design:
 
     Without ``horizons``, a row is one observation with an integer ``label``. With them, ``label`` is an array, and
     the row stands for one observation per horizon whose entry is known, with ``interval_months`` as a further
-    feature. The person-period table is thereby never built, and costs neither storage nor arithmetic.
+    feature if the model ``sees_interval``. The person-period table is thereby never built.
     """
 
     numbers: Sequence[str]
     categories: Sequence[str] = ()
     horizons: Sequence[int] = ()
+    sees_interval: bool = True
 
     @property
     def outcomes(self) -> str:
@@ -63,7 +64,7 @@ def prepare(rows: DataFrame, design: Design, n_folds: int = 0) -> list[Preparati
         rows.sparkSession, lambda: learn_terms(rows, design, n_folds), lambda: _label_counts(rows, design, n_folds)
     )
     return [
-        Preparation([*own, *_interval_term(design.horizons, by_period.sum(axis=1))], by_period.sum(axis=0))
+        Preparation([*own, *_interval_term(design, by_period.sum(axis=1))], by_period.sum(axis=0))
         for own, by_period in zip(terms, counts)
     ]
 
@@ -156,11 +157,14 @@ def _number_terms(rows: DataFrame, design: Design, n_folds: int) -> list[list[Te
     return [[_scaled_term(design.numbers[place], own[place], own[-1].count) for place in filled] for own in summaries]
 
 
-def _interval_term(horizons: Sequence[int], counts: np.ndarray) -> list[Term]:
-    if not horizons:
+def _interval_term(design: Design, counts: np.ndarray) -> list[Term]:
+    if not design.horizons:
         return []
+    if not design.sees_interval:
+        # An infinite spread scales every horizon to zero.
+        return [Term(INTERVAL, spread=math.inf)]
     months = reduce(
-        Summary.merge, (Summary.repeating(float(month), int(count)) for month, count in zip(horizons, counts))
+        Summary.merge, (Summary.repeating(float(month), int(count)) for month, count in zip(design.horizons, counts))
     )
     return [_scaled_term(INTERVAL, months._replace(median=months.mean), months.count)]
 

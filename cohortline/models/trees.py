@@ -34,6 +34,10 @@ class TreeSettings:
     l2_penalty: float = 1.0
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.depth <= 8:
+            raise ValueError("the depth must be from 1 to 8, so that a leaf's number fits in a byte")
+
 
 def to_bins(raw: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     """From a row-by-feature matrix of values to a feature-by-row matrix of bins; gaps become ``MISSING``."""

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.execution import input_bytes, materialize
 from cohortline.functions.sql import quoted
-from cohortline.session import input_bytes, materialize
 
 # A right side whose sources are smaller than this cannot overload a task, whatever its keys.
 SALTING_FROM_BYTES = 64 << 20

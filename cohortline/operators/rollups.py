@@ -48,7 +48,7 @@ def rollup_by_name(
 ) -> DataFrame:
     """Aggregate every numeric column but ids and outcomes, telling burden measures by their names.
 
-    ``wanted`` narrows the result to the features of one model.
+    ``BURDEN_BY_SUBSTRING`` is a looser pattern than the default. ``wanted`` narrows the result to some features.
     """
     measures = [name for name in numeric_columns(plans) if not LEAKAGE_PROFILES["scoring"].leaks(name)]
     aggregates = _aggregates(measures, [name for name in measures if re.search(burden_pattern, name)])

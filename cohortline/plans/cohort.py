@@ -10,11 +10,14 @@ from cohortline.functions.cleaning import finite
 from cohortline.functions.sql import literals, quoted
 from cohortline.models.linear import LinearModel
 from cohortline.operators.columns import align_features, numeric_columns, require_columns
+from cohortline.operators.joins import fanout_join
 from cohortline.operators.rollups import rollup_by_name
 from cohortline.operators.subjects import first_row_per_key
 from cohortline.operators.summaries import Summary, summarize_columns
 from cohortline.presets import INTERVAL, LEAKAGE_PROFILES, LINE, PATIENT
 
+PLAN_LINE = "plan_line_no"
+
 
 def one_row_per_patient(patients: DataFrame) -> DataFrame:
     """The first record of every identified patient."""
@@ -28,6 +31,13 @@ def patient_features(patients: DataFrame, plans: DataFrame | None, wanted: Colle
     return records if plans is None else records.join(rollup_by_name(plans, wanted=wanted), PATIENT, "left")
 
 
+def patient_plan_pairs(patients: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each patient beside each of their plan rows; a patient without plans stays once."""
+    return fanout_join(
+        one_row_per_patient(patients), plans.withColumnRenamed(LINE, PLAN_LINE), [PATIENT], PLAN_LINE, "_plan"
+    )
+
+
 def feature_columns(records: DataFrame) -> list[str]:
     """The numeric columns that a survival model may use: never ids, outcomes or follow-up."""
     return [name for name in numeric_columns(records) if not LEAKAGE_PROFILES["scoring"].leaks(name)]
@@ -37,6 +47,8 @@ def scoring_rows(
     patients: DataFrame, plans: DataFrame | None, model: LinearModel, keep: Collection[str] = ()
 ) -> DataFrame:
     """Each patient's id, ``keep``, and the model's features in its order; null where the cohort lacks one."""
+    if model.details.get("by_plan"):
+        raise ValueError("a model trained on single plan rows cannot score whole patients")
     features = [name for name in model.features if name not in (INTERVAL, PATIENT, *keep)]
     records = patient_features(patients, plans, features)
     usable = records.selectExpr(*map(quoted, [PATIENT, *keep, *feature_columns(records)]))

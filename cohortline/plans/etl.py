@@ -10,12 +10,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.execution import concurrently
 from cohortline.functions.sql import literals
 from cohortline.operators.columns import resolve_aliases, stack_named
 from cohortline.operators.profiling import value_ranges
 from cohortline.plans.curated import Extracts, event_table, patient_table, plan_table, wide_tables
 from cohortline.presets import ALIASES_BY_KIND, SESSION_MEASURES
-from cohortline.session import concurrently
 from cohortline.sources.filesystem import write_document
 from cohortline.sources.sinks import write_parquet
 from cohortline.sources.tables import read_extract, table_path

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from cohortline.execution import materialize
 from cohortline.functions.labels import cumulative_outcomes
 from cohortline.functions.sql import literal
 from cohortline.models.linear import LinearModel
 from cohortline.operators.metrics import binary_metrics, calibration_bands
 from cohortline.plans.scoring import cohort_curves
 from cohortline.presets import DEATH_DAY, FOLLOW_UP, LABEL_MONTHS
-from cohortline.session import materialize
 
 # Mortality is rounded so that patients with equal features tie, whatever the order in which their plans were summed.
 _DECIMALS = 9

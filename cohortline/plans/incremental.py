@@ -1,4 +1,4 @@
-"""Keeping stored tables current as new exports arrive, at a cost that follows the export and not the table."""
+"""Keeping stored tables current as new exports arrive, rescoring and writing only what an export changes."""
 
 from datetime import UTC, datetime, timedelta
 from functools import reduce
@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.execution import concurrently, materialize
 from cohortline.functions.sql import literals
 from cohortline.models.linear import LinearModel
 from cohortline.operators.joins import semi_join
@@ -13,7 +14,6 @@ from cohortline.operators.subjects import last_row_per_key
 from cohortline.plans.curated import Extracts, patient_records, wide_tables
 from cohortline.plans.scoring import cohort_curves
 from cohortline.presets import EXPORTED, LINE, PATIENT, SESSION
-from cohortline.session import concurrently, materialize
 from cohortline.sources.stored import UpsertTable
 
 AS_OF = "as_of"
@@ -52,11 +52,12 @@ def merge_patient_load(individual: DataFrame, output_dir: str) -> UpsertTable:
     return table
 
 
-def store_curves(extracts: Extracts, model: LinearModel, table_dir: str, as_of: datetime | None = None) -> UpsertTable:
-    """Score the patients of ``extracts``, and upsert their curves, stamped ``as_of``, into the returned table."""
-    curves = cohort_curves(*wide_tables(extracts), model).withColumn(AS_OF, F.lit(as_of).cast("timestamp"))
-    table = UpsertTable(curves.sparkSession, table_dir, curves.schema, [PATIENT])
-    table.write(curves)
+def initialize_curves(extracts: Extracts, model: LinearModel, table_dir: str, before: datetime) -> UpsertTable:
+    """Unless the curve table exists already, fill it from the rows exported ``before`` that time."""
+    earlier = Extracts(*(rows.where(F.col(EXPORTED) < before) for rows in extracts))
+    table, curves = _curve_table(earlier, model, table_dir, as_of=None)
+    if not table.loads():
+        table.write(curves)
     return table
 
 
@@ -73,4 +74,14 @@ def refresh_curves(extracts: Extracts, model: LinearModel, table_dir: str, since
     touched = materialize(touched_patients(extracts, since))
     individual, gkdetails = (semi_join(rows, touched, [PATIENT]) for rows in (extracts.individual, extracts.gkdetails))
     theirs = Extracts(individual, semi_join(extracts.timeseries, gkdetails, [SESSION]), gkdetails)
-    return store_curves(theirs, model, table_dir, as_of=since)
+    table, curves = _curve_table(theirs, model, table_dir, as_of=since)
+    table.write(curves)
+    return table
+
+
+def _curve_table(
+    extracts: Extracts, model: LinearModel, table_dir: str, as_of: datetime | None
+) -> tuple[UpsertTable, DataFrame]:
+    """The stored curve table, and the curves of the patients in ``extracts``, stamped with their refresh."""
+    curves = cohort_curves(*wide_tables(extracts), model).withColumn(AS_OF, F.lit(as_of).cast("timestamp"))
+    return UpsertTable(curves.sparkSession, table_dir, curves.schema, [PATIENT]), curves

@@ -1,10 +1,12 @@
 """Scoring stored patients, stored plans and logs of requests with logistic models."""
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.execution import concurrently, materialize
 from cohortline.functions.cleaning import zero_if_infinite
 from cohortline.functions.sql import literal, literals, quoted
 from cohortline.functions.survival import is_probability, logistic
@@ -17,7 +19,6 @@ from cohortline.operators.subjects import list_subjects, look_up
 from cohortline.plans.cohort import feature_medians, one_row_per_patient, scoring_rows
 from cohortline.plans.design import with_plan_aggregates
 from cohortline.presets import BASELINE_KPS, CURVE_REQUEST_NUMBERS, INTERVAL, LEAKAGE_PROFILES, PATIENT
-from cohortline.session import concurrently, materialize
 from cohortline.sources.filesystem import read_document
 from cohortline.sources.requests import REQUEST, parse_curve_requests, parse_risk_requests
 from cohortline.sources.sinks import write_json_lines, write_parquet
@@ -95,6 +96,20 @@ def cohort_curves(
     return survival_curves(scoring_rows(patients, plans, model, keep), model, [PATIENT, *keep])
 
 
+def patient_curve(patient_id: str, model: LinearModel, patients: DataFrame, plans: DataFrame | None) -> dict[str, Any]:
+    """The curve document of one stored patient; an unknown id is an error."""
+
+    def own(rows: DataFrame) -> DataFrame:
+        # The typed comparison reaches the scan, and the textual one tells '7' from '007'.
+        typed = F.lit(patient_id).try_cast(rows.schema[PATIENT].dataType)
+        return rows.where((F.col(PATIENT) == typed) & (F.col(PATIENT).cast("string") == patient_id))
+
+    curve = cohort_curves(own(patients), None if plans is None else own(plans), model).drop(PATIENT).first()
+    if curve is None:
+        raise LookupError(f"there is no patient {patient_id!r}")
+    return {"patient_id": patient_id, **curve.asDict()}
+
+
 def write_cohort_curves(model: LinearModel, patients: DataFrame, plans: DataFrame | None, output_dir: str) -> DataFrame:
     """Replace the stored curves by one JSON document per patient, and return the curves."""
     curves = materialize(cohort_curves(patients, plans, model))

@@ -7,6 +7,7 @@ A batch has at most one file of each kind, and its ids mean nothing outside it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.execution import concurrently, materialize
 from cohortline.operators.joins import fanout_join, left_join
 from cohortline.operators.labels import with_censored_labels
 from cohortline.operators.visits import baseline_scores, nearest_order, pick_visit
@@ -21,7 +22,6 @@ from cohortline.presets import (
     UPLOADED_SESSION_MEASURES,
     VISIT_DAY,
 )
-from cohortline.session import concurrently, materialize
 from cohortline.sources.sinks import write_json_lines, write_parquet
 from cohortline.sources.tables import table_path
 from cohortline.sources.uploads import canonical_records, column_mapping, decode_files, headerless_files, locate_columns
@@ -84,9 +84,7 @@ def join_by_best_key(plans: DataFrame, visits: DataFrame, join_keys: DataFrame)
 
 def enriched_upload_plans(uploads: DataFrame) -> DataFrame:
     """The plan records of all batches with their session measures."""
-    plan_files, visit_files = located_files(uploads, "gkdetails"), located_files(uploads, "timeseries")
-    join_keys = materialize(best_join_keys(plan_files, visit_files))
-    return join_by_best_key(canonical_records(plan_files, [BATCH]), canonical_records(visit_files, [BATCH]), join_keys)
+    return _visits_and_plans(uploads)[1]
 
 
 def run_site_etl(uploads: DataFrame, output_dir: str) -> dict[str, DataFrame]:
@@ -95,11 +93,9 @@ def run_site_etl(uploads: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     Also reports each file's column mapping, and the files that have no header.
     """
     spark, files = uploads.sparkSession, decode_files(uploads)
-    plan_files, visit_files = located_files(uploads, "gkdetails"), located_files(uploads, "timeseries")
-    visits, join_keys, *_ = concurrently(
+    (visits, measured_plans), *_ = concurrently(
         spark,
-        lambda: materialize(canonical_records(visit_files, [BATCH])),
-        lambda: materialize(best_join_keys(plan_files, visit_files)),
+        lambda: _visits_and_plans(uploads),
         lambda: write_json_lines(column_mapping(files), f"{output_dir}/column_mapping"),
         lambda: write_json_lines(headerless_files(files), f"{output_dir}/headerless_files"),
     )
@@ -111,6 +107,16 @@ def run_site_etl(uploads: DataFrame, output_dir: str) -> dict[str, DataFrame]:
         lambda: write_parquet(events, table_path(output_dir, EVENTS)),
         lambda: write_parquet(with_baseline, table_path(output_dir, PATIENTS)),
     )
-    measured = join_by_best_key(canonical_records(plan_files, [BATCH]), visits, join_keys)
-    plans = with_patient_labels(measured, stored_events, patients, [BATCH], RECORD)
+    plans = with_patient_labels(measured_plans, stored_events, patients, [BATCH], RECORD)
     return {EVENTS: stored_events, PATIENTS: patients, PLANS: write_parquet(plans, table_path(output_dir, PLANS))}
+
+
+def _visits_and_plans(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The visit records, parsed once for all their uses, and the plan records joined to them."""
+    plan_files, visit_files = located_files(uploads, "gkdetails"), located_files(uploads, "timeseries")
+    visits, join_keys = concurrently(
+        uploads.sparkSession,
+        lambda: materialize(canonical_records(visit_files, [BATCH])),
+        lambda: materialize(best_join_keys(plan_files, visit_files)),
+    )
+    return visits, join_by_best_key(canonical_records(plan_files, [BATCH]), visits, join_keys)

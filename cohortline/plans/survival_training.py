@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.execution import materialize
 from cohortline.functions.labels import at_risk_outcomes, cumulative_outcomes
 from cohortline.functions.sql import literals, quoted
 from cohortline.models.linear import LinearModel
@@ -19,27 +20,28 @@ from cohortline.models.logistic import fit_logistic_models, held_out_probabiliti
 from cohortline.models.preparation import Design
 from cohortline.operators.columns import require_columns
 from cohortline.operators.folds import Folds, grouped_folds
-from cohortline.operators.joins import fanout_join
 from cohortline.operators.metrics import roc_area, roc_points
 from cohortline.operators.profiling import screen_columns
-from cohortline.plans.cohort import feature_columns, one_row_per_patient, patient_features
-from cohortline.plans.risk_training import TrainingResult
-from cohortline.presets import DEATH_DAY, FOLLOW_UP, HORIZONS, HYGIENE_RULES, LINE, MAX_FOLDS, PATIENT, SEED
-from cohortline.session import materialize
+from cohortline.plans.cohort import PLAN_LINE, feature_columns, patient_features, patient_plan_pairs
+from cohortline.plans.design import TrainingResult
+from cohortline.presets import (
+    BASELINE_FEATURES,
+    DEATH_DAY,
+    FOLLOW_UP,
+    HORIZONS,
+    HYGIENE_RULES,
+    INTERVAL,
+    LEAKAGE_PROFILES,
+    MAX_FOLDS,
+    PATIENT,
+    SEED,
+)
 from cohortline.sources.filesystem import write_document
 from cohortline.sources.sinks import write_parquet
 from cohortline.sources.tables import table_path
 
 HELD_OUT, ROC_POINTS = "held_out", "roc_points"
 METRICS_FILE, MANIFEST_FILE, REEVALUATION_FILE = "metrics.json", "features.json", "reevaluation.json"
-PLAN_LINE = "plan_line_no"
-
-
-def patient_plan_pairs(patients: DataFrame, plans: DataFrame) -> DataFrame:
-    """Each patient beside each of their plan rows; a patient without plans stays once."""
-    return fanout_join(
-        one_row_per_patient(patients), plans.withColumnRenamed(LINE, PLAN_LINE), [PATIENT], PLAN_LINE, "_plan"
-    )
 
 
 def train_survival_model(
@@ -60,7 +62,7 @@ def train_survival_model(
     spark = patients.sparkSession
     keys = [PATIENT, PLAN_LINE] if by_plan else [PATIENT]
     records = patient_plan_pairs(patients, plans) if by_plan else patient_features(patients, plans)
-    candidates = sorted(name for name in feature_columns(records) if name not in keys)
+    candidates = sorted(_candidate_features(records))
     folds = _patient_folds(records, [*keys, *candidates], horizons, n_folds)
     # Every row has the same horizons, so judging the rows is judging the person-period table.
     rule = replace(HYGIENE_RULES["survival"], min_filled_share=min_filled_share)
@@ -91,7 +93,8 @@ def reevaluate_survival_model(
     by_plan = model.details.get("by_plan") and plans is not None
     records = patient_plan_pairs(patients, plans) if by_plan else patient_features(patients, plans, model.features)
     available = set(feature_columns(records))
-    design = Design([name for name in model.features if name in available], horizons=model.horizons)
+    numbers = [name for name in model.features if name in available]
+    design = Design(numbers, horizons=model.horizons, sees_interval=INTERVAL in model.features)
     folds = _patient_folds(records, [PATIENT, *design.numbers], model.horizons, n_folds)
     n_patients = folds.rows.where(f"{design.observations} > 0").select(PATIENT).distinct().count()
     if n_patients < n_folds:
@@ -118,13 +121,19 @@ def train_hazard_model(
     This is the discrete-time hazard model of Singer and Willett (1993); its multiplied curve is calibrated.
     """
     records = patient_features(patients, plans)
-    design = Design(feature_columns(records), horizons=horizons)
+    design = Design(_candidate_features(records), horizons=horizons)
     rows = _with_outcomes(records, design.numbers, at_risk_outcomes(horizons))
     (model,) = fit_logistic_models(materialize(rows).where(f"{design.observations} > 0"), design, balanced=False)
     model.save(patients.sparkSession, model_dir)
     return LinearModel.load(patients.sparkSession, model_dir)
 
 
+def _candidate_features(records: DataFrame) -> list[str]:
+    """The baseline numbers, and every other number whose name does not betray an outcome."""
+    profile = LEAKAGE_PROFILES["survival"]
+    return [name for name in feature_columns(records) if name in BASELINE_FEATURES or not profile.leaks(name)]
+
+
 def _with_outcomes(records: DataFrame, columns: Sequence[str], outcomes: str) -> DataFrame:
     require_columns(records, [DEATH_DAY, FOLLOW_UP], "patient")
     return records.selectExpr(*map(quoted, columns), f"{outcomes} AS label")

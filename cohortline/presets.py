@@ -213,7 +213,7 @@ class LeakageProfile:
 
 
 # Leaking columns for each kind of model, by whole name and by part of the name.
-_BOOKKEEPING = (LINE, EXPORTED, "batch_id", "record_no", "visit_record_no", "join_key")
+_BOOKKEEPING = (LINE, EXPORTED, "batch_id", "record_no", "visit_record_no", "plan_line_no", "join_key")
 _AFTER_TREATMENT = (FOLLOW_UP, "kps_last", "kps_min", "kps_max", "rn_any_ever")
 _DEATH_LEAKS = (*_BOOKKEEPING, PATIENT, *DEATH_LABELS, DEATH_DAY, *_AFTER_TREATMENT)
 LEAKAGE_PROFILES = {

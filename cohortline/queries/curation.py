@@ -8,8 +8,7 @@ from cohortline.operators.joins import left_join
 from cohortline.operators.profiling import audit_link
 from cohortline.operators.visits import baseline_order, nearest_order, necrosis_labels, pick_visit
 from cohortline.plans import curated, etl, site_etl
-from cohortline.plans.cohort import one_row_per_patient, patient_features
-from cohortline.plans.survival_training import PLAN_LINE, patient_plan_pairs
+from cohortline.plans.cohort import PLAN_LINE, one_row_per_patient, patient_features, patient_plan_pairs
 from cohortline.presets import BASELINE_KPS, DEATH_LABELS, INTERVAL, LINE, NECROSIS_LABELS, PATIENT, SESSION, VISIT_DAY
 from cohortline.queries import inputs
 from cohortline.session import new_folder

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortline.execution import concurrently, materialize
 from cohortline.models.linear import require_model
 from cohortline.models.preparation import Design, feature_slots, filled_and_scaled, learn_terms, with_balanced_weights
 from cohortline.operators import categories, columns, profiling
@@ -21,7 +22,7 @@ from cohortline.presets import (
     PATIENT,
 )
 from cohortline.queries import curation, inputs
-from cohortline.session import concurrently, materialize, new_folder
+from cohortline.session import new_folder
 from cohortline.sources.filesystem import write_document
 
 

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortline.execution import concurrently
 from cohortline.functions.cleaning import clean_number, strict_number, yes_or_no
 from cohortline.operators import columns
 from cohortline.plans.cohort import one_row_per_patient
@@ -11,7 +12,7 @@ from cohortline.plans.curated import wide_patient_table, wide_plan_records
 from cohortline.plans.etl import ExtractPaths
 from cohortline.presets import DEATH_DAY, FOLLOW_UP, LINE, PATIENT, PLAN_DAY, WIDE_PLAN_COLUMNS
 from cohortline.queries import inputs
-from cohortline.session import concurrently, new_folder
+from cohortline.session import new_folder
 from cohortline.sources import uploads
 from cohortline.sources.requests import REQUEST, parse_curve_requests, parse_risk_requests
 from cohortline.sources.sinks import write_csv, write_json_lines, write_parquet

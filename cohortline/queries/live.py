@@ -1,15 +1,17 @@
 """The streaming and incremental jobs, backfilled from the stored tables and returned once they have caught up."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cohortline.execution import concurrently
 from cohortline.operators.curves import curve_rows
 from cohortline.plans import incremental
-from cohortline.plans.curated import Extracts, wide_tables
+from cohortline.plans.curated import wide_tables
 from cohortline.plans.scoring import serving_model
-from cohortline.presets import EXPORTED, LINE, PATIENT, SESSION
+from cohortline.presets import EVENT_ALIASES, LINE, PATIENT, SESSION
 from cohortline.queries import inputs
-from cohortline.session import concurrently, new_folder
+from cohortline.session import new_folder
 from cohortline.sources.tables import table_path
 from cohortline.streaming import extracts, requests
 from cohortline.streaming.replay import replay
@@ -17,8 +19,8 @@ from cohortline.streaming.replay import replay
 BACKFILL_LOADS = 3
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, table), f"{folder}/replay/{table}")
+def _replay(spark: SparkSession, data_dir: str, table: str, folder: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    return replay(spark, table_path(data_dir, table), f"{folder}/replay/{table}", columns)
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,7 +52,8 @@ def stream_risk_by_hour(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_visit_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each patient's necrosis labels and baseline score current as visits arrive, late and out of order."""
     folder = output_dir or new_folder(spark, "visit-labels")
-    return extracts.track_visit_labels(_replay(spark, data_dir, "raw_timeseries", folder), folder).drain()
+    visits = _replay(spark, data_dir, "raw_timeseries", folder, [LINE, *EVENT_ALIASES])
+    return extracts.track_visit_labels(visits, folder).drain()
 
 
 def stream_plan_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,8 +61,10 @@ def stream_plan_enrichment(spark: SparkSession, data_dir: str, output_dir: str |
     folder, measures = output_dir or new_folder(spark, "plan-enrichment"), ["num_gk_targets", "v12_cc_largest"]
     plans, visits = concurrently(
         spark,
-        lambda: _replay(spark, data_dir, "raw_gkdetails", folder),
-        lambda: _replay(spark, data_dir, "raw_timeseries", folder),
+        lambda: _replay(spark, data_dir, "raw_gkdetails", folder, [LINE, PATIENT, SESSION, "margin_dose"]),
+        lambda: _replay(
+            spark, data_dir, "raw_timeseries", folder, [LINE, SESSION, "num_gk_targets", "volume_12gy_largest"]
+        ),
     )
     enriched = extracts.enrich_plans(plans, visits, folder, measures).drain()
     return enriched.select(LINE, PATIENT, SESSION, "margin_dose", extracts.VISIT_LINE, *measures)
@@ -84,7 +89,7 @@ def refresh_survival_curves(spark: SparkSession, data_dir: str, output_dir: str
     table_dir = f"{output_dir or new_folder(spark, 'refreshed-curves')}/curves"
     raw, model = inputs.extracts(spark, data_dir), inputs.survival_model(spark, data_dir)
     latest = incremental.latest_export(raw)
-    incremental.store_curves(Extracts(*(rows.where(F.col(EXPORTED) < latest) for rows in raw)), model, table_dir)
+    incremental.initialize_curves(raw, model, table_dir, before=latest)
     stored = incremental.refresh_curves(raw, model, table_dir, since=latest).read()
     return curve_rows(stored).selectExpr(
         f"* EXCEPT ({incremental.AS_OF})", f"{incremental.AS_OF} IS NOT NULL AS refreshed"

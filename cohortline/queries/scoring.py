@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortline.execution import concurrently, materialize
 from cohortline.functions.survival import is_probability
 from cohortline.models.linear import LinearModel, require_model
 from cohortline.operators import curves, subjects
@@ -12,7 +13,7 @@ from cohortline.plans.curated import standard_tables, wide_patient_table, wide_p
 from cohortline.plans.etl import ExtractPaths
 from cohortline.presets import DEATH_MODELS, LINE, NECROSIS_MODELS, PATIENT, SESSION, SURVIVAL_MODEL
 from cohortline.queries import inputs
-from cohortline.session import concurrently, materialize, new_folder
+from cohortline.session import new_folder
 from cohortline.sources.requests import REQUEST
 from cohortline.sources.sinks import write_json_lines
 from cohortline.sources.tables import read_optional, read_table, report_table

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.execution import materialize
 from cohortline.operators import metrics
 from cohortline.operators.columns import labelled_rows
 from cohortline.operators.folds import group_stratified_folds, grouped_folds, stratified_folds
@@ -12,7 +13,7 @@ from cohortline.plans import evaluation
 from cohortline.plans.curated import wide_tables
 from cohortline.presets import LINE, PATIENT
 from cohortline.queries import inputs
-from cohortline.session import materialize, new_folder
+from cohortline.session import new_folder
 from cohortline.sources.sinks import write_csv, write_json_lines
 from cohortline.sources.tables import read_table
 

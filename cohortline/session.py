@@ -1,14 +1,11 @@
-"""Spark sessions, the shared scratch folder, and running independent jobs side by side."""
+"""Spark sessions and the shared scratch folder."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import Any
+from collections.abc import Mapping
+from urllib.parse import urlparse
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -16,6 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, which generated code for a very wide table can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -24,8 +22,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_BYTES_THAT_OCCUPY_A_CORE = 16 << 20
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, the one given to spark-submit applies."""
@@ -44,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cohortline-")
-    if context.getCheckpointDir() is None:
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -52,39 +48,3 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for the outputs of one run."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that later passes neither redo nor lose the work."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Keep ``rows`` on the executors for the length of a block."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the sources that ``rows`` reads, from Spark's own statistics. Runs no job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
-
-
-def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Before costly per-row work: repartition an input too small for its scan to occupy every core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = not rows.isStreaming and input_bytes(rows) < cores * _BYTES_THAT_OCCUPY_A_CORE
-    return rows.repartition(cores, key) if is_small else rows
-
-
-def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time, and return their results in order."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]

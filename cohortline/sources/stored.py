@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cohortline.session import materialize
+from cohortline.execution import materialize
 from cohortline.sources.filesystem import matching
 
 LOAD = "load_no"

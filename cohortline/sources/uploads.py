@@ -10,11 +10,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.execution import spread_over_cores
 from cohortline.functions import csv_text, headers
 from cohortline.functions.cleaning import clean_number, null_if_missing
 from cohortline.functions.sql import literal, literals
 from cohortline.presets import ALIASES_BY_KIND, STANDARD_VERBATIM
-from cohortline.session import spread_over_cores
 
 Aliases = Mapping[str, Sequence[str]]
 

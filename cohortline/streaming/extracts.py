@@ -9,25 +9,31 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.execution import concurrently
 from cohortline.operators.joins import fanout_join, semi_join
 from cohortline.operators.visits import baseline_order, necrosis_aggregates
 from cohortline.plans.curated import VISIT_SUFFIX, event_table, plan_records, visit_measures
 from cohortline.presets import BASELINE_KPS, EVENT_ALIASES, LINE, PATIENT, SESSION, SESSION_MEASURES, SESSION_NO
-from cohortline.session import concurrently
 from cohortline.sources.stored import AppendTable, UpsertTable
 from cohortline.sources.uploads import canonical_records, decode_files, headerless_files, locate_columns
-from cohortline.streaming.replay import StreamingJob, start_stream
+from cohortline.streaming.jobs import StreamingJob, start_stream
 
 VISIT_LINE = "visit_line_no"
 
 
-def track_visit_labels(timeseries: DataFrame, output_dir: str, interval: str | None = None) -> StreamingJob:
+def track_visit_labels(
+    timeseries: DataFrame, output_dir: str, interval: str | None = None, redelivered: bool = False
+) -> StreamingJob:
     """Keep the table ``patients`` of visit counts, necrosis labels and baseline scores.
 
-    The state is a few numbers per patient, and each batch upserts only the patients that it changed.
+    The state is a few numbers per patient, and each batch upserts only the patients that it changed. If the
+    source may deliver a line twice, ``redelivered`` counts it once, at the price of remembering every line number.
     """
+    events = event_table(timeseries).dropna(subset=[PATIENT])
+    if redelivered:
+        events = events.dropDuplicates([LINE])
     aggregates = ["count(*) AS n_visits", *necrosis_aggregates(), f"min_by(kps, {baseline_order()}) AS {BASELINE_KPS}"]
-    patients = event_table(timeseries).dropna(subset=[PATIENT]).groupBy(PATIENT).agg(*map(F.expr, aggregates))
+    patients = events.groupBy(PATIENT).agg(*map(F.expr, aggregates))
     table = UpsertTable(timeseries.sparkSession, f"{output_dir}/patients", patients.schema, [PATIENT])
     writer = patients.writeStream.outputMode("update").foreachBatch(table.write)
     return StreamingJob(start_stream(writer, output_dir, interval), table.read)

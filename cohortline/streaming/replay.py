@@ -1,45 +1,24 @@
-"""Backfilling a streaming job from a stored table, and what the streaming jobs share."""
+"""Backfilling a streaming job from a stored table."""
 
 import math
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortline.sources.filesystem import exists
 
 REPLAY_BATCHES = 3
 
 
-class StreamingJob(NamedTuple):
-    """A running query, and a way to read the table that it keeps."""
-
-    query: StreamingQuery
-    read: Callable[[], DataFrame]
-
-    def drain(self) -> DataFrame:
-        """Wait for a job that was started without an interval to finish, and return its table."""
-        self.query.awaitTermination()
-        return self.read()
-
-
-def start_stream(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
-    """Start a query that resumes from ``output_dir``.
-
-    With an ``interval`` such as "10 seconds" it keeps running; without, it stops once it has caught up.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
-
-
-def replay(spark: SparkSession, path: str, staging_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of a stored Parquet table, as a stream that delivers them in about ``batches`` parts.
+def replay(
+    spark: SparkSession, path: str, staging_dir: str, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """The ``columns`` of a stored Parquet table, as a stream that delivers all rows in about ``batches`` parts.
 
     A stream advances file by file, so a table with too few files is first copied to ``staging_dir`` in pieces.
     A complete earlier copy is reused, which lets a stopped backfill resume.
     """
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(path).select(*columns)
     if len(table.inputFiles()) < batches:
         if not exists(spark, f"{staging_dir}/_SUCCESS"):
             piece = math.ceil(table.count() / batches)

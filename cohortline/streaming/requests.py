@@ -9,12 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.execution import cached
 from cohortline.models.linear import LinearModel
 from cohortline.plans.scoring import CURVES, REJECTS, answer_risk_requests, request_curves, split_answers
-from cohortline.session import cached
 from cohortline.sources.requests import REQUEST
 from cohortline.sources.stored import AppendTable, UpsertTable
-from cohortline.streaming.replay import StreamingJob, start_stream
+from cohortline.streaming.jobs import StreamingJob, start_stream
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 

@@ -42,6 +42,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan after adaptive execution has finished with it."""
     frame.collect()
+    return physical_plan(frame)
+
+
+def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain()
     return printed.getvalue()

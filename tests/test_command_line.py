@@ -90,20 +90,35 @@ def test_a_trained_model_scores_its_table_as_it_did_in_training(run, small_data,
     assert run(
         *command, patients=patients, plans=plans, output=model, label="label_os_180d"
     )["label_used"] == "label_os_180d"
-    run("score-records", model=model, records=patients, plans=plans, output=tmp_path / "scores")
-    both = pd.read_parquet(model / "predictions.parquet").merge(pd.read_parquet(tmp_path / "scores"), on="line_no")
+    run("score-records", model=model, records=patients, plans=plans, output=tmp_path)
+    both = pd.read_parquet(model / "predictions.parquet").merge(
+        pd.read_parquet(tmp_path / "scores.parquet"), on="line_no"
+    )
     assert len(both) and list(both.probability) == pytest.approx(list(both.final_prob))
 
 
 def test_curves_from_a_term_table_and_from_a_trained_model(spark, run, small_data, tmp_path):
-    n_patients = run("etl-wide", **sample_extracts(small_data), output=tmp_path)["n_patients"]
+    run("etl-wide", **sample_extracts(small_data), output=tmp_path)
     tables = {"patients": tmp_path / "patients.parquet", "plans": tmp_path / "plans_enriched.parquet"}
     run("train-hazard", patients=tables["patients"], output=tmp_path / "model")
     for model in (f"{small_data}/model_terms.parquet", tmp_path / "model"):
         run("score-curves", model=model, **tables, output=tmp_path)
-        assert spark.read.json(f"{tmp_path}/curves").where("size(survival) = 8").count() in (n_patients, n_patients - 1)
+        curves = [curve.asDict() for curve in spark.read.json(f"{tmp_path}/curves").collect()]
+        assert len(curves) == len(run_statement("cohort_patients", small_data))
+        assert run("show-curve", curves[0]["patient_id"], model=model, **tables) == curves[0]
+    with pytest.raises(LookupError):
+        run("show-curve", "0" + curves[0]["patient_id"], model=model, **tables)
+
+
+def test_requests_are_answered_by_a_folder_of_trained_models(spark, run, small_data, tmp_path):
+    run("etl", **sample_extracts(small_data), output=tmp_path)
+    run("train-baseline", patients=tmp_path / "patients.parquet", output=tmp_path / "models" / "os_365d")
+    log = f"{small_data}/risk_requests.parquet"
+    run("score-risk-requests", models=tmp_path / "models", requests=log, output=tmp_path)
+    answered = pd.read_parquet(tmp_path / "answers.parquet").query("status == 'ok'")
+    assert set(answered.model_name) == {"os_365d"} and answered.probability.nunique() > 20
 
 
 def test_a_ready_made_query_can_be_written_out(spark, run, small_data, tmp_path):
-    run("query", "audit_join_keys", data=small_data, output=tmp_path / "audit")
-    assert spark.read.parquet(f"{tmp_path}/audit").count() == 3
+    run("query", "audit_join_keys", data=small_data, output=tmp_path)
+    assert spark.read.parquet(f"{tmp_path}/audit_join_keys.parquet").count() == 3

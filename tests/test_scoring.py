@@ -7,7 +7,7 @@ import shutil
 import pytest
 
 from cohortline.models.linear import INTERCEPT, LinearModel, Term
-from cohortline.operators.curves import archived_survival, curve_rows
+from cohortline.operators.curves import archived_survival, curve_rows, with_survival
 from cohortline.plans import scoring
 from cohortline.queries import live, scoring as scoring_queries
 from tests.helpers import assert_matches_statement, assert_same_rows, rows_of, run_statement, table
@@ -85,6 +85,28 @@ def test_patients_are_listed_even_if_nobody_can_be_scored(spark):
         ]
 
 
+def test_survival_is_the_running_product_to_full_precision(spark):
+    # A known curve: each month's hazard and the survival that follows from it.
+    known = [
+        (0.31133372489214145, 0.6886662751078585),
+        (0.4016665654017048, 0.41205205767729935),
+        (0.4992099087784443, 0.20635158755224448),
+        (0.5968134292791756, 0.0831981889479874),
+        (0.6873094641887391, 0.02601528628067271),
+        (0.7654753222145901, 0.006101226632469961),
+        (0.8289638582339871, 0.0010435302632577058),
+        (0.8780044589301842, 0.00012730603908885115),
+    ]
+    monthly, survival = map(list, zip(*known))
+    curve = with_survival(table(spark, "hazard ARRAY<DOUBLE>", [(monthly,)])).first()
+    assert curve.survival == pytest.approx(survival, rel=1e-15)
+
+
+def test_a_model_of_single_plan_rows_does_not_score_patients(spark):
+    with pytest.raises(ValueError, match="single plan rows"):
+        scoring.cohort_curves(table(spark, PATIENTS, []), None, LinearModel(MODEL.terms, details={"by_plan": True}))
+
+
 def test_ragged_archived_curves(spark):
     curves = [(1, [6, None, 3, 6], [0.5, 0.9, 0.2, 1.0, 0.3]), (2, [3, 6, 9], [0.5, math.nan, 0.5]), (3, [3], None)]
     archive = table(

@@ -47,6 +47,14 @@ def test_requests_delivered_again_after_a_restart_are_answered_once(spark, small
     assert_matches_statement(answers, "stream_risk_scores", small_data)
 
 
+def test_redelivered_visits_count_once(spark, small_data, tmp_path):
+    landing = Landing(spark, small_data, "raw_timeseries", tmp_path)
+    for share in ((0.4, 1), (0, 0.7)):
+        landing.deliver(*share)
+        patients = extracts.track_visit_labels(landing.stream, str(tmp_path), redelivered=True).drain()
+    assert_matches_statement(patients, "stream_visit_labels", small_data)
+
+
 def test_a_plan_row_waits_for_a_visit_that_comes_later(spark, awkward_data, tmp_path):
     plans, visits = (Landing(spark, awkward_data, name, tmp_path) for name in ("raw_gkdetails", "raw_timeseries"))
 
@@ -77,6 +85,11 @@ def test_a_crash_between_storing_a_batch_and_noting_it(spark, awkward_data, tmp_
     assert_matches_statement(getattr(live, name)(spark, awkward_data, str(tmp_path)), name, awkward_data)
 
 
+def test_three_export_times_give_three_loads_however_uneven(spark):
+    rows = spark.range(100).selectExpr("timestamp_seconds(least(id, 2)) AS exported_at")
+    assert [load.count() for load in incremental.split_by_export(rows, 3)] == [1, 1, 98]
+
+
 def test_patient_loads_may_come_in_any_order_and_twice(spark, awkward_data, tmp_path):
     records = inputs.individual(spark, awkward_data)
     loads = incremental.split_by_export(records, 3)

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortline.models.linear import LinearModel
+from cohortline.models.linear import LinearModel, Term
 from cohortline.plans import end_to_end, risk_training, survival_training
 from cohortline.plans.curated import standard_tables, wide_tables
 from cohortline.presets import CANDIDATE_ROUNDS
@@ -184,6 +184,21 @@ def test_reevaluating_the_deployed_feature_list(spark, sample_data):
     assert record[1:] == (len(rows), rows.patient_identifier.nunique(), 19, [3, 6, 9, 12, 15, 18, 21, 24])
 
 
+def test_survival_features_never_include_outcomes_or_an_unlisted_interval(spark, tmp_path):
+    patients = spark.range(200).selectExpr(
+        "id AS line_no",
+        "id AS patient_identifier",
+        "60D AS age",
+        "id * 4D AS days_to_death_from_gk",
+        "900D AS total_fu_time",
+        "id * 5D AS days_to_death_from_diagnosis",
+        "id % 2 AS subseq_wbrt",
+    )
+    assert survival_training.train_hazard_model(patients, str(tmp_path)).features == ["age", "interval_months"]
+    timeless = survival_training.reevaluate_survival_model(LinearModel((Term("age"),)), patients, None, str(tmp_path))
+    assert timeless["auc_oof"] == pytest.approx(0.5, abs=0.1)
+
+
 def test_survival_model_by_plan(spark, awkward_data):
     found = training.train_survival_by_plan(spark, awkward_data).toPandas()
     plans = frame("build_plans_wide", awkward_data).drop(columns=["line_no", "gk_id", "target_working_label"])

@@ -79,20 +79,26 @@ def rollup_nested(requests: DataFrame, wanted: Collection[str] | None = None) ->
     A field counts if it holds at least one JSON number and is otherwise only null or absent. ``wanted`` narrows
     the work to the fields behind the features of one model.
     """
-    fields = "array_distinct(flatten(transform(plans, _plan -> map_keys(_plan))))"
+    counts = f"NOT {is_missing('_field.value')}"
     if wanted is not None:
-        stems = literals(sorted({name.rpartition("_")[0] for name in wanted}))
-        fields = f"array_intersect({fields}, CAST(array({stems}) AS ARRAY<STRING>))"
-    sent = f"filter(transform(plans, _plan -> _plan[_field]), _value -> NOT {is_missing('_value')})"
-    gathered = f"struct(_field AS name, transform({sent}, _value -> {as_number('_value')}) AS numbers)"
-    numeric = "size(_entry.numbers) > 0 AND forall(_entry.numbers, _number -> _number IS NOT NULL)"
-    total = "aggregate(sort_array(_entry.numbers), 0D, (_total, _number) -> _total + _number)"
-    features = (
-        f"array(IF(_entry.name RLIKE {literal(BURDEN_BY_AFFIX)}, struct(_entry.name || '_sum', {total}), "
-        f"struct(_entry.name || '_mean', {total} / size(_entry.numbers))), "
-        "struct(_entry.name || '_max', array_max(_entry.numbers)))"
+        stems = sorted({name.rpartition("_")[0] for name in wanted})
+        counts += f" AND _field.key IN ({literals(stems) or 'NULL'})"
+    sent = f"filter(flatten(transform(plans, _plan -> map_entries(_plan))), _field -> {counts})"
+    entries = f"sort_array(transform({sent}, _field -> struct(_field.key AS name, {as_number('_field.value')} AS x)))"
+    # Sorted, each field's values form a run, which begins with a null if any of them is not a number.
+    starts = "transform(_entries, (_entry, _at) -> IF(_entry.name <=> get(_entries, _at - 1).name, NULL, _at))"
+    run = "slice(_entries, _start + 1, nvl(get(_starts, _at + 1), size(_entries)) - _start)"
+    runs = f"filter(transform(_starts, (_start, _at) -> {run}), _run -> _run[0].x IS NOT NULL)"
+    name, total = "_run[0].name", "aggregate(_run, 0D, (_total, _entry) -> _total + _entry.x)"
+    summed, averaged, greatest = (
+        f"struct({name} || '_{statistic}' AS feature, {value} AS value)"
+        for statistic, value in (("sum", total), ("mean", f"{total} / size(_run)"), ("max", "element_at(_run, -1).x"))
+    )
+    features = f"array(IF({name} RLIKE {literal(BURDEN_BY_AFFIX)}, {summed}, {averaged}), {greatest})"
+    by_name = f"map_from_entries(flatten(transform({runs}, _run -> {features})))"
+    return (
+        requests.selectExpr("* EXCEPT (plans)", f"{entries} AS _entries")
+        .selectExpr("*", f"array_compact({starts}) AS _starts")
+        # A generator keeps the map from being inlined into a later lambda function, and rebuilt for every lookup.
+        .selectExpr("* EXCEPT (_entries, _starts)", f"explode(array({by_name})) AS plan_features")
     )
-    usable = f"filter(transform({fields}, _field -> {gathered}), _entry -> {numeric})"
-    by_name = f"map_from_entries(flatten(transform({usable}, _entry -> {features})))"
-    # A generator keeps the map from being inlined into a later lambda function, and rebuilt for every lookup.
-    return requests.selectExpr("* EXCEPT (plans)", f"explode(array({by_name})) AS plan_features")

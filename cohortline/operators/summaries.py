@@ -1,15 +1,15 @@
-"""Exact medians and moments of many columns, for all rows and for each cross-validation training set at once.
+"""Exact medians, quantiles and moments of many columns, for all rows and every cross-validation training set at once.
 
 Spark's own ``median`` gathers all distinct values of a column in one task. Here each pass builds histograms of
 bounded size, and no row is shuffled. The first pass bins values by magnitude; each further pass subdivides only
-the bins that hold a middle value. Small tables need two passes, and ten billion rows about four.
+the bins that hold a wanted rank. Small tables need two passes, and each further pass serves about a thousand times
+as many rows.
 """
 
 from __future__ import annotations
 
 import statistics
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -22,16 +22,19 @@ from cohortline.operators.batches import aggregate_batches, as_matrix, double_ar
 
 ship_with_tasks(__name__)
 
-# A bin with at most this many values is resolved value by value; a fuller one is cut into 2 ** 10 parts.
-RESOLVED_SINGLY = 16_384
-_SUBDIVISION_BITS = 10
+# The most bins that a pass after the first cuts its spans into, over all columns.
+BIN_BUDGET = 1 << 17
+
+# A span is resolved value by value if it holds at most so many times more values than it could have bins. Each
+# value is then reported by one task only, whereas every task may report every bin.
+_SINGLE_VALUE_ALLOWANCE = 16
 
 # Dropping so many of a double's 64 bits leaves sixteen bins per power of two.
 _MAGNITUDE_SHIFT = 48
 
 
 class Summary(NamedTuple):
-    """A column's finite values: their number, extremes, mean, sum of squared deviations and median."""
+    """A column's finite values: their number, extremes, mean, sum of squared deviations, median and quantiles."""
 
     count: int = 0
     low: float | None = None
@@ -39,6 +42,7 @@ class Summary(NamedTuple):
     mean: float | None = None
     squares: float | None = None
     median: float | None = None
+    quantiles: tuple[float, ...] = ()
 
     @classmethod
     def repeating(cls, value: float, count: int) -> Summary:
@@ -46,7 +50,7 @@ class Summary(NamedTuple):
         return cls(count, value, value, value, 0.0, value)
 
     def merge(self, other: Summary) -> Summary:
-        """The moments of both sets of values together (Chan, Golub and LeVeque, 1979). Medians do not merge."""
+        """The moments of both sets of values together (Chan, Golub and LeVeque, 1979). Ranks do not merge."""
         if not (self.count and other.count):
             return self if self.count else other
         count, gap = self.count + other.count, other.mean - self.mean
@@ -55,13 +59,29 @@ class Summary(NamedTuple):
         return Summary(count, min(self.low, other.low), max(self.high, other.high), mean, squares)
 
 
+class _Rank(NamedTuple):
+    """A wanted value: its place from 0 among a column's ascending values in the given folds."""
+
+    column: int
+    folds: tuple[int, ...]
+    place: int
+
+
 class _Span(NamedTuple):
-    """A range of one column's values, and how many trailing bits its bins ignore."""
+    """A range of one column's values, and the weight of the rows in it; None before the first pass."""
 
     column: int
     low: float
     high: float
-    shift: int
+    weight: int | None
+
+    def shift(self, bins: int) -> int:
+        """How many trailing bits to ignore, so that the span falls into about that many bins."""
+        if self.weight is None:
+            return _MAGNITUDE_SHIFT
+        if self.weight <= bins * _SINGLE_VALUE_ALLOWANCE:
+            return 0
+        return (int(np.ptp(_ordered_bits(np.array([self.low, self.high])))) // bins).bit_length()
 
 
 class _Histogram(NamedTuple):
@@ -79,9 +99,16 @@ class _Histogram(NamedTuple):
         combined = zip((np.minimum, np.maximum, np.add), (low, high, weights))
         return _Histogram(bins, *(combine.reduceat(part[order], starts) for combine, part in combined))
 
+    def locate(self, rank: _Rank, place: int) -> tuple[_Span, int]:
+        """The bin that holds the value at ``place`` within this histogram, and the value's place within that bin."""
+        weights = self.weights[:, rank.folds].sum(axis=1)
+        at = np.searchsorted(weights.cumsum(), place, side="right")
+        span = _Span(rank.column, float(self.low[at]), float(self.high[at]), int(self.weights[at].sum()))
+        return span, place - int(weights[:at].sum())
+
 
 class _Tally(NamedTuple):
-    """What a pass learns about a span: its histogram, and the moments of each fold."""
+    """What a pass learns about a span: its histogram and, in the first pass, the moments of each fold."""
 
     histogram: _Histogram
     moments: list[Summary]
@@ -91,86 +118,88 @@ class _Tally(NamedTuple):
 
 
 def summarize_columns(
-    rows: DataFrame, columns: Sequence[str], n_folds: int = 0, weight: str = "1", resolved_singly: int = RESOLVED_SINGLY
+    rows: DataFrame,
+    columns: Sequence[str],
+    n_folds: int = 0,
+    weight: str = "1",
+    shares: Sequence[float] = (),
+    bin_budget: int = BIN_BUDGET,
 ) -> list[list[Summary]]:
     """Summaries by column of materialized ``rows``: one list for the rows outside each ``fold``, and a last for all.
 
-    A row counts as often as the positive integer expression ``weight`` says.
+    A row counts as often as the positive integer expression ``weight`` says. The last list also has the quantiles
+    at ``shares``, each from 0 up to but excluding 1.
     """
     matrix = rows.selectExpr(
         f"{double_array([quoted(name) for name in columns])} AS entries",
         f"int({'fold' if n_folds else 0}) AS fold",
         f"double({weight}) AS weight",
     )
-    folds = range(max(n_folds, 1))
-    subsets = [[fold for fold in folds if fold != left_out] for left_out in (*range(n_folds), None)]
-
-    def scan(spans: Sequence[_Span]) -> list[_Tally]:
-        tally = partial(_tally_batch, spans, len(folds))
-        return aggregate_batches(matrix, tally, lambda some, more: list(map(_Tally.merge, some, more))) or []
-
-    summaries = [[Summary()] * len(columns) for _ in subsets]
-    middles: dict[tuple[int, int], list[float]] = defaultdict(list)
-    # For each span still to be subdivided: the subsets that look for a value in it, and its rank there from 0.
-    searches: dict[_Span, list[tuple[int, int]]] = defaultdict(list)
-
-    def descend(column: int, histogram: _Histogram, subset: int, rank: int) -> None:
-        weights = histogram.weights[:, subsets[subset]].sum(axis=1)
-        place = np.searchsorted(weights.cumsum(), rank, side="right")
-        low, high = float(histogram.low[place]), float(histogram.high[place])
-        if low == high:
-            middles[subset, column].append(low)
-            return
-        width_in_bits = int(np.ptp(_ordered_bits(np.array([low, high])))).bit_length()
-        shift = 0 if histogram.weights[place].sum() <= resolved_singly else max(0, width_in_bits - _SUBDIVISION_BITS)
-        searches[_Span(column, low, high, shift)].append((subset, rank - weights[:place].sum()))
-
-    largest = np.finfo(float).max
-    whole_columns = [_Span(column, -largest, largest, _MAGNITUDE_SHIFT) for column in range(len(columns))]
-    for column, (histogram, moments) in enumerate(scan(whole_columns) if columns else []):
-        for subset, members in enumerate(subsets):
-            summary = summaries[subset][column] = reduce(Summary.merge, (moments[fold] for fold in members))
-            for rank in {(summary.count - 1) // 2, summary.count // 2} if summary.count else ():
-                descend(column, histogram, subset, rank)
-    while searches:
-        pending = dict(searches)
-        searches.clear()
-        for span, tally in zip(pending, scan(list(pending))):
-            for subset, rank in pending[span]:
-                descend(span.column, tally.histogram, subset, rank)
-    for (subset, column), values in middles.items():
-        summaries[subset][column] = summaries[subset][column]._replace(median=statistics.mean(values))
-    return summaries
-
-
-def _ordered_bits(values: np.ndarray) -> np.ndarray:
-    """Integers that sort as the doubles do."""
-    bits = values.view(np.int64)
-    return bits ^ ((bits >> 63) & np.iinfo(np.int64).max)
-
-
-def _tally_batch(spans: Sequence[_Span], n_folds: int, batch: pa.RecordBatch) -> list[_Tally]:
+    n_parts, largest = max(n_folds, 1), np.finfo(float).max
+    subsets = [tuple(fold for fold in range(n_parts) if fold != left_out) for left_out in (*range(n_folds), None)]
+    whole_columns = [_Span(column, -largest, largest, None) for column in range(len(columns))]
+    tallies = _scan(matrix, whole_columns, n_parts, bin_budget) if columns else None
+    if not tallies:
+        return [[Summary()] * len(columns) for _ in subsets]
+
+    def moments(column: int, folds: tuple[int, ...]) -> Summary:
+        return reduce(Summary.merge, (tallies[column].moments[fold] for fold in folds))
+
+    def ranks(column: int, folds: tuple[int, ...]) -> list[_Rank]:
+        """The two middle ranks, then those of any quantiles."""
+        count = moments(column, folds).count
+        places = [(count - 1) // 2, count // 2, *(int(share * count) for share in shares if folds == subsets[-1])]
+        return [_Rank(column, folds, place) for place in places] if count else []
+
+    def summary(column: int, folds: tuple[int, ...]) -> Summary:
+        found = [values[rank] for rank in ranks(column, folds)]
+        median = statistics.mean(found[:2]) if found else None
+        return moments(column, folds)._replace(median=median, quantiles=tuple(found[2:]))
+
+    wanted = [rank for folds in subsets for column in range(len(columns)) for rank in ranks(column, folds)]
+    values = _select(matrix, {rank: tallies[rank.column].histogram for rank in wanted}, n_parts, bin_budget)
+    return [[summary(column, folds) for column in range(len(columns))] for folds in subsets]
+
+
+def _select(matrix: DataFrame, starts: Mapping[_Rank, _Histogram], n_folds: int, bin_budget: int) -> dict[_Rank, float]:
+    """Narrow each rank down from its column's histogram, until its bin holds a single value."""
+    located = {rank: histogram.locate(rank, rank.place) for rank, histogram in starts.items()}
+    while unresolved := sorted({span for span, _ in located.values() if span.low < span.high}):
+        tallies = dict(zip(unresolved, _scan(matrix, unresolved, n_folds, bin_budget)))
+        for rank, (span, place) in located.items():
+            if span in tallies:
+                located[rank] = tallies[span].histogram.locate(rank, place)
+    return {rank: span.low for rank, (span, _) in located.items()}
+
+
+def _scan(matrix: DataFrame, spans: Sequence[_Span], n_folds: int, bin_budget: int) -> list[_Tally] | None:
+    tally = partial(_tally_batch, spans, max(4, bin_budget // len(spans)), n_folds)
+    return aggregate_batches(matrix, tally, lambda some, more: list(map(_Tally.merge, some, more)))
+
+
+def _tally_batch(spans: Sequence[_Span], bins: int, n_folds: int, batch: pa.RecordBatch) -> list[_Tally]:
+    entries, all_folds, all_weights = as_matrix(batch["entries"]), batch["fold"].to_numpy(), batch["weight"].to_numpy()
     # Adding zero turns -0.0 into 0.0.
-    by_column = np.ascontiguousarray(as_matrix(batch["entries"]).T) + 0.0
-    folds, weights = batch["fold"].to_numpy(), batch["weight"].to_numpy()
+    by_column = np.ascontiguousarray(entries.T) + 0.0
     tallies = []
     for span in spans:
-        values = by_column[span.column]
-        inside = np.flatnonzero((values >= span.low) & (values <= span.high))
-        ascending = inside[np.argsort(values[inside])]
-        tallies.append(_tally(values[ascending], folds[ascending], weights[ascending], span.shift, n_folds))
+        column = by_column[span.column]
+        inside = np.flatnonzero((column >= span.low) & (column <= span.high))
+        ascending = inside[np.argsort(column[inside])]
+        values, folds, weights = column[ascending], all_folds[ascending], all_weights[ascending]
+        by_fold = [np.flatnonzero(folds == fold) for fold in range(n_folds) if span.weight is None]
+        histogram = _histogram(values, folds, weights, span.shift(bins), n_folds)
+        tallies.append(_Tally(histogram, [_moments(values[own], weights[own]) for own in by_fold]))
     return tallies
 
 
-def _tally(values: np.ndarray, folds: np.ndarray, weights: np.ndarray, shift: int, n_folds: int) -> _Tally:
-    bins = _ordered_bits(values) >> shift
-    first, last = np.diff(bins, prepend=bins[:1] - 1) != 0, np.diff(bins, append=bins[-1:] + 1) != 0
+def _histogram(ascending: np.ndarray, folds: np.ndarray, weights: np.ndarray, shift: int, n_folds: int) -> _Histogram:
+    bins = _ordered_bits(ascending) >> shift
+    borders = np.ones(len(bins) + 1, dtype=bool)
+    borders[1:-1] = bins[1:] != bins[:-1]
+    first, last = borders[:-1], borders[1:]
     by_bin = np.bincount((first.cumsum() - 1) * n_folds + folds, weights, first.sum() * n_folds)
-    histogram = _Histogram(bins[first], values[first], values[last], by_bin.astype(np.int64).reshape(-1, n_folds))
-    return _Tally(
-        histogram,
-        [_moments(values[own], weights[own]) for own in (np.flatnonzero(folds == fold) for fold in range(n_folds))],
-    )
+    return _Histogram(bins[first], ascending[first], ascending[last], by_bin.astype(np.int64).reshape(-1, n_folds))
 
 
 def _moments(ascending: np.ndarray, weights: np.ndarray) -> Summary:
@@ -179,3 +208,9 @@ def _moments(ascending: np.ndarray, weights: np.ndarray) -> Summary:
     count = weights.sum()
     mean = ascending @ (weights / count)
     return Summary(int(count), *map(float, (ascending[0], ascending[-1], mean, (ascending - mean) ** 2 @ weights)))
+
+
+def _ordered_bits(values: np.ndarray) -> np.ndarray:
+    """Integers that sort as the doubles do."""
+    bits = values.view(np.int64)
+    return bits ^ ((bits >> 63) & ((1 << 63) - 1))

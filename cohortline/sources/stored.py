@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cohortline.execution import materialize
-from cohortline.sources.filesystem import matching
+from cohortline.operators.joins import left_join
+from cohortline.sources.filesystem import exists, matching
 
 LOAD = "load_no"
 
+# The file by which Spark marks a committed write, and the option that makes sure it does.
+_MARKER = "_SUCCESS"
+_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -29,20 +34,20 @@ class AppendTable:
 
     def loads(self) -> list[int]:
         """The numbers of the committed loads, ascending."""
-        markers = matching(self.spark, f"{self.path}/{LOAD}=*/_SUCCESS")
-        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker.path)[1]) for marker in markers)
+        markers = matching(self.spark, f"{self.path}/{LOAD}=*/{_MARKER}")
+        return sorted(int(re.search(rf"(\d+)/{_MARKER}$", marker.path)[1]) for marker in markers)
 
     def write(self, rows: DataFrame, load_no: int | None = None) -> None:
         """Store the next load. An already committed ``load_no``, as when a stream replays a batch, is skipped."""
-        committed = self.loads()
         if load_no is None:
-            load_no = committed[-1] + 1 if committed else 0
-        if load_no in committed:
+            load_no = max(self.loads(), default=-1) + 1
+        folder = f"{self.path}/{LOAD}={load_no}"
+        if exists(self.spark, f"{folder}/{_MARKER}"):
             # A stateful stream updates its state only if the whole batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
-            content = self._content(rows.select(self.schema.names), load_no, committed)
-            content.write.mode("overwrite").parquet(f"{self.path}/{LOAD}={load_no}")
+            content = self._content(rows.select(self.schema.names), load_no)
+            content.write.mode("overwrite").option(_WRITE_MARKER, True).parquet(folder)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written yet."""
@@ -56,7 +61,7 @@ class AppendTable:
         folders = [f"{self.path}/{LOAD}={load_no}" for load_no in loads]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _content(self, rows: DataFrame, load_no: int, committed: Sequence[int]) -> DataFrame:
+    def _content(self, rows: DataFrame, load_no: int) -> DataFrame:
         return rows
 
 
@@ -78,11 +83,11 @@ class UpsertTable(AppendTable):
         rows = self.read_loads(live)
         if len(live) > 1:
             changed = self.read_loads(live[1:]).groupBy(*self.key).agg(F.max(LOAD).alias("_latest"))
-            rows = rows.join(changed, list(self.key), "left").where(f"_latest IS NULL OR {LOAD} = _latest")
+            rows = left_join(rows, changed, self.key).where(f"_latest IS NULL OR {LOAD} = _latest")
         return rows.select(self.schema.names)
 
-    def _content(self, rows: DataFrame, load_no: int, committed: Sequence[int]) -> DataFrame:
-        if load_no % self.snapshot_every or not committed:
+    def _content(self, rows: DataFrame, load_no: int) -> DataFrame:
+        if load_no % self.snapshot_every or not self.loads():
             return rows
         changes = materialize(rows)
         return changes.unionByName(self.read().join(changes, list(self.key), "left_anti"))

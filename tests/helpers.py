@@ -77,8 +77,8 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> Non
 def _sort_key(row: tuple) -> tuple:
     """Orders by the exact columns first, so that rounding error cannot pair up the wrong rows."""
     exact = [(type(value).__name__, value) for value in row if not isinstance(value, float | list | dict | None)]
-    doubles = [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
-    return exact, [value is None for value in row], doubles
+    doubles = [value + 0.0 for value in row if isinstance(value, float)]
+    return exact, [value is None for value in row], [f"{value:.6g}" for value in doubles], doubles
 
 
 def _close(found: Any, wanted: Any) -> bool:

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortline.operators.batches import aggregate_batches
-from cohortline.operators.summaries import RESOLVED_SINGLY, Summary, summarize_columns
+from cohortline.operators.summaries import BIN_BUDGET, Summary, summarize_columns
 from cohortline.queries import features
 from tests.helpers import run_statement, table
 
@@ -24,8 +24,8 @@ def test_an_even_count_takes_the_mean_of_the_middle_values(spark):
     assert summarize_columns(rows, ["a", "b"]) == [[Summary(4, 1, 10, 4, 50, 2.5), Summary()]]
 
 
-@pytest.mark.parametrize("resolved_singly", [RESOLVED_SINGLY, 0])
-def test_weighted_medians_of_every_training_set_are_exact(spark, resolved_singly):
+@pytest.mark.parametrize("bin_budget", [BIN_BUDGET, 100])
+def test_weighted_medians_of_every_training_set_are_exact(spark, bin_budget):
     random, size = np.random.default_rng(3), 2000
     columns = {
         "spread": random.normal(size=size),
@@ -36,11 +36,13 @@ def test_weighted_medians_of_every_training_set_are_exact(spark, resolved_singly
     folds, weights = random.integers(0, 3, size), random.integers(1, 9, size)
     schema = f"fold INT, weight INT, {', '.join(f'{name} DOUBLE' for name in columns)}"
     rows = table(spark, schema, zip(folds, weights, *columns.values()))
-    found = summarize_columns(rows, list(columns), 3, "weight", resolved_singly)
+    found = summarize_columns(rows, list(columns), 3, "weight", [0, 0.9], bin_budget)
     for left_out, summaries in enumerate(found):
         repeats = weights * (folds != left_out)
         medians = [(summary.count, summary.median) for summary in summaries]
         assert medians == [(repeats.sum(), np.median(values.repeat(repeats))) for values in columns.values()]
+    for summary, values in zip(found[-1], columns.values()):
+        assert summary.quantiles == tuple(np.sort(values.repeat(weights))[[0, int(0.9 * weights.sum())]])
 
 
 def test_sketched_medians_are_within_a_thousandth_in_rank(spark, sample_data):

@@ -14,7 +14,7 @@ from cohortline.plans.site_etl import run_site_etl
 from cohortline.presets import CANDIDATE_ROUNDS, DEFAULT_LABEL, HYGIENE_RULES, MAX_FOLDS, SURVIVAL_MODEL
 from cohortline.queries.catalog import all_queries
 from cohortline.session import build_session
-from cohortline.sources.requests import REQUEST
+from cohortline.sources.requests import distinct_requests
 from cohortline.sources.sinks import write_parquet
 from cohortline.sources.tables import read_extract, read_optional, table_path
 
@@ -109,7 +109,7 @@ def _show_curve(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 def _score_risk_requests(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Answer a log of necrosis and death risk requests."""
-    log = spark.read.parquet(args.requests).dropDuplicates([REQUEST])
+    log = distinct_requests(spark.read.parquet(args.requests))
     answers = scoring.answer_risk_requests(log, load_models(spark, args.models))
     write_parquet(answers, table_path(args.output, "answers"))
 

@@ -2,7 +2,7 @@
 
 Each pass is one Spark job in which every task adds up the loss, gradient and curvature of its own rows; a Newton
 step follows from the sums. Clinical features are few but strongly correlated. Newton's method reaches the exact
-optimum in some six passes regardless, where a separate first-order fit per fold needs hundreds.
+optimum in some six passes regardless, where a gradient-based solver needs over a hundred for each fold.
 """
 
 from __future__ import annotations

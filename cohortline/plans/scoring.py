@@ -20,7 +20,7 @@ from cohortline.plans.cohort import feature_medians, one_row_per_patient, scorin
 from cohortline.plans.design import with_plan_aggregates
 from cohortline.presets import BASELINE_KPS, CURVE_REQUEST_NUMBERS, INTERVAL, LEAKAGE_PROFILES, PATIENT
 from cohortline.sources.filesystem import read_document
-from cohortline.sources.requests import REQUEST, parse_curve_requests, parse_risk_requests
+from cohortline.sources.requests import REQUEST, distinct_requests, parse_curve_requests, parse_risk_requests
 from cohortline.sources.sinks import write_json_lines, write_parquet
 from cohortline.sources.tables import table_path
 
@@ -82,11 +82,9 @@ def survival_curves(rows: DataFrame, model: LinearModel, keep: Sequence[str]) ->
         sum((term.contribution(month) for term in model.terms if term.feature == INTERVAL), 0.0)
         for month in model.horizons
     ]
-    hazards = ", ".join(logistic(f"_log_odds + {literal(offset)}") for offset in by_month)
-    scored = rows.selectExpr(*keep, f"{timeless.log_odds(rows.drop(*keep))} AS _log_odds")
-    return with_survival(
-        scored.selectExpr(*keep, f"array({literals(model.horizons)}) AS months", f"array({hazards}) AS hazard")
-    )
+    repeated = f"array_repeat({timeless.log_odds(rows.drop(*keep))}, {len(by_month)})"
+    hazards = f"zip_with({repeated}, array({literals(by_month)}), (_own, _month) -> {logistic('_own + _month')})"
+    return with_survival(rows.selectExpr(*keep, f"array({literals(model.horizons)}) AS months", f"{hazards} AS hazard"))
 
 
 def cohort_curves(
@@ -169,7 +167,7 @@ def answer_curve_requests(
 ) -> DataFrame:
     """Write a JSON curve for each distinct valid request and return the curves; the others go to the rejects table."""
     served, _ = serving_model(model, patients, plans)
-    curves, rejects = split_answers(materialize(request_curves(log.dropDuplicates([REQUEST]), served)))
+    curves, rejects = split_answers(materialize(request_curves(distinct_requests(log), served)))
     concurrently(
         log.sparkSession,
         lambda: write_json_lines(curves, f"{output_dir}/{CURVES}"),

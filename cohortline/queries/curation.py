@@ -12,7 +12,7 @@ from cohortline.plans.cohort import PLAN_LINE, one_row_per_patient, patient_feat
 from cohortline.presets import BASELINE_KPS, DEATH_LABELS, INTERVAL, LINE, NECROSIS_LABELS, PATIENT, SESSION, VISIT_DAY
 from cohortline.queries import inputs
 from cohortline.session import new_folder
-from cohortline.sources.requests import REQUEST, parse_curve_requests
+from cohortline.sources.requests import REQUEST, distinct_requests, parse_curve_requests
 from cohortline.sources.tables import read_table, report_table
 
 _CHOSEN_VISIT = {"visit_line_no": LINE, "visit_day": VISIT_DAY}
@@ -200,8 +200,8 @@ def rollup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named features that the free-form plans inside each valid curve request add up to."""
-    log = read_table(spark, data_dir, "curve_requests").select(REQUEST, "payload").dropDuplicates([REQUEST])
-    rolled_up = rollups.rollup_nested(parse_curve_requests(log).where("valid"))
+    log = read_table(spark, data_dir, "curve_requests").select(REQUEST, "payload")
+    rolled_up = rollups.rollup_nested(parse_curve_requests(distinct_requests(log)).where("valid"))
     return rolled_up.selectExpr(REQUEST, "explode_outer(plan_features) AS (feature, value)").where(
         "feature IS NOT NULL"
     )

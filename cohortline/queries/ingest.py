@@ -14,7 +14,7 @@ from cohortline.presets import DEATH_DAY, FOLLOW_UP, LINE, PATIENT, PLAN_DAY, WI
 from cohortline.queries import inputs
 from cohortline.session import new_folder
 from cohortline.sources import uploads
-from cohortline.sources.requests import REQUEST, parse_curve_requests, parse_risk_requests
+from cohortline.sources.requests import REQUEST, distinct_requests, parse_curve_requests, parse_risk_requests
 from cohortline.sources.sinks import write_csv, write_json_lines, write_parquet
 from cohortline.sources.tables import read_extract, read_optional, read_table
 
@@ -77,13 +77,13 @@ def sink_json(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def scan_risk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct necrosis or death risk request, validated into typed columns."""
     log = read_table(spark, data_dir, "risk_requests").select(REQUEST, "model_name", "payload")
-    return parse_risk_requests(log.dropDuplicates([REQUEST]))
+    return parse_risk_requests(distinct_requests(log))
 
 
 def scan_curve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct curve request, validated into typed columns with the defaults applied."""
     log = read_table(spark, data_dir, "curve_requests").select(REQUEST, "payload")
-    return parse_curve_requests(log.dropDuplicates([REQUEST])).selectExpr(
+    return parse_curve_requests(distinct_requests(log)).selectExpr(
         "* EXCEPT (plans)", "array_size(plans) AS n_plans"
     )
 

@@ -14,7 +14,7 @@ from cohortline.plans.etl import ExtractPaths
 from cohortline.presets import DEATH_MODELS, LINE, NECROSIS_MODELS, PATIENT, SESSION, SURVIVAL_MODEL
 from cohortline.queries import inputs
 from cohortline.session import new_folder
-from cohortline.sources.requests import REQUEST
+from cohortline.sources.requests import REQUEST, distinct_requests
 from cohortline.sources.sinks import write_json_lines
 from cohortline.sources.tables import read_optional, read_table, report_table
 
@@ -38,7 +38,7 @@ def _survival_model_or_empty(spark: SparkSession, data_dir: str) -> LinearModel:
 def score_fixed_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each distinct logged request with a necrosis or death probability, or with why there is none."""
     log = read_table(spark, data_dir, "risk_requests").select(REQUEST, "model_name", "payload")
-    return scoring.answer_risk_requests(log.dropDuplicates([REQUEST]), inputs.models(spark, data_dir))
+    return scoring.answer_risk_requests(distinct_requests(log), inputs.models(spark, data_dir))
 
 
 def score_patient_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ WITH counted AS (
 ), first_day AS (
     SELECT patient_identifier,
            coalesce(sum(total_vol_all_targets), 0) AS total_vol_all_targets_sum,
-           avg(COLUMNS(['margin_dose', 'v12_cc', 'beam_on_time_min'])) AS "\0_mean",
-           max(COLUMNS(['total_vol_all_targets', 'margin_dose', 'v12_cc', 'beam_on_time_min'])) AS "\0_max"
+           max(total_vol_all_targets) AS total_vol_all_targets_max,
+           avg(margin_dose) AS margin_dose_mean, max(margin_dose) AS margin_dose_max,
+           avg(v12_cc) AS v12_cc_mean, max(v12_cc) AS v12_cc_max,
+           avg(beam_on_time_min) AS beam_on_time_min_mean, max(beam_on_time_min) AS beam_on_time_min_max
     FROM project_rename
     WHERE days_after_initial_gk <= 0
     GROUP BY patient_identifier

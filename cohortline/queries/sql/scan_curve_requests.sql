@@ -16,5 +16,5 @@ WITH accepted AS (
             THEN kind = 'NULL' OR number IS NOT NULL
         ELSE true END)
 )
-SELECT *, patient_id IS NOT NULL AS valid
+SELECT request_id, patient_id IS NOT NULL AS valid, * EXCLUDE (request_id)
 FROM (SELECT DISTINCT request_id FROM curve_requests) LEFT JOIN accepted USING (request_id)

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.execution import spread_over_cores
 from cohortline.functions.json_values import as_lenient_number, as_text, is_missing
 from cohortline.functions.sql import literal
 from cohortline.presets import (
@@ -24,6 +25,11 @@ REQUEST = "request_id"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
+def distinct_requests(log: DataFrame) -> DataFrame:
+    """Each request of a stored log once, however often it was delivered."""
+    return spread_over_cores(log.dropDuplicates([REQUEST]), REQUEST)
+
+
 def parse_risk_requests(log: DataFrame) -> DataFrame:
     """Replace ``payload`` by ``valid`` and the fields of both kinds of flat request.
 

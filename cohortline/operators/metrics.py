@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.sql import literals
 from cohortline.functions.survival import is_probability
 from cohortline.operators.joins import left_join
-from cohortline.operators.ranking import BUCKET, running_totals, with_cut_buckets, with_range_buckets
+from cohortline.operators.ranking import BUCKET, running_totals, window_keys, with_cut_buckets, with_range_buckets
 from cohortline.presets import CANDIDATE_ROUNDS
 from cohortline.session import new_folder
 from cohortline.sources.sinks import write_parquet
@@ -108,7 +108,7 @@ def best_boosting_rounds(trials: DataFrame, groups: Sequence[str] = (), fewest:
             F.expr("max(auc) AS best_auc"),
         )
     )
-    across_folds = f"percentile(best_rounds, 0.5) OVER (PARTITION BY {', '.join(groups) or '0'})"
+    across_folds = f"percentile(best_rounds, 0.5) OVER (PARTITION BY {window_keys(groups, 'fold')})"
     return best.selectExpr("*", f"greatest(int(floor({across_folds})), {fewest}) AS final_rounds")
 
 

@@ -53,6 +53,14 @@ def with_cut_buckets(rows: DataFrame, value: str, cuts: str, max_cuts: int) -> D
     return bisected.selectExpr(*map(quoted, rows.columns), f"_passed_0 AS {BUCKET}")
 
 
+def window_keys(groups: Sequence[str], any_integer: str) -> str:
+    """What to partition a window over a bounded number of rows per group by.
+
+    Without groups it is an expression that is always 0, since Spark warns of every window that has no keys.
+    """
+    return ", ".join(map(quoted, groups)) or f"pmod({any_integer}, 1)"
+
+
 def running_totals(
     bucketed: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
@@ -60,7 +68,7 @@ def running_totals(
 
     Rows are ordered by their bucket, then by the ``order`` columns.
     """
-    group = ", ".join(map(quoted, groups)) or "0"
+    group = window_keys(groups, BUCKET)
     by_bucket = bucketed.groupBy(*map(quoted, groups), BUCKET).agg(*(F.sum(name).alias(name) for name in amounts))
     earlier = f"PARTITION BY {group} ORDER BY {BUCKET} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = by_bucket.selectExpr(

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.sql import literals
 from cohortline.functions.survival import is_probability
 from cohortline.operators.joins import left_join
 from cohortline.operators.ranking import BUCKET, running_totals, window_keys, with_cut_buckets, with_range_buckets
+from cohortline.operators.sketches import approximate_cuts
 from cohortline.presets import CANDIDATE_ROUNDS
 from cohortline.session import new_folder
 from cohortline.sources.sinks import write_parquet
@@ -136,11 +136,9 @@ def compact_roc(predictions: DataFrame, groups: Sequence[str], max_points: int =
     """
     usable = usable_predictions(predictions).select(*groups, "y", "y_pred")
     n_cuts = (max_points - 2) // 2
-    shares = literals((step + 1) / (n_cuts + 1) for step in range(n_cuts))
-    sketch = F.expr(f"array_distinct(percentile_approx(y_pred, array({shares}), {10 * max_points})) AS cuts")
     # Once written, the thresholds have a known size, by which Spark decides whether to broadcast them.
     folder = new_folder(predictions.sparkSession, "roc-thresholds")
-    thresholds = write_parquet(usable.where("y = 1").groupBy(*groups).agg(sketch), folder)
+    thresholds = write_parquet(approximate_cuts(usable.where("y = 1"), groups, "y_pred", n_cuts), folder)
     bins = (
         with_cut_buckets(left_join(usable, thresholds, groups), "y_pred", "cuts", n_cuts)
         .groupBy(*groups, F.expr(f"2 * {BUCKET} - int(y_pred <=> get(cuts, {BUCKET} - 1)) AS bin"))

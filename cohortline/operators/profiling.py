@@ -12,16 +12,13 @@ from cohortline.presets import MAX_CATEGORIES, HygieneRule, LeakageProfile
 KEPT = "kept"
 DROP_REASONS = ("all_missing", "high_missing", "low_variance_num")
 
-# 2 ** 14 registers give a relative standard error of 0.8%, and next to none for small counts.
-_SKETCH_BITS = 14
-
 
 def _cells(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """One row per row and column. Grouping these keeps the generated code small however wide the table is."""
     return rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (place, value)", "1L AS n_rows")
 
 
-def _per_column(cells: DataFrame, names: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
+def per_column(cells: DataFrame, names: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
     """One row per ``column_name``, with ``n_rows`` and the ``aggregates`` of its cells' ``value``."""
     # An empty cell per column gives every column its row, also in a table without rows.
     every_column = cells.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS place", "0L AS n_rows")
@@ -40,7 +37,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = [f"double({quoted(name)})" if name in numbers else _present(name) for name in columns]
     cells = _cells(rows, values).withColumn("value", F.expr("IF(abs(value) < double('inf'), value, NULL)"))
     constant = f"array({literals(name in numbers for name in columns)})[place] AND min(value) <=> max(value)"
-    return _per_column(cells, columns, ["count(value) AS n_filled", f"{constant} AS constant"])
+    return per_column(cells, columns, ["count(value) AS n_filled", f"{constant} AS constant"])
 
 
 def value_ranges(rows: DataFrame) -> DataFrame:
@@ -51,7 +48,7 @@ def value_ranges(rows: DataFrame) -> DataFrame:
         f"IF(array({literals(measured.values())})[place], {aggregate}(value), NULL) AS {name}_value"
         for name, aggregate in (("min", "min"), ("max", "max"), ("mean", "avg"))
     ]
-    return _per_column(_cells(rows, values), rows.columns, ["count(value) AS n_filled", *ranges])
+    return per_column(_cells(rows, values), rows.columns, ["count(value) AS n_filled", *ranges])
 
 
 def hygiene_verdict(rule: HygieneRule) -> str:
@@ -82,7 +79,7 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
     # Adding zero makes 0.0 and -0.0 the same text.
     texts = [f"string({quoted(name)}{' + 0' if name in numbers else ''})" for name in rows.columns]
     distinct = _cells(rows, texts).where("value IS NOT NULL").distinct()
-    return _per_column(distinct, rows.columns, ["count(value) AS n_distinct"]).drop("n_rows")
+    return per_column(distinct, rows.columns, ["count(value) AS n_distinct"]).drop("n_rows")
 
 
 def column_roles(
@@ -110,33 +107,6 @@ def column_roles(
     return roles.select("profile", "column_name", "n_distinct", "role")
 
 
-def _sketch_columns(rows: DataFrame, name_column: str, sketches: Mapping[str, str]) -> DataFrame:
-    """One row per column from a single aggregate. Sketches are objects, which Spark groups slowly."""
-    structs = [f"struct({literal(name)} AS {name_column}, {fields})" for name, fields in sketches.items()]
-    return rows.selectExpr(f"array({', '.join(structs)}) AS sketches").selectExpr("inline_outer(sketches)")
-
-
-def approximate_profile(rows: DataFrame) -> DataFrame:
-    """Per column: exact row and value counts, and a sketched number of distinct values, in a single pass."""
-    hashes = rows.selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(quoted, rows.columns)))
-    sketches = {
-        name: f"count(*) AS n_rows, count({quoted(name)}) AS n_filled, "
-        f"hll_sketch_estimate(hll_sketch_agg({quoted(name)}, {_SKETCH_BITS})) AS distinct_estimate"
-        for name in rows.columns
-    }
-    return _sketch_columns(hashes, "column_name", sketches)
-
-
-def approximate_medians(rows: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Per column (``feature``): its exact number of values and a sketched median, in a single pass."""
-    sketches = {
-        name: f"count({quoted(name)}) AS n_filled, "
-        f"percentile_approx(double({quoted(name)}), 0.5, {round(1 / rank_error)}) AS median_estimate"
-        for name in rows.columns
-    }
-    return _sketch_columns(rows, "feature", sketches)
-
-
 def audit_link(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """What a left join on ``key`` would do to the left rows, worked out from key counts without running it."""
     sides = left.selectExpr(f"{quoted(key)} AS key", "1L AS n", "0L AS matches").unionByName(

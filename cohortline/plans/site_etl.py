@@ -39,15 +39,16 @@ def located_files(uploads: DataFrame, kind: str) -> DataFrame:
 
 
 def best_join_keys(plan_files: DataFrame, visit_files: DataFrame) -> DataFrame:
-    """Per batch with a plan file, the best ``join_key`` that the headers of its plan and visit files allow."""
+    """Per batch, the best ``join_key`` that the headers of its plan and visit files allow."""
 
     def both(column: str) -> str:
         return f"plan.{column} IS NOT NULL AND visit.{column} IS NOT NULL"
 
     no_measures = " AND ".join(f"visit.{name} IS NULL" for name in UPLOADED_SESSION_MEASURES)
-    headers = plan_files.selectExpr(BATCH, "places AS plan").join(
-        visit_files.selectExpr(BATCH, "places AS visit"), BATCH, "left"
+    files = plan_files.selectExpr(BATCH, "places AS plan").unionByName(
+        visit_files.selectExpr(BATCH, "places AS visit"), allowMissingColumns=True
     )
+    headers = files.groupBy(BATCH).agg(F.max("plan").alias("plan"), F.max("visit").alias("visit"))
     return headers.selectExpr(
         BATCH,
         f"""CASE WHEN {no_measures} THEN 'none'
@@ -72,14 +73,13 @@ def join_by_best_key(plans: DataFrame, visits: DataFrame, join_keys: DataFrame)
             f"IF(join_key = '{SESSION_NO}', {SESSION_NO}, '') AS _session_no",
         )
 
-    # Under 'nearest' a patient's visits compete for one place. Under any other key each visit is a group of its own.
-    candidates = keyed(visits).selectExpr("*", f"IF(join_key = 'nearest', NULL, {RECORD}) AS _group")
-    order = f"IF(join_key = 'nearest', {nearest_order(RECORD)}, struct(0D AS gap, false AS later, {RECORD} AS tie))"
-    columns = {"visit_record_no": RECORD, **{name: name for name in UPLOADED_SESSION_MEASURES}}
-    partners = pick_visit(candidates.where("join_key != 'none'"), [*keys, "_group"], order, columns).drop("_group")
-    return fanout_join(keyed(plans), partners, keys, "visit_record_no", VISIT_SUFFIX).drop(
-        "_id", "_session_no", SESSION_NO
-    )
+    columns = ["visit_record_no", *UPLOADED_SESSION_MEASURES]
+    candidates = keyed(visits).withColumn("visit_record_no", F.col(RECORD))
+    by_session = candidates.where(F.col("join_key").isin(SESSION, SESSION_NO)).select(*keys, *columns)
+    by_day = candidates.where("join_key = 'nearest'")
+    nearest = pick_visit(by_day, keys, nearest_order(RECORD), {name: name for name in columns})
+    joined = fanout_join(keyed(plans), by_session.unionByName(nearest), keys, "visit_record_no", VISIT_SUFFIX)
+    return joined.drop("_id", "_session_no", SESSION_NO)
 
 
 def enriched_upload_plans(uploads: DataFrame) -> DataFrame:

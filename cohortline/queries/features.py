@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortline.execution import concurrently, materialize
 from cohortline.models.linear import require_model
 from cohortline.models.preparation import Design, feature_slots, filled_and_scaled, learn_terms, with_balanced_weights
-from cohortline.operators import categories, columns, profiling
+from cohortline.operators import categories, columns, profiling, sketches
 from cohortline.plans import design
 from cohortline.plans.curated import patient_records
 from cohortline.presets import (
@@ -77,13 +77,13 @@ def column_hygiene(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value counts and estimated distinct counts for every column of the three extracts."""
     extracts = inputs.extracts(spark, data_dir)._asdict()
-    profiles = {f"raw_{kind}": profiling.approximate_profile(rows) for kind, rows in extracts.items()}
+    profiles = {f"raw_{kind}": sketches.approximate_profile(rows) for kind, rows in extracts.items()}
     return columns.stack_named(profiles, "table_name")
 
 
 def approx_cohort_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass estimate of the median of every patient-level plan aggregate."""
-    return profiling.approximate_medians(curation.rollup_by_name(spark, data_dir).drop(PATIENT))
+    return sketches.approximate_medians(curation.rollup_by_name(spark, data_dir).drop(PATIENT))
 
 
 def _prepared_numbers(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:

@@ -1,6 +1,8 @@
 """One local Spark session for all tests, and the folders of sample tables."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from random import Random
 
 import pyarrow as pa
@@ -65,3 +67,16 @@ def empty_data(small_data, tmp_path_factory) -> str:
         source = pq.read_table(table_path(small_data, name))
         pq.write_table(source if name == "model_terms" else source[:0], table_path(str(folder), name))
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Starts a check for the ``name`` of each selected test of a module, since one small query idles most cores."""
+    with ThreadPoolExecutor(4) as pool:
+
+        def start(check: Callable[[str], object]) -> dict[str, Future]:
+            specs = [item.callspec.params for item in request.session.items if item.module is request.module]
+            return {params["name"]: pool.submit(check, params["name"]) for params in specs if "name" in params}
+
+        yield start
+        pool.shutdown(cancel_futures=True)

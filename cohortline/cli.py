@@ -168,7 +168,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("score-risk-requests", _score_risk_requests, ["models", "requests", "output"])
     command("score-curve-requests", _score_curve_requests, ["model", "requests", "patients", "output"], ["plans"])
     command("extracts-to-curves", _extracts_to_curves, [*_EXTRACTS, "output"])
-    command("query", _query, ["data"], ["output"]).add_argument("name", choices=sorted(all_queries()), metavar="name")
+    query = command("query", _query, ["data"], ["output"])
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in all_queries().items())
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

@@ -166,6 +166,7 @@ def _interval_term(design: Design, counts: np.ndarray) -> list[Term]:
     months = reduce(
         Summary.merge, (Summary.repeating(float(month), int(count)) for month, count in zip(design.horizons, counts))
     )
+    # A horizon is never missing, so its fill value does not matter.
     return [_scaled_term(INTERVAL, months._replace(median=months.mean), months.count)]
 
 

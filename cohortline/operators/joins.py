@@ -1,6 +1,11 @@
-"""Joins that stay balanced when one key holds a large share of either table. Null keys match nothing."""
+"""Joins that stay balanced when one key holds a large share of either table. Null keys match nothing.
+
+Where a table's heavy keys are cheap to find, they are salted. Beyond that, every join is shaped so that adaptive
+execution can split any partition of left rows that still turns out oversized.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,20 +13,86 @@ from pyspark.sql import functions as F
 from cohortline.execution import input_bytes, materialize
 from cohortline.functions.sql import quoted
 
-# A right side whose sources are smaller than this cannot overload a task, whatever its keys.
+# A table whose sources are smaller than this cannot overload a task, whatever its keys.
 SALTING_FROM_BYTES = 64 << 20
-ROWS_PER_SLICE = 200_000
+ROWS_PER_SLICE = 25_000
 MAX_SALTED_KEYS = 10_000
 
 
+@dataclass(frozen=True)
+class Salt:
+    """A table's heavy keys, and into how many slices each is cut. Without any, salting changes nothing."""
+
+    keys: Sequence[str]
+    column: str
+    slices: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], column: str = "_slice") -> "Salt":
+        """Count the keys of a large table. Any beyond the ``MAX_SALTED_KEYS`` heaviest holds under 0.01% of it."""
+        if input_bytes(rows) < SALTING_FROM_BYTES:
+            return cls(keys, column)
+        heavy = rows.dropna(subset=list(keys)).groupBy(*keys).count().where(f"count > {ROWS_PER_SLICE}")
+        heaviest = heavy.orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS)
+        slices = materialize(heaviest.selectExpr(*map(quoted, keys), f"ceil(count / {ROWS_PER_SLICE}) AS _slices"))
+        return cls(keys, column, None if slices.isEmpty() else slices)
+
+    @property
+    def join_keys(self) -> list[str]:
+        """What to join a dealt and a copied table on."""
+        return [*self.keys] if self.slices is None else [*self.keys, self.column]
+
+    def deal(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Deal the rows of each heavy key over its slices, numbered from 1; all other rows lie in slice 0."""
+        return self._with_slice(rows, f"nvl(pmod(xxhash64({quoted(row_id)}), _slices) + 1, 0)")
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat the rows of each heavy key in every one of its slices."""
+        return self._with_slice(rows, "explode(nvl(sequence(1L, _slices), array(0L)))")
+
+    def copy_unique(self, rows: DataFrame) -> DataFrame:
+        """``copy`` for one row per key. Spark is shown that it stays so, and then skips a join that nobody reads."""
+        if self.slices is None:
+            return rows
+        values = [F.expr(f"max({quoted(name)}) AS {quoted(name)}") for name in rows.columns if name not in self.keys]
+        return self.copy(rows).groupBy(self.join_keys).agg(*values)
+
+    def _with_slice(self, rows: DataFrame, number: str) -> DataFrame:
+        if self.slices is None:
+            return rows
+        counted = rows.join(F.broadcast(self.slices), list(self.keys), "left")
+        return counted.selectExpr(*map(quoted, rows.columns), f"{number} AS {self.column}")
+
+
 def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], suffix: str = "_right") -> DataFrame:
-    """Every left row with its matches, where a key may be hot on the left. Clashing right columns get ``suffix``."""
+    """Every left row with its matches. Clashing right columns get ``suffix``."""
     added = {name: name + suffix if name in left.columns else name for name in right.columns if name not in keys}
     renamed = [f"{quoted(name)} AS {quoted(new_name)}" for name, new_name in added.items()]
     joined = _splittable_join(left, right.selectExpr(*map(quoted, keys), *renamed), keys, "left")
     return joined.selectExpr(*map(quoted, [*left.columns, *added.values()]))
 
 
+def lookup_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], row_id: str, suffix: str = "_right"
+) -> DataFrame:
+    """``left_join`` to one row per key, with the left side's heavy keys salted by its ``row_id``."""
+    salt = Salt.of(left, keys)
+    return left_join(salt.deal(left, row_id), salt.copy_unique(right), salt.join_keys, suffix).drop(salt.column)
+
+
+def fanout_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], row_id: str, suffix: str = "_right"
+) -> DataFrame:
+    """``left_join`` with the right side's heavy keys, which Spark cannot split by itself, salted by its ``row_id``."""
+    salt = Salt.of(right, keys, "_right_slice")
+    if salt.slices is None:
+        return left_join(left, right, keys, suffix)
+    dealt = salt.deal(right, row_id).withColumn("_matched", F.lit(True))
+    joined = left_join(salt.copy(left), dealt, salt.join_keys, suffix)
+    # A heavy key always has a match somewhere, so a copy that met an empty slice is not an unmatched row.
+    return joined.where(f"_matched OR {salt.column} = 0").drop(salt.column, "_matched")
+
+
 def semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The left rows that have a match, where a key may be hot on either side."""
     wanted = right.selectExpr(*map(quoted, keys)).distinct()
@@ -37,38 +108,3 @@ def _splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     """
     keyless = f"{' OR '.join(f'{quoted(key)} IS NULL' for key in keys)} AS _keyless"
     return left.selectExpr("*", keyless).join(right.selectExpr("*", keyless), [*keys, "_keyless"], how)
-
-
-def fanout_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    row_id: str,
-    suffix: str = "_right",
-    salting_from_bytes: int = SALTING_FROM_BYTES,
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """Like ``left_join``, where a key may also be hot on the right, which Spark cannot split in an outer join.
-
-    The right rows of each heavy key are dealt into slices by their ``row_id``, and the key's left rows are sent to
-    every slice. Keys beyond the ``MAX_SALTED_KEYS`` heaviest each hold under 0.01% of the rows and join unsalted.
-    """
-    if input_bytes(right) < salting_from_bytes:
-        return left_join(left, right, keys, suffix)
-    keys = list(keys)
-    matchable = right.dropna(subset=keys)
-    heavy = matchable.groupBy(keys).count().where(f"count > {rows_per_slice}").orderBy(F.desc("count"), *keys)
-    slices = materialize(
-        heavy.limit(MAX_SALTED_KEYS).selectExpr(*map(quoted, keys), f"ceil(count / {rows_per_slice}) AS _slices")
-    )
-    if slices.isEmpty():
-        return left_join(left, right, keys, suffix)
-    dealt = matchable.join(F.broadcast(slices), keys, "left").selectExpr(
-        "* EXCEPT (_slices)", f"pmod(xxhash64({quoted(row_id)}), nvl(_slices, 1)) AS _slice", "true AS _matched"
-    )
-    copied = left.join(F.broadcast(slices), keys, "left").selectExpr(
-        *map(quoted, left.columns), "_slices", "explode(sequence(0L, nvl(_slices, 1) - 1)) AS _slice"
-    )
-    # A heavy key always has a match somewhere, so a copy that met an empty slice is not an unmatched row.
-    joined = left_join(copied, dealt, [*keys, "_slice"], suffix).where("_matched OR _slices IS NULL")
-    return joined.drop("_slices", "_slice", "_matched")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from cohortline.operators.columns import project, require_columns
-from cohortline.operators.joins import fanout_join, left_join
+from cohortline.operators.joins import Salt, fanout_join, left_join, lookup_join
 from cohortline.operators.labels import with_censored_labels, with_uncensored_labels
 from cohortline.operators.subjects import first_row_per_key
 from cohortline.operators.visits import baseline_scores, nearest_order, necrosis_labels, pick_visit
@@ -67,7 +67,7 @@ def patient_records(individual: DataFrame, keep: Sequence[str] = (LINE,)) -> Dat
 
 def patient_table(individual: DataFrame, events: DataFrame) -> DataFrame:
     """``patient_records`` with the performance score as of treatment day."""
-    return left_join(patient_records(individual), baseline_scores(events), [PATIENT])
+    return lookup_join(patient_records(individual), baseline_scores(events), [PATIENT], LINE)
 
 
 def visit_measures(timeseries: DataFrame, measures: Mapping[str, Sequence[str]] = SESSION_MEASURES) -> DataFrame:
@@ -94,7 +94,7 @@ def with_session_measures(plans: DataFrame, visits: DataFrame) -> DataFrame:
             return _join_all_matches(plans, visits.select(LINE, *keys, *measures), keys)
     if PATIENT in shared and VISIT_DAY in visits.columns:
         nearest = pick_visit(visits, [PATIENT], nearest_order(), {name: name for name in measures})
-        return left_join(plans, nearest, [PATIENT], VISIT_SUFFIX)
+        return lookup_join(plans, nearest, [PATIENT], LINE, VISIT_SUFFIX)
     return plans
 
 
@@ -102,9 +102,10 @@ def with_patient_labels(
     plans: DataFrame, events: DataFrame, patients: DataFrame, scope: Sequence[str] = (), line: str = LINE
 ) -> DataFrame:
     """Add the patient's necrosis labels, then the death labels and baseline score of each of their records."""
-    keys = [*scope, PATIENT]
-    with_necrosis = left_join(plans, necrosis_labels(events, scope), keys)
-    return _join_all_matches(with_necrosis, patients.select(line, *keys, *DEATH_LABELS, BASELINE_KPS), keys, line)
+    salt = Salt.of(plans, [*scope, PATIENT])
+    labelled = left_join(salt.deal(plans, line), salt.copy_unique(necrosis_labels(events, scope)), salt.join_keys)
+    records = salt.copy(patients.select(line, *salt.keys, *DEATH_LABELS, BASELINE_KPS))
+    return _join_all_matches(labelled, records, salt.join_keys, line).drop(salt.column)
 
 
 def plan_table(gkdetails: DataFrame, timeseries: DataFrame, events: DataFrame, patients: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """From raw extracts to every patient's survival curve, in one run that can be resumed."""
 
-import hashlib
 import json
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from cohortline.plans.etl import PATIENTS, PLANS, ExtractPaths, run_wide_etl
 from cohortline.plans.scoring import read_curves, write_cohort_curves
 from cohortline.plans.survival_training import train_survival_model
 from cohortline.presets import PATIENT
-from cohortline.sources.filesystem import matching, read_document, write_document
+from cohortline.sources.filesystem import read_document, write_document
 from cohortline.sources.tables import read_table
 
 PROGRESS_FILE = "progress.json"
@@ -46,13 +46,14 @@ def run_extracts_to_curves(spark: SparkSession, paths: ExtractPaths, output_dir:
     return read_curves(spark, output_dir, dict(read_table(spark, curated_dir, PATIENTS).dtypes)[PATIENT])
 
 
-def _fingerprint(spark: SparkSession, paths: ExtractPaths) -> str:
-    """Changes whenever a file of an extract is added, removed or rewritten."""
-    listing = [matching(spark, pattern) for path in paths for pattern in (path, f"{path}/*")]
-    return hashlib.sha256(json.dumps(listing).encode()).hexdigest()
+def _fingerprint(spark: SparkSession, paths: ExtractPaths) -> dict[str, Any]:
+    """Changes whenever a file of an extract is added, removed or rewritten. No file's content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    (digest,) = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    return {**paths._asdict(), "digest": digest}
 
 
-def _earlier_progress(spark: SparkSession, path: str) -> dict:
+def _earlier_progress(spark: SparkSession, path: str) -> dict[str, Any]:
     try:
         return read_document(spark, path)
     except (FileNotFoundError, json.JSONDecodeError):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.operators import labels, rollups, subjects
 from cohortline.operators.columns import stack_named
-from cohortline.operators.joins import left_join
+from cohortline.operators.joins import lookup_join
 from cohortline.operators.profiling import audit_link
 from cohortline.operators.visits import baseline_order, nearest_order, necrosis_labels, pick_visit
 from cohortline.plans import curated, etl, site_etl
@@ -137,7 +137,7 @@ def join_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = {name: name for name in ("num_gk_targets", "margin_dose_largest", "largest_target_volume_cc")}
     visits = curated.visit_measures(inputs.timeseries(spark, data_dir))
     chosen = pick_visit(visits, [PATIENT], nearest_order(), {**_CHOSEN_VISIT, **measures})
-    return left_join(inputs.gkdetails(spark, data_dir).select(LINE, PATIENT), chosen, [PATIENT])
+    return lookup_join(inputs.gkdetails(spark, data_dir).select(LINE, PATIENT), chosen, [PATIENT], LINE)
 
 
 def join_best_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from cohortline.execution import materialize
 from cohortline.operators import metrics
 from cohortline.operators.columns import labelled_rows
 from cohortline.operators.folds import group_stratified_folds, grouped_folds, stratified_folds
-from cohortline.operators.joins import left_join
+from cohortline.operators.joins import lookup_join
 from cohortline.operators.visits import necrosis_labels
 from cohortline.plans import evaluation
 from cohortline.plans.curated import wide_tables
@@ -36,7 +36,7 @@ def folds_group_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     plans = inputs.gkdetails(spark, data_dir).select(LINE, PATIENT)
     labels = necrosis_labels(inputs.events(spark, data_dir)).select(PATIENT, "label_rn_180d")
     folds = group_stratified_folds(
-        materialize(labelled_rows(left_join(plans, labels, [PATIENT]), "label_rn_180d")), [LINE]
+        materialize(labelled_rows(lookup_join(plans, labels, [PATIENT], LINE), "label_rn_180d")), [LINE]
     )
     facts = {"cv_kind": folds.kind, "leak_warning": folds.leak_warning, "n_folds": folds.count}
     return folds.rows.select(

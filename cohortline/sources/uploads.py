@@ -4,7 +4,6 @@ Every file has its own encoding and header, so both are worked out per row, and
 files are still one Spark plan. All of it works on streams too.
 """
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from cohortline.execution import spread_over_cores
 from cohortline.functions import csv_text, headers
 from cohortline.functions.cleaning import clean_number, null_if_missing
 from cohortline.functions.sql import literal, literals
-from cohortline.presets import ALIASES_BY_KIND, STANDARD_VERBATIM
+from cohortline.presets import ALIASES_BY_KIND, PATIENT_ALIASES, STANDARD_VERBATIM
 
 Aliases = Mapping[str, Sequence[str]]
 
@@ -134,12 +133,8 @@ def fuzzy_mapping(files: DataFrame) -> DataFrame:
 
 def _match_by_kind(files: DataFrame, normal_form: Callable[[str], str], fuzzy: bool) -> DataFrame:
     """Add the header's normalised ``names``, and ``matches``: one entry per alias list of the file's kind."""
-    by_kind = {
-        kind: [{"canonical": canonical, "aliases": aliases} for canonical, aliases in lists.items()]
-        for kind, lists in ALIASES_BY_KIND.items()
-    }
-    schema = "MAP<STRING, ARRAY<STRUCT<canonical: STRING, aliases: ARRAY<STRING>>>>"
-    alias_lists = f"from_json({literal(json.dumps(by_kind))}, '{schema}')[extract_kind]"
+    by_kind = " ".join(f"WHEN {literal(kind)} THEN {_as_array(lists)}" for kind, lists in ALIASES_BY_KIND.items())
+    alias_lists = f"CASE extract_kind {by_kind} ELSE {_as_array(PATIENT_ALIASES)} END"
     fields = ["_list.canonical AS canonical", f"{headers.place_of_alias('names', '_list.aliases')} AS exact"]
     if fuzzy:
         fields.append(f"{headers.place_of_fragment('names', '_list.aliases')} AS partial")
@@ -150,6 +145,11 @@ def _match_by_kind(files: DataFrame, normal_form: Callable[[str], str], fuzzy: b
     )
 
 
+def _as_array(lists: Aliases) -> str:
+    entries = (f"struct({literal(name)} AS canonical, array({literals(lists[name])}) AS aliases)" for name in lists)
+    return f"array({', '.join(entries)})"
+
+
 def _each_match(matched: DataFrame, keep: Sequence[str]) -> DataFrame:
     # For the plain generator Spark would add a filter on the list's size, and match every header again inside it.
     return matched.selectExpr(*keep, "inline_outer(matches)").where("canonical IS NOT NULL")

@@ -2,8 +2,10 @@
 
 import pytest
 
-from cohortline.operators.joins import fanout_join, left_join, semi_join
-from tests.helpers import executed_plan, rows_of, settings, table
+from cohortline.operators import joins
+from cohortline.operators.joins import Salt, fanout_join, left_join, semi_join
+from cohortline.queries import curation
+from tests.helpers import assert_matches_statement, executed_plan, physical_plan, rows_of, settings, table
 
 # Makes a few megabytes behave like a large table: nothing is broadcast, and small partitions count as skewed.
 AS_IF_LARGE = {
@@ -34,12 +36,37 @@ def test_a_hot_left_key_is_split_even_between_two_aggregates(spark, hot_key):
         assert "skew=true" in executed_plan(joined.groupBy("patient").max("dose", "count"))
 
 
-def test_salting_a_hot_right_key_changes_no_row(spark):
+@pytest.fixture
+def salting(monkeypatch):
+    """Makes every table large enough to salt, and a key with three rows heavy."""
+    monkeypatch.setattr(joins, "SALTING_FROM_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 2)
+
+
+def test_a_heavy_key_is_dealt_over_many_slices(spark, salting):
+    visits = spark.range(300).selectExpr("id AS line", "IF(id % 3 = 0, -1, id) AS session")
+    salt = Salt.of(visits, ["session"])
+    assert max(size for *_, size in salt.deal(visits, "line").groupBy(salt.join_keys).count().collect()) < 10
+
+
+def test_salting_a_hot_right_key_changes_no_row(spark, salting):
     visits = spark.range(300).selectExpr(
         "id AS line", "CASE WHEN id % 3 = 0 THEN 7 WHEN id > 9 THEN id % 80 END AS session"
     )
     plans = table(spark, "plan INT, session BIGINT", [(1, 7), (2, 7), (3, 8), (4, None), (5, 999)])
-    salted = fanout_join(plans, visits, ["session"], "line", salting_from_bytes=0, rows_per_slice=1)
+    salted = fanout_join(plans, visits, ["session"], "line")
     assert "_slice" in executed_plan(salted)
     assert salted.columns == ["plan", "session", "line"]
     assert rows_of(salted) == rows_of(plans.join(visits, "session", "left"), *salted.columns)
+
+
+@pytest.mark.parametrize("name", ["build_plans", "join_nearest", "join_fanout"])
+def test_salted_tables_still_match_their_statements(spark, awkward_data, salting, name):
+    result = getattr(curation, name)(spark, awkward_data)
+    assert "_slice" in physical_plan(result)
+    assert_matches_statement(result, name, awkward_data)
+
+
+def test_a_rollup_of_the_salted_plan_table_never_reads_the_labels(spark, awkward_data, salting):
+    plan = physical_plan(curation.rollup_by_list(spark, awkward_data))
+    assert "_slice" in plan and "ctcae_cns_necrosis" not in plan and "time_from_gk_days" not in plan

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cohortline.presets import ALIASES_BY_KIND
+from cohortline.presets import ALIASES_BY_KIND, PATIENT_ALIASES
 from cohortline.queries import curation, ingest, live
 from tests.brute_force import clean, read_csv_bytes
 from tests.helpers import assert_same_rows, rows_of
@@ -33,6 +33,7 @@ ODD_BATCHES = [
         "timeseries": b"gk_id,kps\n1,90",
         "gkdetails": b'gk_id,remarks\n1,"' + b'long "" ,\n' * 12_000 + b'"\n2,"open, end',
     },
+    {"imaging": b"mrn,kps\n1,90"},
 ]
 
 
@@ -48,7 +49,7 @@ class Upload(NamedTuple):
         names = [cell.strip().lower() for cell in self.header]
         return {
             canonical: names.index(next(alias for alias in aliases if alias in names))
-            for canonical, aliases in ALIASES_BY_KIND[self.kind].items()
+            for canonical, aliases in ALIASES_BY_KIND.get(self.kind, PATIENT_ALIASES).items()
             if set(aliases) & set(names)
         }
 
@@ -131,7 +132,7 @@ def test_fuzzy_matches(spark, folder, uploads):
     expected = []
     for file in (file for file in uploads if file.header):
         names = list(enumerate(("_".join(cell.lower().split()) for cell in file.header), 1))
-        for canonical, aliases in ALIASES_BY_KIND[file.kind].items():
+        for canonical, aliases in ALIASES_BY_KIND.get(file.kind, PATIENT_ALIASES).items():
             exact = [("exact", *entry) for alias in aliases for entry in names if alias == entry[1]]
             partial = [("substring", *entry) for alias in aliases for entry in names if alias in entry[1]]
             expected.append((file.file_id, canonical, *[*exact, *partial, ("none", None, None)][0]))

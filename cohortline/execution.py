@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.session import shared_folder
+from cohortline.sources.filesystem import folder_bytes
 
 _BYTES_THAT_OCCUPY_A_CORE = 16 << 20
 
@@ -19,6 +20,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def rebalanced(rows: DataFrame) -> DataFrame:
+    """Even out the partitions of a table that will be read many times, where a hot key would hold up every pass."""
+    spark = rows.sparkSession
+    # The REBALANCE hint would not do: adaptive execution reads its shuffle locally, which keeps the skew.
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep ``rows`` on the executors for the length of a block."""
@@ -30,9 +43,16 @@ def cached(rows: DataFrame) -> Iterator[None]:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the sources that ``rows`` reads, from Spark's own statistics. Runs no job."""
+    """The size of the files and checkpoints that ``rows`` reads. Runs no job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+    return sum(_source_bytes(rows.sparkSession, sources.apply(place)) for place in range(sources.size()))
+
+
+def _source_bytes(spark: SparkSession, source: Any) -> int:
+    # For a checkpoint, Spark's statistics are only the estimate of the plan that made it, which joins inflate.
+    if source.nodeName() == "LogicalRDD" and source.rdd().getCheckpointFile().isDefined():
+        return folder_bytes(spark, source.rdd().getCheckpointFile().get())
+    return int(source.stats().sizeInBytes())
 
 
 def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:

@@ -146,7 +146,7 @@ def load_models(spark: SparkSession, path: str) -> dict[str, LinearModel]:
     """The models of a term table or, for a folder of logistic model folders, each under its folder's name."""
     if is_parquet(path):
         return deployed_models(spark.read.parquet(path))
-    folders = [entry.path.rpartition("/")[0] for entry in matching(spark, f"{path}/*/{MODEL_FILE}")]
+    folders = [file.rpartition("/")[0] for file in matching(spark, f"{path}/*/{MODEL_FILE}")]
     return {folder.rpartition("/")[2]: LinearModel.load(spark, folder) for folder in folders}
 
 

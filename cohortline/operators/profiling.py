@@ -13,20 +13,28 @@ KEPT = "kept"
 DROP_REASONS = ("all_missing", "high_missing", "low_variance_num")
 
 
-def _cells(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-    """One row per row and column. Grouping these keeps the generated code small however wide the table is."""
-    return rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (place, value)", "1L AS n_rows")
+def cells_of(arrays: DataFrame, n_columns: int) -> DataFrame:
+    """From rows with an array of ``entries`` that stand for ``n_rows`` rows each: one row per ``place`` and ``value``.
+
+    Grouping cells keeps the generated code small however wide the table is. A blank row that stands for nothing
+    gives every column a cell, also in a table without rows.
+    """
+    blank = arrays.sparkSession.range(0, 1, 1, 1).selectExpr(
+        f"array_repeat(NULL, {n_columns}) AS entries", "0L AS n_rows"
+    )
+    return arrays.unionByName(blank).selectExpr("posexplode_outer(entries) AS (place, value)", "n_rows")
 
 
 def per_column(cells: DataFrame, names: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
     """One row per ``column_name``, with ``n_rows`` and the ``aggregates`` of its cells' ``value``."""
-    # An empty cell per column gives every column its row, also in a table without rows.
-    every_column = cells.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS place", "0L AS n_rows")
-    grouped = cells.unionByName(every_column, allowMissingColumns=True).groupBy("place")
-    summaries = grouped.agg(F.expr("sum(n_rows) AS n_rows"), *map(F.expr, aggregates))
+    summaries = cells.groupBy("place").agg(F.expr("sum(n_rows) AS n_rows"), *map(F.expr, aggregates))
     return summaries.selectExpr(f"array({literals(names)})[place] AS column_name", "* EXCEPT (place)")
 
 
+def _cells(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    return cells_of(rows.selectExpr(f"array({', '.join(values)}) AS entries", "1L AS n_rows"), len(values))
+
+
 def _present(name: str) -> str:
     return f"IF({quoted(name)} IS NULL, NULL, 0D)"
 
@@ -78,7 +86,7 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
     numbers = set(numeric_columns(rows))
     # Adding zero makes 0.0 and -0.0 the same text.
     texts = [f"string({quoted(name)}{' + 0' if name in numbers else ''})" for name in rows.columns]
-    distinct = _cells(rows, texts).where("value IS NOT NULL").distinct()
+    distinct = _cells(rows, texts).distinct()
     return per_column(distinct, rows.columns, ["count(value) AS n_distinct"]).drop("n_rows")
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.execution import shuffle_partitions
 from cohortline.functions.sql import quoted
 
 BUCKET = "_bucket"
@@ -18,8 +19,7 @@ MAX_BUCKETS = 1 << 16
 
 def bucket_count(rows: DataFrame) -> int:
     """Enough buckets to keep all shuffle partitions busy."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(MAX_BUCKETS, BUCKETS_PER_PARTITION * partitions)
+    return min(MAX_BUCKETS, BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
 
 
 def with_range_buckets(rows: DataFrame, column: str, like: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.sql import literals, quoted
-from cohortline.operators.profiling import per_column
+from cohortline.operators.profiling import cells_of, per_column
 
 _LANE = "pmod(spark_partition_id(), 256) AS _lane"
 
@@ -55,8 +55,8 @@ def _sketch_columns(rows: DataFrame, sketch: Callable[[str], str], merge: str) -
         f"struct(count({name}) AS filled, {sketch(name)} AS sketch)" for name in map(quoted, rows.columns)
     )
     lanes = rows.selectExpr("*", _LANE).groupBy("_lane")
-    cells = lanes.agg(F.expr("count(*) AS n_rows"), F.expr(f"array({parts}) AS parts")).selectExpr(
-        "posexplode_outer(parts) AS (place, value)", "n_rows"
+    cells = cells_of(
+        lanes.agg(F.expr("count(*) AS n_rows"), F.expr(f"array({parts}) AS entries")).drop("_lane"), len(rows.columns)
     )
     return per_column(
         cells, rows.columns, ["nvl(sum(value.filled), 0) AS n_filled", f"{merge}(value.sketch) AS sketch"]

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.execution import materialize
+from cohortline.execution import materialize, rebalanced
 from cohortline.functions.labels import at_risk_outcomes, cumulative_outcomes
 from cohortline.functions.sql import literals, quoted
 from cohortline.models.linear import LinearModel
@@ -61,7 +61,7 @@ def train_survival_model(
     """
     spark = patients.sparkSession
     keys = [PATIENT, PLAN_LINE] if by_plan else [PATIENT]
-    records = patient_plan_pairs(patients, plans) if by_plan else patient_features(patients, plans)
+    records = _plan_rows(patients, plans) if by_plan else patient_features(patients, plans)
     candidates = sorted(_candidate_features(records))
     folds = _patient_folds(records, [*keys, *candidates], horizons, n_folds)
     # Every row has the same horizons, so judging the rows is judging the person-period table.
@@ -91,7 +91,7 @@ def reevaluate_survival_model(
     if not model.features:
         raise ValueError("the model has no feature list")
     by_plan = model.details.get("by_plan") and plans is not None
-    records = patient_plan_pairs(patients, plans) if by_plan else patient_features(patients, plans, model.features)
+    records = _plan_rows(patients, plans) if by_plan else patient_features(patients, plans, model.features)
     available = set(feature_columns(records))
     numbers = [name for name in model.features if name in available]
     design = Design(numbers, horizons=model.horizons, sees_interval=INTERVAL in model.features)
@@ -128,6 +128,10 @@ def train_hazard_model(
     return LinearModel.load(patients.sparkSession, model_dir)
 
 
+def _plan_rows(patients: DataFrame, plans: DataFrame) -> DataFrame:
+    return rebalanced(patient_plan_pairs(patients, plans))
+
+
 def _candidate_features(records: DataFrame) -> list[str]:
     """The baseline numbers, and every other number whose name does not betray an outcome."""
     profile = LEAKAGE_PROFILES["survival"]

@@ -1,19 +1,11 @@
 """Small files and listings on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
 import json
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder as listed."""
-
-    path: str
-    size: int
-    modified_at: int
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -25,11 +17,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[Entry]:
-    """The entries that match a glob pattern, in path order."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
     system, location = _locate(spark, pattern)
-    found = system.globStatus(location) or []
-    return sorted(Entry(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in found)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def write_document(spark: SparkSession, path: str, document: dict[str, Any], indent: int | None = 2) -> None:

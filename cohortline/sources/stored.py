@@ -35,7 +35,7 @@ class AppendTable:
     def loads(self) -> list[int]:
         """The numbers of the committed loads, ascending."""
         markers = matching(self.spark, f"{self.path}/{LOAD}=*/{_MARKER}")
-        return sorted(int(re.search(rf"(\d+)/{_MARKER}$", marker.path)[1]) for marker in markers)
+        return sorted(int(re.search(rf"(\d+)/{_MARKER}$", marker)[1]) for marker in markers)
 
     def write(self, rows: DataFrame, load_no: int | None = None) -> None:
         """Store the next load. An already committed ``load_no``, as when a stream replays a batch, is skipped."""

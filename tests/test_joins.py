@@ -1,9 +1,11 @@
 """Joins keep every row, and a key that holds a third of a table does not land in one task."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortline.operators import joins
 from cohortline.operators.joins import Salt, fanout_join, left_join, semi_join
+from cohortline.plans.design import necrosis_table
 from cohortline.queries import curation
 from tests.helpers import assert_matches_statement, executed_plan, physical_plan, rows_of, settings, table
 
@@ -67,6 +69,15 @@ def test_salted_tables_still_match_their_statements(spark, awkward_data, salting
     assert_matches_statement(result, name, awkward_data)
 
 
+def test_a_training_table_is_even_although_one_patient_holds_most_rows(spark):
+    plans = spark.range(0, 30_000, 1, 4).selectExpr(
+        "id AS line_no", "IF(id % 3 = 0, id, -1) AS patient_identifier", "sin(id) AS dose", "int(id % 2) AS label"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = necrosis_table(plans.repartition("patient_identifier")).rows
+    assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) < 30_000 / 6
+
+
 def test_a_rollup_of_the_salted_plan_table_never_reads_the_labels(spark, awkward_data, salting):
     plan = physical_plan(curation.rollup_by_list(spark, awkward_data))
     assert "_slice" in plan and "ctcae_cns_necrosis" not in plan and "time_from_gk_days" not in plan

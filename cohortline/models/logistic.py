@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.models.linear import FEATURE_LIMIT, INTERCEPT, LinearModel, Term
-from cohortline.models.preparation import Design, balanced_weights, prepare
+from cohortline.models.preparation import Design, TooFewClasses, balanced_weights, prepare
 from cohortline.operators.batches import aggregate_batches, as_lists, as_matrix, double_array, ship_with_tasks, sigmoid
 from cohortline.presets import HORIZONS
 
@@ -98,7 +98,7 @@ def fit_logistic_models(
     """
     terms, sizes = zip(*prepare(rows, design, n_folds))
     if not sizes[-1].all():
-        raise ValueError("the label has fewer than two classes")
+        raise TooFewClasses("the label has fewer than two classes")
     weights = balanced_weights(np.array(sizes)) if balanced else np.ones((len(sizes), 2))
     searches = [
         _Search(index, _Inputs.of(own, design.horizons), weights[index], np.zeros(len(own) + 1))

@@ -26,6 +26,10 @@ from cohortline.operators.summaries import Summary, summarize_columns
 from cohortline.presets import INTERVAL, MAX_CATEGORIES
 
 
+class TooFewClasses(ValueError):
+    """No model can be fitted, because the label does not take both values."""
+
+
 @dataclass(frozen=True)
 class Design:
     """The columns that a model learns from.

@@ -98,3 +98,30 @@ def held_out_probabilities(
                 rows[~held_out], rows[held_out], numbers, categories, label
             )
     return probabilities
+
+
+def boosted_probabilities(
+    matrix: np.ndarray, labels: np.ndarray, rounds: int, seed: int, row_sample: float = 0.9
+) -> np.ndarray:
+    """Friedman's gradient boosting, tree after tree, with 32 bins and the library's default settings."""
+    random, signs, margins = np.random.default_rng(seed), 2.0 * labels - 1, np.zeros(len(labels))
+    below = matrix[:, :, None] <= np.quantile(matrix, np.arange(1, 32) / 32, axis=0).T
+
+    def grow(rows: np.ndarray, depth: int) -> None:
+        drawn = rows[sampled[rows]]
+        features = random.permutation(matrix.shape[1])[: math.ceil(0.8 * matrix.shape[1])]
+        sides = below[drawn][:, features].reshape(len(drawn), -1)
+        n_left, left_sum = sides.sum(axis=0), (targets[drawn] - targets[drawn].mean()) @ sides
+        gains = (np.minimum(n_left, len(drawn) - n_left) >= 8) * left_sum**2 / (n_left * (len(drawn) - n_left) + 1e-9)
+        if depth == 4 or gains.max() <= 0:
+            margins[rows] += rate * targets[drawn].mean()
+            return
+        goes_left = below[rows][:, features].reshape(len(rows), -1)[:, gains.argmax()]
+        grow(rows[goes_left], depth + 1)
+        grow(rows[~goes_left], depth + 1)
+
+    for number in range(rounds):
+        rate, targets = (0.03, 4 * signs / (1 + np.exp(2 * signs * margins))) if number else (1.0, signs)
+        sampled = random.random(len(labels)) < row_sample
+        grow(np.arange(len(labels)), 0)
+    return 0.5 + 0.5 * np.tanh(margins)

@@ -9,6 +9,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = literal(rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+")
 _CELL_AFTER_COMMA = literal(rf",({_CELL})")
+_OPEN_LINE = literal(rf'\A\uFEFF?+(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z')
 _QUOTED_CELL = literal(rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*+)')
 
 
@@ -23,6 +24,11 @@ def decoded(content: str) -> str:
     return f"IF({is_utf8(content)}, string({without_mark}), decode({content}, 'ISO-8859-1'))"
 
 
+def ends_in_quotes(line: str) -> str:
+    """Whether a line that starts a record ends inside a quoted cell."""
+    return f"""(contains({line}, '"') AND {line} RLIKE {_OPEN_LINE})"""
+
+
 def records(text: str) -> str:
     """An array of the document's records, header first. Quoted cells may span lines; empty lines are skipped."""
     return f"regexp_extract_all({text}, {_RECORD}, 0)"

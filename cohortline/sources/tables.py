@@ -1,12 +1,7 @@
 """Reading extracts and stored tables."""
 
-import csv
-import io
-import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortline.functions.cleaning import null_if_missing
+from cohortline.execution import materialize
+from cohortline.operators.ranking import window_keys
 from cohortline.presets import LINE
-from cohortline.sources.filesystem import exists, read_bytes
+from cohortline.sources.csv_files import read_csv
+from cohortline.sources.filesystem import exists
 
 # Tables that the system itself writes have fixed schemas. The three extracts vary by hospital and bring their own.
 SCHEMAS = {
@@ -39,10 +36,7 @@ SCHEMAS = {
     ),
 }
 
-_MAX_HEADER_BYTES = 1 << 18
-
-# Characters that Spark would expand as a pattern if they stood unescaped in a path.
-_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_PLACE = "_metadata.file_path AS _file", "_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _row"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -71,11 +65,14 @@ def read_extract(spark: SparkSession, path: str, types: Mapping[str, str] | None
     """An extract as Parquet if its path ends in ``.parquet``, and as headed CSV otherwise.
 
     CSV cells are text, unless ``types`` gives their column a type. Ties between records are always broken by
-    ``line_no``, so an extract without that column gets one that rises through each file.
+    ``line_no``, so an extract without that column gets one that counts the records of its files in path order.
     """
-    rows = spark.read.parquet(path) if is_parquet(path) else read_csv(spark, path)
-    if LINE not in rows.columns:
-        rows = rows.select(F.monotonically_increasing_id().alias(LINE), "*")
+    if is_parquet(path):
+        rows = spark.read.parquet(path)
+        rows = rows if LINE in rows.columns else _with_line_numbers(rows.selectExpr("*", *_PLACE))
+    else:
+        rows = read_csv(spark, path, _PLACE)
+        rows = rows.drop(*rows.columns[-len(_PLACE) :]) if LINE in rows.columns else _with_line_numbers(rows)
     found = dict(rows.dtypes)
     wanted = {LINE: "bigint", **(types or {})}
     casts = {name: F.col(name).cast(kind) for name, kind in wanted.items() if found.get(name, kind) != kind}
@@ -87,29 +84,16 @@ def read_optional(spark: SparkSession, path: str | None) -> DataFrame | None:
     return read_extract(spark, path) if path and exists(spark, path) else None
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """A headed CSV file, or a folder of files with the same header, as text columns with missing tokens as null.
+def _with_line_numbers(located: DataFrame) -> DataFrame:
+    """Replace the ``_PLACE`` columns by the number of each record, from 0, in the order of paths and positions.
 
-    Each file is read as UTF-8 if all of it is valid, and wholly as Latin-1 otherwise. Headers are kept as written,
-    repeats included. Where no cell holds a line break, ``multiline=False`` lets Spark split large files among tasks.
+    Within a split of a file, Spark's row ids rise by one. The rows are stored, so that these ids stay as they are.
     """
-    lines = spark.read.text(path)
-    damaged = lines.where("NOT is_valid_utf8(value)").select(F.input_file_name()).distinct()
-    latin1_files = {row[0] for row in damaged.collect()}
-    encodings = {unquote(uri): "ISO-8859-1" if uri in latin1_files else "UTF-8" for uri in sorted(lines.inputFiles())}
-    header = next(filter(None, (_header(spark, file, encoding) for file, encoding in encodings.items())), None)
-    if header is None:
-        return lines.limit(0).select()
-    places = [f"_c{place}" for place in range(len(header))]
-    options = {"schema": ", ".join(f"{place} STRING" for place in places), "header": True, "escape": '"'}
-    parts = []
-    for encoding in sorted(set(encodings.values())):
-        files = [_PATTERN_CHARACTER.sub(r"\\\g<0>", file) for file in encodings if encodings[file] == encoding]
-        parts.append(spark.read.csv(files, encoding=encoding, multiLine=multiline, **options))
-    return reduce(DataFrame.union, parts).selectExpr(*map(null_if_missing, places)).toDF(*header)
-
-
-def _header(spark: SparkSession, file: str, encoding: str) -> list[str] | None:
-    """A file's header as written. Spark's own reading would rename repeated columns and keep a byte order mark."""
-    start = read_bytes(spark, file, _MAX_HEADER_BYTES).decode(encoding, "ignore").removeprefix("\N{BYTE ORDER MARK}")
-    return next(filter(None, csv.reader(io.StringIO(start, newline=""))), None)
+    names = located.columns[: -len(_PLACE)]
+    private = [f"_{place}" for place in range(len(names))]
+    stored = materialize(located.toDF(*private, "file", "split", "row_id"))
+    splits = stored.groupBy("file", "split").agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_rows"))
+    so_far = f"sum(n_rows) OVER (PARTITION BY {window_keys((), 'split')} ORDER BY file, split)"
+    shifts = splits.selectExpr("file", "split", f"{so_far} - n_rows - first_id AS shift")
+    # There is one shift per input split, a list that the scan's own plan holds too.
+    return stored.join(F.broadcast(shifts), ["file", "split"]).selectExpr("row_id + shift", *private).toDF(LINE, *names)

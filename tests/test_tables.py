@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cohortline.session import CHECKPOINT_SETTING, new_folder
+from cohortline.sources.csv_files import read_csv
 from cohortline.sources.sinks import write_csv, write_json_lines
 from cohortline.sources.stored import AppendTable, UpsertTable
-from cohortline.sources.tables import read_csv, read_extract, read_optional
-from tests.helpers import rows_of, table
+from cohortline.sources.tables import read_extract, read_optional
+from tests.helpers import rows_of, settings, table
 
 
 def test_csv_round_trip_keeps_awkward_text_and_long_ids(spark, tmp_path):
@@ -48,6 +49,31 @@ def test_an_extract_without_line_numbers_gets_them_in_file_order(spark, tmp_path
     assert [row[1:] for row in rows_of(found)] == [("c", "1"), ("b", None), ("a", "3")]
 
 
+def test_files_are_aligned_by_header_and_numbered_by_path(spark, tmp_path):
+    (tmp_path / "2020.csv").write_text("patient,age\né,70\n")
+    (tmp_path / "2021.csv").write_bytes(("age,note,patient\n71,ü,é\n" + "1,,x\n" * 50).encode("latin-1"))
+    found = read_extract(spark, str(tmp_path))
+    assert found.columns == ["line_no", "patient", "age", "note"]
+    assert rows_of(found.where("patient = 'é'")) == [(0, "é", "70", None), (1, "é", "71", "ü")]
+
+
+def test_only_a_file_with_line_breaks_in_cells_is_read_by_one_task(spark, tmp_path):
+    records = "".join(f'{number},"a, ""b""",5" nail\r\n' for number in range(2000))
+    (tmp_path / "plain.csv").write_text(f"n,text,size\r\n{records}", newline="")
+    (tmp_path / "broken.csv").write_text(f'n,text,size\r\n{records}2000,5" nail,"two\nlines"\r\n', newline="")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert read_csv(spark, f"{tmp_path}/plain.csv").rdd.getNumPartitions() > 4
+        plain = read_extract(spark, f"{tmp_path}/plain.csv")
+        assert rows_of(plain) == [(number, str(number), 'a, "b"', '5" nail') for number in range(2000)]
+        assert rows_of(read_extract(spark, f"{tmp_path}/broken.csv"))[-1] == (2000, "2000", '5" nail', "two\nlines")
+
+
+def test_a_header_of_any_length_is_read_whole(spark, tmp_path):
+    names = [f"{place}{'x' * 100_000}" for place in range(4)]
+    (tmp_path / "wide.csv").write_text(f"{','.join(names)}\n1,2,3,4\n")
+    assert read_csv(spark, str(tmp_path)).first().asDict() == dict(zip(names, "1234"))
+
+
 def test_an_absent_optional_table_is_none(spark, tmp_path):
     assert read_optional(spark, f"{tmp_path}/plans.parquet") is None
     assert read_optional(spark, None) is None

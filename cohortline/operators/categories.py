@@ -1,12 +1,14 @@
 """One-hot encoding by joins, for vocabularies of any size. Text compares exactly and sorts by code point."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.sql import literal, quoted
-from cohortline.operators.joins import left_join
+from cohortline.execution import materialize
+from cohortline.functions.sql import literal, lookup, quoted
+from cohortline.operators.joins import lookup_join
 from cohortline.operators.ranking import running_totals, with_range_buckets
 
 
@@ -18,7 +20,8 @@ def long_categories(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
 
 def learn_vocabulary(training: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``count`` of each ``category`` of each column among the training rows."""
-    return long_categories(training, columns).where("category IS NOT NULL").groupBy("column_name", "category").count()
+    known = long_categories(training, columns).where("category IS NOT NULL")
+    return materialize(known.groupBy("column_name", "category").count())
 
 
 def fill_categories(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -35,9 +38,22 @@ def fill_categories(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[st
 
 
 def encode_categories(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """``fill_categories`` with ``hot_index``: the place from 0 among the sorted training values; null if unseen."""
+    """``fill_categories`` with ``hot_index``: the place from 0 among the sorted training values; null if unseen.
+
+    The first of ``keep`` identifies a row, and salts the join for the few categories that most rows have.
+    """
     bucketed = with_range_buckets(vocabulary.withColumn("entries", F.lit(1)), "category", like=vocabulary)
     ranked = running_totals(bucketed, ["column_name"], ["category"], ["entries"])
     places = ranked.selectExpr("column_name", "category", "int(running_entries - 1) AS hot_index")
-    encoded = left_join(fill_categories(rows, vocabulary, columns, keep), places, ["column_name", "category"])
+    filled = fill_categories(rows, vocabulary, columns, keep)
+    encoded = lookup_join(filled, places, ["column_name", "category"], keep[0])
     return encoded.select(*keep, "column_name", "category", "hot_index", "width")
+
+
+def hot_indicators(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The ``slot`` and ``feature`` name of every indicator that is 1, with the columns' blocks side by side."""
+    widths = dict(vocabulary.groupBy("column_name").count().collect())
+    first_slots = dict(zip(columns, accumulate((widths.get(name, 0) for name in columns), initial=0)))
+    hot = encode_categories(rows, vocabulary, columns, keep).where("hot_index IS NOT NULL")
+    slot = f"{lookup(first_slots, 'column_name')} + hot_index"
+    return hot.selectExpr(*keep, f"{slot} AS slot", "column_name || '=' || category AS feature")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.execution import input_bytes, materialize
+from cohortline.execution import concurrently, input_bytes, materialize
 from cohortline.functions.sql import quoted
 
 # A table whose sources are smaller than this cannot overload a task, whatever its keys.
@@ -64,11 +64,16 @@ class Salt:
         return counted.selectExpr(*map(quoted, rows.columns), f"{number} AS {self.column}")
 
 
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], suffix: str = "_right") -> DataFrame:
-    """Every left row with its matches. Clashing right columns get ``suffix``."""
+def left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], suffix: str = "_right", row_id: str | None = None
+) -> DataFrame:
+    """Every left row with its matches. Clashing right columns get ``suffix``.
+
+    Left rows with a null key are spread over all partitions by their ``row_id``.
+    """
     added = {name: name + suffix if name in left.columns else name for name in right.columns if name not in keys}
     renamed = [f"{quoted(name)} AS {quoted(new_name)}" for name, new_name in added.items()]
-    joined = _splittable_join(left, right.selectExpr(*map(quoted, keys), *renamed), keys, "left")
+    joined = _splittable_join(left, right.selectExpr(*map(quoted, keys), *renamed), keys, "left", row_id)
     return joined.selectExpr(*map(quoted, [*left.columns, *added.values()]))
 
 
@@ -77,20 +82,33 @@ def lookup_join(
 ) -> DataFrame:
     """``left_join`` to one row per key, with the left side's heavy keys salted by its ``row_id``."""
     salt = Salt.of(left, keys)
-    return left_join(salt.deal(left, row_id), salt.copy_unique(right), salt.join_keys, suffix).drop(salt.column)
+    return left_join(salt.deal(left, row_id), salt.copy_unique(right), salt.join_keys, suffix, row_id).drop(salt.column)
 
 
 def fanout_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], row_id: str, suffix: str = "_right"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    suffix: str = "_right",
+    left_id: str | None = None,
 ) -> DataFrame:
-    """``left_join`` with the right side's heavy keys, which Spark cannot split by itself, salted by its ``row_id``."""
-    salt = Salt.of(right, keys, "_right_slice")
+    """``left_join`` with the right side's heavy keys, which Spark cannot split by itself, salted by its ``row_id``.
+
+    With a ``left_id``, the left side's heavy and null keys are split as well.
+    """
+    salt, left_salt = concurrently(
+        left.sparkSession,
+        lambda: Salt.of(right, keys, "_right_slice"),
+        lambda: Salt.of(left, keys, "_left_slice") if left_id else Salt(keys, "_left_slice"),
+    )
+    left, right = left_salt.deal(left, left_id) if left_id else left, left_salt.copy(right)
     if salt.slices is None:
-        return left_join(left, right, keys, suffix)
+        return left_join(left, right, left_salt.join_keys, suffix, left_id).drop(left_salt.column)
     dealt = salt.deal(right, row_id).withColumn("_matched", F.lit(True))
-    joined = left_join(salt.copy(left), dealt, salt.join_keys, suffix)
+    joined = left_join(salt.copy(left), dealt, [*left_salt.join_keys, salt.column], suffix, left_id)
     # A heavy key always has a match somewhere, so a copy that met an empty slice is not an unmatched row.
-    return joined.where(f"_matched OR {salt.column} = 0").drop(salt.column, "_matched")
+    return joined.where(f"_matched OR {salt.column} = 0").drop(salt.column, left_salt.column, "_matched")
 
 
 def semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,12 +117,17 @@ def semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return _splittable_join(left, wanted, keys, "left_semi").selectExpr(*map(quoted, left.columns))
 
 
-def _splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _splittable_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, row_id: str | None = None
+) -> DataFrame:
     """A join whose oversized partitions adaptive execution is free to split.
 
     It does so only if both sides come straight from a shuffle, and no later step counts on the join's partitioning.
     Neither holds when the right side was just aggregated by the same keys, or the result is aggregated by them
     next. Joining on one more, derived, column gives the join shuffles of its own.
     """
-    keyless = f"{' OR '.join(f'{quoted(key)} IS NULL' for key in keys)} AS _keyless"
-    return left.selectExpr("*", keyless).join(right.selectExpr("*", keyless), [*keys, "_keyless"], how)
+    keyless = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
+    scattered = f"xxhash64({quoted(row_id)})" if row_id else "1L"
+    left = left.selectExpr("*", f"IF({keyless}, {scattered}, 0L) AS _keyless")
+    # On the right it is a zero that the optimizer does not recognise as one, and so keeps as a key.
+    return left.join(right.selectExpr("*", f"xxhash64({quoted(keys[0])}) & 0 AS _keyless"), [*keys, "_keyless"], how)

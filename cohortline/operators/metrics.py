@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.survival import is_probability
-from cohortline.operators.joins import left_join
+from cohortline.operators.joins import lookup_join
 from cohortline.operators.ranking import BUCKET, running_totals, window_keys, with_cut_buckets, with_range_buckets
 from cohortline.operators.sketches import approximate_cuts
 from cohortline.presets import CANDIDATE_ROUNDS
@@ -140,7 +140,7 @@ def compact_roc(predictions: DataFrame, groups: Sequence[str], max_points: int =
     folder = new_folder(predictions.sparkSession, "roc-thresholds")
     thresholds = write_parquet(approximate_cuts(usable.where("y = 1"), groups, "y_pred", n_cuts), folder)
     bins = (
-        with_cut_buckets(left_join(usable, thresholds, groups), "y_pred", "cuts", n_cuts)
+        with_cut_buckets(lookup_join(usable, thresholds, groups, "y_pred"), "y_pred", "cuts", n_cuts)
         .groupBy(*groups, F.expr(f"2 * {BUCKET} - int(y_pred <=> get(cuts, {BUCKET} - 1)) AS bin"))
         .agg(F.expr("count_if(y = 1) AS pos"), F.expr("count_if(y = 0) AS neg"))
     )

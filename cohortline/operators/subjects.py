@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.sql import quoted
-from cohortline.operators.joins import left_join
+from cohortline.operators.joins import lookup_join
 from cohortline.presets import LINE, PATIENT
 
 
@@ -26,13 +26,13 @@ def _row_per_key(rows: DataFrame, keys: Sequence[str], order: str, pick: str) ->
     return rows.groupBy(*keys).agg(*map(F.expr, picks)).selectExpr(*map(quoted, rows.columns))
 
 
-def look_up(lookups: DataFrame, patients: DataFrame) -> DataFrame:
+def look_up(lookups: DataFrame, patients: DataFrame, row_id: str = "lookup_id") -> DataFrame:
     """Add ``found`` and the columns of ``patients``, one row per patient, to lookups with a typed ``patient_id``.
 
     Ids compare as exact text, so '0123', '+123' and '123.0' don't find patient 123.
     """
     by_text = patients.selectExpr(f"string({PATIENT}) AS patient_id", "true AS found", f"* EXCEPT ({PATIENT})")
-    return left_join(lookups, by_text, ["patient_id"]).fillna({"found": False})
+    return lookup_join(lookups, by_text, ["patient_id"], row_id).fillna({"found": False})
 
 
 def list_subjects(patients: DataFrame, limit: int, preferred: str | None = None) -> DataFrame:

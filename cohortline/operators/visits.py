@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.sql import quoted
-from cohortline.operators.joins import left_join
+from cohortline.operators.joins import lookup_join
 from cohortline.presets import BASELINE_KPS, GRADE, LINE, NECROSIS_LABELS, PATIENT, SEVERE_GRADE, VISIT_DAY
 
 
@@ -54,7 +54,7 @@ def necrosis_labels(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     labels = events.dropna(subset=[PATIENT]).groupBy(*scope, PATIENT).agg(*map(F.expr, necrosis_aggregates()))
     dated = events.where(f"{VISIT_DAY} IS NOT NULL")
     if scope:
-        labels = left_join(labels, dated.selectExpr(*scope, "true AS _dated").distinct(), scope)
+        labels = lookup_join(labels, dated.selectExpr(*scope, "true AS _dated").distinct(), scope, PATIENT)
     else:
         labels = labels.withColumn("_dated", dated.exists())
     return labels.selectExpr(

@@ -99,12 +99,18 @@ def with_session_measures(plans: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def with_patient_labels(
-    plans: DataFrame, events: DataFrame, patients: DataFrame, scope: Sequence[str] = (), line: str = LINE
+    plans: DataFrame,
+    events: DataFrame,
+    patients: DataFrame,
+    scope: Sequence[str] = (),
+    line: str = LINE,
+    extras: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the patient's necrosis labels, then the death labels and baseline score of each of their records."""
+    """Add the patient's necrosis labels, then the death labels, baseline score and ``extras`` of each record."""
     salt = Salt.of(plans, [*scope, PATIENT])
-    labelled = left_join(salt.deal(plans, line), salt.copy_unique(necrosis_labels(events, scope)), salt.join_keys)
-    records = salt.copy(patients.select(line, *salt.keys, *DEATH_LABELS, BASELINE_KPS))
+    labels = salt.copy_unique(necrosis_labels(events, scope))
+    labelled = left_join(salt.deal(plans, line), labels, salt.join_keys, row_id=line)
+    records = salt.copy(patients.select(line, *salt.keys, *DEATH_LABELS, BASELINE_KPS, *extras))
     return _join_all_matches(labelled, records, salt.join_keys, line).drop(salt.column)
 
 
@@ -152,4 +158,5 @@ def wide_tables(extracts: Extracts) -> tuple[DataFrame, DataFrame]:
 
 
 def _join_all_matches(left: DataFrame, right: DataFrame, keys: Sequence[str], line: str = LINE) -> DataFrame:
-    return fanout_join(left, right.withColumnRenamed(line, "_line"), keys, "_line", VISIT_SUFFIX).drop("_line")
+    """Join two tables that both have a ``line``, by which the heavy keys of either are salted."""
+    return fanout_join(left, right.withColumnRenamed(line, "_line"), keys, "_line", VISIT_SUFFIX, line).drop("_line")

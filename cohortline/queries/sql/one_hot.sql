@@ -5,6 +5,5 @@ FROM (
         ORDER BY list_position(['sex', 'primary_cancer', 'extracranial_disease_status'], column_name)
     ) - width AS first_slot
     FROM encode_categories
-    WHERE width <= 50
 )
 WHERE hot_index IS NOT NULL

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortline.operators import joins
+from cohortline.operators.categories import encode_categories, learn_vocabulary
 from cohortline.operators.joins import Salt, fanout_join, left_join, semi_join
+from cohortline.operators.subjects import look_up
 from cohortline.plans.design import necrosis_table
 from cohortline.queries import curation
 from tests.helpers import assert_matches_statement, executed_plan, physical_plan, rows_of, settings, table
@@ -62,6 +64,27 @@ def test_salting_a_hot_right_key_changes_no_row(spark, salting):
     assert rows_of(salted) == rows_of(plans.join(visits, "session", "left"), *salted.columns)
 
 
+def test_salting_both_sides_changes_no_row(spark, salting):
+    plans = spark.range(40).selectExpr("id AS plan", "nullif(least(id % 9, 5), 1) AS session")
+    visits = spark.range(30).selectExpr("id AS line", "IF(id < 20, 5, id % 2 * 3) AS session")
+    salted = fanout_join(plans, visits, ["session"], "line", left_id="plan")
+    assert rows_of(salted) == rows_of(plans.join(visits, "session", "left"), *salted.columns)
+
+
+@pytest.mark.parametrize("hot_key", ["'7'", "NULL"])
+def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, salting, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 100)
+    rows = spark.range(12_000).selectExpr("id AS lookup_id", f"IF(id % 3 = 0, {hot_key}, string(id)) AS patient_id")
+    patients = spark.range(12_000).selectExpr("id AS line", "string(id) AS patient_id")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+        for joined in (
+            fanout_join(rows, patients, ["patient_id"], "line", left_id="lookup_id"),
+            look_up(rows, patients.toDF("line", "patient_identifier")),
+            encode_categories(rows, learn_vocabulary(rows, ["patient_id"]), ["patient_id"], ["lookup_id"]),
+        ):
+            assert max(joined.rdd.glom().map(len).collect()) < 12_000 / 7, physical_plan(joined)
+
+
 @pytest.mark.parametrize("name", ["build_plans", "join_nearest", "join_fanout"])
 def test_salted_tables_still_match_their_statements(spark, awkward_data, salting, name):
     result = getattr(curation, name)(spark, awkward_data)

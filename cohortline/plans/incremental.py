@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,17 @@ from cohortline.sources.stored import UpsertTable
 
 AS_OF = "as_of"
 
+# So many keys are still handed to a scan as a list.
+MAX_PUSHED_KEYS = 1000
+
 
 def split_by_export(rows: DataFrame, n_loads: int) -> list[DataFrame]:
     """All rows in up to ``n_loads`` consecutive loads, each with about equally many export times."""
     shares = literals(step / n_loads for step in range(1, n_loads))
     times = rows.selectExpr(f"unix_micros({EXPORTED}) AS time").distinct()
     (cuts,) = times.selectExpr(f"array_distinct(percentile_approx(time, array({shares})))").first()
-    load_no = " + ".join(f"int(unix_micros({EXPORTED}) > {cut})" for cut in cuts or ()) or "0"
-    return [rows.where(f"{load_no} = {place}") for place in range(len(cuts or ()) + 1)]
+    after = ["true", *(f"{EXPORTED} > timestamp_micros({cut})" for cut in cuts or ()), "false"]
+    return [rows.where(f"{begun} AND NOT ({over})") for begun, over in pairwise(after)]
 
 
 def latest_export(extracts: Extracts) -> datetime:
@@ -64,7 +68,7 @@ def initialize_curves(extracts: Extracts, model: LinearModel, table_dir: str, be
 def touched_patients(extracts: Extracts, since: datetime) -> DataFrame:
     """The patients whose curve can depend on a row exported at or after ``since``."""
     individual, timeseries, gkdetails = (extract.where(F.col(EXPORTED) >= since) for extract in extracts)
-    with_new_visit = semi_join(extracts.gkdetails, timeseries, [SESSION])
+    with_new_visit = _with_keys_of(extracts.gkdetails, timeseries, SESSION)
     ids = individual.select(PATIENT).union(gkdetails.select(PATIENT)).union(with_new_visit.select(PATIENT))
     return ids.dropna().distinct()
 
@@ -72,13 +76,23 @@ def touched_patients(extracts: Extracts, since: datetime) -> DataFrame:
 def refresh_curves(extracts: Extracts, model: LinearModel, table_dir: str, since: datetime) -> UpsertTable:
     """Rescore, from all their rows, only the patients that the exports from ``since`` on touch."""
     touched = materialize(touched_patients(extracts, since))
-    individual, gkdetails = (semi_join(rows, touched, [PATIENT]) for rows in (extracts.individual, extracts.gkdetails))
-    theirs = Extracts(individual, semi_join(extracts.timeseries, gkdetails, [SESSION]), gkdetails)
+    individual = _with_keys_of(extracts.individual, touched, PATIENT)
+    gkdetails = materialize(_with_keys_of(extracts.gkdetails, touched, PATIENT))
+    theirs = Extracts(individual, _with_keys_of(extracts.timeseries, gkdetails, SESSION), gkdetails)
     table, curves = _curve_table(theirs, model, table_dir, as_of=since)
     table.write(curves)
     return table
 
 
+def _with_keys_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A semi-join that lets the scan skip files and row groups: by the keys if they are few, else by their range."""
+    keys = wanted.select(key).dropna().distinct()
+    few = [found for (found,) in keys.limit(MAX_PUSHED_KEYS + 1).collect()]
+    if len(few) <= MAX_PUSHED_KEYS:
+        return rows.where(f"{key} IN ({literals(few) or 'NULL'})")
+    return semi_join(rows.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())), keys, [key])
+
+
 def _curve_table(
     extracts: Extracts, model: LinearModel, table_dir: str, as_of: datetime | None
 ) -> tuple[UpsertTable, DataFrame]:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.execution import concurrently
-from cohortline.operators.joins import fanout_join, semi_join
 from cohortline.operators.visits import baseline_order, necrosis_aggregates
 from cohortline.plans.curated import VISIT_SUFFIX, event_table, plan_records, visit_measures
 from cohortline.presets import BASELINE_KPS, EVENT_ALIASES, LINE, PATIENT, SESSION, SESSION_MEASURES, SESSION_NO
@@ -45,37 +44,30 @@ def enrich_plans(
     output_dir: str,
     measures: Sequence[str] = tuple(SESSION_MEASURES),
     interval: str | None = None,
+    lanes: int = 4,
 ) -> StreamingJob:
     """Keep the table ``plans_enriched``: each plan row with the ``measures`` of every visit of its session.
 
-    A plan row is stored at once, and replaced whenever a visit of its session turns up. Spark's outer join of two
-    streams can do neither without a deadline. Both sides therefore wait in the Parquet table ``arrivals``, and each
-    batch joins again only the plan rows that it affects.
+    A plan row is visible at once, and replaced when a visit of its session turns up. Spark's outer join of two
+    streams can do neither without a deadline. So each plan row is appended alone, and again with every match of
+    an inner join whose state is looked up by session; reading hides the lone row of a plan that has matches. A
+    batch thus reads nothing but its own rows. A session's plans are dealt over ``lanes``, each with all its visits.
     """
-    spark = gkdetails.sparkSession
     plans = plan_records(gkdetails).drop(SESSION_NO)
-    measured = visit_measures(timeseries).withColumnRenamed(LINE, VISIT_LINE).dropna(subset=[SESSION])
-    visits = measured.select(SESSION, VISIT_LINE, *(name for name in measures if name in measured.columns))
-    both = plans.selectExpr("struct(*) AS plan").unionByName(
-        visits.selectExpr("struct(*) AS visit"), allowMissingColumns=True
-    )
-    arrivals = AppendTable(spark, f"{output_dir}/arrivals", both.schema)
-
-    def side(name: str, loads: Sequence[int]) -> DataFrame:
-        return arrivals.read_loads(loads).where(f"{name} IS NOT NULL").select(f"{name}.*")
-
-    def changes(earlier: Sequence[int], new: Sequence[int]) -> DataFrame:
-        affected = side("plan", new).unionByName(semi_join(side("plan", earlier), side("visit", new), [SESSION]))
-        partners = side("visit", new).unionByName(semi_join(side("visit", earlier), affected, [SESSION]))
-        return fanout_join(affected, partners, [SESSION], VISIT_LINE, VISIT_SUFFIX)
-
-    enriched = UpsertTable(spark, f"{output_dir}/plans_enriched", changes([], []).schema, [LINE])
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        arrivals.write(batch, batch_id)
-        enriched.write(changes([load for load in arrivals.loads() if load < batch_id], [batch_id]), batch_id)
-
-    return StreamingJob(start_stream(both.writeStream.foreachBatch(store), output_dir, interval), enriched.read)
+    measured = visit_measures(timeseries).withColumnRenamed(LINE, VISIT_LINE)
+    renamed = {name: name + VISIT_SUFFIX * (name in plans.columns) for name in measures if name in measured.columns}
+    visits = measured.select(SESSION, VISIT_LINE, *renamed).withColumnsRenamed(renamed)
+    dealt = plans.selectExpr("*", f"pmod(xxhash64({LINE}), {lanes}) AS _lane")
+    matches = dealt.join(visits.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS _lane"), [SESSION, "_lane"])
+    appended = plans.unionByName(matches.drop("_lane"), allowMissingColumns=True)
+    table = AppendTable(gkdetails.sparkSession, f"{output_dir}/plans_enriched", appended.schema)
+
+    def read() -> DataFrame:
+        stored = table.read()
+        matched = stored.where(f"{VISIT_LINE} IS NOT NULL")
+        return matched.unionByName(stored.where(f"{VISIT_LINE} IS NULL").join(matched.select(LINE), LINE, "left_anti"))
+
+    return StreamingJob(start_stream(appended.writeStream.foreachBatch(table.write), output_dir, interval), read)
 
 
 def ingest_visit_files(uploads: DataFrame, output_dir: str, interval: str | None = None) -> StreamingJob:

@@ -10,7 +10,7 @@ from cohortline.sources.stored import AppendTable, UpsertTable
 from cohortline.sources.tables import read_table
 from cohortline.streaming import extracts, requests
 from cohortline.streaming.replay import replay
-from tests.helpers import assert_matches_statement
+from tests.helpers import assert_matches_statement, physical_plan, settings
 
 
 class Landing:
@@ -41,7 +41,7 @@ def test_requests_delivered_again_after_a_restart_are_answered_once(spark, small
     for share in ((0.4, 1), (0, 0.7)):
         landing.deliver(*share)
         job = requests.serve_risk_requests(
-            landing.stream, inputs.models(spark, small_data), str(tmp_path), forget_after=forget_after
+            landing.stream, inputs.requested_models(spark, small_data), str(tmp_path), forget_after=forget_after
         )
         answers = job.drain()
     assert_matches_statement(answers, "stream_risk_scores", small_data)
@@ -74,13 +74,15 @@ def test_a_plan_row_waits_for_a_visit_that_comes_later(spark, awkward_data, tmp_
 
 @pytest.mark.parametrize("name", ["stream_risk_by_hour", "stream_visit_labels", "stream_plan_enrichment"])
 def test_a_crash_between_storing_a_batch_and_noting_it(spark, awkward_data, tmp_path, monkeypatch, name):
+    write = AppendTable.write
+
     def write_then_crash(table, rows, load_no):
-        AppendTable.write(table, rows, load_no)
+        write(table, rows, load_no)
         if load_no == 1:
             raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(UpsertTable, "write", write_then_crash)
+        patch.setattr(AppendTable, "write", write_then_crash)
         getattr(live, name)(spark, awkward_data, str(tmp_path))
     assert_matches_statement(getattr(live, name)(spark, awkward_data, str(tmp_path)), name, awkward_data)
 
@@ -90,6 +92,25 @@ def test_three_export_times_give_three_loads_however_uneven(spark):
     assert [load.count() for load in incremental.split_by_export(rows, 3)] == [1, 1, 98]
 
 
+def test_a_load_s_export_range_reaches_the_scan(spark, small_data):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(incremental.split_by_export(inputs.individual(spark, small_data), 3)[1])
+    assert "GreaterThan(exported_at" in plan and "LessThanOrEqual(exported_at" in plan
+
+
+def test_no_batch_of_the_enrichment_reads_earlier_batches(spark, small_data, tmp_path, monkeypatch):
+    plans, visits = (
+        replay(spark, f"{small_data}/{name}.parquet", f"{tmp_path}/{name}", batches=20)
+        for name in ("raw_gkdetails", "raw_timeseries")
+    )
+    monkeypatch.delattr(AppendTable, "read_loads")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        query = extracts.enrich_plans(plans, visits, str(tmp_path), ["num_gk_targets"]).query
+        query.awaitTermination()
+    sizes = [progress.numInputRows for progress in query.recentProgress]
+    assert len(sizes) >= 20 and max(sizes) < 1.2 * sizes[0]
+
+
 def test_patient_loads_may_come_in_any_order_and_twice(spark, awkward_data, tmp_path):
     records = inputs.individual(spark, awkward_data)
     loads = incremental.split_by_export(records, 3)

@@ -7,11 +7,22 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortline.models.boosting import TreeSettings
 from cohortline.models.linear import LinearModel, load_model, load_models
 from cohortline.plans import etl, risk_training, scoring, survival_training
-from cohortline.plans.end_to_end import run_extracts_to_curves
+from cohortline.plans.end_to_end import run_extracts_to_answers, run_extracts_to_curves
 from cohortline.plans.site_etl import run_site_etl
-from cohortline.presets import CANDIDATE_ROUNDS, DEFAULT_LABEL, HYGIENE_RULES, MAX_FOLDS, SURVIVAL_MODEL
+from cohortline.presets import (
+    CANDIDATE_ROUNDS,
+    DEFAULT_LABEL,
+    DEFAULT_ROLLUP_RULE,
+    HYGIENE_RULES,
+    MAX_FOLDS,
+    ROLLUP_RULES,
+    SESSION_MEASURES,
+    SURVIVAL_MODEL,
+    UPLOADED_SESSION_MEASURES,
+)
 from cohortline.queries.catalog import all_queries
 from cohortline.session import build_session
 from cohortline.sources.requests import distinct_requests
@@ -50,7 +61,9 @@ def _etl_wide(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 def _etl_uploads(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Curate the shared tables from a table of uploaded CSV files."""
-    return {name: rows.count() for name, rows in run_site_etl(spark.read.parquet(args.uploads), args.output).items()}
+    measures = SESSION_MEASURES if args.all_measures else UPLOADED_SESSION_MEASURES
+    tables = run_site_etl(spark.read.parquet(args.uploads), args.output, measures)
+    return {name: rows.count() for name, rows in tables.items()}
 
 
 def _train_baseline(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -65,7 +78,8 @@ def _train_extended(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 def _train_boosted(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Tune and train the monotone boosted model of death."""
-    return risk_training.train_boosted_model(*_tables(spark, args), args.output, args.label, args.rounds).report
+    tuning = args.label, args.rounds, TreeSettings(max_training_rows=args.max_training_rows)
+    return risk_training.train_boosted_model(*_tables(spark, args), args.output, *tuning).report
 
 
 def _train_necrosis(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -76,6 +90,7 @@ def _train_necrosis(spark: SparkSession, args: argparse.Namespace) -> Report:
 def _train_survival(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Train the discrete-time survival model."""
     settings = {"by_plan": args.by_plan, "min_filled_share": args.min_filled_share, "n_folds": args.folds}
+    settings["rollup_rule"] = args.rollup_rule
     folders = args.output, args.reports or args.output
     return survival_training.train_survival_model(*_tables(spark, args), *folders, **settings).report
 
@@ -124,6 +139,12 @@ def _extracts_to_curves(spark: SparkSession, args: argparse.Namespace) -> Report
     run_extracts_to_curves(spark, _paths(args), args.output)
 
 
+def _extracts_to_answers(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Curate, train the three risk models and answer a log of requests in one run."""
+    answers = run_extracts_to_answers(spark, _paths(args), spark.read.parquet(args.requests), args.output)
+    return dict(answers.groupBy("status").count().collect())
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Run a ready-made query on a data folder, and show its first rows or write it as Parquet."""
     result = all_queries()[args.name](spark, args.data)
@@ -148,18 +169,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("etl", _etl, [*_EXTRACTS, "output"])
     command("etl-wide", _etl_wide, [*_EXTRACTS, "output"])
-    command("etl-uploads", _etl_uploads, ["uploads", "output"])
+    uploads = command("etl-uploads", _etl_uploads, ["uploads", "output"])
+    uploads.add_argument("--all-measures", action="store_true", help="keep all 22 session measures, not the usual two")
     baseline = command("train-baseline", _train_baseline, ["patients", "output"])
     extended = command("train-extended", _train_extended, ["patients", "plans", "output"])
     boosted = command("train-boosted", _train_boosted, ["patients", "plans", "output"])
     for trainer in (baseline, extended, boosted):
         trainer.add_argument("--label", default=DEFAULT_LABEL)
     boosted.add_argument("--rounds", type=int, nargs="+", default=CANDIDATE_ROUNDS, help="round counts to compare")
+    boosted.add_argument("--max-training-rows", type=int, help="fit each model on a sample of about so many rows")
     command("train-necrosis", _train_necrosis, ["plans", "output"]).add_argument("--label", help="force this label")
     survival = command("train-survival", _train_survival, ["patients", "plans", "output"], ["reports"])
     survival.add_argument("--by-plan", action="store_true", help="train on single plan rows, not their aggregates")
     survival.add_argument("--min-filled-share", type=float, default=HYGIENE_RULES["survival"].min_filled_share)
     survival.add_argument("--folds", type=int, default=MAX_FOLDS)
+    survival.add_argument("--rollup-rule", choices=ROLLUP_RULES, default=DEFAULT_ROLLUP_RULE)
     command("train-hazard", _train_hazard, ["patients", "output"], ["plans"])
     command("reevaluate", _reevaluate, ["model", "patients", "output"], ["plans"])
     command("score-records", _score_records, ["model", "records", "output"], ["plans"])
@@ -168,6 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("score-risk-requests", _score_risk_requests, ["models", "requests", "output"])
     command("score-curve-requests", _score_curve_requests, ["model", "requests", "patients", "output"], ["plans"])
     command("extracts-to-curves", _extracts_to_curves, [*_EXTRACTS, "output"])
+    command("extracts-to-answers", _extracts_to_answers, [*_EXTRACTS, "requests", "output"])
     query = command("query", _query, ["data"], ["output"])
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
     query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in all_queries().items())

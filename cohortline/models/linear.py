@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortline.functions.sql import literal, lookup, quoted
 from cohortline.functions.survival import logistic
 from cohortline.operators.columns import numeric_columns
-from cohortline.presets import HORIZONS
+from cohortline.presets import DEFAULT_ROLLUP_RULE, HORIZONS
 from cohortline.sources.filesystem import matching, read_document, write_document
 from cohortline.sources.tables import is_parquet
 
 INTERCEPT = "(intercept)"
 MODEL_FILE = "model.json"
 
-# The most terms, over all models, that are compiled into a query.
+# The most terms, over the models that it uses, that are compiled into a query.
 MAX_TERMS = 10_000
 
 # Features are held within this size, so that opposite extremes cannot cancel into NaN.
@@ -69,6 +69,11 @@ class LinearModel:
         """The distinct features, in the model's order."""
         return list(dict.fromkeys(term.feature for term in self.terms if term.feature != INTERCEPT))
 
+    @property
+    def rollup_rule(self) -> str:
+        """The rule by which plans were summed or averaged for training, and so must be for scoring."""
+        return self.details.get("rollup_rule", DEFAULT_ROLLUP_RULE)
+
     def with_fill_values(self, values: Mapping[str, float | None]) -> "LinearModel":
         """The model with other stand-ins for missing numbers; None leaves a feature's own."""
         known = {feature: value for feature, value in values.items() if value is not None}
@@ -143,10 +148,11 @@ def load_model(spark: SparkSession, path: str, name: str) -> LinearModel:
 
 
 def load_models(spark: SparkSession, path: str) -> dict[str, LinearModel]:
-    """The models of a term table or, for a folder of logistic model folders, each under its folder's name."""
+    """The models of a term table or, in a folder of model folders, the logistic ones under their folder's name."""
     if is_parquet(path):
         return deployed_models(spark.read.parquet(path))
-    folders = [file.rpartition("/")[0] for file in matching(spark, f"{path}/*/{MODEL_FILE}")]
+    files = matching(spark, f"{path}/*/{MODEL_FILE}")
+    folders = [file.rpartition("/")[0] for file in files if read_document(spark, file).get("kind") == "logistic"]
     return {folder.rpartition("/")[2]: LinearModel.load(spark, folder) for folder in folders}
 
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, NumericType
 
-from cohortline.functions.cleaning import clean_number, finite
+from cohortline.functions.cleaning import clean_number, finite, zero_if_infinite
 from cohortline.functions.sql import literal, quoted
 from cohortline.presets import LeakageProfile
 
@@ -128,6 +128,21 @@ def align_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
     return rows.selectExpr(*map(quoted, keep), *aligned)
 
 
+def fill_features(
+    rows: DataFrame, features: Sequence[str], medians: Mapping[str, float | None] | None = None
+) -> DataFrame:
+    """Fill the gaps of ``features`` with their medians, or with 0 if there are none at all; then zero any infinity.
+
+    A feature without a median keeps its gaps, for the model's own fill value.
+    """
+    filled = {}
+    for name in features:
+        fill = 0.0 if medians is None else medians.get(name)
+        known = f"nanvl(double({quoted(name)}), NULL)"
+        filled[name] = zero_if_infinite(known if fill is None else f"nvl({known}, {literal(fill)})")
+    return rows.selectExpr(*(f"{filled.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns))
+
+
 def labelled_rows(rows: DataFrame, label: str) -> DataFrame:
     """The rows whose ``label`` is known, with that column renamed to the integer ``label``."""
     require_columns(rows, [label], "training")

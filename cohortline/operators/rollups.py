@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from cohortline.functions.json_values import as_number, is_missing
 from cohortline.functions.sql import literal, literals, quoted
 from cohortline.operators.columns import numeric_columns
-from cohortline.presets import BURDEN_BY_AFFIX, BURDEN_MEASURES, INTENSITY_MEASURES, LEAKAGE_PROFILES, PATIENT, PLAN_DAY
+from cohortline.presets import (
+    BURDEN_MEASURES,
+    DEFAULT_ROLLUP_RULE,
+    INTENSITY_MEASURES,
+    LEAKAGE_PROFILES,
+    PATIENT,
+    PLAN_DAY,
+    ROLLUP_RULES,
+)
 
 _STATISTICS = {"sum": "nvl(sum({}), 0D)", "mean": "avg({})", "max": "max({})"}
 
@@ -43,15 +51,18 @@ def rollup_by_list(plans: DataFrame) -> DataFrame:
     return _per_patient(plans, _aggregates(measures, BURDEN_MEASURES))
 
 
+def summed_by_name(plans: DataFrame, rule: str) -> dict[str, bool]:
+    """For every numeric column but ids and outcomes, whether that one of the ``ROLLUP_RULES`` makes it a burden."""
+    measures = [name for name in numeric_columns(plans) if not LEAKAGE_PROFILES["scoring"].leaks(name)]
+    return {name: bool(re.search(ROLLUP_RULES[rule], name)) for name in measures}
+
+
 def rollup_by_name(
-    plans: DataFrame, burden_pattern: str = BURDEN_BY_AFFIX, wanted: Collection[str] | None = None
+    plans: DataFrame, rule: str = DEFAULT_ROLLUP_RULE, wanted: Collection[str] | None = None
 ) -> DataFrame:
-    """Aggregate every numeric column but ids and outcomes, telling burden measures by their names.
-
-    ``BURDEN_BY_SUBSTRING`` is a looser pattern than the default. ``wanted`` narrows the result to some features.
-    """
-    measures = [name for name in numeric_columns(plans) if not LEAKAGE_PROFILES["scoring"].leaks(name)]
-    aggregates = _aggregates(measures, [name for name in measures if re.search(burden_pattern, name)])
+    """Aggregate every measure, telling burden measures by their names. ``wanted`` narrows it to some features."""
+    summed = summed_by_name(plans, rule)
+    aggregates = _aggregates(list(summed), [name for name in summed if summed[name]])
     return _per_patient(plans, {name: value for name, value in aggregates.items() if wanted is None or name in wanted})
 
 
@@ -73,17 +84,20 @@ def rollup_first_treatment(plans: DataFrame, measures: Sequence[str]) -> DataFra
     return _per_patient(plans.selectExpr(PATIENT, PLAN_DAY, *first_only), {**counts, **aggregates})
 
 
-def rollup_nested(requests: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
+def rollup_nested(
+    requests: DataFrame, wanted: Collection[str] | None = None, rule: str = DEFAULT_ROLLUP_RULE
+) -> DataFrame:
     """Replace each request's free-form ``plans`` by ``plan_features``, a map of their aggregates. Needs no shuffle.
 
     A field counts if it holds at least one JSON number and is otherwise only null or absent. ``wanted`` narrows
-    the work to the fields behind the features of one model.
+    the work to the fields behind the features of one model. Where a plan has a field twice, the last one counts.
     """
     counts = f"NOT {is_missing('_field.value')}"
     if wanted is not None:
         stems = sorted({name.rpartition("_")[0] for name in wanted})
         counts += f" AND _field.key IN ({literals(stems) or 'NULL'})"
-    sent = f"filter(flatten(transform(plans, _plan -> map_entries(_plan))), _field -> {counts})"
+    is_last = "NOT array_contains(slice(map_keys(_plan), _at + 2, size(_plan)), _field.key)"
+    sent = f"flatten(transform(plans, _plan -> filter(map_entries(_plan), (_field, _at) -> {counts} AND {is_last})))"
     entries = f"sort_array(transform({sent}, _field -> struct(_field.key AS name, {as_number('_field.value')} AS x)))"
     # Sorted, each field's values form a run, which begins with a null if any of them is not a number.
     starts = "transform(_entries, (_entry, _at) -> IF(_entry.name <=> get(_entries, _at - 1).name, NULL, _at))"
@@ -94,7 +108,7 @@ def rollup_nested(requests: DataFrame, wanted: Collection[str] | None = None) ->
         f"struct({name} || '_{statistic}' AS feature, {value} AS value)"
         for statistic, value in (("sum", total), ("mean", f"{total} / size(_run)"), ("max", "element_at(_run, -1).x"))
     )
-    features = f"array(IF({name} RLIKE {literal(BURDEN_BY_AFFIX)}, {summed}, {averaged}), {greatest})"
+    features = f"array(IF({name} RLIKE {literal(ROLLUP_RULES[rule])}, {summed}, {averaged}), {greatest})"
     by_name = f"map_from_entries(flatten(transform({runs}, _run -> {features})))"
     return (
         requests.selectExpr("* EXCEPT (plans)", f"{entries} AS _entries")

@@ -1,5 +1,7 @@
 """The stored cohort as survival models see it: one row of numeric features per patient."""
 
+import math
+import sys
 from collections.abc import Collection
 from statistics import median
 
@@ -7,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.cleaning import finite
-from cohortline.functions.sql import literals, quoted
+from cohortline.functions.sql import literal, literals, quoted
 from cohortline.models.linear import LinearModel
 from cohortline.operators.columns import align_features, numeric_columns, require_columns
 from cohortline.operators.joins import fanout_join
 from cohortline.operators.rollups import rollup_by_name
 from cohortline.operators.subjects import first_row_per_key
 from cohortline.operators.summaries import Summary, summarize_columns
-from cohortline.presets import INTERVAL, LEAKAGE_PROFILES, LINE, PATIENT
+from cohortline.presets import DEFAULT_ROLLUP_RULE, INTERVAL, LEAKAGE_PROFILES, LINE, PATIENT
 
 PLAN_LINE = "plan_line_no"
 
@@ -25,10 +27,12 @@ def one_row_per_patient(patients: DataFrame) -> DataFrame:
     return first_row_per_key(patients.where(f"{PATIENT} IS NOT NULL"), [PATIENT])
 
 
-def patient_features(patients: DataFrame, plans: DataFrame | None, wanted: Collection[str] | None = None) -> DataFrame:
+def patient_features(
+    patients: DataFrame, plans: DataFrame | None, wanted: Collection[str] | None = None, rule: str = DEFAULT_ROLLUP_RULE
+) -> DataFrame:
     """Each patient's first record with their plan aggregates, or only the ``wanted`` ones; null without plans."""
     records = one_row_per_patient(patients)
-    return records if plans is None else records.join(rollup_by_name(plans, wanted=wanted), PATIENT, "left")
+    return records if plans is None else records.join(rollup_by_name(plans, rule, wanted), PATIENT, "left")
 
 
 def patient_plan_pairs(patients: DataFrame, plans: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def scoring_rows(
     if model.details.get("by_plan"):
         raise ValueError("a model trained on single plan rows cannot score whole patients")
     features = [name for name in model.features if name not in (INTERVAL, PATIENT, *keep)]
-    records = patient_features(patients, plans, features)
+    records = patient_features(patients, plans, features, model.rollup_rule)
     usable = records.selectExpr(*map(quoted, [PATIENT, *keep, *feature_columns(records)]))
     return align_features(usable, features, [PATIENT, *keep])
 
@@ -59,9 +63,19 @@ def feature_medians(cohort: DataFrame, model: LinearModel) -> dict[str, Summary]
     """The count and exact median of each model feature over materialized ``scoring_rows``, once per horizon."""
     # The constant stands in for the horizons: it counts the patients, and is the horizons' median.
     rows = cohort.drop(PATIENT).withColumn(INTERVAL, F.lit(float(median(model.horizons))))
-    (summaries,) = summarize_columns(align_features(rows, model.features), model.features)
+    # An aggregate that overflowed is a value too. The largest finite number takes its place in the order.
+    largest = sys.float_info.max
+    ranked = [
+        f"IF(abs({name}) = double('inf'), signum({name}) * {literal(largest)}, {name}) AS {name}"
+        for name in map(quoted, model.features)
+    ]
+    (summaries,) = summarize_columns(align_features(rows, model.features).selectExpr(*ranked), model.features)
+
+    def restored(middle: float | None) -> float | None:
+        return math.copysign(math.inf, middle) if middle and abs(middle) >= largest / 2 else middle
+
     return {
-        name: Summary(summary.count * len(model.horizons), median=summary.median)
+        name: Summary(summary.count * len(model.horizons), median=restored(summary.median))
         for name, summary in zip(model.features, summaries)
     }
 

@@ -1,17 +1,24 @@
-"""From raw extracts to every patient's survival curve, in one run that can be resumed."""
+"""Whole runs from raw extracts: to every patient's survival curve, or to the answers of risk requests."""
 
 import json
+from collections.abc import Callable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortline.execution import concurrently
 from cohortline.models.linear import LinearModel
-from cohortline.plans.etl import PATIENTS, PLANS, ExtractPaths, run_wide_etl
-from cohortline.plans.scoring import read_curves, write_cohort_curves
+from cohortline.models.preparation import TooFewClasses
+from cohortline.plans.etl import PATIENTS, PLANS, ExtractPaths, run_standard_etl, run_wide_etl
+from cohortline.plans.risk_training import train_baseline_model, train_necrosis_model
+from cohortline.plans.scoring import answer_risk_requests, read_curves, write_cohort_curves
 from cohortline.plans.survival_training import train_survival_model
-from cohortline.presets import PATIENT
+from cohortline.presets import DEATH_MODELS, NECROSIS_MODELS, PATIENT
 from cohortline.sources.filesystem import read_document, write_document
-from cohortline.sources.tables import read_table
+from cohortline.sources.requests import distinct_requests
+from cohortline.sources.sinks import write_parquet
+from cohortline.sources.tables import read_table, table_path
 
 PROGRESS_FILE = "progress.json"
 
@@ -46,6 +53,27 @@ def run_extracts_to_curves(spark: SparkSession, paths: ExtractPaths, output_dir:
     return read_curves(spark, output_dir, dict(read_table(spark, curated_dir, PATIENTS).dtypes)[PATIENT])
 
 
+def run_extracts_to_answers(spark: SparkSession, paths: ExtractPaths, log: DataFrame, output_dir: str) -> DataFrame:
+    """Run the standard ETL, train the three served risk models, and answer a request log with their saved copies.
+
+    A model whose label lacks a class is not saved, and its requests get the status "no_model".
+    """
+    tables = run_standard_etl(spark, paths, f"{output_dir}/curated")
+    trainers = {name: partial(train_baseline_model, tables[PATIENTS], label=f"label_{name}") for name in DEATH_MODELS}
+    trainers |= dict.fromkeys(NECROSIS_MODELS, partial(train_necrosis_model, tables[PLANS]))
+
+    def trained(train: Callable[[str], Any], model_dir: str) -> LinearModel | None:
+        try:
+            train(model_dir)
+        except TooFewClasses:
+            return None
+        return LinearModel.load(spark, model_dir)
+
+    jobs = (partial(trained, train, f"{output_dir}/models/{name}") for name, train in trainers.items())
+    models = {name: model for name, model in zip(trainers, concurrently(spark, *jobs)) if model}
+    return write_parquet(answer_risk_requests(distinct_requests(log), models), table_path(output_dir, "answers"))
+
+
 def _fingerprint(spark: SparkSession, paths: ExtractPaths) -> dict[str, Any]:
     """Changes whenever a file of an extract is added, removed or rewritten. No file's content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

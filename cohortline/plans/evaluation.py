@@ -1,14 +1,18 @@
-"""Checking a survival model's curves against what happened to the stored cohort."""
+"""Checking models against what happened to the stored cohort, or to other hospitals' patients."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortline.execution import materialize
 from cohortline.functions.labels import cumulative_outcomes
 from cohortline.functions.sql import literal
 from cohortline.models.linear import LinearModel
+from cohortline.operators.columns import stack_named
 from cohortline.operators.metrics import binary_metrics, calibration_bands
-from cohortline.plans.scoring import cohort_curves
-from cohortline.presets import DEATH_DAY, FOLLOW_UP, LABEL_MONTHS
+from cohortline.plans.scoring import cohort_curves, score_records
+from cohortline.presets import DEATH_DAY, DEATH_MODELS, FOLLOW_UP, LABEL_MONTHS, NECROSIS_MODELS
 
 # Mortality is rounded so that patients with equal features tie, whatever the order in which their plans were summed.
 _DECIMALS = 9
@@ -41,3 +45,19 @@ def calibration(patients: DataFrame, plans: DataFrame | None, model: LinearModel
     points = f"inline(arrays_zip(months, {cumulative_outcomes(model.horizons)}, cum_mortality)) AS (horizon_m, y, p)"
     pairs = curves.selectExpr(points).selectExpr("horizon_m", "y", f"round(p, {_DECIMALS}) AS y_pred")
     return calibration_bands(pairs, ["horizon_m"])
+
+
+def validate_by_batch(patients: DataFrame, plans: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+    """How the risk models do on curated uploads, per ``batch`` and pooled as "all". A missing model is an error."""
+    tables = dict.fromkeys(DEATH_MODELS, patients) | dict.fromkeys(NECROSIS_MODELS, plans)
+    scored = {
+        name: score_records(rows, models, {name: "p"}, ["batch_id", f"label_{name} AS y"])
+        for name, rows in tables.items()
+    }
+    scores = materialize(stack_named(scored, "model_name")).selectExpr(
+        "model_name", "explode(array(string(batch_id), 'all')) AS batch", "y", f"round(p, {_DECIMALS}) AS y_pred"
+    )
+    groups = ["model_name", "batch"]
+    counts = ["count(*) AS n_scored", "count(y) AS n_labelled", "count_if(y = 1) AS n_pos"]
+    metrics = binary_metrics(scores, groups).drop("n_rows", "n_pos")
+    return scores.groupBy(groups).agg(*map(F.expr, counts)).join(metrics, groups, "left")

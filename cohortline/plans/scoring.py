@@ -152,7 +152,8 @@ def request_curves(log: DataFrame, served: LinearModel) -> DataFrame:
     from_plans = f"transform(CAST(array({literals(derived)}) AS ARRAY<STRING>), _name -> plan_features[_name])"
     sent = f"transform(array({', '.join(CURVE_REQUEST_NUMBERS)}) || {from_plans}, _x -> {zero_if_infinite('_x')})"
     features = [f"_sent[{place}] AS {quoted(name)}" for place, name in enumerate([*CURVE_REQUEST_NUMBERS, *derived])]
-    rows = rollup_nested(parsed, derived).selectExpr(*keep, f"{sent} AS _sent").selectExpr(*keep, *features)
+    rolled_up = rollup_nested(parsed, derived, served.rollup_rule)
+    rows = rolled_up.selectExpr(*keep, f"{sent} AS _sent").selectExpr(*keep, *features)
     return survival_curves(rows, served, keep).selectExpr("* EXCEPT (body)", "IF(valid, NULL, body) AS payload")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.execution import concurrently, materialize
-from cohortline.operators.joins import fanout_join, left_join
+from cohortline.operators.joins import fanout_join, left_join, lookup_join
 from cohortline.operators.labels import with_censored_labels
 from cohortline.operators.visits import baseline_scores, nearest_order, pick_visit
 from cohortline.plans.curated import VISIT_SUFFIX, with_patient_labels
@@ -24,27 +24,33 @@ from cohortline.presets import (
 )
 from cohortline.sources.sinks import write_json_lines, write_parquet
 from cohortline.sources.tables import table_path
-from cohortline.sources.uploads import canonical_records, column_mapping, decode_files, headerless_files, locate_columns
+from cohortline.sources.uploads import (
+    Aliases,
+    canonical_records,
+    column_mapping,
+    decode_files,
+    headerless_files,
+    locate_columns,
+)
 
-BATCH, RECORD = "batch_id", "record_no"
+BATCH, RECORD, PATIENT_RECORD = "batch_id", "record_no", "patient_record_no"
 
 _SESSION_NO = {SESSION_NO: (SESSION_NO,)}
-_SNAKE_COLUMNS = {"timeseries": {**_SESSION_NO, **UPLOADED_SESSION_MEASURES}, "gkdetails": _SESSION_NO}
 
 
-def located_files(uploads: DataFrame, kind: str) -> DataFrame:
+def located_files(uploads: DataFrame, kind: str, snake_aliases: Aliases | None = None) -> DataFrame:
     """The decoded files of one kind, each with the ``places`` of its canonical columns."""
     files = decode_files(uploads.where(F.col("extract_kind") == kind))
-    return locate_columns(files, ALIASES_BY_KIND[kind], _SNAKE_COLUMNS.get(kind))
+    return locate_columns(files, ALIASES_BY_KIND[kind], snake_aliases)
 
 
-def best_join_keys(plan_files: DataFrame, visit_files: DataFrame) -> DataFrame:
+def best_join_keys(plan_files: DataFrame, visit_files: DataFrame, measures: Aliases) -> DataFrame:
     """Per batch, the best ``join_key`` that the headers of its plan and visit files allow."""
 
     def both(column: str) -> str:
         return f"plan.{column} IS NOT NULL AND visit.{column} IS NOT NULL"
 
-    no_measures = " AND ".join(f"visit.{name} IS NULL" for name in UPLOADED_SESSION_MEASURES)
+    no_measures = " AND ".join(f"visit.{name} IS NULL" for name in measures)
     files = plan_files.selectExpr(BATCH, "places AS plan").unionByName(
         visit_files.selectExpr(BATCH, "places AS visit"), allowMissingColumns=True
     )
@@ -59,7 +65,7 @@ def best_join_keys(plan_files: DataFrame, visit_files: DataFrame) -> DataFrame:
     )
 
 
-def join_by_best_key(plans: DataFrame, visits: DataFrame, join_keys: DataFrame) -> DataFrame:
+def join_by_best_key(plans: DataFrame, visits: DataFrame, measures: Aliases) -> DataFrame:
     """Each plan record with the measures of the visit records that match it by its batch's ``join_key``.
 
     Whichever key a batch uses is copied into the same two columns, so one join serves all batches.
@@ -67,56 +73,65 @@ def join_by_best_key(plans: DataFrame, visits: DataFrame, join_keys: DataFrame)
     keys = [BATCH, "_id", "_session_no"]
 
     def keyed(records: DataFrame) -> DataFrame:
-        return left_join(records, join_keys, [BATCH]).selectExpr(
+        return records.selectExpr(
             "*",
             f"CASE join_key WHEN 'none' THEN NULL WHEN '{SESSION}' THEN {SESSION} ELSE {PATIENT} END AS _id",
             f"IF(join_key = '{SESSION_NO}', {SESSION_NO}, '') AS _session_no",
         )
 
-    columns = ["visit_record_no", *UPLOADED_SESSION_MEASURES]
+    columns = ["visit_record_no", *measures]
     candidates = keyed(visits).withColumn("visit_record_no", F.col(RECORD))
     by_session = candidates.where(F.col("join_key").isin(SESSION, SESSION_NO)).select(*keys, *columns)
     by_day = candidates.where("join_key = 'nearest'")
     nearest = pick_visit(by_day, keys, nearest_order(RECORD), {name: name for name in columns})
-    joined = fanout_join(keyed(plans), by_session.unionByName(nearest), keys, "visit_record_no", VISIT_SUFFIX)
+    joined = fanout_join(keyed(plans), by_session.unionByName(nearest), keys, "visit_record_no", VISIT_SUFFIX, RECORD)
     return joined.drop("_id", "_session_no", SESSION_NO)
 
 
-def enriched_upload_plans(uploads: DataFrame) -> DataFrame:
+def enriched_upload_plans(uploads: DataFrame, measures: Aliases = UPLOADED_SESSION_MEASURES) -> DataFrame:
     """The plan records of all batches with their session measures."""
-    return _visits_and_plans(uploads)[1]
+    return _visits_and_plans(uploads, measures)[1]
 
 
-def run_site_etl(uploads: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+def run_site_etl(
+    uploads: DataFrame, output_dir: str, measures: Aliases = UPLOADED_SESSION_MEASURES
+) -> dict[str, DataFrame]:
     """Replace the shared events, patients and plans_enriched tables, and return them as stored.
 
-    Also reports each file's column mapping, and the files that have no header.
+    Plans get the given session ``measures``; ``SESSION_MEASURES`` names all 22. Also reports each file's column
+    mapping, and the files that have no header.
     """
     spark, files = uploads.sparkSession, decode_files(uploads)
     (visits, measured_plans), *_ = concurrently(
         spark,
-        lambda: _visits_and_plans(uploads),
+        lambda: _visits_and_plans(uploads, measures),
         lambda: write_json_lines(column_mapping(files), f"{output_dir}/column_mapping"),
         lambda: write_json_lines(headerless_files(files), f"{output_dir}/headerless_files"),
     )
     events = visits.select(BATCH, RECORD, *EVENT_ALIASES)
     records = with_censored_labels(canonical_records(located_files(uploads, "individual"), [BATCH]))
-    with_baseline = left_join(records, baseline_scores(events, [BATCH, PATIENT], RECORD), [BATCH, PATIENT])
+    with_baseline = lookup_join(records, baseline_scores(events, [BATCH, PATIENT], RECORD), [BATCH, PATIENT], RECORD)
     stored_events, patients = concurrently(
         spark,
         lambda: write_parquet(events, table_path(output_dir, EVENTS)),
         lambda: write_parquet(with_baseline, table_path(output_dir, PATIENTS)),
     )
-    plans = with_patient_labels(measured_plans, stored_events, patients, [BATCH], RECORD)
+    numbered = patients.withColumn(PATIENT_RECORD, F.col(RECORD))
+    plans = with_patient_labels(measured_plans, stored_events, numbered, [BATCH], RECORD, [PATIENT_RECORD])
     return {EVENTS: stored_events, PATIENTS: patients, PLANS: write_parquet(plans, table_path(output_dir, PLANS))}
 
 
-def _visits_and_plans(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The visit records, parsed once for all their uses, and the plan records joined to them."""
-    plan_files, visit_files = located_files(uploads, "gkdetails"), located_files(uploads, "timeseries")
-    visits, join_keys = concurrently(
-        uploads.sparkSession,
-        lambda: materialize(canonical_records(visit_files, [BATCH])),
-        lambda: materialize(best_join_keys(plan_files, visit_files)),
-    )
-    return visits, join_by_best_key(canonical_records(plan_files, [BATCH]), visits, join_keys)
+def _visits_and_plans(uploads: DataFrame, measures: Aliases) -> tuple[DataFrame, DataFrame]:
+    """The visit records, parsed once for all their uses, and the plan records joined to them.
+
+    A file learns its batch's key before it is split into records, so no records are ever joined by batch alone.
+    """
+    plan_files = located_files(uploads, "gkdetails", _SESSION_NO)
+    visit_files = located_files(uploads, "timeseries", {**_SESSION_NO, **measures})
+    join_keys = materialize(best_join_keys(plan_files, visit_files, measures))
+
+    def records(files: DataFrame) -> DataFrame:
+        return materialize(canonical_records(left_join(files, join_keys, [BATCH]), [BATCH, "join_key"]))
+
+    plans, visits = concurrently(uploads.sparkSession, lambda: records(plan_files), lambda: records(visit_files))
+    return visits, join_by_best_key(plans, visits, measures)

@@ -27,6 +27,7 @@ from cohortline.plans.design import TrainingResult
 from cohortline.presets import (
     BASELINE_FEATURES,
     DEATH_DAY,
+    DEFAULT_ROLLUP_RULE,
     FOLLOW_UP,
     HORIZONS,
     HYGIENE_RULES,
@@ -53,15 +54,17 @@ def train_survival_model(
     min_filled_share: float = HYGIENE_RULES["survival"].min_filled_share,
     n_folds: int = MAX_FOLDS,
     horizons: Sequence[int] = HORIZONS,
+    rollup_rule: str = DEFAULT_ROLLUP_RULE,
 ) -> TrainingResult:
     """Cross-validate by patient, then save the model refitted on all rows.
 
-    Plans are rolled up to their patient or, ``by_plan``, each plan row is a training row of its own. The held-out
-    table, the pooled ROC points, the metrics and the feature manifest go to ``report_dir``.
+    Plans are rolled up to their patient by the ``rollup_rule``, which is saved with the model, or, ``by_plan``,
+    each plan row is a training row of its own. The held-out table, the pooled ROC points, the metrics and the
+    feature manifest go to ``report_dir``.
     """
     spark = patients.sparkSession
     keys = [PATIENT, PLAN_LINE] if by_plan else [PATIENT]
-    records = _plan_rows(patients, plans) if by_plan else patient_features(patients, plans)
+    records = _plan_rows(patients, plans) if by_plan else patient_features(patients, plans, rule=rollup_rule)
     candidates = sorted(_candidate_features(records))
     folds = _patient_folds(records, [*keys, *candidates], horizons, n_folds)
     # Every row has the same horizons, so judging the rows is judging the person-period table.
@@ -77,10 +80,25 @@ def train_survival_model(
     write_document(spark, f"{report_dir}/{METRICS_FILE}", metrics)
     write_document(spark, f"{report_dir}/{MANIFEST_FILE}", {"feature_names": sorted(model.features), **shared})
     details = {**model.details, "dropped_columns": dropped, "auc_oof": auc, "seed": SEED, "by_plan": by_plan}
-    replace(model, details=details).save(spark, model_dir)
+    replace(model, details={**details, "rollup_rule": rollup_rule}).save(spark, model_dir)
     return TrainingResult(held_out, metrics)
 
 
+def fit_survival_model(
+    patients: DataFrame, plans: DataFrame, model_dir: str, rollup_rule: str = DEFAULT_ROLLUP_RULE
+) -> LinearModel:
+    """The final model of ``train_survival_model`` without its cross-validation, saved and reloaded."""
+    records = patient_features(patients, plans, rule=rollup_rule)
+    candidates = sorted(_candidate_features(records))
+    rows = materialize(_with_outcomes(records, candidates, cumulative_outcomes(HORIZONS)))
+    features, dropped = screen_columns(rows, candidates, HYGIENE_RULES["survival"])
+    design = Design(features, horizons=HORIZONS)
+    (model,) = fit_logistic_models(rows.where(f"{design.observations} > 0"), design)
+    details = {**model.details, "dropped_columns": dropped, "rollup_rule": rollup_rule}
+    replace(model, details=details).save(patients.sparkSession, model_dir)
+    return LinearModel.load(patients.sparkSession, model_dir)
+
+
 def reevaluate_survival_model(
     model: LinearModel, patients: DataFrame, plans: DataFrame | None, report_dir: str, n_folds: int = MAX_FOLDS
 ) -> dict[str, Any]:
@@ -91,7 +109,8 @@ def reevaluate_survival_model(
     if not model.features:
         raise ValueError("the model has no feature list")
     by_plan = model.details.get("by_plan") and plans is not None
-    records = _plan_rows(patients, plans) if by_plan else patient_features(patients, plans, model.features)
+    wanted, rule = model.features, model.rollup_rule
+    records = _plan_rows(patients, plans) if by_plan else patient_features(patients, plans, wanted, rule)
     available = set(feature_columns(records))
     numbers = [name for name in model.features if name in available]
     design = Design(numbers, horizons=model.horizons, sees_interval=INTERVAL in model.features)
@@ -145,9 +164,8 @@ def _with_outcomes(records: DataFrame, columns: Sequence[str], outcomes: str) ->
 
 def _patient_folds(records: DataFrame, columns: Sequence[str], horizons: Sequence[int], n_folds: int) -> Folds:
     """The materialized records with their labels by horizon, in folds that hold equally many known labels."""
-    rows = _with_outcomes(records, columns, cumulative_outcomes(horizons))
-    folds = grouped_folds(rows, weight=Design([], horizons=horizons).observations, max_folds=n_folds)
-    return replace(folds, rows=materialize(folds.rows))
+    rows = materialize(_with_outcomes(records, columns, cumulative_outcomes(horizons)))
+    return grouped_folds(rows, weight=Design([], horizons=horizons).observations, max_folds=n_folds)
 
 
 def _cross_validate(

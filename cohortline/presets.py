@@ -107,7 +107,7 @@ SESSION_MEASURES = {
     "mean_dose_largest": ("mean_dose",),
 }
 
-# The session measures that other hospitals send.
+# The session measures that most other hospitals send.
 UPLOADED_SESSION_MEASURES = {name: SESSION_MEASURES[name] for name in ("num_gk_targets", "largest_target_volume_cc")}
 
 # Columns of the wide tables and their source headers.
@@ -168,8 +168,8 @@ INTENSITY_MEASURES = (
 )
 
 # Patterns that tell a burden measure by its name: by prefix or suffix, or anywhere in the name.
-BURDEN_BY_AFFIX = r"(?is)^num_|^total_|_count(?!.)"
-BURDEN_BY_SUBSTRING = r"num_|total_|count"
+ROLLUP_RULES = {"affix": r"(?is)^num_|^total_|_count(?!.)", "substring": r"num_|total_|count"}
+DEFAULT_ROLLUP_RULE = "affix"
 
 # What is known of a patient on treatment day.
 BASELINE_FEATURES = ("age", "primary_histology", "extracranial_disease", BASELINE_KPS)
@@ -213,7 +213,8 @@ class LeakageProfile:
 
 
 # Leaking columns for each kind of model, by whole name and by part of the name.
-_BOOKKEEPING = (LINE, EXPORTED, "batch_id", "record_no", "visit_record_no", "plan_line_no", "join_key")
+_MATCHED_RECORDS = ("visit_record_no", "patient_record_no")
+_BOOKKEEPING = (LINE, EXPORTED, "batch_id", "record_no", *_MATCHED_RECORDS, "plan_line_no", "join_key")
 _AFTER_TREATMENT = (FOLLOW_UP, "kps_last", "kps_min", "kps_max", "rn_any_ever")
 _DEATH_LEAKS = (*_BOOKKEEPING, PATIENT, *DEATH_LABELS, DEATH_DAY, *_AFTER_TREATMENT)
 LEAKAGE_PROFILES = {

@@ -9,7 +9,17 @@ from cohortline.operators.profiling import audit_link
 from cohortline.operators.visits import baseline_order, nearest_order, necrosis_labels, pick_visit
 from cohortline.plans import curated, etl, site_etl
 from cohortline.plans.cohort import PLAN_LINE, one_row_per_patient, patient_features, patient_plan_pairs
-from cohortline.presets import BASELINE_KPS, DEATH_LABELS, INTERVAL, LINE, NECROSIS_LABELS, PATIENT, SESSION, VISIT_DAY
+from cohortline.presets import (
+    BASELINE_KPS,
+    DEATH_LABELS,
+    INTERVAL,
+    LINE,
+    NECROSIS_LABELS,
+    PATIENT,
+    SESSION,
+    SESSION_MEASURES,
+    VISIT_DAY,
+)
 from cohortline.queries import inputs
 from cohortline.session import new_folder
 from cohortline.sources.requests import REQUEST, distinct_requests, parse_curve_requests
@@ -39,6 +49,14 @@ def etl_site_uploads(spark: SparkSession, data_dir: str, output_dir: str | None
     return site_etl.run_site_etl(uploads, output_dir or new_folder(spark, "site-etl"))[etl.PATIENTS]
 
 
+def build_site_plans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The full plan table of the uploaded batches: plan measures, all 22 session measures, and the labels."""
+    uploads, folder = read_table(spark, data_dir, "site_uploads"), output_dir or new_folder(spark, "site-etl")
+    plans = site_etl.run_site_etl(uploads, folder, SESSION_MEASURES)[etl.PLANS]
+    origin = site_etl.BATCH, site_etl.RECORD, "join_key", "visit_record_no", site_etl.PATIENT_RECORD
+    return plans.select(*origin, *plans.drop(*origin).columns)
+
+
 def etl_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts and column names that the standard patient and plan tables would have, without writing them."""
     return etl.shape_report(*curated.standard_tables(inputs.extracts(spark, data_dir)))

@@ -55,7 +55,7 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide plan table with exactly the features of the deployed necrosis model, in the model's order."""
-    model = require_model(inputs.models(spark, data_dir), "rn_180d")
+    model = require_model(inputs.models(spark, data_dir, ["rn_180d"]), "rn_180d")
     return columns.align_features(curation.build_plans_wide(spark, data_dir), model.features, keep=[LINE])
 
 
@@ -129,8 +129,8 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that are 1 in every patient record's vector; text unseen among labelled records sets none."""
-    (terms,) = learn_terms(inputs.labelled_records(spark, data_dir), Design([], _CATEGORY_COLUMNS))
-    return feature_slots(inputs.individual(spark, data_dir), terms, [LINE]).drop("value")
+    vocabulary = categories.learn_vocabulary(inputs.labelled_records(spark, data_dir), _CATEGORY_COLUMNS)
+    return categories.hot_indicators(inputs.individual(spark, data_dir), vocabulary, _CATEGORY_COLUMNS, [LINE])
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """The inputs that many queries share."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.functions.labels import censored_label
+from cohortline.functions.sql import literals
 from cohortline.models.linear import LinearModel, deployed_models, require_model
 from cohortline.operators.columns import clean_columns, labelled_rows
 from cohortline.plans.curated import Extracts, event_table, patient_table, standard_tables
@@ -58,11 +61,17 @@ def extended_training_table(spark: SparkSession, data_dir: str) -> TrainingTable
     return extended_table(labelled_rows(records, DEFAULT_LABEL), plans)
 
 
-def models(spark: SparkSession, data_dir: str) -> dict[str, LinearModel]:
-    """The deployed models by name."""
-    return deployed_models(read_table(spark, data_dir, "model_terms"))
+def models(spark: SparkSession, data_dir: str, names: Collection[str]) -> dict[str, LinearModel]:
+    """Those of the named models that are deployed."""
+    return deployed_models(read_table(spark, data_dir, "model_terms").where(f"model_name IN ({literals(names)})"))
+
+
+def requested_models(spark: SparkSession, data_dir: str) -> dict[str, LinearModel]:
+    """The deployed models that some risk request asks for."""
+    asked = read_table(spark, data_dir, "risk_requests").select("model_name").distinct()
+    return deployed_models(read_table(spark, data_dir, "model_terms").join(asked, "model_name", "left_semi"))
 
 
 def survival_model(spark: SparkSession, data_dir: str) -> LinearModel:
     """The deployed survival model, which must exist."""
-    return require_model(models(spark, data_dir), SURVIVAL_MODEL)
+    return require_model(models(spark, data_dir, [SURVIVAL_MODEL]), SURVIVAL_MODEL)

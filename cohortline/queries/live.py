@@ -27,7 +27,7 @@ def stream_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Answer necrosis and death risk requests as they arrive, exactly once each."""
     folder = output_dir or new_folder(spark, "risk-stream")
     log = _replay(spark, data_dir, "risk_requests", folder)
-    answers = requests.serve_risk_requests(log, inputs.models(spark, data_dir), folder).drain()
+    answers = requests.serve_risk_requests(log, inputs.requested_models(spark, data_dir), folder).drain()
     return answers.select("request_id", "model_name", "received_at", "status", "probability")
 
 
@@ -46,7 +46,7 @@ def stream_risk_by_hour(spark: SparkSession, data_dir: str, output_dir: str | No
     """Watch request volume, errors and predicted risk by hour and model, counting late requests in their own hour."""
     folder = output_dir or new_folder(spark, "hourly-risk")
     log = _replay(spark, data_dir, "risk_requests", folder)
-    return requests.watch_hourly_risk(log, inputs.models(spark, data_dir), folder).drain()
+    return requests.watch_hourly_risk(log, inputs.requested_models(spark, data_dir), folder).drain()
 
 
 def stream_visit_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from cohortline.execution import concurrently, materialize
 from cohortline.functions.survival import is_probability
 from cohortline.models.linear import LinearModel, require_model
 from cohortline.operators import curves, subjects
-from cohortline.operators.columns import align_features
+from cohortline.operators.columns import align_features, fill_features
 from cohortline.operators.labels import expand_horizons
 from cohortline.plans import cohort, scoring
 from cohortline.plans.curated import standard_tables, wide_patient_table, wide_plan_table
@@ -32,24 +32,24 @@ def _stored_cohort(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def _survival_model_or_empty(spark: SparkSession, data_dir: str) -> LinearModel:
-    return inputs.models(spark, data_dir).get(SURVIVAL_MODEL, LinearModel(()))
+    return inputs.models(spark, data_dir, [SURVIVAL_MODEL]).get(SURVIVAL_MODEL, LinearModel(()))
 
 
 def score_fixed_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each distinct logged request with a necrosis or death probability, or with why there is none."""
     log = read_table(spark, data_dir, "risk_requests").select(REQUEST, "model_name", "payload")
-    return scoring.answer_risk_requests(distinct_requests(log), inputs.models(spark, data_dir))
+    return scoring.answer_risk_requests(distinct_requests(log), inputs.requested_models(spark, data_dir))
 
 
 def score_patient_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored patient record's probability of death within 180 and 365 days."""
-    records, models = inputs.patients(spark, data_dir), inputs.models(spark, data_dir)
+    records, models = inputs.patients(spark, data_dir), inputs.models(spark, data_dir, DEATH_MODELS)
     return scoring.score_records(records, models, DEATH_MODELS, [LINE, PATIENT])
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the deployed death models as model folders, and score every patient record with the reloaded copies."""
-    folder, deployed = output_dir or new_folder(spark, "exported-models"), inputs.models(spark, data_dir)
+    folder, deployed = output_dir or new_folder(spark, "exported-models"), inputs.models(spark, data_dir, DEATH_MODELS)
     for name in DEATH_MODELS:
         require_model(deployed, name).save(spark, f"{folder}/{name}")
     reloaded = {name: LinearModel.load(spark, f"{folder}/{name}") for name in DEATH_MODELS}
@@ -59,7 +59,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None =
 def score_plan_necrosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored plan row's probability of necrosis within 180 days."""
     _, plans = standard_tables(inputs.extracts(spark, data_dir))
-    return scoring.score_records(plans, inputs.models(spark, data_dir), NECROSIS_MODELS, [LINE, PATIENT, SESSION])
+    models = inputs.models(spark, data_dir, NECROSIS_MODELS)
+    return scoring.score_records(plans, models, NECROSIS_MODELS, [LINE, PATIENT, SESSION])
 
 
 def score_survival_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,12 +99,11 @@ def cohort_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_for_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's features for the deployed survival model, with gaps filled by the cohort's medians."""
+    """Each patient's features for the deployed survival model, gaps filled by cohort medians and infinities by 0."""
     model = inputs.survival_model(spark, data_dir)
     rows = materialize(cohort.scoring_rows(*_stored_cohort(spark, data_dir), model))
-    medians = cohort.feature_medians(rows, model)
-    known = {name: medians[name].median for name in rows.columns if name in medians and medians[name].count}
-    return rows.fillna(known) if known else rows
+    medians = {name: summary.median for name, summary in cohort.feature_medians(rows, model).items()}
+    return fill_features(rows, rows.drop(PATIENT).columns, medians)
 
 
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def list_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_scorable_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of patients whom the deployed survival model can score or, if it can score none, of anybody."""
     return scoring.scorable_patients(
-        *_stored_cohort(spark, data_dir), inputs.models(spark, data_dir).get(SURVIVAL_MODEL)
+        *_stored_cohort(spark, data_dir), inputs.models(spark, data_dir, [SURVIVAL_MODEL]).get(SURVIVAL_MODEL)
     )
 
 

@@ -11,7 +11,9 @@ from cohortline.operators.joins import lookup_join
 from cohortline.operators.visits import necrosis_labels
 from cohortline.plans import evaluation
 from cohortline.plans.curated import wide_tables
-from cohortline.presets import LINE, PATIENT
+from cohortline.plans.etl import PATIENTS, PLANS
+from cohortline.plans.site_etl import run_site_etl
+from cohortline.presets import DEATH_MODELS, LINE, NECROSIS_MODELS, PATIENT, SESSION_MEASURES
 from cohortline.queries import inputs
 from cohortline.session import new_folder
 from cohortline.sources.sinks import write_csv, write_json_lines
@@ -110,3 +112,11 @@ def calibration_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(
         *wide_tables(inputs.extracts(spark, data_dir)), inputs.survival_model(spark, data_dir)
     )
+
+
+def validate_on_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """AUC, average precision and Brier score of the deployed risk models on each batch of other hospitals' files."""
+    uploads, folder = read_table(spark, data_dir, "site_uploads"), output_dir or new_folder(spark, "site-etl")
+    tables = run_site_etl(uploads, folder, SESSION_MEASURES)
+    models = inputs.models(spark, data_dir, DEATH_MODELS | NECROSIS_MODELS)
+    return evaluation.validate_by_batch(tables[PATIENTS], tables[PLANS], models)

@@ -22,7 +22,12 @@ from cohortline.presets import (
 
 REQUEST = "request_id"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+    "maxNumLen": str(2**31 - 1),
+}
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
@@ -69,6 +74,8 @@ def _with_body(log: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     Spark's parser ignores whatever follows the first value. The payload is therefore parsed inside a list and
     followed by its own hash, which is the second entry only if nothing else came between them.
     """
+    # JSON allows a field twice, and the last one counts. For nested objects Spark has only this session-wide switch.
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = "string(xxhash64(payload))"
     sealed = f"""'{{"parts": [' || payload || ', {{"_seal": "' || {seal} || '"}}]}}'"""
     body = ", ".join(f"{name}: {kind}" for name, kind in fields.items())

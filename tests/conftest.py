@@ -8,9 +8,12 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from cohortline.session import CHECKPOINT_SETTING, build_session
 from cohortline.sources.tables import SCHEMAS, table_path
+from tests.helpers import UNSCALABLE, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +40,30 @@ def sample_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def plans_that_scale():
+    """Fails whichever test checkpoints or writes a table by a plan that cannot scale."""
+
+    def guarded(action: Callable) -> Callable:
+        def run(target, *arguments, **options):
+            plan = physical_plan(target._df if isinstance(target, DataFrameWriter) else target)
+            assert not UNSCALABLE.search(plan), plan
+            return action(target, *arguments, **options)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", guarded(DataFrame.checkpoint))
+        for name in ("parquet", "json", "csv", "text"):
+            patch.setattr(DataFrameWriter, name, guarded(getattr(DataFrameWriter, name)))
+        yield
+
+
 @pytest.fixture(scope="session")
 def awkward_data(small_data, tmp_path_factory) -> str:
     """The small tables with more nulls, repeated rows, and one patient who holds a third of the visits and plans."""

@@ -1,9 +1,9 @@
 """Building small tables, and comparing results with what DuckDB computes."""
 
-import io
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from cohortline.queries.catalog import statement
 from cohortline.sources.tables import report_table
 
+# Joins of all pairs, row-by-row Python, and sorting a whole table in one task.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n(.*Shuffle.*\n)*.*SinglePartition")
+
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
     names = StructType.fromDDL(schema).names
@@ -46,9 +49,7 @@ def executed_plan(frame: DataFrame) -> str:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def run_statement(name: str, data_dir: str) -> pa.Table:

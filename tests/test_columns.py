@@ -5,7 +5,7 @@ import pytest
 from cohortline.operators.columns import align_features, normalize_headers, project, resolve_aliases
 from cohortline.operators.profiling import column_roles, screen_columns
 from cohortline.operators.rollups import rollup_by_list, rollup_by_name
-from cohortline.presets import BURDEN_BY_SUBSTRING, HYGIENE_RULES, LEAKAGE_PROFILES
+from cohortline.presets import HYGIENE_RULES, LEAKAGE_PROFILES
 from cohortline.queries import features
 from tests.helpers import assert_same_rows, rows_of, run_statement, table
 
@@ -85,5 +85,5 @@ def test_rollups_sum_nothing_to_zero_and_never_aggregate_ids(spark):
     sums = {"patient_identifier": 1, "num_targets_sum": 0, "num_targets_max": None}
     assert [row.asDict() for row in rollup_by_list(plans).collect()] == [sums]
     assert rollup_by_name(plans).first().asDict() == {**sums, "counter_mean": 3, "counter_max": 4}
-    assert rollup_by_name(plans, BURDEN_BY_SUBSTRING).first().asDict() == {**sums, "counter_sum": 6, "counter_max": 4}
+    assert rollup_by_name(plans, "substring").first().asDict() == {**sums, "counter_sum": 6, "counter_max": 4}
     assert rows_of(rollup_by_list(plans.drop("num_targets"))) == [(1,)]

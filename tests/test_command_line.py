@@ -6,6 +6,8 @@ import pandas as pd
 import pytest
 
 from cohortline.cli import main
+from cohortline.models.linear import LinearModel
+from cohortline.plans.cohort import scoring_rows
 from cohortline.queries import curation
 from tests.helpers import rows_of, run_statement
 
@@ -113,6 +115,8 @@ def test_curves_from_a_term_table_and_from_a_trained_model(spark, run, small_dat
 def test_requests_are_answered_by_a_folder_of_trained_models(spark, run, small_data, tmp_path):
     run("etl", **sample_extracts(small_data), output=tmp_path)
     run("train-baseline", patients=tmp_path / "patients.parquet", output=tmp_path / "models" / "os_365d")
+    (tmp_path / "models" / "os_180d").mkdir()
+    (tmp_path / "models" / "os_180d" / "model.json").write_text('{"kind": "boosted_trees"}')
     log = f"{small_data}/risk_requests.parquet"
     run("score-risk-requests", models=tmp_path / "models", requests=log, output=tmp_path)
     answered = pd.read_parquet(tmp_path / "answers.parquet").query("status == 'ok'")
@@ -122,3 +126,19 @@ def test_requests_are_answered_by_a_folder_of_trained_models(spark, run, small_d
 def test_a_ready_made_query_can_be_written_out(spark, run, small_data, tmp_path):
     run("query", "audit_join_keys", data=small_data, output=tmp_path)
     assert spark.read.parquet(f"{tmp_path}/audit_join_keys.parquet").count() == 3
+
+
+def test_uploads_can_keep_all_session_measures(spark, run, small_data, tmp_path):
+    run("etl-uploads", "--all-measures", uploads=f"{small_data}/site_uploads.parquet", output=tmp_path)
+    assert "mean_dose_largest" in spark.read.parquet(f"{tmp_path}/plans_enriched.parquet").columns
+
+
+def test_the_rollup_rule_of_training_is_the_one_of_scoring(spark, run, small_data, tmp_path):
+    run("etl-wide", **sample_extracts(small_data), output=tmp_path)
+    plans = pd.read_parquet(tmp_path / "plans_enriched.parquet", columns=["line_no", "patient_identifier", "num_lobar_gk"])
+    plans.rename(columns={"num_lobar_gk": "counted"}).to_parquet(tmp_path / "plans.parquet")
+    tables = {name: tmp_path / f"{name}.parquet" for name in ("patients", "plans")}
+    run("train-survival", "--rollup-rule", "substring", "--folds", "2", **tables, output=tmp_path / "model")
+    model = LinearModel.load(spark, f"{tmp_path}/model")
+    rows = scoring_rows(*(spark.read.parquet(str(path)) for path in tables.values()), model)
+    assert model.rollup_rule == "substring" and rows.where("counted_sum > 0").count() > 0

@@ -10,7 +10,6 @@ import pytest
 from cohortline.models.linear import LinearModel, Term
 from cohortline.plans import end_to_end, risk_training, survival_training
 from cohortline.plans.curated import standard_tables, wide_tables
-from cohortline.presets import CANDIDATE_ROUNDS
 from cohortline.queries import inputs, training
 from tests import brute_force
 from tests.helpers import run_statement
@@ -127,18 +126,20 @@ def test_missing_columns_are_named(spark, small_data, tmp_path):
         risk_training.train_extended_model(patients, plans.drop("patient_identifier"), str(tmp_path))
 
 
-def test_boosted_model(spark, sample_data, tmp_path):
-    numbers = design_numbers(sample_data)
-    rows = training.train_boosted_risk(spark, sample_data, str(tmp_path)).toPandas().join(numbers, on="line_no")
-    assert len(rows) == len(numbers)
+def test_boosted_model(spark, large_data, tmp_path):
+    numbers, candidates = design_numbers(large_data), (30, 60)
+    tables = standard_tables(inputs.extracts(spark, large_data))
+    trained = risk_training.train_boosted_model(*tables, str(tmp_path), candidates=candidates)
+    rows = trained.predictions.toPandas().join(numbers, on="line_no")
+    assert len(rows) == len(numbers) > 5000
     assert_stratified(rows, 5)
     best = rows.groupby("fold").best_rounds.first()
-    assert set(best) <= set(CANDIDATE_ROUNDS) and set(rows.final_rounds) == {int(best.median())}
+    assert set(best) <= set(candidates) and set(rows.final_rounds) == {int(best.median())}
     logistic = brute_force.auc(rows.label, brute_force.held_out_probabilities(rows, list(numbers)))
     assert logistic - 0.03 < brute_force.auc(rows.label, rows.oof_prob) < brute_force.auc(rows.label, rows.final_prob)
     report = document(tmp_path / "report.json")
     assert report["best_rounds_by_fold"] == list(best) and report["rounds_chosen_on_reported_folds"]
-    assert len(document(tmp_path / "model.json")["leaf_values"]) == report["final_rounds"]
+    assert document(tmp_path / "model.json")["leaves"][-1][0] + 1 == report["final_rounds"]
 
 
 def test_risk_across_ages_and_scores(spark, sample_data):
@@ -250,3 +251,21 @@ def test_the_whole_run_resumes_without_redoing_finished_stages(spark, awkward_da
     Path(awkward_data, "raw_individual.parquet").touch()
     with pytest.raises(InterruptedError):
         training.extracts_to_survival_curves(spark, awkward_data, str(tmp_path))
+
+
+def test_requests_are_answered_by_freshly_trained_models(spark, small_data, tmp_path):
+    # Without any necrosis grade, that model cannot be trained.
+    spark.read.parquet(f"{small_data}/raw_timeseries.parquet").drop("ctcae_cns_necrosis").write.parquet(
+        f"{tmp_path}/raw_timeseries.parquet"
+    )
+    for name in ("raw_individual", "raw_gkdetails", "risk_requests"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_data}/{name}.parquet")
+    answers = training.extracts_to_risk_answers(spark, str(tmp_path), f"{tmp_path}/out").toPandas()
+    asked = answers.merge(frame("scan_risk_requests", small_data).rename(columns={"baseline_kps": "kps_pre_gk"}))
+    served = asked.model_name.isin(["os_180d", "os_365d"])
+    assert list(asked.status) == list(np.where(~asked.valid, "invalid", np.where(served, "ok", "no_model")))
+    for name, own in asked[asked.status == "ok"].groupby("model_name"):
+        rows = frame("build_patients", small_data).dropna(subset=f"label_{name}")
+        expected = brute_force.logistic_probabilities(rows, own, ["age", "kps_pre_gk"], CATEGORIES, f"label_{name}")
+        np.testing.assert_allclose(own.probability, expected, atol=1e-6)
+        assert document(tmp_path / "out" / "models" / name / "report.json")["n_samples"] == len(rows)

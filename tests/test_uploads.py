@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cohortline.presets import ALIASES_BY_KIND, PATIENT_ALIASES
-from cohortline.queries import curation, ingest, live
-from tests.brute_force import clean, read_csv_bytes
+from cohortline.presets import ALIASES_BY_KIND, PATIENT_ALIASES, SESSION_MEASURES
+from cohortline.queries import curation, ingest, inputs, live, validation
+from tests.brute_force import auc, clean, read_csv_bytes
 from tests.helpers import assert_same_rows, rows_of
 
 ODD_BATCHES = [
@@ -34,6 +34,11 @@ ODD_BATCHES = [
         "gkdetails": b'gk_id,remarks\n1,"' + b'long "" ,\n' * 12_000 + b'"\n2,"open, end',
     },
     {"imaging": b"mrn,kps\n1,90"},
+    {
+        "timeseries": f"gk_id,{','.join(header.upper() for (header,) in SESSION_MEASURES.values())}\n".encode()
+        + ",".join(f"{number} Gy" for number in range(23)).encode(),
+        "gkdetails": b"gk_id\nother\n0 Gy",
+    },
 ]
 
 
@@ -182,7 +187,7 @@ def test_the_etl_keeps_batches_apart_and_reports_its_files(spark, folder, upload
     shown = "batch_id", "record_no", "patient_identifier", "age", "label_os_365d", "kps_pre_gk"
     assert_same_rows(rows_of(patients, *shown), expected)
 
-    plans = spark.read.parquet(f"{tmp_path}/plans_enriched.parquet").where("batch_id < 0 AND record_no = 1")
+    plans = spark.read.parquet(f"{tmp_path}/plans_enriched.parquet").where("batch_id BETWEEN -6 AND -1 AND record_no = 1")
     shown = "batch_id", "join_key", "visit_record_no", "label_rn_180d", "kps_pre_gk"
     two_records, undated = [(-3, "nearest", 2, 1, 90.0)] * 2, [(-4, "gk_count", visit, 1, None) for visit in (1, 2)]
     assert rows_of(plans.where("join_key != 'none'"), *shown) == undated + two_records
@@ -193,6 +198,33 @@ def test_the_etl_keeps_batches_apart_and_reports_its_files(spark, folder, upload
     assert_same_rows(rows_of(mapping, "file_id", "canonical", "header"), mapped)
 
 
+def test_the_full_plan_table_has_every_measure_of_the_matched_visit(spark, folder, uploads, tmp_path):
+    plans = curation.build_site_plans(spark, folder, str(tmp_path))
+    assert len(plans.columns) == 42
+    matched = plans.where("visit_record_no IS NOT NULL").collect()
+    assert any(row.mean_dose_largest or row.v12_cc_largest for row in matched)
+    for row in matched:
+        file = visit_file(uploads, row.batch_id)
+        names = [cell.strip().lower().replace(" ", "_") for cell in file.header]
+        cells = dict(reversed(list(zip(names, file.records[row.visit_record_no - 1]))))
+        assert list(row[13:35]) == [clean(cells.get(header)) for (header,) in SESSION_MEASURES.values()]
+    assert rows_of(plans.where("batch_id = -3 AND record_no = 1"), "patient_record_no") == [(1,), (2,)]
+
+
+def test_deployed_models_are_validated_per_batch_and_pooled(spark, folder, sample_data, tmp_path):
+    for name, source in (("site_uploads", folder), ("model_terms", sample_data)):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{source}/{name}.parquet")
+    found = {row[:2]: row for row in validation.validate_on_uploads(spark, str(tmp_path), str(tmp_path)).collect()}
+    for name, table in (("os_365d", "patients"), ("rn_180d", "plans_enriched")):
+        stored, model = spark.read.parquet(f"{tmp_path}/{table}.parquet"), inputs.models(spark, sample_data, [name])[name]
+        rows = stored.selectExpr("batch_id", f"label_{name} AS y", f"round({model.probability(stored)}, 9) AS p").toPandas()
+        for batch, own in [("all", rows), *rows.groupby("batch_id")]:
+            row, labelled = found[name, str(batch)], own.dropna()
+            assert row[2:5] == (len(own), len(labelled), labelled.y.sum())
+            assert row.auc == (pytest.approx(auc(labelled.y, labelled.p)) if labelled.y.nunique() == 2 else None)
+            assert row.brier == (pytest.approx(((labelled.p - labelled.y) ** 2).mean()) if len(labelled) else None)
+
+
 def test_streamed_visit_files_become_events_once(spark, folder, uploads, tmp_path):
     expected = [
         (file.file_id, visit["record_no"], visit.get("patient_identifier"), visit.get("visit_class"), day(visit))

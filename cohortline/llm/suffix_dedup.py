@@ -60,8 +60,8 @@ def dedup_suffixes(docs: DataFrame, min_length: int = 400) -> DataFrame:
     rows = corpus.beside(store(_repeats(texts, min_length, reach=math.ceil(0.75 * min_length))))
 
     fields = "kept BINARY, text STRING, n_removed LONG, removed ARRAY<STRUCT<start: LONG, end: LONG>>"
-    touched = F.col("runs").isNotNull()
-    cut = text_function(partial(_cut, length=min_length), fields)(F.when(touched, corpus.body), F.flatten("runs"))
+    touched = F.col("starts").isNotNull()
+    cut = text_function(partial(_cut, length=min_length), fields)(F.when(touched, corpus.body), "starts", "stops")
     return corpus.result(
         rows.withColumn("cut", cut),
         text=F.coalesce("cut.text", corpus.text),
@@ -73,7 +73,7 @@ def dedup_suffixes(docs: DataFrame, min_length: int = 400) -> DataFrame:
 
 
 def _repeats(texts: DataFrame, length: int, reach: int) -> DataFrame:
-    """For each text with repeats, ``runs``: pairs of the first and last start of consecutive repeated windows.
+    """For each text with repeats, the maximal runs of repeated windows: from ``starts`` to before ``stops``.
 
     A text stands for ``copies`` equal ones. A window chooses its anchor among ``reach`` substrings.
     """
@@ -89,14 +89,16 @@ def _repeats(texts: DataFrame, length: int, reach: int) -> DataFrame:
     n_partitions = partitions_for(distinct, input_bytes(distinct), _STORED_BYTES_PER_PARTITION)
     grouped = clustered(distinct.where(~crowded).select("body", *_PIECE, "copies"), n_partitions, "anchor")
     merging = partial(_repeats_in_pieces, length=length)
-    found = map_rows(grouped, merging, "anchor LONG, content LONG, first LONG, last LONG")
+    found = map_rows(grouped, merging, "anchor LONG, content LONG, first LONG, stop LONG")
     if not distinct.where(crowded).isEmpty():
         as_texts = distinct.where(crowded).selectExpr("anchor AS id", "content AS variant", "copies", "body")
-        runs = _repeats(as_texts, length, max(reach // _NARROWING, 1)).select(*KEY, F.explode("runs").alias("run"))
-        found = found.union(runs.selectExpr(*KEY, "run[0]", "run[1]"))
+        runs = _repeats(as_texts, length, max(reach // _NARROWING, 1))
+        found = found.union(runs.select(*KEY, F.inline(F.arrays_zip("starts", "stops"))))
 
     placed = lookup(candidates.select(*KEY, *_PIECE, "start"), store(found), _PIECE, "id")
-    return placed.groupBy(KEY).agg(F.expr("collect_set(array(start + first, start + last)) AS runs"))
+    edges = placed.groupBy(KEY).agg(F.expr("collect_set(start + first) AS a"), F.expr("collect_set(start + stop) AS b"))
+    # No two pieces share a window, so runs are joined by dropping each edge at which one stops and another starts.
+    return edges.selectExpr(*KEY, "sort_array(array_except(a, b)) AS starts", "sort_array(array_except(b, a)) AS stops")
 
 
 def _distinct_pieces(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -160,14 +162,14 @@ def _repeats_in_pieces(pieces: Iterator[tuple], length: int) -> Iterator[Columns
         shards = [batch[shard::n_shards] for shard in range(n_shards)]
         _, anchors, contents, copies = zip(*chain.from_iterable(shards))
         bodies = [[piece[0] for piece in shard] for shard in shards]
-        owners, firsts, lasts = repeated_windows(bodies, np.array(copies), length)
-        yield np.array(anchors)[owners], np.array(contents)[owners], firsts, lasts
+        owners, firsts, stops = repeated_windows(bodies, np.array(copies), length)
+        yield np.array(anchors)[owners], np.array(contents)[owners], firsts, stops
 
 
 def repeated_windows(
     shards: Sequence[Sequence[bytes]], copies: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of windows that occur more than once in some shards of strings: string, first start, last start.
+    """The runs of windows that occur more than once in some shards of strings: string, first start, stop.
 
     Strings are numbered through, shard after shard, and each stands for ``copies`` equal ones.
     """
@@ -188,14 +190,16 @@ def repeated_windows(
     repeated[places] = np.bincount(intervals, weights[places])[intervals] > 1
     starts, ends = true_runs(repeated)
     strings = np.searchsorted(offsets, starts, side="right") - 1
-    return strings, starts - offsets[strings], ends - 1 - offsets[strings]
+    return strings, starts - offsets[strings], ends - offsets[strings]
 
 
-def _cut(bodies: Sequence[bytes | None], runs: Sequence[list[int] | None], length: int) -> Columns:
-    def cut(body: bytes, bounds: np.ndarray) -> tuple:
-        starts, ends = (side.tolist() for side in merge_intervals(bounds[::2], bounds[1::2] + length))
+def _cut(*bodies_and_runs: Sequence, length: int) -> Columns:
+    def cut(body: bytes | None, firsts: list[int] | None, stops: list[int] | None) -> tuple:
+        if body is None:
+            return None, None, 0, []
+        starts, ends = (side.tolist() for side in merge_intervals(np.array(firsts), np.array(stops) + length - 1))
         kept = outside(body, starts, ends)
         text = "".join(part.decode(errors="ignore") for part in kept)
         return b"".join(kept), text, sum(ends) - sum(starts), list(zip(starts, ends))
 
-    return zip(*(cut(body, np.array(bounds)) if bounds else (None, None, 0, []) for body, bounds in zip(bodies, runs)))
+    return zip(*map(cut, *bodies_and_runs))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,7 @@ ship_with_tasks(__name__)
 # Text is worked on in blocks of about this size, whose working arrays fit a core's cache.
 BLOCK_BYTES = 1 << 19
 _ROWS_PER_CONVERSION = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The columns of some rows, in the order of their schema: lists, NumPy arrays or Arrow arrays.
 Columns = Sequence[Sequence]
@@ -63,6 +64,7 @@ def text_function(compute: Callable[..., Columns], returns: str) -> Callable[...
     Its first argument is a text as bytes. ``compute`` gets a block of values for each argument, and gives a column
     for each field. Other columns of the table never leave the JVM.
     """
+    _bound_arrow_batches()
     schema = arrow_schema(returns)
 
     def over_blocks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -76,6 +78,7 @@ def text_function(compute: Callable[..., Columns], returns: str) -> Callable[...
 
 def map_rows(rows: DataFrame, compute: Callable[[Iterator[tuple]], Iterable[Columns]], returns: str) -> DataFrame:
     """Stream the rows of each partition through ``compute``, which yields any number of blocks of new rows."""
+    _bound_arrow_batches()
     schema = arrow_schema(returns)
 
     def over_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,3 +91,10 @@ def map_rows(rows: DataFrame, compute: Callable[[Iterator[tuple]], Iterable[Colu
 def clustered(rows: DataFrame, n_partitions: int, *keys: str) -> DataFrame:
     """Shuffle rows so that those with equal keys follow one another in one partition."""
     return rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
+
+
+def _bound_arrow_batches() -> None:
+    """Spark's own limit lets batches of texts take much memory outside the heap. A limit that the session sets stays."""
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "3m")

@@ -56,10 +56,8 @@ class IsolationForest:
     def scores(self, points: np.ndarray) -> np.ndarray:
         """Anomaly scores in (0, 1]: about a half or less for ordinary points, and near 1 for isolated ones."""
         n_trees, n_leaves = self.paths.shape
-        rows, total = np.arange(len(points)), np.zeros(len(points))
-        for features, cuts, paths in zip(self.features, self.cuts, self.paths):
-            nodes = np.ones(len(points), np.int64)
-            for _ in range(n_leaves.bit_length() - 1):
-                nodes = 2 * nodes + (points[rows, features[nodes]] > cuts[nodes])
-            total += paths[nodes - n_leaves]
-        return 0.5 ** (total / n_trees)
+        rows, trees = np.ogrid[: len(points), :n_trees]
+        nodes = np.ones((len(points), n_trees), np.int64)
+        for _ in range(n_leaves.bit_length() - 1):
+            nodes = 2 * nodes + (points[rows, self.features[trees, nodes]] > self.cuts[trees, nodes])
+        return 0.5 ** self.paths[trees, nodes - n_leaves].mean(axis=1)

@@ -1,7 +1,7 @@
 """Rejecting junk: fixed rules on each text's statistics, then an isolation forest over the same statistics."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm.arrays import WHITESPACE, Words, in_long_run, mix, opens_run, rolling_hashes
-from cohortline.llm.corpus import KEY, Corpus
+from cohortline.llm.corpus import Corpus
 from cohortline.llm.exchange import store
 from cohortline.llm.isolation_forest import IsolationForest
 from cohortline.llm.tasks import Columns, text_function
-from cohortline.operators.batches import as_matrix, double_array, ship_with_tasks
+from cohortline.operators.batches import as_matrix, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -31,16 +31,15 @@ _COUNTED_BYTES = {
 }
 STATISTICS = ("n_words", *_COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words")
 
-# What the forest sees: shares, so that a text is not unusual merely for being long.
+# What the forest sees: ratios of two statistics, so that a text is not unusual merely for being long.
 FEATURES = (
-    "word_chars / greatest(n_words, 1)",
-    "n_symbols / greatest(n_words, 1)",
-    "n_capitals / greatest(word_chars, 1)",
-    "n_punctuation / greatest(word_chars, 1)",
-    "n_dup_lines / greatest(n_lines, 1)",
-    "n_repeat_words / greatest(n_words, 1)",
+    ("word_chars", "n_words"),
+    ("n_symbols", "n_words"),
+    ("n_capitals", "word_chars"),
+    ("n_punctuation", "word_chars"),
+    ("n_dup_lines", "n_lines"),
+    ("n_repeat_words", "n_words"),
 )
-_BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
 _SCORE_STEPS = 1024
 
 
@@ -75,15 +74,16 @@ class QualityModel:
         """
         known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where("quality IN (0, 1)")
         verdicts = known.groupBy("doc_id").agg(F.max("quality").alias("good"))
-        passing = statistics.where(f"NOT ({_BASE_FAILED})").selectExpr("doc_id", f"{double_array(FEATURES)} AS point")
-        labelled = store(passing.join(verdicts, "doc_id"))
-        drawn = labelled.orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "point").limit(training.max_training_rows)
-        sample = drawn.select("point", "good").toArrow()
-        points = as_matrix(sample["point"]).reshape(-1, len(FEATURES))
+        counts, failed = F.array(*STATISTICS).alias("counts"), _fails_rules(statistics).alias("failed")
+        rows = statistics.select("doc_id", counts, failed)
+        labelled = store(rows.join(verdicts, "doc_id")).where("NOT failed")
+        drawn = labelled.orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "counts").limit(training.max_training_rows)
+        sample = drawn.select("counts", "good").toArrow()
+        points = _features(as_matrix(sample["counts"]))
         weights = _split_weights(points, sample["good"].to_numpy() == 1)
         forest = IsolationForest.fit(points, weights, training.n_trees, training.rows_per_tree, training.seed)
 
-        step = F.ceil(_anomaly_score(forest, F.col("point")) * _SCORE_STEPS).alias("step")
+        step = F.ceil(_anomaly_score(forest, F.col("counts")) * _SCORE_STEPS).alias("step")
         histogram = np.zeros((2, _SCORE_STEPS + 1))
         for good, at, count in labelled.select("good", step).groupBy("good", "step").count().collect():
             histogram[good, at] = count
@@ -91,10 +91,20 @@ class QualityModel:
 
     def judge(self, statistics: DataFrame) -> DataFrame:
         """Add ``base_failed``, ``anomaly_score`` and ``kept`` to ``rule_statistics``. Needs no shuffle."""
-        score = _anomaly_score(self.forest, F.expr(double_array(FEATURES)))
-        scored = statistics.withColumns({"base_failed": F.expr(_BASE_FAILED), "anomaly_score": score})
+        score = _anomaly_score(self.forest, F.array(*STATISTICS))
+        scored = statistics.withColumns({"base_failed": _fails_rules(statistics), "anomaly_score": score})
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= self.threshold))
 
+    def filter(self, docs: DataFrame) -> DataFrame:
+        """The documents that ``judge`` would keep. Needs no shuffle, and so also works on a stream."""
+        corpus = Corpus(docs)
+        return corpus.result(corpus.rows.where(text_function(self._keeps, "kept BOOLEAN")(corpus.body)["kept"]))
+
+    def _keeps(self, bodies: Sequence[bytes]) -> Columns:
+        counts = np.array(_statistics(bodies))
+        ordinary = self.forest.scores(_features(counts.T)) <= self.threshold
+        return [ordinary & ~_fails_rules(dict(zip(STATISTICS, counts)))]
+
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
     """Add the ``STATISTICS`` of each whole text; all are 0 for a null or empty one.
@@ -104,7 +114,8 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     five consecutive words that the text has more than once.
     """
     corpus = Corpus(docs)
-    return corpus.result(_measured(corpus), **{name: F.col(name) for name in STATISTICS})
+    measured = text_function(_statistics, ", ".join(f"{name} LONG" for name in STATISTICS))(corpus.body)
+    return corpus.result(corpus.rows, **{name: measured[name] for name in STATISTICS})
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
@@ -113,28 +124,28 @@ def judge_quality(docs: DataFrame, labels: DataFrame, training: Training = Train
     A verdict depends on the text alone, so repeated rows and null ids are judged like any other. A null or empty
     text fails the fixed rules.
     """
-    return _judged(Corpus(docs), labels, training).drop(*KEY)
+    statistics = store(rule_statistics(docs).select("doc_id", *STATISTICS))
+    return QualityModel.fit(statistics, labels, training).judge(statistics)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    corpus = Corpus(docs)
-    rejected = store(_judged(corpus, labels, training).where("NOT kept").select(KEY).distinct())
-    return corpus.result(corpus.beside(rejected, "left_anti"))
+    """The rows that ``judge_quality`` keeps, with all their columns. Texts are read twice but never shuffled."""
+    return QualityModel.fit(rule_statistics(docs), labels, training).filter(docs)
 
 
-def _measured(corpus: Corpus) -> DataFrame:
-    measure = text_function(_statistics, ", ".join(f"{name} LONG" for name in STATISTICS))
-    return corpus.rows.withColumn("measured", measure(corpus.body)).select("*", "measured.*")
+def _fails_rules(statistics: DataFrame | Mapping[str, np.ndarray]) -> Column | np.ndarray:
+    n_words = statistics["n_words"]
+    return (n_words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEATED_PERCENT * n_words)
 
 
-def _judged(corpus: Corpus, labels: DataFrame, training: Training) -> DataFrame:
-    statistics = store(_measured(corpus).select(*KEY, corpus.doc_id.alias("doc_id"), *STATISTICS))
-    return QualityModel.fit(statistics, labels, training).judge(statistics)
+def _features(counts: np.ndarray) -> np.ndarray:
+    """From a matrix of ``STATISTICS`` to one of ``FEATURES``."""
+    named = dict(zip(STATISTICS, counts.reshape(-1, len(STATISTICS)).T))
+    return np.column_stack([named[part] / np.maximum(named[whole], 1) for part, whole in FEATURES])
 
 
-def _anomaly_score(forest: IsolationForest, point: Column) -> Column:
-    return F.arrow_udf(lambda points: pa.array(forest.scores(as_matrix(points))), "double")(point)
+def _anomaly_score(forest: IsolationForest, counts: Column) -> Column:
+    return F.arrow_udf(lambda rows: pa.array(forest.scores(_features(as_matrix(rows)))), "double")(counts)
 
 
 def _split_weights(points: np.ndarray, good: np.ndarray) -> np.ndarray:

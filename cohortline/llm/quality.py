@@ -3,6 +3,7 @@
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -96,14 +97,10 @@ class QualityModel:
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= self.threshold))
 
     def filter(self, docs: DataFrame) -> DataFrame:
-        """The documents that ``judge`` would keep. Needs no shuffle, and so also works on a stream."""
+        """The documents that ``judge`` would keep. Needs no shuffle."""
         corpus = Corpus(docs)
-        return corpus.result(corpus.rows.where(text_function(self._keeps, "kept BOOLEAN")(corpus.body)["kept"]))
-
-    def _keeps(self, bodies: Sequence[bytes]) -> Columns:
-        counts = np.array(_statistics(bodies))
-        ordinary = self.forest.scores(_features(counts.T)) <= self.threshold
-        return [ordinary & ~_fails_rules(dict(zip(STATISTICS, counts)))]
+        keeps = text_function(partial(_keeps, forest=self.forest, threshold=self.threshold), "kept BOOLEAN")
+        return corpus.result(corpus.rows.where(keeps(corpus.body)["kept"]))
 
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
@@ -133,6 +130,11 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, training: Training = Tr
     return QualityModel.fit(rule_statistics(docs), labels, training).filter(docs)
 
 
+def _keeps(bodies: Sequence[bytes], forest: IsolationForest, threshold: float) -> Columns:
+    counts = np.array(_statistics(bodies))
+    return [(forest.scores(_features(counts.T)) <= threshold) & ~_fails_rules(dict(zip(STATISTICS, counts)))]
+
+
 def _fails_rules(statistics: DataFrame | Mapping[str, np.ndarray]) -> Column | np.ndarray:
     n_words = statistics["n_words"]
     return (n_words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEATED_PERCENT * n_words)

@@ -1,11 +1,40 @@
 """Small corpora with every kind of awkward row."""
 
+import subprocess
+import sys
 from random import Random
 
 import pytest
+from hypothesis import settings
+from pyspark.serializers import CloudPickleSerializer
 
 from tests.llm.samples import awkward_rows, documents
 
+settings.register_profile("corpus", deadline=None, database=None)
+settings.load_profile("corpus")
+
+LOAD_WITHOUT_THE_PACKAGE = """
+import pickle, sys, pyspark.core.broadcast
+sys.modules["cohortline"], pyspark.core.broadcast._from_id = None, int
+while sys.stdin.buffer.peek():
+    pickle.load(sys.stdin.buffer)
+"""
+
+
+@pytest.fixture(scope="package", autouse=True)
+def tasks_carry_their_code():
+    """Whatever these tests send to tasks must load on an executor that lacks the package."""
+    sent, dumps = set(), CloudPickleSerializer.dumps
+
+    def record(serializer, command):
+        sent.add(pickled := dumps(serializer, command))
+        return pickled
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", record)
+        yield
+    subprocess.run([sys.executable, "-c", LOAD_WITHOUT_THE_PACKAGE], input=b"".join(sent), check=True, timeout=120)
+
 
 @pytest.fixture(scope="session")
 def rows() -> list[tuple]:

@@ -69,12 +69,13 @@ def index_captures(captures: DataFrame) -> DataFrame:
 
     slices = store(keyed.mapInArrow(sorted_slices, _SLICES))
     carried = context.broadcast(_carried(slices, splitters.value))
+    returns = keyed.drop("sort_key").selectExpr("*", "0L AS position", "0L AS capture_no").schema.toDDL()
+    merged_schema = arrow_schema(returns)
 
     def merged(key_range: tuple, rows: pa.Table) -> pa.Table:
         runs = [pa.ipc.open_stream(run.as_buffer()).read_all() for run in rows["captures"]]
-        return _merged(runs, *carried.value[key_range[0].as_py()])
+        return _merged(runs, *carried.value[key_range[0].as_py()]).cast(merged_schema)
 
-    returns = keyed.drop("sort_key").selectExpr("*", "0L AS position", "0L AS capture_no").schema
     return slices.repartition(len(splitters.value) + 1, "key_range").groupBy("key_range").applyInArrow(merged, returns)
 
 

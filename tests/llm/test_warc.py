@@ -17,10 +17,11 @@ from cohortline.llm.capture_index import capture_histories, index_captures, url_
 from cohortline.llm.loser_tree import merge_runs
 from cohortline.llm.queries import archived_pages
 from cohortline.llm.warc import read_archives, write_archives
+from tests.helpers import settings
 from tests.llm.samples import assert_rows, body
 
 PAGES = "page_id LONG, url STRING, html STRING"
-PLAIN_RECORD = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://a.test/\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+PLAIN_RECORD = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
 
 
 @given(st.lists(st.lists(st.integers(0, 9), max_size=8).map(sorted), max_size=9))
@@ -54,7 +55,13 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path, no_broad
     assert_rows(indexed.select(indexed.columns[:5]), [expected(page_id, html) for page_id, _, html in rows])
 
 
-def test_the_index_is_in_global_order_and_points_at_records(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def local_time(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        yield
+
+
+def test_the_index_is_in_global_order_and_points_at_records(spark, tmp_path, monkeypatch, local_time):
     monkeypatch.setattr(capture_index, "CAPTURES_PER_RANGE", 40)
     pages = spark.range(900).selectExpr(
         "id AS page_id",

@@ -94,7 +94,7 @@ def clustered(rows: DataFrame, n_partitions: int, *keys: str) -> DataFrame:
 
 
 def _bound_arrow_batches() -> None:
-    """Spark's own limit lets batches of texts take much memory outside the heap. A limit that the session sets stays."""
+    """Spark's default lets batches of texts take much memory outside the heap. A session's own limit stays."""
     settings = SparkSession.active().conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
         settings.set(_BATCH_BYTES_SETTING, "3m")

@@ -21,7 +21,8 @@ def awkward_rows(random: Random) -> list[tuple]:
     """Copies, near copies, shared lines and passages, periodic, empty and long texts, and null and repeated ids."""
     footer, passage, original = prose(random, 12), prose(random, 120), prose(random, 200)
     texts = [prose(random, random.randint(1, 150)) for _ in range(20)]
-    texts += [f"{prose(random, 30)}\n{line}\n\n{line}" for line in (footer, f" {footer}\t", footer.replace("a", "A")) * 3]
+    spellings = footer, f" {footer}\t", footer.replace("a", "A")
+    texts += [f"{prose(random, 30)}\n{line}\n\n{line}" for line in spellings * 3]
     texts += [f"{prose(random, 40)} {passage}\r\n{prose(random, 9)}" for _ in range(6)]
     texts += [original] * 6 + [edited(random, original, n_edits) for n_edits in (1, 1, 2, 3, 4, 5, 6, 30)]
     texts += [None, None, "", " \n\t", "\n", "one", "one", "a\0b c\xa0d", "é" * 700, "ab " * 400, "x" * 401, "y" * 400]
@@ -42,4 +43,4 @@ def body(text: str | None) -> bytes:
 
 def assert_rows(table, expected) -> None:
     found, wanted = Counter(map(tuple, table.collect())), Counter(map(tuple, expected))
-    assert not found - wanted and not wanted - found, f"{list(found - wanted)!s:.600}\n!=\n{list(wanted - found)!s:.600}"
+    assert found == wanted, f"{list(found - wanted)!s:.600}\n!=\n{list(wanted - found)!s:.600}"

@@ -13,7 +13,8 @@ def test_planted_cases_are_caught_and_clean_texts_left_alone(spark, tmp_path):
     clean = {doc_id: prose(random, 150) for doc_id in range(200)}
     footer, passage = prose(random, 12), prose(random, 51)
     texts = clean | {doc_id: f"{clean[doc_id]}\n{footer}" for doc_id in range(5)}
-    texts |= {10: f"{clean[10]}.{passage}", 11: f"{clean[11]}!{passage}", 300: clean[20], 301: edited(random, clean[21], 1)}
+    texts |= {10: f"{clean[10]}.{passage}", 11: f"{clean[11]}!{passage}"}
+    texts |= {300: clean[20], 301: edited(random, clean[21], 1)}
     # Made-up junk: symbols that only the forest rejects, and texts that fail the fixed rules.
     texts |= {doc_id: prose(random, 80).replace(" ", "### ") for doc_id in range(400, 420)}
     texts |= {500: None, 501: "", 502: "buy now " * 50}
@@ -21,7 +22,8 @@ def test_planted_cases_are_caught_and_clean_texts_left_alone(spark, tmp_path):
     spark.createDataFrame(labels, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
 
     docs = documents(spark, [*texts.items(), (30, clean[30]), (None, prose(random, 60))])
-    docs = docs.selectExpr("*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars", "7 AS n_lines", "8 AS removed")
+    docs = docs.selectExpr("*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars")
+    docs = docs.selectExpr("*", "7 AS n_lines", "8 AS removed")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         assert spark.read.parquet(str(tmp_path / name)).dtypes == docs.dtypes

@@ -28,7 +28,8 @@ def test_many_shards_and_odd_vectors_give_the_exact_ranking(spark, monkeypatch):
     vectors = np.random.default_rng(0).normal(0, 0.3, (600, 16)).tolist()
     vectors[::3] = [vectors[0]] * 200
     rows = [*enumerate(vectors), (1000, [0.0] * 16), (1010, []), (1020, [3.0]), (-10, [-9e5] * 17), (10, vectors[10])]
-    unusable = [(2000, None), (2010, [1.0, None]), (2020, [math.nan]), (2030, [-math.inf]), (2040, [1e30]), (None, [9.0])]
+    unusable = [(2000, None), (2010, [1.0, None]), (2020, [math.nan]), (2030, [-math.inf])]
+    unusable += [(2040, [1e30]), (None, [9.0])]
     assert_rows(top(spark, rows + unusable, 5), plain_top(rows, 5))
 
 

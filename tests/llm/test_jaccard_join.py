@@ -25,7 +25,8 @@ def plainly_classed(rows):
         while frontier:
             members |= frontier
             frontier = set().union(*(links[member] for member in frontier)) - members
-        yield doc_id, min({rows[member][0] for member in members} - {None}, default=None), len(links[place]), len(members)
+        class_id = min({rows[member][0] for member in members} - {None}, default=None)
+        yield doc_id, class_id, len(links[place]), len(members)
 
 
 def test_prefixes_shorten_only_as_far_as_the_recall_needs():
@@ -75,8 +76,9 @@ def test_a_large_group_split_over_blocks_loses_no_link(spark, no_broadcasts, mon
 def test_one_row_of_each_class_stays_with_its_columns(docs, rows):
     kept, classed = drop_near_duplicates(docs), list(plainly_classed(rows))
     alone = [doc_id for doc_id, _, _, size in classed if size == 1]
+    firsts = {class_id for _, class_id, _, size in classed if size > 1}
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([*alone, *{row[1] for row in classed if row[3] > 1}])
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([*alone, *firsts])
 
 
 def test_long_chains_become_components(spark):

@@ -27,7 +27,8 @@ def passes_the_rules(text):
 
 
 def test_statistics_of_awkward_rows(docs, rows):
-    measured = rule_statistics(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    shown = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    measured = rule_statistics(docs).select(*shown)
     assert_rows(measured, [(doc_id, *plain_statistics(text)) for doc_id, text in rows])
 
 

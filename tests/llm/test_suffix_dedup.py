@@ -14,7 +14,8 @@ from cohortline.llm.suffix_dedup import dedup_suffixes
 from tests.llm.samples import assert_rows, body, documents
 
 DIGEST = "doc_id", "n_bytes", "n_removed", "size(removed)", "kept_bytes"
-SHARDS = st.lists(st.lists(st.text("ab\0", max_size=30).map(str.encode), min_size=1, max_size=3), min_size=1, max_size=4)
+STRINGS = st.text("ab\0", max_size=30).map(str.encode)
+SHARDS = st.lists(st.lists(STRINGS, min_size=1, max_size=3), min_size=1, max_size=4)
 
 
 def plainly_cut(rows, length):

@@ -26,11 +26,11 @@ def vocabulary(spark):
 
 
 def plainly_merged(data):
-    parts = [bytes([byte]) for byte in data]
-    while merges := [(TOY.tokens.index(a + b), i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in TOY.tokens]:
+    parts, ranks = [bytes([byte]) for byte in data], {token: rank for rank, token in enumerate(TOY.tokens)}
+    while merges := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
         rank, place = min(merges)
         parts[place : place + 2] = [TOY.tokens[rank]]
-    return [TOY.tokens.index(part) for part in parts]
+    return [ranks[part] for part in parts]
 
 
 @given(st.text("abc", max_size=40).map(str.encode))
@@ -71,7 +71,7 @@ def test_a_character_appears_with_its_last_byte():
 
 def test_awkward_rows_and_scripts_encode_as_in_tiktoken(spark, docs, vocabulary):
     random, ranks = Random(2), {token: rank for rank, token in enumerate(vocabulary.tokens)}
-    alphabet = [*"ab's t\n\r\t\x1c\x85\xa0 ​12½!éя漢字🙂", "'ll", "  ", "<|endoftext|>"]
+    alphabet = [*"ab's t\n\r\t\x1c\x85\xa0\u2003\u200b12½!éя漢字🙂", "'ll", "  ", "<|endoftext|>"]
     texts = ["".join(random.choices(alphabet, k=200)) for _ in range(50)] + ["a".join(map(chr, range(0x800)))]
     mixed = docs.unionByName(documents(spark, list(enumerate(texts))), allowMissingColumns=True)
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -84,4 +84,4 @@ def test_awkward_rows_and_scripts_encode_as_in_tiktoken(spark, docs, vocabulary)
 
 def test_null_and_unknown_ids_decode_to_replacements(spark):
     encoded = spark.createDataFrame([([97, None, -4, 999, 256, 0xC3],), (None,), ([],)], "token_ids ARRAY<INT>")
-    assert [row.decoded for row in decode(encoded, TOY).collect()] == ["a���aa�", "", ""]
+    assert [row.decoded for row in decode(encoded, TOY).collect()] == ["a\ufffd\ufffd\ufffdaa\ufffd", "", ""]

@@ -135,7 +135,7 @@ def test_uploads_can_keep_all_session_measures(spark, run, small_data, tmp_path)
 
 def test_the_rollup_rule_of_training_is_the_one_of_scoring(spark, run, small_data, tmp_path):
     run("etl-wide", **sample_extracts(small_data), output=tmp_path)
-    plans = pd.read_parquet(tmp_path / "plans_enriched.parquet", columns=["line_no", "patient_identifier", "num_lobar_gk"])
+    plans = pd.read_parquet(tmp_path / "plans_enriched.parquet")[["line_no", "patient_identifier", "num_lobar_gk"]]
     plans.rename(columns={"num_lobar_gk": "counted"}).to_parquet(tmp_path / "plans.parquet")
     tables = {name: tmp_path / f"{name}.parquet" for name in ("patients", "plans")}
     run("train-survival", "--rollup-rule", "substring", "--folds", "2", **tables, output=tmp_path / "model")

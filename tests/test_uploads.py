@@ -187,7 +187,8 @@ def test_the_etl_keeps_batches_apart_and_reports_its_files(spark, folder, upload
     shown = "batch_id", "record_no", "patient_identifier", "age", "label_os_365d", "kps_pre_gk"
     assert_same_rows(rows_of(patients, *shown), expected)
 
-    plans = spark.read.parquet(f"{tmp_path}/plans_enriched.parquet").where("batch_id BETWEEN -6 AND -1 AND record_no = 1")
+    plans = spark.read.parquet(f"{tmp_path}/plans_enriched.parquet")
+    plans = plans.where("batch_id BETWEEN -6 AND -1 AND record_no = 1")
     shown = "batch_id", "join_key", "visit_record_no", "label_rn_180d", "kps_pre_gk"
     two_records, undated = [(-3, "nearest", 2, 1, 90.0)] * 2, [(-4, "gk_count", visit, 1, None) for visit in (1, 2)]
     assert rows_of(plans.where("join_key != 'none'"), *shown) == undated + two_records
@@ -216,8 +217,9 @@ def test_deployed_models_are_validated_per_batch_and_pooled(spark, folder, sampl
         (tmp_path / f"{name}.parquet").symlink_to(f"{source}/{name}.parquet")
     found = {row[:2]: row for row in validation.validate_on_uploads(spark, str(tmp_path), str(tmp_path)).collect()}
     for name, table in (("os_365d", "patients"), ("rn_180d", "plans_enriched")):
-        stored, model = spark.read.parquet(f"{tmp_path}/{table}.parquet"), inputs.models(spark, sample_data, [name])[name]
-        rows = stored.selectExpr("batch_id", f"label_{name} AS y", f"round({model.probability(stored)}, 9) AS p").toPandas()
+        stored = spark.read.parquet(f"{tmp_path}/{table}.parquet")
+        probability = inputs.models(spark, sample_data, [name])[name].probability(stored)
+        rows = stored.selectExpr("batch_id", f"label_{name} AS y", f"round({probability}, 9) AS p").toPandas()
         for batch, own in [("all", rows), *rows.groupby("batch_id")]:
             row, labelled = found[name, str(batch)], own.dropna()
             assert row[2:5] == (len(own), len(labelled), labelled.y.sum())

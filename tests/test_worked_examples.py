@@ -72,7 +72,8 @@ def test_an_infinite_aggregate_counts_towards_the_median(spark):
 
 
 def test_repeated_fields_and_endless_numbers_are_valid_requests(spark):
-    bodies = ['{"plans": [{"a": {"k": 1, "k": 2}, "b": 1}]}', '{"plans": [{"a": 1, "a": 3}]}', f'{{"age": {"9" * 1001}}}']
+    bodies = ['{"plans": [{"a": {"k": 1, "k": 2}, "b": 1}]}', '{"plans": [{"a": 1, "a": 3}]}']
+    bodies.append(f'{{"age": {"9" * 1001}}}')
     parsed = rollup_nested(parse_curve_requests(table(spark, "request_id INT, payload STRING", enumerate(bodies))))
     assert rows_of(parsed, "request_id", "valid", "age", "plan_features") == [
         (0, True, None, {"b_mean": 1, "b_max": 1}),

@@ -11,13 +11,14 @@ from cohortline.operators.joins import MAX_SALTED_KEYS, Salt
 
 ROWS_PER_SLICE = 1000
 _BYTES_THAT_OCCUPY_A_CORE = 4 << 20
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, and free the shuffle files that it took to compute them."""
     stored = materialize(rows)
     rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
-    return stored
+    return _with_bounded_estimate(stored)
 
 
 def is_small(stored: DataFrame) -> bool:
@@ -57,3 +58,15 @@ def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Repartition a table whose files are too small for their scan to occupy every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if input_bytes(rows) < cores * _BYTES_THAT_OCCUPY_A_CORE else rows
+
+
+def _with_bounded_estimate(stored: DataFrame) -> DataFrame:
+    """The same checkpoint, marked as of unknown size if Spark's estimate has lost all meaning.
+
+    A checkpoint inherits the estimate of its plan, and a join multiplies those of its sides. In a loop the digits of
+    that number grow exponentially, until planning a step takes longer than running it.
+    """
+    spark, plan = stored.sparkSession, stored._jdf.queryExecution().analyzed()
+    if int(plan.stats().sizeInBytes()) <= _UNKNOWN_SIZE:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)

@@ -4,6 +4,9 @@ Texts with the same words are collapsed first. Spark then groups the rest by the
 and deals texts that share a subtree into blocks of bounded size. Only blocks with a subtree in common meet, in a
 tile. A task climbs the tries of a tile, verifies each candidate pair on the whole texts, and reports one row per
 text: its number of links and a text of its class. No pair ever becomes a row.
+
+Counting links needs every such tile. Finding classes does not: a crowded group is first linked up along a ring of
+its blocks, and texts that are then known to be in one class no longer meet.
 """
 
 import math
@@ -14,7 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.llm.arrays import in_long_run, offsets_of, opens_run
@@ -30,6 +33,8 @@ ship_with_tasks(__name__)
 # A block holds about this many shingles or this many texts, whichever comes first.
 SHINGLES_PER_BLOCK = 1 << 19
 TEXTS_PER_BLOCK = 1024
+# Up to this many blocks in a group, a ring would save next to no tiles.
+CROWDED_BLOCKS = 4
 
 _WORDING = ["high", "low"]
 _TILE = ["first_block", "second_block"]
@@ -90,7 +95,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     connected component of the links, named after its smallest id; it is null only if all its ids are. A text with
     fewer words than a shingle is one shingle. A text that is null or has no words is linked to nothing.
     """
-    classes = _classes(Corpus(docs), similarity)
+    classes = _classes(Corpus(docs), similarity, count_links=True)
     class_id = F.when(F.col("first.id") != LARGEST_ID, F.col("first.id")).otherwise(F.col("doc_id"))
     return classes.select("doc_id", class_id.alias("class_id"), "n_links", "class_size")
 
@@ -98,7 +103,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each class of ``near_duplicate_classes``, with all its columns: that with the smallest id."""
     corpus = Corpus(docs)
-    linked = _classes(corpus, similarity).where("class_size > 1")
+    linked = _classes(corpus, similarity, count_links=False).where("class_size > 1")
     verdicts = linked.select(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays")).distinct()
     twin_no = F.row_number().over(Window.partitionBy(KEY).orderBy(KEY))
     candidates = corpus.beside(store(verdicts)).where("nvl(stays, true)").withColumn("twin_no", twin_no)
@@ -137,8 +142,8 @@ def _least_connected(links: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return least
 
 
-def _classes(corpus: Corpus, similarity: Similarity) -> DataFrame:
-    """Each row's key, ``doc_id``, ``n_links``, ``class_size``, and the key of the ``first`` text of its class."""
+def _classes(corpus: Corpus, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each row's key, ``doc_id``, ``class_size``, the key of the ``first`` text of its class, and any ``n_links``."""
     sign = text_function(similarity.sign, "high LONG, low LONG, size LONG, subtrees ARRAY<LONG>")
     signed = corpus.rows.select(*KEY, corpus.doc_id.alias("doc_id"), sign(corpus.body).alias("signature"))
     signed = store(signed.select(*KEY, "doc_id", "signature.*"))
@@ -148,8 +153,8 @@ def _classes(corpus: Corpus, similarity: Similarity) -> DataFrame:
     )
     texts = store(distinct.withColumn("text_no", F.monotonically_increasing_id()))
 
-    reports = store(map_rows(_tiles(corpus, texts), similarity.verify, "text_no LONG, n_near LONG, root LONG"))
-    components = connected_components(reports.selectExpr("text_no AS a", "root AS b")).toDF("text_no", "component")
+    reports = _reports(corpus, similarity, texts, count_links)
+    components = _components(reports)
     near = reports.groupBy("text_no").agg(F.sum("n_near").alias("n_near"))
     annotated = texts.join(broadcast_if_small(near), "text_no", "left").where("copies > 1 OR n_near > 0")
     linked = store(
@@ -165,23 +170,58 @@ def _classes(corpus: Corpus, similarity: Similarity) -> DataFrame:
         *KEY,
         "doc_id",
         "nvl(first, struct(id, variant)) AS first",
-        "nvl(n_links, 0) AS n_links",
         "nvl(class_size, 1) AS class_size",
+        *(["nvl(n_links, 0) AS n_links"] if count_links else []),
     )
 
 
-def _tiles(corpus: Corpus, texts: DataFrame) -> DataFrame:
-    """Each text once for every block that it shares a subtree with, clustered by the pair of blocks."""
+def _reports(corpus: Corpus, similarity: Similarity, texts: DataFrame, count_links: bool) -> DataFrame:
+    """What the tiles find: each link once if ``count_links``, and else enough links to give the same classes."""
     leaves = texts.select("text_no", F.explode("subtrees").alias("subtree"))
     counted = leaves.groupBy("subtree").agg(F.count("*").alias("n_texts"), F.min("text_no").alias("leader"))
     members = store(lookup(leaves, store(counted.where("n_texts > 1")), ["subtree"], "text_no", count="n_texts"))
-    homes = _blocks(members, texts)
-
-    housed = members.join(broadcast_if_small(homes.select("text_no", "block")), "text_no")
+    groups = _groups(members, texts)
+    homes = _blocks(groups)
+    crowded = homes.where(F.col("n_blocks") > CROWDED_BLOCKS)
+    if count_links or crowded.isEmpty():
+        return _verified(corpus, similarity, _meetings(members, members, homes), homes)
+
+    ring = crowded.select("text_no", F.explode(F.array(_block(-1), _block(0), _block(1))).alias("other"))
+    along_ring = _verified(corpus, similarity, ring, homes)
+    known = _components(along_ring)
+    # Strays get blocks of their own, so that the settled texts of a group have few blocks left to visit.
+    homes = _blocks(_with_settled(groups, known, "leader").withColumn("leader", F.xxhash64("leader", "settled")))
+    members = _with_settled(members, known, "subtree")
+    strays = members.where("NOT settled")
+    remaining = _meetings(strays, members, homes).union(_meetings(members.where("settled"), strays, homes))
+    return along_ring.union(_verified(corpus, similarity, remaining, homes))
+
+
+def _components(reports: DataFrame) -> DataFrame:
+    return connected_components(reports.selectExpr("text_no AS a", "root AS b")).toDF("text_no", "component")
+
+
+def _with_settled(rows: DataFrame, components: DataFrame, key: str) -> DataFrame:
+    """Add ``settled``: whether a row's text is in the component that most rows with its ``key`` are in."""
+    joined = rows.join(broadcast_if_small(components), "text_no", "left")
+    placed = joined.withColumn("component", F.coalesce("component", "text_no"))
+    sizes = placed.groupBy(key, "component").count().groupBy(key)
+    largest = store(sizes.agg(F.max_by("component", "count").alias("largest"), F.sum("count").alias("n_rows")))
+    compared = lookup(placed, largest, [key], "text_no", count="n_rows")
+    return store(compared.selectExpr(*rows.columns, "component = largest AS settled"))
+
+
+def _meetings(visitors: DataFrame, hosts: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each visiting text beside every ``other`` block in which a host shares a subtree with it."""
+    housed = hosts.join(broadcast_if_small(homes.select("text_no", "block")), "text_no")
     present = store(housed.select("subtree", F.col("block").alias("other")).distinct())
-    meetings = lookup(members.select("text_no", "subtree"), present, ["subtree"], "text_no")
-    others = meetings.select("text_no", "other").distinct().groupBy("text_no").agg(F.collect_list("other"))
-    travellers = store(others.toDF("text_no", "others").join(broadcast_if_small(homes), "text_no"))
+    return lookup(visitors.select("text_no", "subtree"), present, ["subtree"], "text_no").select("text_no", "other")
+
+
+def _verified(corpus: Corpus, similarity: Similarity, meetings: DataFrame, homes: DataFrame) -> DataFrame:
+    """Send each text once to the tile of every block that it meets, and store the reports of ``Similarity.verify``."""
+    others = meetings.distinct().groupBy("text_no").agg(F.collect_list("other").alias("others"))
+    travellers = store(others.join(broadcast_if_small(homes), "text_no").drop("leader", "n_blocks"))
 
     n_shingles = travellers.selectExpr("nvl(sum(size * array_size(others)), 0)").first()[0]
     fetched = corpus.texts.join(broadcast_if_small(travellers), KEY).dropDuplicates(["text_no"])
@@ -189,11 +229,12 @@ def _tiles(corpus: Corpus, texts: DataFrame) -> DataFrame:
         "body", "least(block, other) AS first_block", "greatest(block, other) AS second_block",
         "block", "text_no", "copies",
     )
-    return clustered(visits, partitions_for(visits, n_shingles, _SHINGLES_PER_PARTITION), *_TILE)
+    tiles = clustered(visits, partitions_for(visits, n_shingles, _SHINGLES_PER_PARTITION), *_TILE)
+    return store(map_rows(tiles, similarity.verify, "text_no LONG, n_near LONG, root LONG"))
 
 
-def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give every text that shares a subtree a ``block``.
+def _groups(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give every text that shares a subtree the ``leader`` of a group.
 
     Any choice would give the same links. Following the least text within two steps puts most groups of near copies
     in one block, so that their texts travel once.
@@ -206,12 +247,20 @@ def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
     led = plain.join(broadcast_if_small(leaders(members)), "text_no")
     of_subtree = store(led.groupBy("subtree", "n_texts").agg(F.min("leader").alias("leader")))
     followers = leaders(lookup(plain.drop("n_texts"), of_subtree, ["subtree"], "text_no", count="n_texts"))
-    sized = store(texts.select("text_no", "own.*", "size", "copies").join(broadcast_if_small(followers), "text_no"))
+    return store(texts.select("text_no", "own.*", "size", "copies").join(broadcast_if_small(followers), "text_no"))
 
+
+def _blocks(groups: DataFrame) -> DataFrame:
+    """Deal the texts of each group into ``n_blocks`` blocks of bounded size."""
     room = F.greatest("size", F.lit(math.ceil(SHINGLES_PER_BLOCK / TEXTS_PER_BLOCK)))
-    needs = sized.groupBy("leader").agg(
+    needs = groups.groupBy("leader").agg(
         F.ceil(F.sum(room) / SHINGLES_PER_BLOCK).alias("n_blocks"), F.count("*").alias("n_texts")
     )
-    split = lookup(sized, store(needs.where("n_blocks > 1")), ["leader"], "text_no", "left", count="n_texts")
-    block = F.expr("xxhash64(leader, pmod(xxhash64(text_no), nvl(n_blocks, 1))) AS block")
-    return store(split.select("text_no", *KEY, "size", "copies", block))
+    split = lookup(groups, store(needs.where("n_blocks > 1")), ["leader"], "text_no", "left", count="n_texts")
+    dealt = split.fillna({"n_blocks": 1}).withColumn("block", _block(0))
+    return store(dealt.select("text_no", *KEY, "size", "copies", "leader", "n_blocks", "block"))
+
+
+def _block(step: int) -> Column:
+    """The block that lies ``step`` places after a text's own in the ring of its group."""
+    return F.expr(f"xxhash64(leader, pmod(pmod(xxhash64(text_no), n_blocks) + {step}, n_blocks))")

@@ -10,6 +10,7 @@ from cohortline.llm import jaccard_join
 from cohortline.llm.components import connected_components
 from cohortline.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from cohortline.llm.lsh_forest import Forest, Shingles
+from cohortline.llm.tasks import clustered
 from tests.llm.samples import assert_rows, body, documents, edited, prose
 
 
@@ -81,6 +82,34 @@ def test_one_row_of_each_class_stays_with_its_columns(docs, rows):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([*alone, *firsts])
 
 
+def test_a_crowded_group_keeps_its_strays_and_its_faint_links(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 8)
+    random = Random(6)
+    original = prose(random, 150)
+    crowd = [edited(random, original, 1) for _ in range(150)]
+    # Three more edits leave a text linked to hardly any but the one that it came from, and six to none.
+    strays = [edited(random, text, n_edits) for text in crowd[:20] for n_edits in (3, 6)]
+    rows = list(enumerate(strays + crowd + [prose(random, 40) for _ in range(20)]))
+    firsts = {class_id for _, class_id, _, _ in plainly_classed(rows)}
+    assert sorted(row.doc_id for row in drop_near_duplicates(documents(spark, rows)).collect()) == sorted(firsts)
+
+
+def test_the_texts_of_a_crowded_group_travel_three_times_whatever_its_size(spark, monkeypatch):
+    visits = []
+
+    def counting(rows, *layout):
+        visits.append(rows.count())
+        return clustered(rows, *layout)
+
+    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 16)
+    monkeypatch.setattr(jaccard_join, "clustered", counting)
+    random = Random(8)
+    original = prose(random, 150)
+    crowd = documents(spark, [(doc_id, edited(random, original, 1)) for doc_id in range(800)])
+    assert [row.doc_id for row in drop_near_duplicates(crowd).collect()] == [0]
+    assert sum(visits) <= 3 * 800
+
+
 def test_long_chains_become_components(spark):
     edges = spark.range(300).where("id != 150").selectExpr("id AS a", "id + 1 AS b")
     spans = connected_components(edges).groupBy("component").agg({"node": "max"})

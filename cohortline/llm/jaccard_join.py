@@ -101,13 +101,20 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each class of ``near_duplicate_classes``, with all its columns: that with the smallest id."""
+    """Keep one row of each class of ``near_duplicate_classes``, with all its columns: that with the smallest id.
+
+    Where that row is repeated, each task passes on at most one of its copies, and one of those stays.
+    """
     corpus = Corpus(docs)
     linked = _classes(corpus, similarity, count_links=False).where("class_size > 1")
-    verdicts = linked.select(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays")).distinct()
-    twin_no = F.row_number().over(Window.partitionBy(KEY).orderBy(KEY))
-    candidates = corpus.beside(store(verdicts)).where("nvl(stays, true)").withColumn("twin_no", twin_no)
-    return corpus.result(candidates.where("stays IS NULL OR twin_no = 1"))
+    counted = linked.groupBy(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays")).count()
+    affected = store(counted.where("NOT stays OR count > 1"))
+    kept, repeated = corpus.beside(affected, "left_anti"), affected.where("stays")
+    if not repeated.isEmpty():
+        twin_no = F.row_number().over(Window.partitionBy(KEY).orderBy(KEY))
+        twins = corpus.beside(store(repeated), "left_semi").withColumn("twin_no", twin_no)
+        kept = kept.unionByName(twins.where("twin_no = 1").drop("twin_no"))
+    return corpus.result(kept)
 
 
 def jaccard(shingles: Shingles, left: np.ndarray, right: np.ndarray) -> np.ndarray:

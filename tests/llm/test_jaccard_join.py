@@ -1,5 +1,6 @@
 """The LSH forest, and the classes and link counts of the join against a comparison of all pairs."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -11,6 +12,7 @@ from cohortline.llm.components import connected_components
 from cohortline.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from cohortline.llm.lsh_forest import Forest, Shingles
 from cohortline.llm.tasks import clustered
+from tests.helpers import physical_plan
 from tests.llm.samples import assert_rows, body, documents, edited, prose
 
 
@@ -110,6 +112,14 @@ def test_the_texts_of_a_crowded_group_travel_three_times_whatever_its_size(spark
     assert sum(visits) <= 3 * 800
 
 
+def test_a_much_repeated_row_is_thinned_out_before_any_shuffle(spark):
+    random = Random(9)
+    rows = [(doc_id, prose(random, 30)) for doc_id in range(20)]
+    kept = drop_near_duplicates(documents(spark, rows + rows[:1] * 500))
+    assert re.search(r"WindowGroupLimit .* Partial", physical_plan(kept))
+    assert_rows(kept, rows)
+
+
 def test_long_chains_become_components(spark):
     edges = spark.range(300).where("id != 150").selectExpr("id AS a", "id + 1 AS b")
     spans = connected_components(edges).groupBy("component").agg({"node": "max"})

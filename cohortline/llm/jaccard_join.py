@@ -5,8 +5,9 @@ and deals texts that share a subtree into blocks of bounded size. Only blocks wi
 tile. A task climbs the tries of a tile, verifies each candidate pair on the whole texts, and reports one row per
 text: its number of links and a text of its class. No pair ever becomes a row.
 
-Counting links needs every such tile. Finding classes does not: a crowded group is first linked up along a ring of
-its blocks, and texts that are then known to be in one class no longer meet.
+A crowded group would need a tile for every two of its blocks, so a pass of linear cost settles most of it first,
+and texts that it has settled no longer meet. Where links are counted, that pass proves cliques: texts so close to
+one consensus that any two of them must be linked. Where only classes matter, it links a ring of the group's blocks.
 """
 
 import math
@@ -69,16 +70,20 @@ class Similarity:
         return *np.frombuffer(wordings, np.int64).reshape(-1, 2).T, np.diff(shingles.offsets), as_lists(subtrees)
 
     def verify(self, rows: Iterator[tuple]) -> Iterator[Columns]:
-        """For each text with links in a tile: the documents that these stand for, and the tile's first of its class."""
+        """For each text with new links in a tile: the documents that these stand for, and the first of its class.
+
+        Texts that are already known to be in one component are not compared.
+        """
         by_tile = (list(tile) for _, tile in groupby(rows, itemgetter(1, 2)))
         for tiles in blocks(by_tile, lambda tile: sum(len(row[0]) for row in tile), BLOCK_BYTES):
             bodies, *columns = zip(*chain.from_iterable(tiles))
-            first_blocks, second_blocks, own_blocks, text_nos, copies = np.array(columns)
+            first_blocks, second_blocks, own_blocks, known, text_nos, copies = np.array(columns)
             shingles = Shingles.of(bodies, self.shingle_words)
             labels, bounds = self.forest.labels(shingles), offsets_of([len(tile) for tile in tiles])
             n_links, roots = np.zeros(len(bodies), np.int64), text_nos.copy()
             for tile in map(slice, bounds[:-1], bounds[1:]):
                 pairs = np.triu(self.forest.candidates(labels[tile], self.shortest_prefix), 1)
+                pairs &= known[tile, None] != known[tile]
                 if first_blocks[tile.start] != second_blocks[tile.start]:
                     pairs &= own_blocks[tile, None] != own_blocks[tile]
                 left, right = np.nonzero(pairs)
@@ -87,6 +92,14 @@ class Similarity:
                 n_links[tile], roots[tile] = links @ copies[tile], _least_connected(links, text_nos[tile])
             yield text_nos[n_links > 0], n_links[n_links > 0], roots[n_links > 0]
 
+    def cores(self, rows: Iterator[tuple]) -> Iterator[Columns]:
+        """For each text in the ``core`` of its block: its copies, and the two halves of a hash of the consensus."""
+        for _, block in groupby(rows, itemgetter(1)):
+            bodies, *_, text_nos, copies = zip(*block)
+            consensus, close = core(Shingles.of(bodies, self.shingle_words), self.threshold)
+            name = np.frombuffer(xxhash.xxh3_128_digest(consensus), np.int64)
+            yield *np.array([text_nos, copies])[:, close], *(np.full(close.sum(), half) for half in name)
+
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``class_id``, ``n_links`` and ``class_size``.
@@ -119,11 +132,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def jaccard(shingles: Shingles, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The similarity of pairs of texts, from bit sets over the shingles that any two of the texts share."""
-    n_texts = len(shingles.offsets) - 1
-    order = np.argsort(shingles.hashes, kind="stable")
-    hashes, texts = shingles.hashes[order], np.repeat(np.arange(n_texts), np.diff(shingles.offsets))[order]
-    distinct = opens_run(hashes, texts)
-    texts, opens = texts[distinct], opens_run(hashes[distinct])
+    n_texts, (hashes, texts) = len(shingles), shingles.postings()
+    opens = opens_run(hashes)
     sizes, shared = np.bincount(texts, minlength=n_texts), in_long_run(opens)
     texts, columns = texts[shared], np.cumsum(opens[shared]) - 1
 
@@ -138,6 +148,23 @@ def jaccard(shingles: Shingles, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return common / (sizes[left] + sizes[right] - common)
 
 
+def core(shingles: Shingles, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The consensus, being the shingles that most of the texts hold, and which texts are close to it.
+
+    Two texts that together lack m of its n shingles and add e others have a similarity of at least (n - m) / (n + e).
+    A text is close if it uses at most half of what the threshold allows. It is then linked to every other text that
+    is close to the same consensus, whichever block that one is in.
+    """
+    hashes, texts = shingles.postings()
+    firsts = np.flatnonzero(opens_run(hashes))
+    n_holders = np.diff(firsts, append=len(hashes))
+    agreed = 2 * n_holders > len(shingles)
+    consensus = hashes[firsts[agreed]]
+    held = np.bincount(texts[np.repeat(agreed, n_holders)], minlength=len(shingles))
+    lacking, added = len(consensus) - held, np.bincount(texts, minlength=len(shingles)) - held
+    return consensus, (len(consensus) - 2 * lacking) / (len(consensus) + 2 * added) >= threshold
+
+
 def _least_connected(links: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """For each node of a small graph, the least number in its connected component."""
     least, unreached = numbers.copy(), links.any(axis=1)
@@ -190,18 +217,33 @@ def _reports(corpus: Corpus, similarity: Similarity, texts: DataFrame, count_lin
     groups = _groups(members, texts)
     homes = _blocks(groups)
     crowded = homes.where(F.col("n_blocks") > CROWDED_BLOCKS)
-    if count_links or crowded.isEmpty():
+    if crowded.isEmpty():
         return _verified(corpus, similarity, _meetings(members, members, homes), homes)
 
-    ring = crowded.select("text_no", F.explode(F.array(_block(-1), _block(0), _block(1))).alias("other"))
-    along_ring = _verified(corpus, similarity, ring, homes)
-    known = _components(along_ring)
+    if count_links:
+        early = _cliques(corpus, similarity, crowded)
+        known = early.selectExpr("text_no", "root AS component")
+    else:
+        ring = crowded.select("text_no", F.explode(F.array(_block(-1), _block(0), _block(1))).alias("other"))
+        early = _verified(corpus, similarity, ring, crowded)
+        known = _components(early)
     # Strays get blocks of their own, so that the settled texts of a group have few blocks left to visit.
     homes = _blocks(_with_settled(groups, known, "leader").withColumn("leader", F.xxhash64("leader", "settled")))
     members = _with_settled(members, known, "subtree")
     strays = members.where("NOT settled")
     remaining = _meetings(strays, members, homes).union(_meetings(members.where("settled"), strays, homes))
-    return along_ring.union(_verified(corpus, similarity, remaining, homes))
+    return early.union(_verified(corpus, similarity, remaining, homes))
+
+
+def _cliques(corpus: Corpus, similarity: Similarity, homes: DataFrame) -> DataFrame:
+    """Reports of the links among texts that are close to one consensus. Each text travels once, to its own block."""
+    tiles = _tiles(corpus, homes.selectExpr("text_no", "block AS other"), homes)
+    cores = store(map_rows(tiles, similarity.cores, "text_no LONG, copies LONG, high LONG, low LONG"))
+    cliques = cores.groupBy(_WORDING).agg(
+        F.sum("copies").alias("n_docs"), F.min("text_no").alias("root"), F.count("*").alias("n_texts")
+    )
+    members = lookup(cores, store(cliques.where("n_texts > 1")), _WORDING, "text_no", count="n_texts")
+    return store(members.selectExpr("text_no", "n_docs - copies AS n_near", "root"))
 
 
 def _components(reports: DataFrame) -> DataFrame:
@@ -209,13 +251,14 @@ def _components(reports: DataFrame) -> DataFrame:
 
 
 def _with_settled(rows: DataFrame, components: DataFrame, key: str) -> DataFrame:
-    """Add ``settled``: whether a row's text is in the component that most rows with its ``key`` are in."""
+    """Set each row's ``component``, and ``settled``: whether it is the one that most rows with its ``key`` are in."""
+    rows = rows.drop("component")
     joined = rows.join(broadcast_if_small(components), "text_no", "left")
     placed = joined.withColumn("component", F.coalesce("component", "text_no"))
     sizes = placed.groupBy(key, "component").count().groupBy(key)
     largest = store(sizes.agg(F.max_by("component", "count").alias("largest"), F.sum("count").alias("n_rows")))
     compared = lookup(placed, largest, [key], "text_no", count="n_rows")
-    return store(compared.selectExpr(*rows.columns, "component = largest AS settled"))
+    return store(compared.selectExpr(*rows.columns, "component", "component = largest AS settled"))
 
 
 def _meetings(visitors: DataFrame, hosts: DataFrame, homes: DataFrame) -> DataFrame:
@@ -226,7 +269,12 @@ def _meetings(visitors: DataFrame, hosts: DataFrame, homes: DataFrame) -> DataFr
 
 
 def _verified(corpus: Corpus, similarity: Similarity, meetings: DataFrame, homes: DataFrame) -> DataFrame:
-    """Send each text once to the tile of every block that it meets, and store the reports of ``Similarity.verify``."""
+    """The stored reports of ``Similarity.verify`` on the tiles of these meetings."""
+    return store(map_rows(_tiles(corpus, meetings, homes), similarity.verify, "text_no LONG, n_near LONG, root LONG"))
+
+
+def _tiles(corpus: Corpus, meetings: DataFrame, homes: DataFrame) -> DataFrame:
+    """Send each text once to the tile of every block that it meets."""
     others = meetings.distinct().groupBy("text_no").agg(F.collect_list("other").alias("others"))
     travellers = store(others.join(broadcast_if_small(homes), "text_no").drop("leader", "n_blocks"))
 
@@ -234,14 +282,13 @@ def _verified(corpus: Corpus, similarity: Similarity, meetings: DataFrame, homes
     fetched = corpus.texts.join(broadcast_if_small(travellers), KEY).dropDuplicates(["text_no"])
     visits = fetched.withColumn("other", F.explode("others")).selectExpr(
         "body", "least(block, other) AS first_block", "greatest(block, other) AS second_block",
-        "block", "text_no", "copies",
+        "block", "component", "text_no", "copies",
     )
-    tiles = clustered(visits, partitions_for(visits, n_shingles, _SHINGLES_PER_PARTITION), *_TILE)
-    return store(map_rows(tiles, similarity.verify, "text_no LONG, n_near LONG, root LONG"))
+    return clustered(visits, partitions_for(visits, n_shingles, _SHINGLES_PER_PARTITION), *_TILE)
 
 
 def _groups(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give every text that shares a subtree the ``leader`` of a group.
+    """Give every text that shares a subtree the ``leader`` of a group, and for now a ``component`` of its own.
 
     Any choice would give the same links. Following the least text within two steps puts most groups of near copies
     in one block, so that their texts travel once.
@@ -254,7 +301,8 @@ def _groups(members: DataFrame, texts: DataFrame) -> DataFrame:
     led = plain.join(broadcast_if_small(leaders(members)), "text_no")
     of_subtree = store(led.groupBy("subtree", "n_texts").agg(F.min("leader").alias("leader")))
     followers = leaders(lookup(plain.drop("n_texts"), of_subtree, ["subtree"], "text_no", count="n_texts"))
-    return store(texts.select("text_no", "own.*", "size", "copies").join(broadcast_if_small(followers), "text_no"))
+    described = texts.selectExpr("text_no", "own.*", "size", "copies", "text_no AS component")
+    return store(described.join(broadcast_if_small(followers), "text_no"))
 
 
 def _blocks(groups: DataFrame) -> DataFrame:
@@ -265,7 +313,7 @@ def _blocks(groups: DataFrame) -> DataFrame:
     )
     split = lookup(groups, store(needs.where("n_blocks > 1")), ["leader"], "text_no", "left", count="n_texts")
     dealt = split.fillna({"n_blocks": 1}).withColumn("block", _block(0))
-    return store(dealt.select("text_no", *KEY, "size", "copies", "leader", "n_blocks", "block"))
+    return store(dealt.select("text_no", *KEY, "size", "copies", "component", "leader", "n_blocks", "block"))
 
 
 def _block(step: int) -> Column:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from cohortline.llm.arrays import GOLDEN, Words, expand, mix, offsets_of, rolling_hashes
+from cohortline.llm.arrays import GOLDEN, Words, expand, mix, offsets_of, opens_run, rolling_hashes
 from cohortline.operators.batches import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,6 +28,16 @@ class Shingles:
         texts, starts = expand(counts)
         return cls(rolling_hashes(symbols, width)[offsets_of(padded_counts)[texts] + starts], offsets_of(counts))
 
+    def postings(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every distinct pair of a shingle and a text that holds it, ordered by shingle."""
+        order = np.argsort(self.hashes, kind="stable")
+        hashes, texts = self.hashes[order], np.repeat(np.arange(len(self)), np.diff(self.offsets))[order]
+        distinct = opens_run(hashes, texts)
+        return hashes[distinct], texts[distinct]
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
     def __getitem__(self, texts: slice) -> "Shingles":
         offsets = self.offsets[texts.start : texts.stop + 1]
         return Shingles(self.hashes[offsets[0] : offsets[-1]], offsets - offsets[0])
@@ -60,7 +70,7 @@ class Forest:
         filled = np.flatnonzero(np.diff(shingles.offsets))
         firsts, odd = shingles.offsets[filled], shingles.hashes.astype(np.uint32) | np.uint32(1)
         steps = np.arange(self.n_trees * self.depth, dtype=np.uint64) * np.uint64(GOLDEN) + np.uint64(self.seed)
-        labels = np.zeros((len(shingles.offsets) - 1, len(steps)), np.uint32)
+        labels = np.zeros((len(shingles), len(steps)), np.uint32)
         for place, multiplier in enumerate(mix(steps).astype(np.uint32) | np.uint32(1)):
             labels[filled, place] = np.minimum.reduceat(odd * multiplier, firsts)
         return labels.reshape(-1, self.n_trees, self.depth)

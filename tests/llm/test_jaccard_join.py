@@ -6,6 +6,8 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from cohortline.llm import jaccard_join
 from cohortline.llm.components import connected_components
@@ -32,6 +34,26 @@ def plainly_classed(rows):
         yield doc_id, class_id, len(links[place]), len(members)
 
 
+@pytest.fixture
+def visits(monkeypatch):
+    """With blocks of 16 texts, how many texts each pass sends to tiles."""
+    counts = []
+
+    def counting(rows, *layout):
+        counts.append(rows.count())
+        return clustered(rows, *layout)
+
+    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 16)
+    monkeypatch.setattr(jaccard_join, "clustered", counting)
+    return counts
+
+
+def near_copies(count):
+    random = Random(8)
+    original = prose(random, 150)
+    return [(doc_id, edited(random, original, 1)) for doc_id in range(count)]
+
+
 def test_prefixes_shorten_only_as_far_as_the_recall_needs():
     assert [Forest().prefix_for(0.8, target) for target in (0.99, 0.9999, 0.99999)] == [8, 6, 5]
     assert Forest().prefix_for(0.5, 0.99) == 2
@@ -61,6 +83,14 @@ def test_long_texts_are_compared_whole():
     assert jaccard_join.jaccard(shingles, np.array([0]), np.array([1])).tolist() == [0.8]
 
 
+@given(st.lists(st.sets(st.integers(0, 39), max_size=8), min_size=1, max_size=12), st.sampled_from([0.5, 0.8, 1.0]))
+def test_any_two_texts_of_a_core_are_linked(changes, threshold):
+    texts = [set(range(30)) ^ changed for changed in changes]
+    _, close = jaccard_join.core(Shingles.of([" ".join(map(str, text)).encode() for text in texts], 1), threshold)
+    members = [text for text, is_close in zip(texts, close) if is_close]
+    assert all(len(one & other) / len(one | other) >= threshold for one in members for other in members)
+
+
 def test_awkward_rows_match_all_pairs(docs, rows):
     assert_rows(near_duplicate_classes(docs), plainly_classed(rows))
 
@@ -96,20 +126,15 @@ def test_a_crowded_group_keeps_its_strays_and_its_faint_links(spark, no_broadcas
     assert sorted(row.doc_id for row in drop_near_duplicates(documents(spark, rows)).collect()) == sorted(firsts)
 
 
-def test_the_texts_of_a_crowded_group_travel_three_times_whatever_its_size(spark, monkeypatch):
-    visits = []
+def test_the_texts_of_a_crowded_group_travel_three_times_whatever_its_size(spark, visits):
+    assert [row.doc_id for row in drop_near_duplicates(documents(spark, near_copies(800))).collect()] == [0]
+    assert sum(visits) <= 3 * 800
 
-    def counting(rows, *layout):
-        visits.append(rows.count())
-        return clustered(rows, *layout)
 
-    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 16)
-    monkeypatch.setattr(jaccard_join, "clustered", counting)
-    random = Random(8)
-    original = prose(random, 150)
-    crowd = documents(spark, [(doc_id, edited(random, original, 1)) for doc_id in range(800)])
-    assert [row.doc_id for row in drop_near_duplicates(crowd).collect()] == [0]
-    assert sum(visits) <= 3 * 800
+def test_the_links_of_close_copies_are_counted_while_each_travels_once(spark, visits):
+    rows = near_copies(800) + near_copies(30)
+    assert_rows(near_duplicate_classes(documents(spark, rows)), [(doc_id, 0, 829, 830) for doc_id, _ in rows])
+    assert sum(visits) <= 800
 
 
 def test_a_much_repeated_row_is_thinned_out_before_any_shuffle(spark):

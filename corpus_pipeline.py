@@ -25,27 +25,44 @@ REPEATED_PASSAGE_BYTES = 200
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules or the forest, calibrated on the folder's ``labels``, reject. Null and empty texts go."""
+    """Drop what the rules or the forest, calibrated on the folder's ``labels``, reject.
+
+    Null and empty texts go. Each text is judged whole and by itself, so repeated rows and null ids are like any other.
+    """
     return drop_low_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop long lines that five documents share from all but one. A document left without words goes."""
+    """Drop long lines that five documents share from all but the one with the largest id.
+
+    A document left without words goes, as does a null or empty one. Rows with one id count as one document, and a
+    null id is the smallest.
+    """
     return _rewritten(docs, dedup_lines)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every group of exact or near copies, and one of repeated rows."""
+    """Keep the smallest id of every group of exact or near copies, and one of repeated rows.
+
+    A null id is the largest, and a hash of the text decides between equal ids. Null and empty texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that still occurs twice. A document left without words goes."""
+    """Cut out every passage that still occurs twice, wherever it occurs and whatever the ids.
+
+    A document left without words goes: a null or empty one, and both of two repeated rows as long as a passage.
+    """
     return _rewritten(docs, lambda texts: dedup_suffixes(texts, REPEATED_PASSAGE_BYTES))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence, with its text, length bucket, batch and slot. A text without words is in no batch."""
+    """One row per sequence, with its text, length bucket, batch and slot.
+
+    A long text becomes several sequences, and one that is null or has no words is in no batch. Repeated rows and
+    null ids are packed like any other.
+    """
     return pack_texts(docs)
 
 

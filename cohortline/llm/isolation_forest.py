@@ -53,6 +53,17 @@ class IsolationForest:
                 pending += (2 * node, depth + 1, inside[~right]), (2 * node + 1, depth + 1, inside[right])
         return cls(features, cuts, paths / max(average_path(size), 1))
 
+    @classmethod
+    def from_lists(cls, features: list, cuts: list, paths: list) -> "IsolationForest":
+        """The inverse of ``to_lists``."""
+        stated = np.array(cuts, float)
+        return cls(np.array(features), np.where(np.isnan(stated), np.inf, stated), np.array(paths))
+
+    def to_lists(self) -> dict[str, list]:
+        """The forest as values that JSON can hold. A node that does not split has no cut."""
+        cuts = np.where(np.isinf(self.cuts), None, self.cuts)
+        return {"features": self.features.tolist(), "cuts": cuts.tolist(), "paths": self.paths.tolist()}
+
     def scores(self, points: np.ndarray) -> np.ndarray:
         """Anomaly scores in (0, 1]: about a half or less for ordinary points, and near 1 for isolated ones."""
         n_trees, n_leaves = self.paths.shape

@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.llm.arrays import WHITESPACE, Words, in_long_run, mix, opens_run, rolling_hashes
@@ -16,6 +16,7 @@ from cohortline.llm.exchange import store
 from cohortline.llm.isolation_forest import IsolationForest
 from cohortline.llm.tasks import Columns, text_function
 from cohortline.operators.batches import as_matrix, ship_with_tasks
+from cohortline.sources.filesystem import read_document, write_document
 
 ship_with_tasks(__name__)
 
@@ -90,6 +91,19 @@ class QualityModel:
             histogram[good, at] = count
         return cls(forest, _cheapest_step(*histogram, training.false_rejection_cost) / _SCORE_STEPS)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that ``save`` wrote."""
+        document = read_document(spark, path)
+        if tuple(map(tuple, document.get("features", ()))) != FEATURES:
+            raise ValueError(f"{path} holds no quality model of these features")
+        return cls(IsolationForest.from_lists(**document["forest"]), document["threshold"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON document, so that later crawls are judged alike and need no labels."""
+        document = {"features": FEATURES, "threshold": self.threshold, "forest": self.forest.to_lists()}
+        write_document(spark, path, document, indent=None)
+
     def judge(self, statistics: DataFrame) -> DataFrame:
         """Add ``base_failed``, ``anomaly_score`` and ``kept`` to ``rule_statistics``. Needs no shuffle."""
         score = _anomaly_score(self.forest, F.array(*STATISTICS))

@@ -26,6 +26,7 @@ from cohortline.operators.batches import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+DEFAULT_WINDOW = 20
 TEXT_BYTES_PER_BUCKET = 6 << 20
 BUCKETS_PER_PARTITION = 4
 HASHING_BLOCK_BYTES = 4 << 20
@@ -34,7 +35,7 @@ _BUCKET_BASE = 0xD1342543DE82EF95
 _STARTS_PER_MASK = 64
 
 
-def dedup_substrings(docs: DataFrame, window: int = 20, single_spaces: bool = False) -> DataFrame:
+def dedup_substrings(docs: DataFrame, window: int = DEFAULT_WINDOW, single_spaces: bool = False) -> DataFrame:
     """Remove from ``text`` every word that lies in ``window`` consecutive words which also start earlier.
 
     Words are separated by ASCII white space. Earlier means a smaller ``doc_id``, or the same id and a smaller word

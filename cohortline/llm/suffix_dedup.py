@@ -33,6 +33,7 @@ from cohortline.operators.batches import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+DEFAULT_MIN_LENGTH = 400
 SHARD_BYTES = 32 << 10
 MERGE_BYTES = 128 << 10
 # The most that the pieces of one anchor may weigh before they are cut again.
@@ -45,7 +46,7 @@ _PIECE = ["anchor", "content"]
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
-def dedup_suffixes(docs: DataFrame, min_length: int = 400) -> DataFrame:
+def dedup_suffixes(docs: DataFrame, min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
     """Remove from ``text`` every byte within ``min_length`` UTF-8 bytes that also start anywhere else.
 
     All occurrences go, also overlapping ones in one text and those in a repeated row. Matches never cross texts,

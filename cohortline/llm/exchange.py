@@ -10,6 +10,10 @@ from cohortline.execution import input_bytes, materialize, shuffle_partitions
 from cohortline.operators.joins import MAX_SALTED_KEYS, Salt
 
 ROWS_PER_SLICE = 1000
+# A Bloom filter with so many keys to a 64-bit word lets about 3% of other keys pass. It holds 16 MB at most.
+KEYS_PER_FILTER_WORD = 8
+MAX_FILTER_WORDS = 1 << 21
+
 _BYTES_THAT_OCCUPY_A_CORE = 4 << 20
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -49,6 +53,28 @@ def lookup(
     return salt.deal(rows, row_id).join(salt.copy(stored), salt.join_keys, how).drop(salt.column)
 
 
+def sparse_join(rows: DataFrame, stored: DataFrame, keys: Sequence[str], anti: bool = False) -> DataFrame:
+    """The inner or anti join of wide rows to a stored table that matches few of them.
+
+    If the table is too large to broadcast, a Bloom filter of its first key goes in its place, and only the rows that
+    pass are shuffled. If even the filter would be too large, all rows are.
+    """
+    how = "left_anti" if anti else "inner"
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    n_words = stored.count() // KEYS_PER_FILTER_WORD + 1
+    if n_words > MAX_FILTER_WORDS:
+        return rows.join(stored, list(keys), how)
+
+    draw = f"xxhash64({keys[0]})"
+    word = f"shiftrightunsigned({draw}, 24) % {n_words}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({draw}, {shift}) & 63))" for shift in range(0, 24, 6))
+    bloom = F.broadcast(stored.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    joined = rows.join(bloom, passes, "left_semi").join(stored, list(keys), how)
+    return joined.unionByName(rows.join(bloom, passes, "left_anti")) if anti else joined
+
+
 def partitions_for(rows: DataFrame, amount: float, per_partition: float) -> int:
     """A partition count that follows the amount of work and occupies every core."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(amount / per_partition))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortline.llm.arrays import in_long_run, offsets_of, opens_run
 from cohortline.llm.components import connected_components
 from cohortline.llm.corpus import KEY, LARGEST_ID, Corpus
-from cohortline.llm.exchange import broadcast_if_small, lookup, partitions_for, store
+from cohortline.llm.exchange import broadcast_if_small, lookup, partitions_for, sparse_join, store
 from cohortline.llm.lsh_forest import Forest, Shingles
 from cohortline.llm.tasks import BLOCK_BYTES, Columns, blocks, clustered, map_rows, text_function
 from cohortline.operators.batches import as_lists, ship_with_tasks
@@ -122,7 +122,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     linked = _classes(corpus, similarity, count_links=False).where("class_size > 1")
     counted = linked.groupBy(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays")).count()
     affected = store(counted.where("NOT stays OR count > 1"))
-    kept, repeated = corpus.beside(affected, "left_anti"), affected.where("stays")
+    kept, repeated = sparse_join(corpus.rows, affected, KEY, anti=True), affected.where("stays")
     if not repeated.isEmpty():
         twin_no = F.row_number().over(Window.partitionBy(KEY).orderBy(KEY))
         twins = corpus.beside(store(repeated), "left_semi").withColumn("twin_no", twin_no)
@@ -279,7 +279,7 @@ def _tiles(corpus: Corpus, meetings: DataFrame, homes: DataFrame) -> DataFrame:
     travellers = store(others.join(broadcast_if_small(homes), "text_no").drop("leader", "n_blocks"))
 
     n_shingles = travellers.selectExpr("nvl(sum(size * array_size(others)), 0)").first()[0]
-    fetched = corpus.texts.join(broadcast_if_small(travellers), KEY).dropDuplicates(["text_no"])
+    fetched = sparse_join(corpus.texts, travellers, KEY).dropDuplicates(["text_no"])
     visits = fetched.withColumn("other", F.explode("others")).selectExpr(
         "body", "least(block, other) AS first_block", "greatest(block, other) AS second_block",
         "block", "component", "text_no", "copies",

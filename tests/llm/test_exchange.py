@@ -1,7 +1,11 @@
-"""Stored tables stay cheap to plan with, however many joins led to them."""
+"""Stored tables stay cheap to plan with and to join to."""
+
+import pytest
 
 from cohortline.execution import input_bytes
-from cohortline.llm.exchange import store
+from cohortline.llm import exchange
+from cohortline.llm.exchange import sparse_join, store
+from tests.helpers import physical_plan
 from tests.llm.samples import assert_rows
 
 
@@ -12,3 +16,15 @@ def test_size_estimates_do_not_compound_over_a_loop_of_joins(spark, no_broadcast
     assert int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 2**63
     assert 0 < input_bytes(rows) < 1 << 20
     assert_rows(rows, [(number,) for number in range(100)])
+
+
+@pytest.mark.parametrize("filtered", [True, False])
+def test_a_sparse_join_is_exact_with_or_without_its_filter(spark, no_broadcasts, monkeypatch, filtered):
+    monkeypatch.setattr(exchange, "MAX_FILTER_WORDS", 1000 if filtered else 10)
+    rows = [(number // 2, number % 2) for number in range(-2000, 2000)] + [(None, 0), (10, 0)]
+    wanted = {(key, 0) for key in range(-1500, 1500, 10)}
+    table, stored = (spark.createDataFrame(list(own), "id LONG, variant LONG") for own in (rows, wanted))
+    for anti in (False, True):
+        joined = sparse_join(table, store(stored), ["id", "variant"], anti)
+        assert ("BroadcastHashJoin" in physical_plan(joined)) == filtered
+        assert_rows(joined, [row for row in rows if (row in wanted) != anti])

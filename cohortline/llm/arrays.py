@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from cohortline.operators.batches import ship_with_tasks
 
@@ -71,6 +72,18 @@ def outside[S: Sequence](items: S, starts: Sequence[int], ends: Sequence[int]) -
     return [items[first:last] for first, last in zip([0, *ends], [*starts, len(items)])]
 
 
+def as_strings(data: bytes, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The byte strings between consecutive 64-bit offsets, without copying."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def joined(strings: pa.LargeBinaryArray) -> tuple[bytes, np.ndarray]:
+    """The inverse of ``as_strings``."""
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
+    return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
+
+
 def rolling_hashes(symbols: np.ndarray, width: int, base: int = GOLDEN) -> np.ndarray:
     """The Rabin-Karp hash of every ``width`` consecutive symbols: a polynomial in an odd base, modulo 2**64.
 

@@ -12,16 +12,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
+
+from cohortline.llm.arrays import GOLDEN, as_strings, joined
 from cohortline.operators.batches import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 N_BYTES = 256
-# The transducer starts afresh when it has learnt this many moves, which bounds a task's memory.
-MAX_MOVES = 400_000
+# Between two runs the transducer starts afresh if it has learnt this many moves, which bounds a task's memory.
+MAX_MOVES = 750_000
+SYMBOLS_PER_RUN = 1 << 18
 
 _SINGLE_BYTES = [bytes([byte]) for byte in range(N_BYTES)]
 _NEVER = 1 << 62
+# The symbols are the bytes, and one more that ends a piece.
+_END, _N_SYMBOLS = N_BYTES, N_BYTES + 1
+_SLOT_BITS = 21
+_FEWEST_IN_STEP = 32
 
 
 @dataclass(frozen=True)
@@ -73,38 +82,95 @@ class Vocabulary:
 
 
 class Transducer:
-    """Encodes byte strings. A state is named by the bytes that were read but not yet emitted as tokens."""
+    """Encodes byte strings. A state stands for the bytes that were read but not yet emitted as tokens.
+
+    States and moves are numbered as they are learnt. A move is found by its key, made of a state and a symbol.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self._ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
         self._unfinished = {token[:cut] for token in vocabulary.tokens for cut in range(len(token))}
-        # From a state's bytes plus one more to the tokens emitted and the next state.
-        self.moves: dict[bytes, tuple[bytes, bytes]] = {}
+        self._start_afresh()
+
+    def encode(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The token ids of each piece, as packed 32-bit integers."""
+        data, offsets = joined(pieces)
+        symbols = np.insert(np.frombuffer(data, np.uint8).astype(np.int16), offsets[1:], _END)
+        packed, bounds, pending = bytearray(), [offsets[:1]], b""
+        for first in range(0, len(symbols), SYMBOLS_PER_RUN):
+            if len(self.moves) >= MAX_MOVES:
+                self._start_afresh()
+            run = symbols[first : first + SYMBOLS_PER_RUN]
+            taken = self._path(self._state(pending), run)
+            emitted, ends = joined(as_strings(bytes(self._outputs), np.array(self._output_offsets)).take(taken))
+            bounds.append(len(packed) + ends[1:][run == _END])
+            packed += emitted
+            pending = self.states[self._targets[taken[-1]]]
+        return as_strings(bytes(packed), np.concatenate(bounds))
+
+    def _start_afresh(self) -> None:
+        self.states, self._state_numbers = [b""], {b"": 0}
+        # The number of each move by its key; and by that number, the next state and the tokens emitted.
+        self.moves: dict[int, int] = {}
+        self._targets, self._outputs, self._output_offsets = array("q"), array("i"), array("q", [0])
+        # In each slot, the key and number of the latest move that hashed to it. NumPy can look these up.
+        self._recent = np.full((1 << _SLOT_BITS, 2), -1, np.int32)
         # What a state emits if the input ends there.
         self._endings: dict[bytes, tuple[int, ...]] = {b"": ()}
 
-    def encode(self, data: bytes) -> bytes:
-        """The token ids of ``data``, as packed 32-bit integers."""
-        moves, state, emitted = self.moves, b"", []
-        for byte in data:
-            read = state + _SINGLE_BYTES[byte]
-            tokens, state = moves.get(read) or self._learn(read)
-            emitted.append(tokens)
-        return b"".join(emitted) + array("i", self._ending(state)).tobytes()
-
-    def _learn(self, read: bytes) -> tuple[bytes, bytes]:
-        if len(self.moves) >= MAX_MOVES:
-            self.moves.clear()
-            self._endings = {b"": ()}
-        unfinished, tokens = self._unfinished, self.vocabulary.tokens
-        agreed = ()
-        if read not in unfinished:
-            open_guesses = [self._ending(read[:cut]) for cut in range(len(read) + 1) if read[cut:] in unfinished]
-            agreed = commonprefix(open_guesses)
-        move = self.moves[read] = array("i", agreed).tobytes(), read[sum([len(tokens[token]) for token in agreed]) :]
+    def _path(self, state: int, symbols: np.ndarray) -> np.ndarray:
+        """The move taken at each symbol. All pieces advance in step, until a few long ones are left to go singly."""
+        taken = np.empty(len(symbols), np.int32)
+        ends = np.append(np.flatnonzero(symbols[:-1] == _END) + 1, len(symbols))
+        places, states = np.append(0, ends[:-1]), np.append(state, np.zeros(len(ends) - 1, np.int64))
+        while len(places) >= _FEWEST_IN_STEP:
+            taken[places] = moves = self._moves_of(states * _N_SYMBOLS + symbols[places])
+            going = np.flatnonzero(places + 1 < ends)
+            places, ends, states = places[going] + 1, ends[going], np.frombuffer(self._targets, np.int64)[moves[going]]
+        for place, end, state in zip(places.tolist(), ends.tolist(), states.tolist()):
+            for at, symbol in enumerate(symbols[place:end].tolist(), place):
+                taken[at] = move = self._move(state * _N_SYMBOLS + symbol)
+                state = self._targets[move]
+        return taken
+
+    def _moves_of(self, keys: np.ndarray) -> np.ndarray:
+        slots = (keys.view(np.uint64) * np.uint64(GOLDEN) >> (64 - _SLOT_BITS)).view(np.int64)
+        held, moves = self._recent.take(slots, axis=0).T
+        missed = np.flatnonzero(held != keys)
+        distinct, firsts, repeats = np.unique(keys[missed], return_index=True, return_inverse=True)
+        found = np.array([*map(self._move, distinct.tolist())], np.int32)
+        self._recent[slots[missed[firsts]]] = np.column_stack([distinct, found])
+        moves[missed] = found[repeats]
+        return moves
+
+    def _move(self, key: int) -> int:
+        move = self.moves.get(key)
+        if move is None:
+            state, symbol = divmod(key, _N_SYMBOLS)
+            emitted, pending = self._step(self.states[state], symbol)
+            move = self.moves[key] = len(self._targets)
+            self._targets.append(self._state(pending))
+            self._outputs.extend(emitted)
+            self._output_offsets.append(len(self._outputs) * self._outputs.itemsize)
         return move
 
+    def _state(self, pending: bytes) -> int:
+        number = self._state_numbers.setdefault(pending, len(self.states))
+        if number == len(self.states):
+            self.states.append(pending)
+        return number
+
+    def _step(self, pending: bytes, symbol: int) -> tuple[tuple[int, ...], bytes]:
+        """The tokens on which all guesses agree after one more symbol, and the bytes that are still pending."""
+        if symbol == _END:
+            return self._ending(pending), b""
+        read, unfinished, tokens = pending + _SINGLE_BYTES[symbol], self._unfinished, self.vocabulary.tokens
+        if read in unfinished:
+            return (), read
+        agreed = commonprefix([self._ending(read[:cut]) for cut in range(len(read) + 1) if read[cut:] in unfinished])
+        return agreed, read[sum([len(tokens[token]) for token in agreed]) :]
+
     def _ending(self, state: bytes) -> tuple[int, ...]:
         """The one guess that ends with the last byte: a token that stays apart from the guess before it."""
         known = self._endings.get(state)

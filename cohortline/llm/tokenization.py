@@ -1,17 +1,17 @@
 """Encoding a corpus with a byte-level BPE vocabulary, and decoding it again. Neither needs a shuffle."""
 
-from collections.abc import Iterator, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.llm.arrays import offsets_of
+from cohortline.llm.arrays import joined
 from cohortline.llm.bpe import Transducer, Vocabulary
 from cohortline.llm.corpus import Corpus
+from cohortline.llm.pieces import SPLIT_PATTERN, StandardSplitter, split_by_pattern
 from cohortline.llm.tasks import Columns, text_function
 from cohortline.llm.utf8 import StreamDecoder
 from cohortline.operators.batches import ship_with_tasks
@@ -19,13 +19,8 @@ from cohortline.sources.filesystem import read_bytes
 
 ship_with_tasks(__name__)
 
-# The GPT-2 rule for the pieces of a text that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A task remembers the tokens of the pieces that it has seen, up to about this much memory.
-MAX_REMEMBERED_BYTES = 64 << 20
 TOKENS_PER_FEED = 1 << 16
 
-_BYTES_PER_ENTRY = 128
 _compiled = lru_cache(maxsize=2)(Vocabulary.parse)
 
 
@@ -65,41 +60,34 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", F.arrow_udf(texts, "string")(F.col("token_ids").cast("array<long>")))
 
 
-class _RememberedPieces(dict):
-    """The packed tokens of any piece. Only one that is new goes through the transducer."""
-
-    def __init__(self, transducer: Transducer):
-        self._transducer, self._size = transducer, 0
-
-    def __missing__(self, piece: str) -> bytes:
-        if self._size > MAX_REMEMBERED_BYTES:
-            self.clear()
-            self._size = 0
-        tokens = self[piece] = self._transducer.encode(piece.encode(errors="surrogateescape"))
-        self._size += _BYTES_PER_ENTRY + len(piece) + len(tokens)
-        return tokens
-
-
 class _BlockEncoder:
-    """Encodes the blocks of one task. Its machines are built there, on first use."""
+    """Encodes the blocks of one task, each distinct piece of a block once. Its machines are built on first use."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str, round_trip: bool):
-        self._vocabulary, self._pattern, self._round_trip = vocabulary, regex.compile(pattern), round_trip
+        self._vocabulary, self._pattern, self._round_trip = vocabulary, pattern, round_trip
+
+    @cached_property
+    def _split(self) -> Callable[[Sequence[bytes]], pa.LargeListArray]:
+        is_standard = self._pattern == SPLIT_PATTERN
+        return StandardSplitter() if is_standard else partial(split_by_pattern, pattern=self._pattern)
 
     @cached_property
-    def _pieces(self) -> _RememberedPieces:
-        return _RememberedPieces(Transducer(self._vocabulary))
+    def _transducer(self) -> Transducer:
+        return Transducer(self._vocabulary)
 
     @cached_property
     def _decoder(self) -> StreamDecoder:
         return StreamDecoder(self._vocabulary.tokens)
 
     def __call__(self, bodies: Sequence[bytes]) -> Columns:
-        split = (self._pattern.findall(body.decode(errors="surrogateescape"), concurrent=False) for body in bodies)
-        rows = [np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32) for pieces in split]
-        columns = [pa.ListArray.from_arrays(offsets_of([len(row) for row in rows]), np.concatenate(rows))]
+        pieces = self._split(bodies)
+        coded = pieces.values.dictionary_encode()
+        packed, offsets = joined(self._transducer.encode(coded.dictionary).take(coded.indices))
+        token_ids = np.frombuffer(packed, np.int32)
+        text_starts = offsets[pieces.offsets.to_numpy()] // token_ids.itemsize
+        columns = [pa.ListArray.from_arrays(text_starts, token_ids)]
         if self._round_trip:
-            columns.append([_decoded(self._decoder, row) for row in rows])
+            columns.append([_decoded(self._decoder, row) for row in np.split(token_ids, text_starts[1:-1])])
         return columns
 
 

@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
+from cohortline.llm.arrays import joined, outside, true_runs
 from cohortline.operators.batches import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -37,18 +39,19 @@ class StreamDecoder:
 
     def __init__(self, tokens: Sequence[bytes]):
         self._state, self._held = BETWEEN_CHARACTERS, bytearray()
-        self._tokens = np.array([*tokens, _NEVER_VALID], object)
-        self._is_whole = np.array([token.isascii() or self._is_well_formed(token) for token in self._tokens])
+        self._tokens = pa.array([*tokens, _NEVER_VALID], pa.large_binary())
+        self._is_whole = np.array([*(token.isascii() or self._is_well_formed(token) for token in tokens), False])
 
     def feed(self, token_ids: Sequence[int] | np.ndarray) -> str:
         """The text that these further tokens complete."""
         ids, unknown = np.asarray(token_ids, np.int64), len(self._tokens) - 1
         ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
-        parts, broken = self._tokens[ids].tolist(), ~self._is_whole[ids]
+        (data, offsets), broken = joined(self._tokens.take(ids)), ~self._is_whole[ids]
         # A well-formed token leaves the machine between characters, so the next such token passes unchanged.
-        for place in np.flatnonzero(broken | np.append(bool(self._state), broken)[:-1]).tolist():
-            parts[place] = self._step_through(parts[place])
-        return b"".join(parts).decode()
+        doubtful = broken | np.append(bool(self._state), broken)[:-1]
+        starts, ends = (offsets[edges].tolist() for edges in true_runs(doubtful))
+        checked = [self._step_through(data[start:end]) for start, end in zip(starts, ends)]
+        return b"".join(whole + rest for whole, rest in zip(outside(data, starts, ends), [*checked, b""])).decode()
 
     def finish(self) -> str:
         """End the stream, which makes an incomplete character ill-formed, and be ready for the next."""

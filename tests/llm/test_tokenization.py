@@ -1,9 +1,11 @@
 """The transducer against plain merging and tiktoken, and the stream decoder against Python's own."""
 
 import os
+from itertools import product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given
@@ -11,13 +13,17 @@ from hypothesis import strategies as st
 
 from cohortline.llm import bpe
 from cohortline.llm.bpe import Transducer, Vocabulary
+from cohortline.llm.pieces import SPLIT_PATTERN, StandardSplitter, split_by_pattern
 from cohortline.llm.queries import RANK_FILE
-from cohortline.llm.tokenization import SPLIT_PATTERN, decode, encode, load_vocabulary
+from cohortline.llm.tokenization import decode, encode, load_vocabulary
 from cohortline.llm.utf8 import StreamDecoder
 from tests.llm.samples import documents
 
 BYTES = [bytes([byte]) for byte in range(256)]
 TOY = Vocabulary.of(BYTES + b"aa ab bc aaa ca aaaa abc bb cab aab bcbc abab".split())
+SPLITTER = StandardSplitter()
+# Every kind of character, and last two bytes of broken UTF-8 that are made up for the test.
+FRAGMENTS = [*map(str.encode, "' \n\u3000sreléД1!🙂"), b"\xc3", b"\xa9"]
 
 
 @pytest.fixture(scope="module")
@@ -33,23 +39,41 @@ def plainly_merged(data):
     return [ranks[part] for part in parts]
 
 
-@given(st.text("abc", max_size=40).map(str.encode))
-def test_the_transducer_equals_merging_by_rank(data):
-    assert np.frombuffer(Transducer(TOY).encode(data), np.int32).tolist() == plainly_merged(data)
+def transduced(transducer, pieces):
+    packed = transducer.encode(pa.array(pieces, pa.large_binary()))
+    return [np.frombuffer(tokens, np.int32).tolist() for tokens in packed.to_pylist()]
 
 
-def test_forgetting_moves_changes_no_token(monkeypatch):
-    monkeypatch.setattr(bpe, "MAX_MOVES", 5)
-    data, transducer = bytes(Random(0).choices(b"abc", k=200)), Transducer(TOY)
-    assert np.frombuffer(transducer.encode(data), np.int32).tolist() == plainly_merged(data)
-    assert len(transducer.moves) <= 5
+@given(st.lists(st.text("abc", max_size=40).map(str.encode)))
+def test_the_transducer_equals_merging_by_rank(pieces):
+    assert transduced(Transducer(TOY), pieces) == [*map(plainly_merged, pieces)]
+
+
+@pytest.mark.parametrize("symbols_per_run", [7, 500])
+def test_short_runs_forgotten_moves_and_shared_slots_change_no_token(monkeypatch, symbols_per_run):
+    for name, value in {"MAX_MOVES": 5, "SYMBOLS_PER_RUN": symbols_per_run, "_SLOT_BITS": 3}.items():
+        monkeypatch.setattr(bpe, name, value)
+    random, transducer = Random(0), Transducer(TOY)
+    pieces = [bytes(random.choices(b"abc", k=size)) for size in [*random.choices(range(12), k=300), 600, 0]]
+    assert transduced(transducer, pieces) == [*map(plainly_merged, pieces)]
+    assert len(transducer.moves) < 5 + symbols_per_run
 
 
 def test_the_lookahead_does_not_grow_with_the_input(vocabulary):
     transducer = Transducer(vocabulary)
     for data in (b"a" * 50_000, b"-" * 50_000, b"ha" * 25_000, bytes(Random(1).choices(b"etaoin", k=50_000))):
-        transducer.encode(data)
-    assert max(map(len, transducer.moves)) <= 3 * max(map(len, vocabulary.tokens))
+        transduced(transducer, [data])
+    assert max(map(len, transducer.states)) < 3 * max(map(len, vocabulary.tokens))
+
+
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map(b"".join) | st.text().map(str.encode)))
+def test_the_standard_splitter_equals_its_pattern(bodies):
+    assert SPLITTER(bodies) == split_by_pattern(bodies, SPLIT_PATTERN)
+
+
+def test_the_standard_splitter_equals_its_pattern_on_all_short_texts():
+    bodies = [b"".join(parts) for size in range(5) for parts in product(FRAGMENTS, repeat=size)]
+    assert SPLITTER(bodies).equals(split_by_pattern(bodies, SPLIT_PATTERN))
 
 
 def test_a_token_that_no_merge_makes_is_refused():
@@ -69,13 +93,14 @@ def test_a_character_appears_with_its_last_byte():
     assert [decoder.feed([byte]) for byte in "a€".encode()] == ["a", "", "", "€"]
 
 
-def test_awkward_rows_and_scripts_encode_as_in_tiktoken(spark, docs, vocabulary):
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\S+ ?|\s"], ids=["standard", "trailing spaces"])
+def test_awkward_rows_and_scripts_encode_as_in_tiktoken(spark, docs, vocabulary, pattern):
     random, ranks = Random(2), {token: rank for rank, token in enumerate(vocabulary.tokens)}
     alphabet = [*"ab's t\n\r\t\x1c\x85\xa0\u2003\u200b12½!éя漢字🙂", "'ll", "  ", "<|endoftext|>"]
     texts = ["".join(random.choices(alphabet, k=200)) for _ in range(50)] + ["a".join(map(chr, range(0x800)))]
     mixed = docs.unionByName(documents(spark, list(enumerate(texts))), allowMissingColumns=True)
-    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encoded = encode(mixed, vocabulary, round_trip=True).collect()
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    encoded = encode(mixed, vocabulary, pattern, round_trip=True).collect()
     assert len(encoded) == mixed.count()
     for row in encoded:
         assert row.token_ids == library.encode_ordinary(row.text or "") and row.decoded == (row.text or "")

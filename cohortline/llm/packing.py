@@ -10,18 +10,20 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.llm.arrays import Words, offsets_of
 from cohortline.llm.corpus import Corpus
-from cohortline.llm.exchange import store
+from cohortline.llm.exchange import broadcast_if_small, store
 from cohortline.llm.tasks import Columns, text_function
 from cohortline.operators.batches import ship_with_tasks
-from cohortline.operators.ranking import BUCKET, bucket_count, running_totals
+from cohortline.operators.ranking import bucket_count
 
 ship_with_tasks(__name__)
 
+_LANE = ["bucket", "lane"]
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -98,7 +100,8 @@ def pack_tokens(encoded: DataFrame, pad_id: int, packing: Packing = Packing()) -
     length = packing.max_length
     parts = f"transform(sequence(1, size(token_ids), {length}), first -> slice(token_ids, first, {length}))"
     sequences = encoded.where("size(token_ids) > 0").selectExpr("doc_id", f"posexplode({parts}) AS (part, tokens)")
-    batched = _batched(sequences.withColumn("n_tokens", F.size("tokens").cast("long")), packing)
+    # Stored, because the tokens may come straight from the encoder, which would otherwise run twice.
+    batched = _batched(store(sequences.withColumn("n_tokens", F.size("tokens").cast("long"))), packing)
     padded = F.concat("tokens", F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)"))).alias("tokens")
     rows = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "part", "n_tokens", padded))).alias("rows")
     return (
@@ -112,10 +115,15 @@ def pack_tokens(encoded: DataFrame, pad_id: int, packing: Packing = Packing()) -
 
 
 def _batched(sequences: DataFrame, packing: Packing) -> DataFrame:
-    """Add the bucket, padded length, batch and slot to sequences with ``n_tokens``."""
-    stored = store(sequences.withColumn("draw", F.xxhash64(F.lit(packing.seed), *sequences.columns)))
-    histogram = sorted(stored.where("n_tokens > 0").groupBy("n_tokens").count().collect())
-    lengths, counts = np.array(histogram, np.int64).reshape(-1, 2).T
+    """Add the bucket, padded length, batch and slot to sequences with ``n_tokens``.
+
+    They are read twice: once to be counted, and once to be shuffled into the lanes of their buckets.
+    """
+    # Lanes are ranges of the draw, so the order is the same however many lanes the session has.
+    lane = F.expr(f"shiftright(shiftright(draw, 32) * {bucket_count(sequences)}, 32)")
+    drawn = sequences.withColumn("draw", F.xxhash64(F.lit(packing.seed), *sequences.columns)).withColumn("lane", lane)
+    census = store(drawn.groupBy("n_tokens", "lane").count()).where("n_tokens > 0")
+    lengths, counts = np.array(sorted(census.groupBy("n_tokens").sum("count").collect()), np.int64).reshape(-1, 2).T
     boundaries = optimal_boundaries(lengths, counts, packing.n_buckets)
     capacities = packing.token_budget // boundaries
     sizes = np.diff(offsets_of(counts)[np.searchsorted(lengths, boundaries, side="right")], prepend=0)
@@ -125,11 +133,13 @@ def _batched(sequences: DataFrame, packing: Packing) -> DataFrame:
         return F.get(F.lit(values.tolist()).cast("array<long>"), F.col("bucket"))
 
     exceeded = F.size(F.filter(F.lit(boundaries.tolist()).cast("array<long>"), lambda end: end < F.col("n_tokens")))
-    # Lanes are ranges of the draw, so the order is the same however many lanes the session has.
-    lane = F.expr(f"shiftright(shiftright(draw, 32) * {bucket_count(stored)}, 32)")
-    drawn = stored.withColumns({"bucket": F.when(F.col("n_tokens") > 0, exceeded), BUCKET: lane, "count": F.lit(1)})
-    place, capacity = F.col("running_count") - 1, of_bucket(capacities)
-    return running_totals(drawn, ["bucket"], ["draw", "doc_id", "part"], ["count"]).select(
+    bucket = F.when(F.col("n_tokens") > 0, exceeded)
+    lanes = census.withColumn("bucket", bucket).groupBy(_LANE).agg(F.sum("count").alias("n"))
+    firsts = store(lanes.selectExpr(*_LANE, "sum(n) OVER (PARTITION BY bucket ORDER BY lane) - n AS first_place"))
+    placed = drawn.withColumn("bucket", bucket).join(broadcast_if_small(firsts), _LANE, "left")
+    in_lane = F.row_number().over(Window.partitionBy(_LANE).orderBy("draw", "doc_id", "part")) - 1
+    place, capacity = F.col("place"), of_bucket(capacities)
+    return placed.withColumn("place", F.col("first_place") + in_lane).select(
         *sequences.columns,
         "bucket",
         of_bucket(boundaries).alias("padded_length"),

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from cohortline.llm.packing import Packing, optimal_boundaries, pack_texts, pack_tokens
+from tests.helpers import physical_plan, settings
 from tests.llm.samples import body
 
 SMALL = Packing(max_length=128, n_buckets=4, token_budget=512)
@@ -45,11 +46,13 @@ def test_every_word_of_awkward_rows_is_in_one_full_batch(spark, docs, rows):
         assert sorted(row.slot for row in members) == list(range(len(members)))
         assert len(members) <= 512 // ends[bucket] if is_last else len(members) == 512 // ends[bucket]
 
-    spark.conf.set("spark.sql.shuffle.partitions", 3)
-    try:
+    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert Counter(pack_texts(docs.repartition(5), SMALL).collect()) == Counter(packed)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", 8)
+
+
+def test_texts_go_from_their_files_through_a_single_shuffle(docs):
+    plan = physical_plan(pack_texts(docs, SMALL))
+    assert plan.count("FileScan parquet") == plan.count("Exchange hashpartitioning") == 1
 
 
 def test_token_batches_are_padded_matrices(spark):

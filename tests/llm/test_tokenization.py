@@ -1,6 +1,7 @@
 """The transducer against plain merging and tiktoken, and the stream decoder against Python's own."""
 
 import os
+from hashlib import sha256
 from itertools import product
 from random import Random
 
@@ -14,10 +15,11 @@ from hypothesis import strategies as st
 from cohortline.llm import bpe
 from cohortline.llm.bpe import Transducer, Vocabulary
 from cohortline.llm.pieces import SPLIT_PATTERN, StandardSplitter, split_by_pattern
-from cohortline.llm.queries import RANK_FILE
+from cohortline.llm.queries import RANK_FILE, token_round_trip
 from cohortline.llm.tokenization import decode, encode, load_vocabulary
 from cohortline.llm.utf8 import StreamDecoder
-from tests.llm.samples import documents
+from cohortline.sources.tables import table_path
+from tests.llm.samples import assert_rows, body, documents
 
 BYTES = [bytes([byte]) for byte in range(256)]
 TOY = Vocabulary.of(BYTES + b"aa ab bc aaa ca aaaa abc bb cab aab bcbc abab".split())
@@ -107,6 +109,18 @@ def test_awkward_rows_and_scripts_encode_as_in_tiktoken(spark, docs, vocabulary,
     assert encode(docs.where("doc_id = -1"), vocabulary).collect() == []
 
 
+def test_the_query_digests_the_tokens_of_every_sample_document(spark, small_data, vocabulary):
+    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def digested(doc_id, text):
+        ids = library.encode_ordinary(text or "")
+        return doc_id, len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(body(text)).hexdigest()
+
+    docs = spark.read.parquet(table_path(small_data, "documents")).select("doc_id", "text").collect()
+    assert_rows(token_round_trip(spark, small_data), [digested(*row) for row in docs])
+
+
 def test_null_and_unknown_ids_decode_to_replacements(spark):
     encoded = spark.createDataFrame([([97, None, -4, 999, 256, 0xC3],), (None,), ([],)], "token_ids ARRAY<INT>")
     assert [row.decoded for row in decode(encoded, TOY).collect()] == ["a\ufffd\ufffd\ufffdaa\ufffd", "", ""]

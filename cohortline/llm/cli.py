@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortline.llm.capture_index import index_captures
+from cohortline.llm.capture_index import capture_histories, index_captures
 from cohortline.llm.impact_search import build_index, quantize, search
 from cohortline.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_classes
 from cohortline.llm.license_scan import scan_licenses
@@ -14,8 +14,8 @@ from cohortline.llm.packing import Packing, pack_tokens
 from cohortline.llm.quality import QualityModel, Training, rule_statistics
 from cohortline.llm.substring_dedup import DEFAULT_WINDOW, dedup_substrings
 from cohortline.llm.suffix_dedup import DEFAULT_MIN_LENGTH, dedup_suffixes
-from cohortline.llm.tokenization import encode, load_vocabulary
-from cohortline.llm.warc import read_archives, write_archives
+from cohortline.llm.tokenization import decode, encode, load_vocabulary
+from cohortline.llm.warc import read_archives, resolve_revisits, write_archives
 from cohortline.session import build_session
 from cohortline.sources.filesystem import exists
 
@@ -82,6 +82,11 @@ def _tokenize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return encode(spark.read.parquet(args.documents), load_vocabulary(spark, args.ranks))
 
 
+def _detokenize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the text that each row's token ids decode to under a .tiktoken rank file."""
+    return decode(spark.read.parquet(args.documents), load_vocabulary(spark, args.ranks))
+
+
 def _pack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn tokenized documents into padded batches."""
     packing = Packing(args.max_length, args.buckets, args.token_budget)
@@ -99,11 +104,21 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     write_archives(spark.read.parquet(args.pages), args.output)
 
 
+def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read every capture of WARC archives with its payload, also where a revisit record stands for it."""
+    return resolve_revisits(read_archives(spark, args.archives))
+
+
 def _index_archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the captures of WARC archives in the order of URL key and time."""
     return index_captures(read_archives(spark, args.archives, with_payloads=False))
 
 
+def _list_histories(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Sum up a capture index as one row per URL: its captures, its versions and its latest content."""
+    return capture_histories(spark.read.parquet(args.index))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="cohortline.llm", description=__doc__)
@@ -137,10 +152,13 @@ def build_parser() -> argparse.ArgumentParser:
     command("dedup-suffixes", _dedup_suffixes, ["documents"], min_length=DEFAULT_MIN_LENGTH)
     command("scan-licenses", _scan_licenses, ["documents"])
     command("tokenize", _tokenize, ["documents", "ranks"])
+    command("detokenize", _detokenize, ["documents", "ranks"])
     command("pack", _pack, ["documents"], **packing).add_argument("--pad-id", type=int, required=True)
     command("search", _search, ["embeddings", "queries"], top=5).add_argument("--exclude-own-id", action="store_true")
     command("archive", _archive, ["pages"])
+    command("extract", _extract, ["archives"])
     command("index-archives", _index_archives, ["archives"])
+    command("list-histories", _list_histories, ["index"])
     return parser
 
 

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.llm.exchange import lookup, store
+from cohortline.llm.exchange import broadcast_if_small, lookup, store
 from cohortline.llm.tasks import Columns, map_rows, text_blocks, text_function
 from cohortline.operators.batches import ship_with_tasks
 from cohortline.sources.filesystem import matching, rename
@@ -75,6 +75,23 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) ->
     return timed.select(*records.columns[1:], *(["payload"] if with_payloads else []))
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """Give each revisit among the rows of ``read_archives`` the ``payload`` of a response with the same digest.
+
+    Every row stays, with its other columns. A revisit whose digest is null, or whose response is not among the
+    rows, keeps a null payload. A payload that many records revisit is spread over several tasks.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits = store(records.where(is_revisit).select("payload_digest", F.struct("*").alias("record")))
+    wanted = store(revisits.select("payload_digest").distinct())
+    responses = records.where(~is_revisit)
+    revisited = responses.select("payload_digest", "payload").join(broadcast_if_small(wanted), "payload_digest")
+    payloads = store(revisited.dropDuplicates(["payload_digest"]))
+    resolved = lookup(revisits, payloads, ["payload_digest"], "record", "left")
+    filled = resolved.select(F.col("record").withField("payload", F.col("payload")).alias("record"))
+    return responses.union(filled.select("record.*"))
+
+
 def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 

@@ -60,12 +60,14 @@ def test_settings_reach_the_operator(spark, run, job, options, column, expected)
     assert [row[column] for row in sorted(spark.read.parquet(output).collect())] == expected
 
 
-def test_documents_become_padded_batches(spark, run, tmp_path):
+def test_documents_become_padded_batches_and_texts_again(spark, run, tmp_path):
     ranks = tmp_path / "bytes.tiktoken"
     ranks.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(bytes([byte])), byte) for byte in range(256)))
     encoded = run("tokenize", documents=documents(spark, [(1, "abc"), (2, "d")]), ranks=ranks)
     (batch,) = spark.read.parquet(run("pack", documents=encoded, pad_id=256, buckets=1)).collect()
     assert sorted(batch.input_ids) == [[97, 98, 99], [100, 256, 256]]
+    decoded = spark.read.parquet(run("detokenize", documents=encoded, ranks=ranks))
+    assert_rows(decoded.select("doc_id", "decoded"), [(1, "abc"), (2, "d")])
 
 
 def test_queries_may_come_from_another_table(spark, run):
@@ -75,11 +77,16 @@ def test_queries_may_come_from_another_table(spark, run):
     assert_rows(spark.read.parquet(hits), [(2, 1, 2, 128 * 256)])
 
 
-def test_archived_pages_are_indexed_by_url(spark, run):
+def test_archived_pages_are_indexed_by_url_and_extracted(spark, run):
     rows = [(1, "https://b.example/", "<p>"), (2, "https://a.example/", "<p>")]
     archives = run("archive", pages=spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING"))
-    index = spark.read.parquet(run("index-archives", archives=archives))
-    assert_rows(index.select("position", "page_id", "record_type"), [(0, 2, "response"), (1, 1, "revisit")])
+    index = run("index-archives", archives=archives)
+    captures = spark.read.parquet(index).select("position", "page_id", "record_type")
+    assert_rows(captures, [(0, 2, "response"), (1, 1, "revisit")])
+    histories = spark.read.parquet(run("list-histories", index=index))
+    assert_rows(histories.select("url_key", "n_captures"), [("example,a)/", 1), ("example,b)/", 1)])
+    extracted = spark.read.parquet(run("extract", archives=archives))
+    assert_rows(extracted.select("page_id", "payload"), [(1, b"<p>"), (2, b"<p>")])
 
 
 def test_a_taken_output_is_refused_before_the_input_is_read(spark, run, tmp_path, capsys):

@@ -16,7 +16,7 @@ from cohortline.llm import capture_index
 from cohortline.llm.capture_index import capture_histories, index_captures, url_key
 from cohortline.llm.loser_tree import merge_runs
 from cohortline.llm.queries import archived_pages
-from cohortline.llm.warc import read_archives, write_archives
+from cohortline.llm.warc import read_archives, resolve_revisits, write_archives
 from tests.helpers import settings
 from tests.llm.samples import assert_rows, body
 
@@ -91,6 +91,17 @@ def test_plain_archives_are_read_and_cut_off_ones_refused(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_revisits_get_the_payloads_of_their_responses(spark, no_broadcasts):
+    unchanged = [("response", "A", b"hot")] * 2 + [("response", "B", b""), ("response", "C", b"alone")]
+    unchanged += [("revisit", "absent", None), ("revisit", None, None), (None, None, None)]
+    resolved = [("revisit", "A", b"hot")] * 1500 + [("revisit", "B", b"")]
+    rows = unchanged + [(kind, digest, None) for kind, digest, _ in resolved]
+    records = spark.createDataFrame(rows, "record_type STRING, payload_digest STRING, payload BINARY").coalesce(2)
+    records = records.selectExpr("*", "1 AS record", "2 AS _slice")
+    assert_rows(resolve_revisits(records), [(*row, 1, 2) for row in unchanged + resolved])
+    assert resolve_revisits(records.limit(0)).collect() == []
+
+
 def test_an_empty_table_gives_an_empty_index(spark, tmp_path):
     spark.createDataFrame([], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert archived_pages(spark, str(tmp_path)).collect() == []

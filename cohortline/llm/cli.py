@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortline.llm.capture_index import capture_histories, index_captures
 from cohortline.llm.impact_search import build_index, quantize, search
 from cohortline.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_classes
-from cohortline.llm.license_scan import scan_licenses
+from cohortline.llm.license_scan import LicenseScanner, scan_licenses
 from cohortline.llm.line_dedup import LineIndex, LineRules, dedup_lines
 from cohortline.llm.packing import Packing, pack_tokens
 from cohortline.llm.quality import QualityModel, Training, rule_statistics
@@ -73,8 +73,9 @@ def _dedup_suffixes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _scan_licenses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Add the licences that each document names or quotes."""
-    return scan_licenses(spark.read.parquet(args.documents))
+    """Add the licences that each document names or quotes. A table of label and text may add templates."""
+    scanner = LicenseScanner.including(spark.read.parquet(args.templates)) if args.templates else None
+    return scan_licenses(spark.read.parquet(args.documents), scanner)
 
 
 def _tokenize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -150,7 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("dedup-copies", _dedup_copies, ["documents"], **similarity)
     command("dedup-substrings", _dedup_substrings, ["documents"], window=DEFAULT_WINDOW)
     command("dedup-suffixes", _dedup_suffixes, ["documents"], min_length=DEFAULT_MIN_LENGTH)
-    command("scan-licenses", _scan_licenses, ["documents"])
+    command("scan-licenses", _scan_licenses, ["documents"], ["templates"])
     command("tokenize", _tokenize, ["documents", "ranks"])
     command("detokenize", _detokenize, ["documents", "ranks"])
     command("pack", _pack, ["documents"], **packing).add_argument("--pad-id", type=int, required=True)

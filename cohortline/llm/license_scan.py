@@ -23,6 +23,8 @@ ship_with_tasks(__name__)
 
 # A template shorter than this is weaker evidence, so even a whole match scores less than 1.
 CONVINCING_WORDS = 25
+# Every task gets the automaton of all templates, so a table of them must stay within this size.
+MAX_TEMPLATE_BYTES = 4 << 20
 
 _IS_WORD_BYTE = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _UNKNOWN = -1
@@ -66,6 +68,18 @@ class LicenseScanner:
         self.vocabulary, tokens = np.unique(words.hashes(), return_inverse=True)
         self.automaton = SuffixAutomaton([own.tolist() for own in np.split(tokens, words.offsets[1:-1])], min_match)
 
+    @classmethod
+    def including(cls, table: DataFrame) -> "LicenseScanner":
+        """A scanner of the built-in templates and those in a table of ``label`` and ``text``.
+
+        Repeated rows count once, and rows with a null or without a word are ignored. Too large a table is refused.
+        """
+        rows = table.selectExpr("string(label) AS label", "string(text) AS text").dropna().distinct()
+        if rows.selectExpr("nvl(sum(octet_length(label || text)), 0)").first()[0] > MAX_TEMPLATE_BYTES:
+            raise ValueError(f"licence templates may hold at most {MAX_TEMPLATE_BYTES} bytes")
+        own = [(label, text) for label, text in sorted(rows.collect()) if _words([text.encode()]).counts[0]]
+        return cls([*TEMPLATES, *own])
+
     def scan(self, bodies: Sequence[bytes]) -> Columns:
         """Per text: its number of words, its mentions of phrases, and its template spans."""
         words = _words(bodies)

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from cohortline.llm import license_scan
 from cohortline.llm.cli import main
 from tests.llm.samples import assert_rows, documents, prose
 
@@ -60,6 +61,19 @@ def test_settings_reach_the_operator(spark, run, job, options, column, expected)
     assert [row[column] for row in sorted(spark.read.parquet(output).collect())] == expected
 
 
+def test_a_table_adds_licence_templates(spark, run, monkeypatch):
+    # The terms are made up for the test.
+    terms = "You may copy this recipe on any weekday, provided that the cook is thanked."
+    rows = [("kitchen", terms), ("kitchen", terms), (None, terms), ("blank", "..."), ("absent", None)]
+    templates = spark.createDataFrame(rows, "label STRING, text STRING").coalesce(1)
+    docs = documents(spark, [(1, f"# {terms.upper()}"), (2, "MIT License"), (3, "soup")]).coalesce(1)
+    scanned = spark.read.parquet(run("scan-licenses", documents=docs, templates=templates))
+    assert [row.labels for row in sorted(scanned.collect())] == [["kitchen"], ["mit"], []]
+    monkeypatch.setattr(license_scan, "MAX_TEMPLATE_BYTES", 50)
+    with pytest.raises(ValueError, match="at most 50 bytes"):
+        license_scan.LicenseScanner.including(templates)
+
+
 def test_documents_become_padded_batches_and_texts_again(spark, run, tmp_path):
     ranks = tmp_path / "bytes.tiktoken"
     ranks.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(bytes([byte])), byte) for byte in range(256)))

@@ -31,6 +31,8 @@ IMPACT_LEVELS = 32
 _PROOF_POINTS = (0.25, 0.75, 1.0)
 # Bounds are summed as doubles. This margin exceeds any rounding error.
 _ROUNDING_MARGIN = 1 + 1e-9
+# Tiles are hashed to partitions, so it takes spare ones to keep two tiles from sharing a task.
+_PARTITIONS_PER_TILE = 8
 _ARRAYS = ("ids", "components", "dimensions", "impacts", "firsts", "postings")
 _INDEX = "shard LONG, " + ", ".join(f"{name} ARRAY<LONG>" for name in _ARRAYS)
 _HITS = "query_no LONG, query_id LONG, vec_id LONG, score LONG"
@@ -151,7 +153,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 5, exclude_own_id: boo
     blocks = queries.selectExpr(
         "*", f"pmod(xxhash64(query_no), {n_blocks}) AS block", f"explode(sequence(0L, {n_shards - 1}L)) AS shard"
     )
-    n_partitions = min(n_shards * n_blocks, 64 * cores)
+    n_partitions = min(_PARTITIONS_PER_TILE * n_shards * n_blocks, 64 * cores)
     tiles = [side.repartition(n_partitions, "shard", "block").groupBy("shard", "block") for side in (shards, blocks)]
     hits = tiles[0].cogroup(tiles[1]).applyInArrow(answer, _HITS)
     rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id"))

@@ -17,9 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.execution import cached
 from cohortline.models.linear import FEATURE_LIMIT, INTERCEPT, LinearModel, Term
 from cohortline.models.preparation import Design, TooFewClasses, balanced_weights, prepare
-from cohortline.operators.batches import aggregate_batches, as_lists, as_matrix, double_array, ship_with_tasks, sigmoid
+from cohortline.operators.batches import (
+    aggregate_packed,
+    as_lists,
+    as_matrix,
+    double_array,
+    pack_batches,
+    ship_with_tasks,
+    sigmoid,
+)
 from cohortline.presets import HORIZONS
 
 ship_with_tasks(__name__)
@@ -94,7 +103,7 @@ def fit_logistic_models(
 
     Each minimises the sum of its squared coefficients over 2 ``c``, plus its observations' logistic losses, weighted
     to balance the labels if ``balanced``. A fold whose training set has a single class gets None; a single class
-    overall is an error. ``rows`` is read once per pass, so it should be materialized.
+    overall is an error. ``rows`` is read several times, so it should be materialized.
     """
     terms, sizes = zip(*prepare(rows, design, n_folds))
     if not sizes[-1].all():
@@ -110,14 +119,16 @@ def fit_logistic_models(
         f"CAST({design.outcomes} AS ARRAY<DOUBLE>) AS outcomes",
         f"{'fold' if n_folds else -1} AS fold",
     )
-    for _ in range(MAX_PASSES):
-        active = [search for search in searches if not search.converged]
-        if not active:
-            break
-        for search, sums in zip(active, aggregate_batches(matrix, partial(_batch_sums, active), np.add)):
-            search.advance(sums, 1 / c)
-    else:
-        raise RuntimeError(f"logistic regression did not converge in {MAX_PASSES} passes")
+    packed = pack_batches(matrix)
+    with cached(packed):
+        for _ in range(MAX_PASSES):
+            active = [search for search in searches if not search.converged]
+            if not active:
+                break
+            for search, sums in zip(active, aggregate_packed(packed, partial(_batch_sums, active), np.add)):
+                search.advance(sums, 1 / c)
+        else:
+            raise RuntimeError(f"logistic regression did not converge in {MAX_PASSES} passes")
 
     models: list[LinearModel | None] = [None] * (n_folds + 1)
     for search in searches:

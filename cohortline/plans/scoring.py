@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.execution import concurrently, materialize
+from cohortline.execution import concurrently, materialize, wide_table_settings
 from cohortline.functions.cleaning import zero_if_infinite
 from cohortline.functions.sql import literal, literals, quoted
 from cohortline.functions.survival import is_probability, logistic
@@ -82,9 +82,10 @@ def survival_curves(rows: DataFrame, model: LinearModel, keep: Sequence[str]) ->
         sum((term.contribution(month) for term in model.terms if term.feature == INTERVAL), 0.0)
         for month in model.horizons
     ]
-    repeated = f"array_repeat({timeless.log_odds(rows.drop(*keep))}, {len(by_month)})"
-    hazards = f"zip_with({repeated}, array({literals(by_month)}), (_own, _month) -> {logistic('_own + _month')})"
-    return with_survival(rows.selectExpr(*keep, f"array({literals(model.horizons)}) AS months", f"{hazards} AS hazard"))
+    # As the argument of a lambda function, the long sum would be interpreted instead of compiled.
+    own = rows.selectExpr(*keep, f"{timeless.log_odds(rows.drop(*keep))} AS _own")
+    hazards = f"array({', '.join(logistic(f'_own + {literal(month)}') for month in by_month)})"
+    return with_survival(own.selectExpr(*keep, f"array({literals(model.horizons)}) AS months", f"{hazards} AS hazard"))
 
 
 def cohort_curves(
@@ -110,7 +111,8 @@ def patient_curve(patient_id: str, model: LinearModel, patients: DataFrame, plan
 
 def write_cohort_curves(model: LinearModel, patients: DataFrame, plans: DataFrame | None, output_dir: str) -> DataFrame:
     """Replace the stored curves by one JSON document per patient, and return the curves."""
-    curves = materialize(cohort_curves(patients, plans, model))
+    with wide_table_settings(patients.sparkSession):
+        curves = materialize(cohort_curves(patients, plans, model))
     write_json_lines(curves.selectExpr(f"string({PATIENT}) AS patient_id", *CURVE_LISTS), f"{output_dir}/{CURVES}")
     return curves
 

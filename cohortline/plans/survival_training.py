@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.execution import materialize, rebalanced
+from cohortline.execution import materialize, rebalanced, wide_table_settings
 from cohortline.functions.labels import at_risk_outcomes, cumulative_outcomes
 from cohortline.functions.sql import literals, quoted
 from cohortline.models.linear import LinearModel
@@ -66,13 +66,14 @@ def train_survival_model(
     keys = [PATIENT, PLAN_LINE] if by_plan else [PATIENT]
     records = _plan_rows(patients, plans) if by_plan else patient_features(patients, plans, rule=rollup_rule)
     candidates = sorted(_candidate_features(records))
-    folds = _patient_folds(records, [*keys, *candidates], horizons, n_folds)
-    # Every row has the same horizons, so judging the rows is judging the person-period table.
-    rule = replace(HYGIENE_RULES["survival"], min_filled_share=min_filled_share)
-    features, dropped = screen_columns(folds.rows, candidates, rule)
-
-    model, predictions = _cross_validate(folds, keys, Design(features, horizons=horizons))
-    held_out = write_parquet(predictions, table_path(report_dir, HELD_OUT))
+    with wide_table_settings(spark):
+        folds = _patient_folds(records, [*keys, *candidates], horizons, n_folds)
+        # Every row has the same horizons, so judging the rows is judging the person-period table.
+        rule = replace(HYGIENE_RULES["survival"], min_filled_share=min_filled_share)
+        features, dropped = screen_columns(folds.rows, candidates, rule)
+
+        model, predictions = _cross_validate(folds, keys, Design(features, horizons=horizons))
+        held_out = write_parquet(predictions, table_path(report_dir, HELD_OUT))
     auc = _pooled_roc(held_out, report_dir)
 
     shared = {"intervals": list(horizons), "dropped_columns": dropped}

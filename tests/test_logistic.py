@@ -7,7 +7,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
 from cohortline.models.logistic import fit_logistic_models, held_out_probabilities
-from cohortline.models.preparation import Design, filled_and_scaled, learn_terms, with_balanced_weights
+from cohortline.models.preparation import Design, filled_and_scaled, learn_terms, prepare, with_balanced_weights
+from cohortline.operators.batches import aggregate_packed, as_matrix, pack_batches
 from tests import brute_force
 from tests.helpers import table
 
@@ -91,3 +92,25 @@ def test_categories_take_the_smallest_mode_and_at_most_fifty_values(spark):
     )
     (terms,) = learn_terms(rows, Design([], ["many", "tied", "none"]))
     assert [(term.name, term.fill_value) for term in terms] == [("tied=a", 1), ("tied=b", 0)]
+
+
+def test_all_newton_passes_together_read_the_rows_once(spark, records):
+    n_read, source = spark.sparkContext.accumulator(0), spark.createDataFrame(records).coalesce(1)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows, design = source.mapInArrow(counted, source.schema), Design(["age"])
+    prepare(rows, design)
+    to_prepare = n_read.value
+    fit_logistic_models(rows, design)
+    assert n_read.value - 2 * to_prepare == len(records)
+
+
+def test_packed_blocks_hold_every_row_once(spark):
+    rows = spark.range(0, 5000, 1, 1).selectExpr("array_repeat(IF(id % 2 = 0, double(id), NULL), 100) AS entries")
+    packed = pack_batches(rows)
+    totals = aggregate_packed(packed, lambda batch: np.nansum(as_matrix(batch["entries"]), axis=0), np.add)
+    assert packed.count() > 1 and list(totals) == [sum(range(0, 5000, 2))] * 100

@@ -6,11 +6,13 @@ import shutil
 
 import pytest
 
+from cohortline.execution import wide_table_settings
 from cohortline.models.linear import INTERCEPT, LinearModel, Term
 from cohortline.operators.curves import archived_survival, curve_rows, with_survival
 from cohortline.plans import scoring
 from cohortline.queries import live, scoring as scoring_queries
-from tests.helpers import assert_matches_statement, assert_same_rows, rows_of, run_statement, table
+from cohortline.session import WIDE_TABLE_SETTINGS
+from tests.helpers import assert_matches_statement, assert_same_rows, physical_plan, rows_of, run_statement, table
 
 MODEL = LinearModel(
     (
@@ -150,3 +152,18 @@ def test_the_plan_table_is_optional(spark, small_data, tmp_path):
     assert scoring_queries.score_lookup_curves(spark, str(tmp_path)).count() == run_statement(
         "score_lookup_curves", small_data
     ).num_rows
+
+
+def test_a_curve_s_log_odds_are_computed_once_in_generated_code(spark):
+    curves = scoring.survival_curves(spark.range(3).selectExpr("id", "sqrt(id) AS age"), MODEL, ["id"])
+    (step,) = [line for line in physical_plan(curves).splitlines() if "SQRT" in line]
+    assert "*(1) Project" in step and step.count("SQRT") == 1
+
+
+def test_wide_table_settings_last_for_their_block_and_yield_to_the_session_s_own(spark):
+    session, (unset, chosen) = spark.newSession(), WIDE_TABLE_SETTINGS
+    session.conf.unset(unset)
+    session.conf.set(chosen, "123")
+    with wide_table_settings(session):
+        assert (session.conf.get(unset), session.conf.get(chosen)) == (WIDE_TABLE_SETTINGS[unset], "123")
+    assert (session.conf.get(unset, None), session.conf.get(chosen)) == (None, "123")

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cohortline import execution
 from cohortline.operators import joins
 from cohortline.operators.categories import encode_categories, learn_vocabulary
 from cohortline.operators.joins import Salt, fanout_join, left_join, semi_join
 from cohortline.operators.subjects import look_up
-from cohortline.plans.design import necrosis_table
+from cohortline.plans import design
+from cohortline.plans.design import extended_table, necrosis_table, with_plan_aggregates
 from cohortline.queries import curation
 from tests.helpers import assert_matches_statement, executed_plan, physical_plan, rows_of, settings, table
 
@@ -101,6 +103,59 @@ def test_a_training_table_is_even_although_one_patient_holds_most_rows(spark):
     assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) < 30_000 / 6
 
 
+def records_and_plans(spark, patient: str):
+    records = spark.range(0, 12_000, 1, 4).selectExpr("id AS line_no", f"{patient} AS patient_identifier", "1 AS label")
+    return records, spark.range(0, 24_000, 1, 4).selectExpr("id DIV 2 AS patient_identifier", "sin(id) AS margin_dose")
+
+
+def test_plan_aggregates_are_shuffled_only_by_their_rollup(spark, monkeypatch):
+    stored = []
+
+    def materialize(rows):
+        stored.append(physical_plan(rows))
+        return execution.materialize(rows)
+
+    monkeypatch.setattr(design, "materialize", materialize)
+    monkeypatch.setattr(execution, "_SKEWED_FROM_ROWS", 0)
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert extended_table(*records_and_plans(spark, "id")).rows.count() == 12_000
+    # One shuffle rolls the plans up, and the other brings the records to them.
+    assert [plan.count("Exchange") for plan in stored] == [2]
+
+
+@pytest.mark.parametrize("salted", [False, True])
+@pytest.mark.parametrize("kind", ["INT", "BIGINT", "STRING"])
+def test_records_without_an_id_get_no_aggregates_and_repeated_ones_all_do(spark, request, kind, salted):
+    if salted:
+        request.getfixturevalue("salting")
+    typed = f"CAST(patient AS {kind}) AS patient_identifier"
+    lines = table(spark, "line_no BIGINT, patient INT", [(1, 7), (2, 7), (3, 7), (4, None), (5, 8)])
+    # One plan has the very id under which the record without an id is shuffled.
+    stand_in = lines.where("patient IS NULL").select(F.hash("line_no")).first()[0]
+    doses = table(spark, "patient INT, margin_dose DOUBLE", [(7, 18.0), (7, 20.0), (None, 1.0), (stand_in, 2.0)])
+    records, plans = lines.selectExpr("line_no", typed), doses.selectExpr("margin_dose", typed)
+    with settings(spark, AS_IF_LARGE):
+        joined, _ = with_plan_aggregates(records, plans)
+        aggregates = [(19.0, 20.0)] * 3 + [(None, None)] * 2
+        assert sorted(rows_of(joined)) == [own + added for own, added in zip(sorted(rows_of(records)), aggregates)]
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_records_with_a_hot_id_meet_their_aggregates_in_many_tasks(spark, salting, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 100)
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+        joined, _ = with_plan_aggregates(*records_and_plans(spark, f"IF(id % 3 = 0, {hot_key}, id)"))
+        assert max(joined.rdd.glom().map(len).collect()) < 12_000 / 7
+
+
+def test_an_extended_table_that_its_join_left_uneven_is_evened_out(spark, monkeypatch):
+    monkeypatch.setattr(execution, "_SKEWED_FROM_ROWS", 0)
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+        rows = extended_table(*records_and_plans(spark, "IF(id % 3 = 0, 7, id)")).rows
+    sizes = rows.rdd.glom().map(len).collect()
+    assert sum(sizes) == 12_000 and max(sizes) < 12_000 / 7
+
+
 def test_a_rollup_of_the_salted_plan_table_never_reads_the_labels(spark, awkward_data, salting):
     plan = physical_plan(curation.rollup_by_list(spark, awkward_data))
     assert "_slice" in plan and "ctcae_cns_necrosis" not in plan and "time_from_gk_days" not in plan

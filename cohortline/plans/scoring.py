score_lookup_curves: join lookups once, to one number per patient

Symptom: score_lookup_curves shuffled more than it read, 58 MB written and 58 MB read for 0.04 GB of input.
Evidence: Resolving the lookups took 21.6 MB: the join carried every feature of every patient (11.3 MB), and it ran twice with its deduplication, for the not-found table and for the curves.
Fix: Sum each patient's features into their log-odds before the join, and store the joined lookups once for both outputs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 494 -> 442 s, shuffle 0.63 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.19 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 224 -> 224 MB; at 6 GB of input CPU 1220 -> 970 s, shuffle 4.70 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.23 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 492 -> 451 s, shuffle 0.65 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 224 -> 224 MB.

@@ -72,18 +72,23 @@ def answer_risk_requests(log: DataFrame, models: Mapping[str, LinearModel]) -> D
     )
 
 
-def survival_curves(rows: DataFrame, model: LinearModel, keep: Sequence[str]) -> DataFrame:
+def timeless_log_odds(features: DataFrame, model: LinearModel) -> str:
+    """The part of the log-odds that is the same at every horizon, as an expression over ``features``."""
+    return LinearModel(tuple(term for term in model.terms if term.feature != INTERVAL)).log_odds(features)
+
+
+def survival_curves(rows: DataFrame, model: LinearModel, keep: Sequence[str], timeless: str | None = None) -> DataFrame:
     """``keep`` and the four lists of a curve, for rows whose other columns are features.
 
-    Only the terms of ``interval_months`` differ between horizons, so the others are evaluated once per row.
+    Only the terms of ``interval_months`` differ between horizons, so the others are evaluated once per row. Rows
+    that already have their ``timeless_log_odds`` in the column ``timeless`` need no features.
     """
-    timeless = LinearModel(tuple(term for term in model.terms if term.feature != INTERVAL))
     by_month = [
         sum((term.contribution(month) for term in model.terms if term.feature == INTERVAL), 0.0)
         for month in model.horizons
     ]
     # As the argument of a lambda function, the long sum would be interpreted instead of compiled.
-    own = rows.selectExpr(*keep, f"{timeless.log_odds(rows.drop(*keep))} AS _own")
+    own = rows.selectExpr(*keep, f"{timeless or timeless_log_odds(rows.drop(*keep), model)} AS _own")
     hazards = f"array({', '.join(logistic(f'_own + {literal(month)}') for month in by_month)})"
     return with_survival(own.selectExpr(*keep, f"array({literals(model.horizons)}) AS months", f"{hazards} AS hazard"))
 
@@ -137,10 +142,11 @@ def answer_lookups(
 ) -> DataFrame:
     """A curve for each distinct lookup of a stored patient. Lookups of unknown ids go to the not-found table."""
     served, cohort = serving_model(model, patients, plans)
-    resolved = look_up(lookups.dropDuplicates(["lookup_id"]), cohort)
+    # One number per patient is shuffled instead of all their features, in a single join that serves both outputs.
+    scored = cohort.selectExpr(PATIENT, f"{timeless_log_odds(cohort.drop(PATIENT), served)} AS _timeless")
+    resolved = materialize(look_up(lookups.dropDuplicates(["lookup_id"]), scored))
     write_parquet(resolved.where("NOT found").select(lookups.columns), table_path(output_dir, NOT_FOUND))
-    found = resolved.where("found").select("lookup_id", "patient_id", *map(quoted, cohort.drop(PATIENT).columns))
-    return survival_curves(found, served, ["lookup_id", "patient_id"])
+    return survival_curves(resolved.where("found"), served, ["lookup_id", "patient_id"], timeless="_timeless")
 
 
 def request_curves(log: DataFrame, served: LinearModel) -> DataFrame:

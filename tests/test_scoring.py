@@ -9,6 +9,7 @@ import pytest
 from cohortline.execution import wide_table_settings
 from cohortline.models.linear import INTERCEPT, LinearModel, Term
 from cohortline.operators.curves import archived_survival, curve_rows, with_survival
+from cohortline.operators.subjects import look_up
 from cohortline.plans import scoring
 from cohortline.queries import live, scoring as scoring_queries
 from cohortline.session import WIDE_TABLE_SETTINGS
@@ -144,6 +145,31 @@ def test_unknown_lookups_and_invalid_requests_are_set_aside(spark, awkward_data,
         ]
 
 
+def test_lookups_are_joined_once_and_to_one_number_per_patient(spark, small_data, monkeypatch):
+    joined = []
+
+    def watched(lookups, patients):
+        joined.append([kind for _, kind in patients.drop("patient_identifier").dtypes])
+        return look_up(lookups, patients)
+
+    monkeypatch.setattr(scoring, "look_up", watched)
+    plan = physical_plan(scoring_queries.score_lookup_curves(spark, small_data))
+    assert joined == [["double"]]
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_repeated_unknown_and_null_lookups_of_patients_with_gaps(spark, tmp_path):
+    patients = table(spark, PATIENTS, [(1, 1, 70.0), (2, 2, 90.0), (3, 3, None), (4, 1, 20.0), (5, None, 30.0)])
+    known, unknown = [(1, "1"), (2, "1"), (3, "3"), (None, "2")], [(4, "01"), (5, ""), (6, None)]
+    lookups = table(spark, "lookup_id BIGINT, patient_id STRING", 2 * (known + unknown))
+    curves = scoring.answer_lookups(lookups, MODEL, patients, None, str(tmp_path))
+    ages = [(*lookup, age) for lookup, age in zip(known, (70.0, 70.0, 80.0, 90.0))]
+    filled = table(spark, "lookup_id BIGINT, patient_id STRING, age DOUBLE", ages)
+    assert rows_of(curves) == rows_of(scoring.survival_curves(filled, MODEL, lookups.columns))
+    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/not_found.parquet"))) == unknown
+    assert scoring.answer_lookups(lookups.limit(0), MODEL, patients, None, f"{tmp_path}/empty").isEmpty()
+
+
 def test_the_plan_table_is_optional(spark, small_data, tmp_path):
     for name in ("raw_individual", "model_terms", "curve_lookups"):
         shutil.copyfile(f"{small_data}/{name}.parquet", tmp_path / f"{name}.parquet")
